@@ -1,0 +1,209 @@
+"""The two NumPy routines that run inside tasks: growing boosted trees and walking them.
+
+Trees are tables of nodes. The root is node 1, and node n has the children 2n and 2n + 1. A split
+sends values below its ``node_value`` to the left; a leaf has no feature and is worth its value.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+NODE_TYPE = pa.struct(
+    [
+        ("tree_no", pa.int64()),
+        ("node_no", pa.int64()),
+        ("feature_no", pa.int32()),
+        ("node_value", pa.float64()),
+        ("missing_left", pa.bool_()),
+    ]
+)
+
+# Rows times trees that are walked at once; the working arrays then stay in the CPU cache.
+_WALK_CELLS = 32_768
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """The settings of a boosted-tree regressor with squared loss."""
+
+    trees: int = 400
+    rate: float = 0.05
+    depth: int = 6
+    row_sample: float = 0.8
+    column_sample: float = 0.9
+    bins: int = 256
+    leaf_penalty: float = 1.0
+    seed: int = 42
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix, with NaN for null."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    cells = vectors.flatten().to_numpy(zero_copy_only=False)
+    return cells.reshape(len(vectors), len(cells) // max(len(vectors), 1))
+
+
+def grow_trees(
+    features: np.ndarray, labels: np.ndarray, settings: BoostingSettings
+) -> tuple[float, pa.Array]:
+    """The base score and nodes of stochastic gradient boosting on binned features.
+
+    The method is that of Friedman (2002), with the L2 leaf penalty of Chen and Guestrin (2016).
+    Rows are sorted first, so the model does not depend on the order in which they arrive.
+    """
+    order = np.lexsort((labels, *features.T))
+    features, labels = features[order], labels[order]
+    n_rows, n_features = features.shape
+
+    # The bins of all features lie on one axis; a bin's limit is the threshold just above it.
+    limits = [_bin_limits(column, settings.bins) for column in features.T]
+    widths = [len(limit) for limit in limits]
+    first_bins = np.cumsum([0, *widths[:-1]])
+    binned = [limit.searchsorted(column, "right") for limit, column in zip(limits, features.T)]
+    bins = np.column_stack(binned) + first_bins
+    feature_of, limit_of = np.repeat(np.arange(n_features), widths), np.concatenate(limits)
+
+    random = np.random.default_rng(settings.seed)
+    base_score = float(labels.mean())
+    residuals = labels - base_score
+    nodes = []
+    for tree_no in range(settings.trees):
+        is_sampled = random.random(n_rows) < settings.row_sample
+        columns = random.permutation(n_features)[: max(1, int(n_features * settings.column_sample))]
+        tree_bins = bins[:, columns]
+        node_nos, rows, slots = np.array([1]), np.arange(n_rows), np.zeros(n_rows, np.intp)
+        for level in range(settings.depth + 1):
+            seen, seen_slots = rows[is_sampled[rows]], slots[is_sampled[rows]]
+            sums = np.bincount(seen_slots, residuals[seen], len(node_nos))
+            counts = np.bincount(seen_slots, minlength=len(node_nos))
+            worths = settings.rate * sums / (counts + settings.leaf_penalty)
+            cuts = np.full(len(node_nos), -1)
+            if level < settings.depth:
+                cells = tree_bins[seen] + len(limit_of) * seen_slots[:, None]
+                cuts = _best_cuts(
+                    cells, residuals[seen], sums, counts, first_bins[feature_of], settings.leaf_penalty
+                )
+            splits = cuts >= 0
+            nodes.append(
+                (
+                    np.full(len(node_nos), tree_no),
+                    node_nos,
+                    np.where(splits, feature_of[cuts], -1),
+                    np.where(splits, limit_of[cuts], worths),
+                )
+            )
+
+            goes_on = splits[slots]
+            residuals[rows[~goes_on]] -= worths[slots[~goes_on]]
+            rows, slots = rows[goes_on], slots[goes_on]
+            if not len(rows):
+                break
+            goes_right = bins[rows, feature_of[cuts[slots]]] > cuts[slots]
+            slots = 2 * (splits.cumsum() - 1)[slots] + goes_right
+            node_nos = (2 * node_nos[splits, None] + [0, 1]).ravel()
+
+    tree_nos, node_nos, feature_nos, values = map(np.concatenate, zip(*nodes))
+    feature_nos = pa.array(feature_nos, pa.int32(), mask=feature_nos < 0)
+    fields = [tree_nos, node_nos, feature_nos, values, np.zeros(len(values), bool)]
+    return base_score, pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE))
+
+
+def _bin_limits(column: np.ndarray, n_bins: int) -> np.ndarray:
+    distinct = np.unique(column)
+    upper_ends = np.unique(np.arange(1, n_bins) * len(distinct) // n_bins)
+    upper_ends = upper_ends[upper_ends > 0]
+    return np.append(distinct[upper_ends - 1] / 2 + distinct[upper_ends] / 2, np.inf)
+
+
+def _best_cuts(
+    cells: np.ndarray,
+    residuals: np.ndarray,
+    sums: np.ndarray,
+    counts: np.ndarray,
+    feature_starts: np.ndarray,
+    penalty: float,
+) -> np.ndarray:
+    """Per node, the last bin on the left of its best split, or -1 if no split lowers the loss."""
+    n_nodes, n_bins = len(sums), len(feature_starts)
+
+    def left_totals(weights: np.ndarray | None) -> np.ndarray:
+        histogram = np.bincount(cells.ravel(), weights, n_nodes * n_bins).reshape(n_nodes, n_bins)
+        running = histogram.cumsum(axis=1)
+        return running - (running - histogram)[:, feature_starts]
+
+    left_sums, left_counts = left_totals(residuals.repeat(cells.shape[1])), left_totals(None)
+    right_sums, right_counts = sums[:, None] - left_sums, counts[:, None] - left_counts
+    scores = left_sums**2 / (left_counts + penalty) + right_sums**2 / (right_counts + penalty)
+    scores[(left_counts == 0) | (right_counts == 0)] = 0
+    improves = scores.max(axis=1) > sums**2 / (counts + penalty) * (1 + 1e-9)
+    return np.where(improves, scores.argmax(axis=1), -1)
+
+
+def pack_trees(nodes: pa.Table) -> dict[str, np.ndarray]:
+    """Lay out a table of nodes as arrays for ``tree_worths``, with trees in numerical order."""
+    tree_nos, node_nos = nodes["tree_no"].to_pylist(), nodes["node_no"].to_pylist()
+    feature_nos = nodes["feature_no"].fill_null(-1).to_numpy().astype(np.intp)
+    values, splits = nodes["node_value"].to_numpy(), feature_nos >= 0
+
+    # One extra leaf, worth nothing, stands in for every node that is absent.
+    absent = len(values)
+    place = {node: index for index, node in enumerate(zip(tree_nos, node_nos))}
+    children = np.arange(absent + 1).repeat(2)
+    for index in np.flatnonzero(splits).tolist():
+        for side in (0, 1):
+            child = (tree_nos[index], 2 * node_nos[index] + side)
+            children[2 * index + side] = place.get(child, absent)
+
+    trees = sorted(set(tree_nos))
+    thresholds = np.unique(values[splits])
+    columns = np.where(splits, 2 * feature_nos + nodes["missing_left"].to_numpy(), 0)
+    return {
+        "tree_nos": np.array(trees, np.int64),
+        "roots": np.array([place.get((tree_no, 1), absent) for tree_no in trees], np.intp),
+        "levels": np.arange(max(node_nos, default=1).bit_length() - 1 if splits.any() else 0),
+        "thresholds": thresholds,
+        "children": children,
+        "columns": np.append(columns, 0),
+        "cuts": np.append(thresholds.searchsorted(values), 0),
+        "worths": np.append(np.where(splits, 0.0, values), 0.0),
+    }
+
+
+def tree_worths(
+    packed: dict[str, np.ndarray], features: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield blocks of rows with a matrix of what each tree is worth to each of them."""
+    # Values become ranks among the thresholds. Each feature appears twice: once with missing
+    # values above all thresholds and once with them below, so a split is a single comparison.
+    thresholds, is_missing = packed["thresholds"], np.isnan(features)
+    ranks = thresholds.searchsorted(features, "right")
+    ranks = np.stack([np.where(is_missing, len(thresholds), ranks), ranks * ~is_missing], axis=2)
+    flat_ranks, row_starts = ranks.ravel(), np.arange(len(ranks))[:, None] * 2 * features.shape[1]
+
+    step = max(1, _WALK_CELLS // max(1, len(packed["roots"])))
+    for first in range(0, len(features), step):
+        block = slice(first, first + step)
+        at = np.tile(packed["roots"], (len(row_starts[block]), 1))
+        for _ in packed["levels"]:
+            rank = flat_ranks.take(row_starts[block] + packed["columns"].take(at))
+            at = packed["children"].take(2 * at + (rank > packed["cuts"].take(at)))
+        yield block, packed["worths"].take(at)
+
+
+def summed_worths(packed: dict[str, np.ndarray], features: np.ndarray, n_scores: int) -> np.ndarray:
+    """Per row, the summed worth of the trees that serve each of ``n_scores`` scores in turn."""
+    members = [np.flatnonzero(packed["tree_nos"] % n_scores == no) for no in range(n_scores)]
+    totals = np.empty((len(features), n_scores))
+    for block, worths in tree_worths(packed, features):
+        for score_no, trees in enumerate(members):
+            totals[block, score_no] = worths.take(trees, axis=1).sum(axis=1)
+    return totals
+
+
+# Executors get this module's code with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

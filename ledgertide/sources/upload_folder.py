@@ -1,0 +1,90 @@
+"""A folder of CSV files with differing headers, read as the two upload tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgertide.functions.text import CSV_FIELD, QUOTED_TEXT
+from ledgertide.operators.joins import salted_join
+from ledgertide.operators.ordering import with_running_totals
+from ledgertide.runtime import materialize
+from ledgertide.sources.files import require_input
+
+_OPEN_FIELD = rf'(?:{CSV_FIELD},)*+"{QUOTED_TEXT}'
+_OPENS = rf"^{_OPEN_FIELD}\z"
+_CLOSES = rf'^{QUOTED_TEXT}"(?:,{CSV_FIELD})*+\r?\z'
+_BYTE_ORDER_MARK = "^﻿"
+
+
+def read_upload_folder(
+    spark: SparkSession, folder: str, day_first: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The ``files`` and ``lines`` tables of every file in a folder.
+
+    ``file_id`` is a hash of the file's path and ``line_no`` is the line, after the header, on
+    which a record starts. Files are read as text, so a large one is divided among tasks.
+    """
+    listing = spark.read.format("binaryFile").load(require_input(spark, folder))
+    text = spark.read.text(folder, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("text"),
+    )
+    records = materialize(_join_quoted_lines(text))
+
+    headers = records.where(F.col("line_no") == 0).select(
+        "file_id", F.regexp_replace("line_text", _BYTE_ORDER_MARK, "").alias("header_line")
+    )
+    files = listing.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.lit(day_first).alias("day_first"),
+    )
+    return files.join(headers, "file_id", "left"), records.where(F.col("line_no") > 0)
+
+
+def _join_quoted_lines(text: DataFrame) -> DataFrame:
+    """Put together the records whose quoted fields hold line breaks.
+
+    Only a line with an odd number of quotes can start or end such a record. One that opens a field
+    is paired with the next odd line if that closes it. Any other stays alone as a malformed
+    record, so a stray quote cannot swallow the rest of its file.
+    """
+    line, stretch = F.col("text"), ["file_id", "stretch_no"]
+    counted = text.withColumns({"lines": F.lit(1), "odd": F.regexp_count(line, F.lit('"')) % 2})
+    numbered = materialize(
+        with_running_totals(counted, ["file_id"], ["block", "serial"], ["lines", "odd"]).select(
+            "file_id",
+            (F.col("lines_running") - 1).alias("line_no"),
+            F.col("odd_running").alias("stretch_no"),
+            (F.col("odd") == 1).alias("is_odd"),
+            "text",
+        )
+    )
+
+    # A line that could be either end takes the opposite role of the odd line before it.
+    odd = numbered.where("is_odd").select(
+        *stretch, "line_no", line.rlike(_OPENS).alias("opens"), line.rlike(_CLOSES).alias("closes")
+    )
+    odd = odd.withColumn("clear", (~(F.col("opens") & F.col("closes"))).cast("int"))
+    odd = with_running_totals(odd, ["file_id"], ["stretch_no"], ["clear"])
+    odd = odd.withColumn("turns", F.col("opens").cast("int"))
+    odd = with_running_totals(odd, ["file_id", "clear_running"], ["stretch_no"], ["turns"])
+    starts = odd.where(F.col("turns_running") % 2 == 1)
+    ends = odd.where(F.col("closes") & (F.col("turns_running") % 2 == 0))
+    spans = starts.select(*stretch, F.col("line_no").alias("first_line")).join(
+        ends.select(
+            "file_id",
+            (F.col("stretch_no") - 1).alias("stretch_no"),
+            F.col("line_no").alias("last_line"),
+        ),
+        stretch,
+    )
+
+    both_stretches = F.explode(F.array("stretch_no", F.col("stretch_no") + 1))
+    placed = salted_join(numbered, spans.withColumn("stretch_no", both_stretches), stretch, "left")
+    is_part = F.coalesce(F.col("line_no") <= F.col("last_line"), F.lit(False))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
+    joined = placed.where(is_part).groupBy("file_id", "first_line").agg(F.array_join(parts, "\n"))
+    records = placed.where(~is_part).select("file_id", "line_no", "text").union(joined)
+    return records.select("file_id", "line_no", F.regexp_replace(line, r"\r\z", "").alias("line_text"))
