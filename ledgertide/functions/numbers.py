@@ -66,6 +66,15 @@ def comparable(value: Column) -> Column:
     return F.round(value, COMPARED_DECIMALS)
 
 
+def steady(value: Column) -> Column:
+    """A model input at six decimals, so that the last bits of a sum cannot change a split.
+
+    Unlike ``comparable`` this is plain floating-point work, cheap enough for every feature value.
+    """
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint(value.cast("double") * scale) / scale
+
+
 def ratio_to_positive(value: Column, base: Column) -> Column:
     """``value / base``, or null where the base is missing, zero or negative."""
     return F.when(comparable(base) > 0, F.try_divide(value, base))

@@ -1,6 +1,6 @@
 """Tables that are kept current load by load instead of being rebuilt.
 
-Each is partitioned by month, so a load costs as much as the months it touches. A load that was
+Each is partitioned by quarter, so a load costs as much as the quarters it touches. A load that was
 applied before is skipped, and one that fails leaves the table as it was.
 """
 
@@ -14,7 +14,7 @@ from ledgertide.operators.features import FeatureSpec, is_warm_up, lag_table, wi
 from ledgertide.operators.forecasts import current_forecasts
 from ledgertide.operators.panel import BY_PRODUCT, latest_month, monthly_panel
 from ledgertide.runtime import materialize
-from ledgertide.sources.loaded_table import LoadedTable, by_month
+from ledgertide.sources.loaded_table import LoadedTable, by_quarter
 
 PRODUCT_MONTH = (*BY_PRODUCT, "period_start")
 
@@ -35,7 +35,7 @@ _FORECASTS = (
 
 def product_panel_table(spark: SparkSession, path: str) -> LoadedTable:
     """The stored monthly sales per product, with the first and last load behind each month."""
-    return LoadedTable(spark, path, StructType.fromDDL(_PANEL), by_month())
+    return LoadedTable(spark, path, StructType.fromDDL(_PANEL), by_quarter())
 
 
 def merge_sales_load(table: LoadedTable, load_no: int, load: DataFrame) -> bool:
@@ -72,7 +72,7 @@ def merge_yearly_loads(table: LoadedTable, lines: DataFrame) -> DataFrame:
 
 def product_feature_table(spark: SparkSession, path: str) -> LoadedTable:
     """The stored sales and features per product and month, warm-up months included."""
-    return LoadedTable(spark, path, StructType.fromDDL(_FEATURES), by_month())
+    return LoadedTable(spark, path, StructType.fromDDL(_FEATURES), by_quarter())
 
 
 def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def refresh_with_latest_month(table: LoadedTable, lines: DataFrame) -> DataFrame
 
 def current_forecast_table(spark: SparkSession, path: str) -> LoadedTable:
     """The stored current forecast per forecaster, store, category and month."""
-    return LoadedTable(spark, path, StructType.fromDDL(_FORECASTS), by_month())
+    return LoadedTable(spark, path, StructType.fromDDL(_FORECASTS), by_quarter())
 
 
 def merge_forecast_load(table: LoadedTable, load_id: str | int, log_rows: DataFrame) -> bool:

@@ -11,13 +11,12 @@ from ledgertide.errors import MalformedMonthError
 from ledgertide.functions.dates import is_year_month
 from ledgertide.operators.cleaning import SalesLayout, sales_lines, with_common_names
 from ledgertide.operators.seasonality import (
-    CATEGORY_BOX,
-    CATEGORY_TOTAL,
-    MONTH_BOX,
+    BOX_SECTIONS,
+    SECTIONS,
     YEAR_TOTAL,
-    amount_counts,
     seasonal_boxes,
     seasonal_totals,
+    section_counts,
 )
 from ledgertide.runtime import materialize, run_together
 from ledgertide.sources.csv import table_or_csv
@@ -41,7 +40,7 @@ def seasonality_report(
     table = table_or_csv(spark, sales)
     if strict:
         _require_valid_months(table, layout)
-    counts = materialize(amount_counts(sales_lines(table, layout)))
+    counts = section_counts(sales_lines(table, layout))
     totals, boxes, n_loaded = run_together(
         spark,
         [
@@ -53,12 +52,11 @@ def seasonality_report(
     (n_used,) = totals.where(F.col("section") == YEAR_TOTAL).agg(F.sum("n_rows")).first()
     log.info("%d of %d rows were left out.", n_loaded - (n_used or 0), n_loaded)
 
-    def write_section(name: str, rows: DataFrame) -> None:
-        section = rows.where(F.col("section") == name).drop("section")
-        write_table(section.orderBy("series", "cal_month"), f"{output}/{name}")
+    def write_section(name: str) -> None:
+        rows = (boxes if name in BOX_SECTIONS else totals).where(F.col("section") == name)
+        write_table(rows.drop("section").orderBy("series", "cal_month"), f"{output}/{name}")
 
-    sections = {YEAR_TOTAL: totals, CATEGORY_TOTAL: totals, MONTH_BOX: boxes, CATEGORY_BOX: boxes}
-    run_together(spark, [partial(write_section, *section) for section in sections.items()])
+    run_together(spark, [partial(write_section, name) for name in SECTIONS])
     return totals.unionByName(boxes, allowMissingColumns=True)
 
 

@@ -12,10 +12,7 @@ from ledgertide.runtime import materialize
 
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
-    """The rows with a finite label, spread out if they come from too few files to use every core."""
-    labelled = rows.where(is_finite(F.col(label)))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return labelled.repartition(cores) if 0 < len(rows.inputFiles()) < cores else labelled
+    return rows.where(is_finite(F.col(label)))
 
 
 def compare_models(rows: DataFrame, models: Mapping[int, TreeModel], label: str) -> DataFrame:

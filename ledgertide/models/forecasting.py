@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.dates import calendar_features
+from ledgertide.functions.dates import calendar_features, month_serial
+from ledgertide.models.kernels import as_list_array, as_matrix, summed_worths
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.features import FeatureSpec, features_after, series_tails
-from ledgertide.runtime import compute_once
+from ledgertide.runtime import materialize
 
 
 def recursive_forecast(
@@ -20,23 +23,53 @@ def recursive_forecast(
 ) -> DataFrame:
     """One ``y_pred`` per series and horizon, each fed back as history before the next is made.
 
-    A series carries its own recent sales in one row, so no horizon needs a shuffle. Features
-    that the spec does not build are zero.
+    Features that the spec does not build are zero.
     """
-    not_built = set(model.split_features).difference(spec.names)
-    recent = F.col("recent")
-    series = series_tails(panel, keys, spec).withColumnRenamed("period_start", "first_month")
-    for months_ahead in range(horizons):
-        month = F.add_months("first_month", months_ahead)
-        features = series.withColumns(calendar_features(month) | features_after(recent, spec))
-        predicted = model.with_prediction(features, zeroed=not_built)
-        # Otherwise Catalyst would copy each horizon's expression into all features of the next.
-        extended = compute_once(predicted, extended=F.concat(F.array("prediction"), recent))
-        series = extended.select(*keys, "first_month", F.col("extended").alias("recent"))
-    predictions = F.reverse(F.slice(recent, 1, horizons))
-    return series.select("*", F.posexplode(predictions).alias("ahead", "y_pred")).select(
+    roll_forward = _roll_in_tasks if model.is_broadcast else _roll_by_joins
+    series = roll_forward(series_tails(panel, keys, spec), model, horizons, spec)
+    ahead = F.col("ahead")
+    return series.select("*", F.posexplode("path").alias("ahead", "y_pred")).select(
         *keys,
-        (F.col("ahead") + 1).alias("horizon"),
-        F.add_months("first_month", F.col("ahead")).alias("period_start"),
+        (ahead + 1).alias("horizon"),
+        F.add_months("period_start", ahead).alias("period_start"),
         "y_pred",
     )
+
+
+def _roll_in_tasks(
+    tails: DataFrame, model: TreeModel, horizons: int, spec: FeatureSpec
+) -> DataFrame:
+    """Add ``path``, the predictions in order, with all horizons made in one visit to a batch."""
+    trees, base_score, names = model.packed_trees, model.base_score, model.split_features
+    lags, windows = spec.lags, spec.windows
+
+    @F.arrow_udf("array<double>")
+    def forecast_path(oldest_first: pa.Array, first_serial: pa.Array) -> pa.Array:
+        history = list(as_matrix(oldest_first).T)
+        for ahead in range(horizons):
+            years, months = np.divmod(first_serial.to_numpy() + ahead - 1, 12)
+            built = {"cal_year": years, "cal_month": months + 1}
+            built |= {f"lag_{k}": history[-k] for k in lags}
+            built |= {f"roll_{w}": sum(history[-w:]) / w for w in windows}
+            features = np.zeros((len(years), len(names)))
+            for slot, name in enumerate(names):
+                features[:, slot] = built.get(name, 0.0)
+            history.append(base_score + summed_worths(trees.value, features, 1)[:, 0])
+        return as_list_array(np.column_stack(history[-horizons:]))
+
+    path = forecast_path(F.reverse("recent"), month_serial(F.col("period_start")))
+    return tails.withColumn("path", path)
+
+
+def _roll_by_joins(
+    tails: DataFrame, model: TreeModel, horizons: int, spec: FeatureSpec
+) -> DataFrame:
+    """The same ``path`` for a model too large to broadcast, one horizon after the other."""
+    recent = F.col("recent")
+    for ahead in range(horizons):
+        month = F.add_months("period_start", ahead)
+        features = tails.withColumns(calendar_features(month) | features_after(recent, spec))
+        predicted = model.with_prediction(features, zeroed=tails.columns)
+        extended = predicted.withColumn("recent", F.concat(F.array("prediction"), recent))
+        tails = materialize(extended.select(*tails.columns))
+    return tails.withColumn("path", F.reverse(F.slice(recent, 1, horizons)))

@@ -4,6 +4,7 @@ Examples are rows with a ``features`` array and a ``label``. Models are rows too
 ``n_train``, ``base_score`` and an array of ``nodes`` that refer to features by position.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from functools import partial, reduce
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgertide.functions.numbers import comparable
+from ledgertide.functions.numbers import steady
 from ledgertide.models.kernels import (
     BoostingSettings,
     as_matrix,
@@ -25,7 +26,7 @@ from ledgertide.models.kernels import (
 from ledgertide.models.mllib_model import boosted_regressor, training_frame
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.joins import lookup_join
-from ledgertide.runtime import collect_bounded, materialize, run_folder, run_together, task_count
+from ledgertide.runtime import collect_bounded, run_folder, run_together, task_count
 
 # A group with more feature values than this (32 MB) is never handed to a single task.
 MAX_VALUES_PER_TASK = 4_000_000
@@ -38,22 +39,14 @@ _NODES = (
 _MODEL = f"n_train bigint, base_score double, nodes {_NODES}"
 
 
-def steady(features: Column) -> Column:
-    """Features at six decimals, so that the last bits of a sum cannot move a row across a split."""
-    return F.transform(features, lambda value: comparable(value))
-
-
 def fit_by_group(examples: DataFrame, keys: Sequence[str], settings: BoostingSettings) -> DataFrame:
     """One model per group of finite examples. A key named like a setting overrides that setting.
 
     Groups are measured first. Those that fit a task are trained side by side, one per task; each
     larger one is trained by MLlib on the whole cluster. Both kinds come out in the same form.
+    ``examples`` is read more than once, so it should come from something materialized.
     """
-    examples = materialize(
-        examples.select(
-            *keys, steady(F.col("features")).alias("features"), comparable(F.col("label")).alias("label")
-        )
-    )
+    examples = examples.select(*keys, "features", steady(F.col("label")).alias("label"))
     overridable = {field.name for field in fields(settings)}
 
     def settings_for(group: dict) -> BoostingSettings:
@@ -124,10 +117,9 @@ def _fit_on_cluster(examples: DataFrame, group: dict, settings: BoostingSettings
         levels.append(saved.join(numbered, ["tree_no", "id"]))
 
     is_split = F.col("leftChild") >= 0
-    # MLlib sends a value equal to the threshold left. Features are steady at six decimals, so a
-    # threshold a little higher gives the same decisions under this library's strict comparison.
+    # MLlib sends a value equal to the threshold left, which a strict comparison does not.
     threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    just_above = threshold + F.greatest(F.lit(1e-7), F.abs(threshold) * 2**-52)
+    just_above = threshold + F.greatest(F.abs(threshold) * math.ulp(1.0), F.lit(math.ulp(0.0)))
     worth = F.col("prediction") * F.lit(list(fitted.treeWeights))[F.col("tree_no")]
     node = F.struct(
         "tree_no",
@@ -152,12 +144,11 @@ def predict_by_group(rows: DataFrame, models: DataFrame, keys: Sequence[str]) ->
     """Replace ``features`` with the ``n_train`` and ``y_pred`` of the model of each row's group.
 
     A group without a model gets 0 and null. A group too large for one task is cut into shards,
-    each of which gets a copy of the model. ``rows`` is read twice, so materialize it first.
+    each of which gets a copy of the model. ``rows`` is read twice.
     """
     carried = [name for name in rows.columns if name != "features"]
     schema = rows.select(*carried).schema.toNullable().add("n_train", "long").add("y_pred", "double")
     sizes = _group_sizes(rows, keys)
-    rows = rows.withColumn("features", steady(F.col("features")))
     models = models.select(*keys, "n_train", "base_score", "nodes")
     if not sizes.where(F.col("_n_shards") > 1).isEmpty():
         n_shards = F.col("_n_shards")

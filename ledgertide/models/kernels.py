@@ -23,7 +23,7 @@ NODE_TYPE = pa.struct(
 )
 
 # Rows times trees that are walked at once; the working arrays then stay in the CPU cache.
-_WALK_CELLS = 32_768
+_WALK_CELLS = 16_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,33 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return cells.reshape(len(vectors), len(cells) // max(len(vectors), 1))
 
 
+def as_list_array(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one array per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+class _Bins:
+    """Binned features. The bins of all features are numbered along one axis."""
+
+    def __init__(self, features: np.ndarray, n_bins: int) -> None:
+        floors = [self._floors(column, n_bins) for column in features.T]
+        widths = [len(floor) for floor in floors]
+        own = np.column_stack([f.searchsorted(x, "right") - 1 for f, x in zip(floors, features.T)])
+        self.floor = np.concatenate(floors)
+        self.feature = np.repeat(np.arange(len(widths)), widths)
+        self.of_row = own + np.cumsum([0, *widths[:-1]])
+        # No split sends a feature's lowest bin right, so rows list only their other bins, padded
+        # with 0. That makes any number of category indicators cost as much as one column.
+        raised = np.sort(self.of_row * (own > 0), axis=1)[:, ::-1]
+        self.raised = raised[:, : 1 + np.flatnonzero(raised.any(axis=0)).max(initial=0)].copy()
+
+    @staticmethod
+    def _floors(column: np.ndarray, n_bins: int) -> np.ndarray:
+        distinct = np.unique(column)
+        firsts = np.unique(np.arange(n_bins) * len(distinct) // n_bins)[1:]
+        return np.append(-np.inf, distinct[firsts - 1] / 2 + distinct[firsts] / 2)
+
+
 def grow_trees(
     features: np.ndarray, labels: np.ndarray, settings: BoostingSettings
 ) -> tuple[float, pa.Array]:
@@ -57,120 +84,132 @@ def grow_trees(
     Rows are sorted first, so the model does not depend on the order in which they arrive.
     """
     order = np.lexsort((labels, *features.T))
-    features, labels = features[order], labels[order]
+    bins, labels = _Bins(features[order], settings.bins), labels[order]
     n_rows, n_features = features.shape
-
-    # The bins of all features lie on one axis; a bin's limit is the threshold just above it.
-    limits = [_bin_limits(column, settings.bins) for column in features.T]
-    widths = [len(limit) for limit in limits]
-    first_bins = np.cumsum([0, *widths[:-1]])
-    binned = [limit.searchsorted(column, "right") for limit, column in zip(limits, features.T)]
-    bins = np.column_stack(binned) + first_bins
-    feature_of, limit_of = np.repeat(np.arange(n_features), widths), np.concatenate(limits)
+    n_columns = max(1, int(n_features * settings.column_sample))
 
     random = np.random.default_rng(settings.seed)
     base_score = float(labels.mean())
     residuals = labels - base_score
-    nodes = []
+    levels = []
     for tree_no in range(settings.trees):
         is_sampled = random.random(n_rows) < settings.row_sample
-        columns = random.permutation(n_features)[: max(1, int(n_features * settings.column_sample))]
-        tree_bins = bins[:, columns]
-        node_nos, rows, slots = np.array([1]), np.arange(n_rows), np.zeros(n_rows, np.intp)
-        for level in range(settings.depth + 1):
-            seen, seen_slots = rows[is_sampled[rows]], slots[is_sampled[rows]]
-            sums = np.bincount(seen_slots, residuals[seen], len(node_nos))
-            counts = np.bincount(seen_slots, minlength=len(node_nos))
-            worths = settings.rate * sums / (counts + settings.leaf_penalty)
-            cuts = np.full(len(node_nos), -1)
-            if level < settings.depth:
-                cells = tree_bins[seen] + len(limit_of) * seen_slots[:, None]
-                cuts = _best_cuts(
-                    cells, residuals[seen], sums, counts, first_bins[feature_of], settings.leaf_penalty
-                )
-            splits = cuts >= 0
-            nodes.append(
-                (
-                    np.full(len(node_nos), tree_no),
-                    node_nos,
-                    np.where(splits, feature_of[cuts], -1),
-                    np.where(splits, limit_of[cuts], worths),
-                )
-            )
+        is_offered = (random.permutation(n_features) < n_columns)[bins.feature] & (bins.floor > -np.inf)
+        for level in _grow_tree(bins, residuals, is_sampled, is_offered, settings):
+            levels.append((np.full(len(level[0]), tree_no), *level))
 
-            goes_on = splits[slots]
-            residuals[rows[~goes_on]] -= worths[slots[~goes_on]]
-            rows, slots = rows[goes_on], slots[goes_on]
-            if not len(rows):
-                break
-            goes_right = bins[rows, feature_of[cuts[slots]]] > cuts[slots]
-            slots = 2 * (splits.cumsum() - 1)[slots] + goes_right
-            node_nos = (2 * node_nos[splits, None] + [0, 1]).ravel()
-
-    tree_nos, node_nos, feature_nos, values = map(np.concatenate, zip(*nodes))
-    feature_nos = pa.array(feature_nos, pa.int32(), mask=feature_nos < 0)
+    tree_nos, node_nos, cuts, worths = map(np.concatenate, zip(*levels))
+    feature_nos = pa.array(bins.feature[cuts], pa.int32(), mask=cuts == 0)
+    values = np.where(cuts == 0, worths, bins.floor[cuts])
     fields = [tree_nos, node_nos, feature_nos, values, np.zeros(len(values), bool)]
     return base_score, pa.StructArray.from_arrays(fields, fields=list(NODE_TYPE))
 
 
-def _bin_limits(column: np.ndarray, n_bins: int) -> np.ndarray:
-    distinct = np.unique(column)
-    upper_ends = np.unique(np.arange(1, n_bins) * len(distinct) // n_bins)
-    upper_ends = upper_ends[upper_ends > 0]
-    return np.append(distinct[upper_ends - 1] / 2 + distinct[upper_ends] / 2, np.inf)
-
+def _grow_tree(
+    bins: _Bins,
+    residuals: np.ndarray,
+    is_sampled: np.ndarray,
+    is_offered: np.ndarray,
+    settings: BoostingSettings,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield each level's node numbers, cuts and worths, taking the leaves off ``residuals``.
 
-def _best_cuts(
-    cells: np.ndarray,
+    A cut is the first bin that goes right, or 0 at a leaf.
+    """
+    penalty = settings.leaf_penalty
+    node_nos, rows = np.array([1]), np.arange(len(residuals))
+    slots = np.zeros_like(rows)
+    for level in range(settings.depth + 1):
+        is_seen = is_sampled[rows]
+        seen, seen_slots = rows[is_seen], slots[is_seen]
+        sums = np.bincount(seen_slots, residuals[seen], len(node_nos))
+        counts = np.bincount(seen_slots, minlength=len(node_nos))
+        cuts = np.zeros_like(node_nos)
+        if level < settings.depth:
+            slot, cut, right_sums, right_counts = _candidate_cuts(
+                bins, seen, seen_slots, residuals[seen], is_offered, len(node_nos)
+            )
+            left_sums, left_counts = sums[slot] - right_sums, counts[slot] - right_counts
+            scores = (left_counts > 0) * (
+                _score(left_sums, left_counts, penalty) + _score(right_sums, right_counts, penalty)
+            )
+            to_beat = _score(sums, counts, penalty) * (1 + 1e-9) + 1e-12
+            np.maximum.at(to_beat, slot, scores)
+            winners = np.flatnonzero(scores == to_beat[slot])
+            np.maximum.at(cuts, slot[winners], cut[winners])
+        worths = settings.rate * sums / np.maximum(counts + penalty, 1)
+        yield node_nos, cuts, worths
+
+        splits = cuts > 0
+        residuals[rows] -= (worths * ~splits)[slots]
+        rows, slots = rows[splits[slots]], slots[splits[slots]]
+        if not len(rows):
+            return
+        goes_right = bins.of_row[rows, bins.feature[cuts][slots]] >= cuts[slots]
+        slots = (2 * splits.cumsum() - 2)[slots] + goes_right
+        node_nos = (2 * node_nos[splits, None] + [0, 1]).ravel()
+
+
+def _score(sums: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """By how much the best leaf for these rows lowers the penalised squared loss."""
+    return sums**2 / np.maximum(counts + penalty, 1)
+
+
+def _candidate_cuts(
+    bins: _Bins,
+    rows: np.ndarray,
+    slots: np.ndarray,
     residuals: np.ndarray,
-    sums: np.ndarray,
-    counts: np.ndarray,
-    feature_starts: np.ndarray,
-    penalty: float,
-) -> np.ndarray:
-    """Per node, the last bin on the left of its best split, or -1 if no split lowers the loss."""
-    n_nodes, n_bins = len(sums), len(feature_starts)
-
-    def left_totals(weights: np.ndarray | None) -> np.ndarray:
-        histogram = np.bincount(cells.ravel(), weights, n_nodes * n_bins).reshape(n_nodes, n_bins)
-        running = histogram.cumsum(axis=1)
-        return running - (running - histogram)[:, feature_starts]
-
-    left_sums, left_counts = left_totals(residuals.repeat(cells.shape[1])), left_totals(None)
-    right_sums, right_counts = sums[:, None] - left_sums, counts[:, None] - left_counts
-    scores = left_sums**2 / (left_counts + penalty) + right_sums**2 / (right_counts + penalty)
-    scores[(left_counts == 0) | (right_counts == 0)] = 0
-    improves = scores.max(axis=1) > sums**2 / (counts + penalty) * (1 + 1e-9)
-    return np.where(improves, scores.argmax(axis=1), -1)
+    is_offered: np.ndarray,
+    n_slots: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every node's occupied bins, with the residual sum and row count from each bin upwards."""
+    n_bins = len(bins.feature)
+    cells = (bins.raised.take(rows, axis=0) + n_bins * slots[:, None]).ravel()
+    counts = np.bincount(cells, minlength=n_slots * n_bins)
+    occupied = np.flatnonzero((counts.reshape(n_slots, n_bins) > 0) & is_offered)
+    slot = occupied // n_bins
+    cut = occupied - slot * n_bins
+    stretch = slot * bins.of_row.shape[1] + bins.feature[cut]
+    top = (np.bincount(stretch).cumsum() - 1)[stretch]
+
+    def upwards(histogram: np.ndarray) -> np.ndarray:
+        own = histogram[occupied]
+        running = own.cumsum()
+        return running[top] - running + own
+
+    sums = np.bincount(cells, residuals.repeat(bins.raised.shape[1]))
+    return slot, cut, upwards(sums), upwards(counts)
 
 
 def pack_trees(nodes: pa.Table) -> dict[str, np.ndarray]:
     """Lay out a table of nodes as arrays for ``tree_worths``, with trees in numerical order."""
-    tree_nos, node_nos = nodes["tree_no"].to_pylist(), nodes["node_no"].to_pylist()
-    feature_nos = nodes["feature_no"].fill_null(-1).to_numpy().astype(np.intp)
-    values, splits = nodes["node_value"].to_numpy(), feature_nos >= 0
-
-    # One extra leaf, worth nothing, stands in for every node that is absent.
-    absent = len(values)
-    place = {node: index for index, node in enumerate(zip(tree_nos, node_nos))}
-    children = np.arange(absent + 1).repeat(2)
-    for index in np.flatnonzero(splits).tolist():
-        for side in (0, 1):
-            child = (tree_nos[index], 2 * node_nos[index] + side)
-            children[2 * index + side] = place.get(child, absent)
-
-    trees = sorted(set(tree_nos))
+    keys = list(zip(nodes["tree_no"].to_numpy().tolist(), nodes["node_no"].to_numpy().tolist()))
+    feature_nos = nodes["feature_no"].fill_null(-1).to_numpy()
+    tree_nos = sorted({tree_no for tree_no, _ in keys})
+    row_of = {key: row for row, key in enumerate(keys)}
+
+    # Breadth first, so that siblings are neighbours. An absent node reads row -1, a worthless leaf.
+    is_split = [*(feature_nos >= 0).tolist(), False]
+    reached, rows, left = [(tree_no, 1) for tree_no in tree_nos], [], []
+    for place, (tree_no, node_no) in enumerate(reached):
+        rows.append(row_of.get((tree_no, node_no), -1))
+        left.append(len(reached) if is_split[rows[-1]] else place)
+        if is_split[rows[-1]]:
+            reached += [(tree_no, 2 * node_no), (tree_no, 2 * node_no + 1)]
+
+    rows = np.array(rows, np.intp)
+    splits, values = np.array(is_split)[rows], np.append(nodes["node_value"].to_numpy(), 0.0)[rows]
+    columns = np.append(2 * feature_nos + nodes["missing_left"].to_numpy(), 0)[rows]
     thresholds = np.unique(values[splits])
-    columns = np.where(splits, 2 * feature_nos + nodes["missing_left"].to_numpy(), 0)
     return {
-        "tree_nos": np.array(trees, np.int64),
-        "roots": np.array([place.get((tree_no, 1), absent) for tree_no in trees], np.intp),
-        "levels": np.arange(max(node_nos, default=1).bit_length() - 1 if splits.any() else 0),
+        "tree_nos": np.array(tree_nos, np.int64),
+        "depth": np.array(reached[-1][1].bit_length() - 1 if reached else 0),
         "thresholds": thresholds,
-        "children": children,
-        "columns": np.append(columns, 0),
-        "cuts": np.append(thresholds.searchsorted(values), 0),
-        "worths": np.append(np.where(splits, 0.0, values), 0.0),
+        "left": np.array(left, np.intp),
+        "columns": (columns * splits).astype(np.intp),
+        "cuts": np.where(splits, thresholds.searchsorted(values), len(thresholds)).astype(np.int32),
+        "worths": values,
     }
 
 
@@ -181,18 +220,20 @@ def tree_worths(
     # Values become ranks among the thresholds. Each feature appears twice: once with missing
     # values above all thresholds and once with them below, so a split is a single comparison.
     thresholds, is_missing = packed["thresholds"], np.isnan(features)
-    ranks = thresholds.searchsorted(features, "right")
+    ranks = thresholds.searchsorted(features, "right").astype(np.int32)
     ranks = np.stack([np.where(is_missing, len(thresholds), ranks), ranks * ~is_missing], axis=2)
-    flat_ranks, row_starts = ranks.ravel(), np.arange(len(ranks))[:, None] * 2 * features.shape[1]
+    row_starts = np.arange(len(ranks))[:, None] * 2 * features.shape[1]
 
-    step = max(1, _WALK_CELLS // max(1, len(packed["roots"])))
+    roots = np.arange(len(packed["tree_nos"]))
+    step = max(1, _WALK_CELLS // max(1, len(roots)))
     for first in range(0, len(features), step):
-        block = slice(first, first + step)
-        at = np.tile(packed["roots"], (len(row_starts[block]), 1))
-        for _ in packed["levels"]:
-            rank = flat_ranks.take(row_starts[block] + packed["columns"].take(at))
-            at = packed["children"].take(2 * at + (rank > packed["cuts"].take(at)))
-        yield block, packed["worths"].take(at)
+        starts, at = row_starts[first : first + step], roots
+        # No index is ever out of range; "wrap" merely skips NumPy's slow check for that.
+        for _ in range(packed["depth"]):
+            rank = ranks.take(starts + packed["columns"].take(at, mode="wrap"), mode="wrap")
+            at = packed["left"].take(at, mode="wrap") + (rank > packed["cuts"].take(at, mode="wrap"))
+        worths = packed["worths"].take(at, mode="wrap")
+        yield slice(first, first + step), np.broadcast_to(worths, (len(starts), len(roots)))
 
 
 def summed_worths(packed: dict[str, np.ndarray], features: np.ndarray, n_scores: int) -> np.ndarray:

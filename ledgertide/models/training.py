@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.errors import EmptyInputError
-from ledgertide.functions.numbers import comparable
-from ledgertide.models.alignment import feature_vector
-from ledgertide.models.grouped import as_tree_model, fit_by_group, steady
+from ledgertide.functions.numbers import steady
+from ledgertide.functions.text import named
+from ledgertide.models.grouped import as_tree_model, fit_by_group
 from ledgertide.models.kernels import BoostingSettings
 from ledgertide.models.mllib_model import MLlibModel, boosted_regressor, training_frame
 from ledgertide.models.tree_model import TreeModel
@@ -21,8 +21,9 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 def as_examples(rows: DataFrame, feature_names: Sequence[str], label: str = "sales") -> DataFrame:
     """Replace the feature columns with one ``features`` array, and call the label ``label``."""
-    vectors = rows.withColumn("features", feature_vector(rows, feature_names))
-    return vectors.drop(*feature_names).withColumnRenamed(label, "label")
+    others = [named(name) for name in rows.columns if name not in feature_names]
+    vector = F.array(*[steady(named(name)) for name in feature_names])
+    return rows.select(*others, vector.alias("features")).withColumnRenamed(label, "label")
 
 
 def fit_regressor(
@@ -66,7 +67,5 @@ def _training_frame(
     n_rows = rows.count()
     if not n_rows:
         raise EmptyInputError("There are no rows to train on.")
-    examples = as_examples(rows, feature_names, label_name).withColumns(
-        {"features": steady(F.col("features")), "label": comparable(F.col("label").cast("double"))}
-    )
+    examples = as_examples(rows, feature_names, label_name).withColumn("label", steady(F.col("label")))
     return training_frame(examples, n_rows, label)

@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.numbers import sum_or_zero
 from ledgertide.models.alignment import feature_vector, warn_zero_filled
-from ledgertide.models.kernels import as_matrix, pack_trees, summed_worths, tree_worths
+from ledgertide.models.kernels import (
+    as_list_array,
+    as_matrix,
+    pack_trees,
+    summed_worths,
+    tree_worths,
+)
 from ledgertide.operators.joins import lookup_join, salted_join
 
 MAX_BROADCAST_NODES = 2_000_000
@@ -75,7 +81,7 @@ class TreeModel:
                 F.lit(1).cast("bigint").alias("n_scored"),
                 F.pow(F.col("gap") - F.col("staged"), 2).alias("squared_error"),
             )
-        trees = self._packed_trees
+        trees = self.packed_trees
 
         def sum_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree_nos = trees.value["tree_nos"]
@@ -111,7 +117,8 @@ class TreeModel:
         return nodes if nodes.num_rows <= MAX_BROADCAST_NODES else None
 
     @cached_property
-    def _packed_trees(self) -> Broadcast:
+    def packed_trees(self) -> Broadcast:
+        """The broadcast arrays that the kernels walk; only for a model that ``is_broadcast``."""
         nodes = self._fetched_nodes
         names = pa.array(self.split_features, nodes["feature_name"].type)
         numbered = nodes.append_column("feature_no", pc.index_in(nodes["feature_name"], names))
@@ -132,12 +139,12 @@ class TreeModel:
             return salted_join(rows, scores, ["_vector"], "left").withColumn(
                 "_scores", F.coalesce("_scores", F.lit([base_score] * n_scores))
             ).drop("_vector")
-        trees = self._packed_trees
+        trees = self.packed_trees
 
         @F.arrow_udf("array<double>")
         def tree_scores(vectors: pa.Array) -> pa.Array:
-            totals = base_score + summed_worths(trees.value, as_matrix(vectors), n_scores)
-            return pa.ListArray.from_arrays(np.arange(len(totals) + 1) * n_scores, totals.ravel())
+            worths = summed_worths(trees.value, as_matrix(vectors), n_scores)
+            return as_list_array(base_score + worths)
 
         return rows.withColumn("_scores", tree_scores(vector))
 

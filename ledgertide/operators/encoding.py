@@ -38,8 +38,10 @@ def with_indicators(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 def indicator_array(category_no: Column, n_categories: Column) -> Column:
     """The same indicators as one array, which also suits vocabularies that differ by group."""
-    slots = F.array_repeat(F.lit(False), (n_categories - 1).cast("int"))
-    return F.transform(slots, lambda _, slot: category_no.eqNullSafe(slot + 1))
+    number = F.coalesce(category_no, F.lit(0)).cast("int")
+    before = F.array_repeat(F.lit(False), number)
+    after = F.array_repeat(F.lit(False), n_categories.cast("int") - number - 1)
+    return F.slice(F.concat(before, F.lit([True]), after), 2, n_categories.cast("int"))
 
 
 def category_vocabulary(panel: DataFrame, warm_up: int) -> DataFrame:

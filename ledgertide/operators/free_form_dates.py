@@ -11,7 +11,7 @@ _MONTHS = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
-_MONTH_WORD = "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)])
+_MONTH_WORD = "(?=[a-z])(?:" + "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)]) + ")"
 
 _WEEKDAY = r"^(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\.?,? +"
 _CLOCK = (
@@ -98,6 +98,7 @@ def _read_both_ways(entries: DataFrame, column: str, author: str) -> DataFrame:
     month_word = F.regexp_extract(bare, _MONTH_WORD, 0)
     month_no = F.array_position(F.lit([name[:3] for name in _MONTHS]), month_word.substr(1, 3))
     numbered = F.regexp_replace(bare, F.lit(_MONTH_WORD), F.concat(F.lit("M"), month_no, F.lit("-")))
+    numbered = F.when(bare.rlike("[a-z]"), numbered).otherwise(bare)
     rows = compute_once(rows, _tidy=F.regexp_replace(numbered, "[-/., ]+", "-"))
 
     return rows.select(

@@ -7,11 +7,15 @@ materialized before anything reads them twice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgertide.operators.joins import lookup_join
 from ledgertide.runtime import materialize
 
+# A slice of a running total holds at most 2 ** 16 rows.
+SLICE_BITS = 16
+
 
 def with_row_index(
     rows: DataFrame, order: Sequence[str] = (), name: str = "row_index", start: int = 0
@@ -34,37 +38,38 @@ def with_row_index(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str],
+    only_slices: Column | None = None,
 ) -> DataFrame:
     """For each column ``c`` in ``counts``, add ``c_running`` and ``c_total`` within the keys.
 
-    The running total follows ``order`` and includes the row itself.
+    The running total follows ``order`` and includes the row itself. A caller that looks for
+    certain totals can spare the other slices their shuffle with ``only_slices``, a condition on
+    ``c_total`` and on the running totals ``c_before`` and ``c_after`` a slice.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    slice_no = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
+    sliced = materialize(ranged.withColumn("_slice", slice_no))
 
     group = Window.partitionBy(*keys)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .select(
-            *keys,
-            "_slice",
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
-            *[
-                (F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"{name}_running")
-                for name in counts
-            ],
-        )
-    )
-
     so_far_in_slice = (
         Window.partitionBy(*keys, "_slice")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {
-        f"{name}_running": F.col(f"{name}_running") + F.sum(name).over(so_far_in_slice)
-        for name in counts
-    }
-    return sliced.join(offsets, [*keys, "_slice"]).withColumns(running).drop("_slice")
+    edges, totals, running = {}, {}, {}
+    for name in counts:
+        after = F.sum(name).over(group.orderBy("_slice"))
+        edges |= {f"{name}_before": after - F.col(name), f"{name}_after": after}
+        totals[f"{name}_total"] = F.sum(name).over(group)
+        running[f"{name}_running"] = F.col(f"{name}_before") + F.sum(name).over(so_far_in_slice)
+
+    slices = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in counts])
+    slices = slices.withColumns(edges | totals).drop(*counts)
+    if only_slices is not None:
+        slices = slices.where(only_slices)
+    placed = lookup_join(sliced, slices, [*keys, "_slice"])
+    return placed.withColumns(running).drop("_slice", *edges)

@@ -1,32 +1,32 @@
 """Order lines and months that lie beyond their box-plot fences."""
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.boxplot import FENCE_REACH, QUARTILES, fences, is_outlier, unpack
-from ledgertide.functions.numbers import COMPARED_DECIMALS, comparable, sum_or_zero
+from ledgertide.functions.boxplot import QUARTILES, fences, is_outlier, unpack
+from ledgertide.functions.numbers import comparable
 from ledgertide.operators.joins import lookup_join
-from ledgertide.operators.quantiles import box_fences, value_counts
-from ledgertide.operators.seasonality import CATEGORY_BOX, MONTH_BOX, SECTION_KEYS, in_sections
+from ledgertide.operators.quantiles import box_fences
+from ledgertide.operators.seasonality import (
+    BOX_SECTIONS,
+    CATEGORY_BOX,
+    MONTH_BOX,
+    SECTION_KEYS,
+    section_counts,
+)
 from ledgertide.runtime import materialize
 
-MAX_VALUES_PER_TASK = 500_000
-
 _FENCES = ("low_fence", "high_fence")
 
 
 def box_outliers(lines: DataFrame) -> DataFrame:
     """The lines outside the exact fences of their calendar month, overall or in their category."""
     amount = F.col("sales_amount")
+    counts = section_counts(lines, BOX_SECTIONS).drop("sales")
+    limits = materialize(box_fences(counts, SECTION_KEYS))
     lines = lines.select("line_id", "category", F.month("period_start").alias("cal_month"), amount)
-    counts = value_counts(lines, ["cal_month", "category"], amount)
-    limits = materialize(box_fences(in_sections(counts, [MONTH_BOX, CATEGORY_BOX]), SECTION_KEYS))
 
     twelve_months = limits.where(F.col("section") == MONTH_BOX).select("cal_month", *_FENCES)
     lines = lines.join(F.broadcast(twelve_months), "cal_month")
@@ -46,95 +46,17 @@ def box_outliers(lines: DataFrame) -> DataFrame:
 def unusual_months(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The months whose total lies outside the fences of their own series' history."""
     sales = F.col("sales")
-    quartiles = F.percentile(sales, list(QUARTILES.values())).over(Window.partitionBy(*keys))
+    quartiles = unpack(F.percentile(sales, list(QUARTILES.values())), QUARTILES)
     side = F.when(sales < F.col("low_fence"), "low").otherwise("high")
     return (
         panel.withColumn("sales", comparable(sales))
-        .withColumn("quartiles", quartiles)
-        .withColumns(unpack(F.col("quartiles"), QUARTILES))
+        .groupBy(*keys)
+        .agg(
+            F.collect_list(F.struct("period_start", "sales")).alias("months"),
+            *[value.alias(name) for name, value in quartiles.items()],
+        )
         .withColumns(fences())
+        .select(*keys, F.inline("months"), "median", *_FENCES)
         .where(is_outlier(sales))
-        .select(*keys, "period_start", "sales", "median", *_FENCES, side.alias("side"))
+        .withColumn("side", side)
     )
-
-
-def trim_outliers(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop each group's outliers again and again until none is left, and describe the rest.
-
-    ``counts`` comes from ``value_counts``. A group with few enough distinct values is settled
-    within one task. Larger groups are narrowed by one distributed pass per repetition.
-    """
-    counts = materialize(counts)
-    sizes = counts.groupBy(*keys).count()
-    oversized = sizes.where(F.col("count") > MAX_VALUES_PER_TASK)
-    if oversized.isEmpty():
-        marked = _trim_in_tasks(counts, keys)
-    else:
-        routed = lookup_join(counts, oversized, keys, "left")
-        small = routed.where(F.col("count").isNull()).drop("count")
-        large = routed.where(F.col("count").isNotNull()).drop("count")
-        marked = _trim_in_tasks(small, keys).unionByName(_trim_by_passes(large, keys))
-
-    is_kept, weight = F.col("dropped_in") == 0, F.col("n_rows")
-    kept_value, kept_weight = F.when(is_kept, F.col("value")), F.when(is_kept, weight)
-    return marked.groupBy(*keys).agg(
-        F.max("dropped_in").alias("n_rounds"),
-        sum_or_zero(kept_weight).alias("n_kept"),
-        sum_or_zero(F.when(~is_kept, weight)).alias("n_dropped"),
-        F.min(kept_value).alias("min_kept"),
-        F.max(kept_value).alias("max_kept"),
-        (F.sum(kept_value * weight) / F.sum(kept_weight)).alias("mean_kept"),
-    )
-
-
-def _trim_by_passes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``dropped_in``: the number of the pass that drops a value, or 0 if it stays."""
-    dropped_in = F.col("dropped_in")
-    marked = counts.withColumn("dropped_in", F.lit(0))
-    pass_no = 0
-    while not marked.where(dropped_in == pass_no).isEmpty():
-        pass_no += 1
-        limits = box_fences(marked.where(dropped_in == 0), keys).select(*keys, *_FENCES)
-        drops_now = (dropped_in == 0) & is_outlier(F.col("value"))
-        marked = materialize(
-            lookup_join(marked, limits, keys, "left")
-            .withColumn("dropped_in", F.when(drops_now, pass_no).otherwise(dropped_in))
-            .drop(*_FENCES)
-        )
-    return marked
-
-
-def _trim_in_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same marks as ``_trim_by_passes``, with all passes over a group made by one task."""
-    schema = counts.withColumn("dropped_in", F.lit(0)).schema.toNullable()
-    return counts.groupBy(*keys).applyInArrow(_mark_group, schema)
-
-
-def _mark_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by("value")
-    values = group["value"].to_numpy()
-    first_rank = np.concatenate([[0], group["n_rows"].to_numpy().cumsum()])
-    shares = np.array([QUARTILES["q1"], QUARTILES["q3"]])
-    dropped_in = np.zeros(len(values), np.int32)
-
-    # What remains is always one stretch of the sorted values, so a pass is a few binary searches.
-    start, stop, pass_no = 0, len(values), 0
-    while start < stop:
-        positions = first_rank[start] + shares * (first_rank[stop] - first_rank[start] - 1)
-        below = values[first_rank.searchsorted(np.floor(positions), "right") - 1]
-        above = values[first_rank.searchsorted(np.ceil(positions), "right") - 1]
-        q1, q3 = (below + (above - below) * (positions % 1)).tolist()
-        reach = FENCE_REACH * (q3 - q1)
-        remaining = values[start:stop]
-        new_start = start + remaining.searchsorted(round(q1 - reach, COMPARED_DECIMALS), "left")
-        new_stop = start + remaining.searchsorted(round(q3 + reach, COMPARED_DECIMALS), "right")
-        if (new_start, new_stop) == (start, stop):
-            break
-        pass_no += 1
-        dropped_in[start:new_start] = dropped_in[new_stop:stop] = pass_no
-        start, stop = new_start, new_stop
-    return group.append_column("dropped_in", pa.array(dropped_in))
-
-
-# Executors get this module's code with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

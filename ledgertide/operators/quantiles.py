@@ -1,51 +1,74 @@
 """Exact quantiles and box statistics for groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here equal values are
-counted first, and the counts are ranked across tasks, so a group may be as large as the table.
-Group keys must not be null.
+Equal values are counted first, which for amounts of money leaves few rows. Spark's ``percentile``
+holds a group's distinct values in one task, so it is used only after measuring that they fit.
+Otherwise the counts are ranked across tasks, and a group may be as large as the table. Group keys
+must not be null.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.boxplot import QUARTILES, fences, whiskers
+from ledgertide.functions.boxplot import QUARTILES, fences, unpack, whiskers
 from ledgertide.operators.joins import lookup_join
 from ledgertide.operators.ordering import with_running_totals
+from ledgertide.runtime import materialize
+
+MAX_VALUES_PER_TASK = 500_000
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str | Column], value: Column) -> DataFrame:
-    """How often (``n_rows``) each ``value`` occurs per group: the input of the functions below."""
-    return rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_rows"))
+    """How often (``n_rows``) each ``value`` occurs per group, materialized for repeated reading."""
+    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_rows"))
+    return materialize(counts)
+
+
+def oversized_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and ``n_values`` of the groups whose counts are too many for one task."""
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"))
+    return sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK)
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], shares: dict[str, float]) -> DataFrame:
     """Per group, ``n_rows`` and one linearly interpolated quantile for each named share."""
-    ranked = with_running_totals(counts, keys, ["value"], ["n_rows"])
-    return ranked.groupBy(*keys).agg(
-        F.sum("n_rows").alias("n_rows"),
-        *[_quantile(share).alias(name) for name, share in shares.items()],
+    if oversized_groups(counts, keys).isEmpty():
+        quantiles = unpack(F.percentile("value", list(shares.values()), F.col("n_rows")), shares)
+        size = F.sum("n_rows")
+    else:
+        positions = {name: share * (F.col("n_rows_total") - 1) for name, share in shares.items()}
+        holds_a_position = [
+            (F.col("n_rows_before") <= F.ceil(at)) & (F.col("n_rows_after") > F.floor(at))
+            for at in positions.values()
+        ]
+        needed = reduce(or_, holds_a_position)
+        counts = with_running_totals(counts, keys, ["value"], ["n_rows"], needed)
+        quantiles = {name: value_at(position) for name, position in positions.items()}
+        size = F.max("n_rows_total")
+    return counts.groupBy(*keys).agg(
+        size.alias("n_rows"), *[value.alias(name) for name, value in quantiles.items()]
     )
 
 
-def _quantile(share: float) -> Column:
-    position = share * (F.col("n_rows_total") - 1)
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+def value_at(position: Column) -> Column:
+    """Aggregate over counts with running totals: the value at a fractional, 0-based position."""
+    below, above = (
+        F.min(F.when(F.col("n_rows_running") > rank, F.col("value")))
+        for rank in (F.floor(position), F.ceil(position))
+    )
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _value_at(rank: Column) -> Column:
-    return F.min(F.when(F.col("n_rows_running") > rank, F.col("value")))
-
-
 def box_fences(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, ``n_rows``, the exact quartiles and the fences that follow from them."""
     return exact_quantiles(counts, keys, QUARTILES).withColumns(fences())
 
 
 def box_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, all that a box plot draws. ``counts`` is read twice, so materialize it first."""
+    """Per group, all that a box plot draws."""
     boxes = box_fences(counts, keys).drop("n_rows")
     return (
         lookup_join(counts, boxes, keys)

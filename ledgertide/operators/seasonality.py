@@ -8,59 +8,62 @@ from pyspark.sql import functions as F
 from ledgertide.functions.dates import calendar_features, month_name, month_serial
 from ledgertide.functions.numbers import comparable, ratio_to_positive, sum_or_zero
 from ledgertide.operators.panel import BY_CATEGORY
-from ledgertide.operators.quantiles import box_stats, value_counts
+from ledgertide.operators.quantiles import box_stats
+from ledgertide.runtime import materialize
 
 MONTHS_PER_YEAR = 12
 YEAR_TOTAL, CATEGORY_TOTAL = "year_total", "category_total"
 MONTH_BOX, CATEGORY_BOX = "month_box", "category_box"
+TOTAL_SECTIONS = (YEAR_TOTAL, CATEGORY_TOTAL)
+BOX_SECTIONS = (MONTH_BOX, CATEGORY_BOX)
+SECTIONS = (*TOTAL_SECTIONS, *BOX_SECTIONS)
 SECTION_KEYS = ("section", "series", "cal_month")
 
 
-def amount_counts(lines: DataFrame) -> DataFrame:
-    """How often each line amount occurs per month and category: all that the charts need."""
-    counts = value_counts(lines, ["period_start", "category"], F.col("sales_amount"))
-    return counts.withColumns(calendar_features(F.col("period_start"))).drop("period_start")
+def section_counts(lines: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
+    """All that the given sections need, from one scan: ``n_rows`` and ``sales`` per section key.
 
-
-def in_sections(counts: DataFrame, sections: Sequence[str]) -> DataFrame:
-    """Repeat each row once per section it belongs to, with the ``series`` it has there."""
+    Box sections are further divided by ``value``, the amount of a single line. Lines without a
+    category belong to no category's series.
+    """
+    amount, no_value = F.col("sales_amount"), F.lit(None).cast("double")
     series = {
-        YEAR_TOTAL: F.col("cal_year").cast("string"),
+        YEAR_TOTAL: F.year("period_start").cast("string"),
         CATEGORY_TOTAL: F.col("category"),
         MONTH_BOX: F.lit("all"),
         CATEGORY_BOX: F.col("category"),
     }
     places = [
-        F.struct(F.lit(name).alias("section"), series[name].alias("series")) for name in sections
+        part
+        for name in sections
+        for part in (F.lit(name), series[name], amount if name in BOX_SECTIONS else no_value)
     ]
-    return counts.select(F.inline(F.array(*places)), "cal_month", "value", "n_rows").where(
-        F.col("series").isNotNull()
+    return materialize(
+        lines.select(
+            F.stack(F.lit(len(sections)), *places).alias("section", "series", "value"),
+            F.month("period_start").alias("cal_month"),
+            amount,
+        )
+        .where(F.col("series").isNotNull())
+        .groupBy(*SECTION_KEYS, "value")
+        .agg(F.count("*").alias("n_rows"), F.sum(amount).alias("sales"))
     )
 
 
-def seasonal_totals(
-    counts: DataFrame, sections: Sequence[str] = (YEAR_TOTAL, CATEGORY_TOTAL)
-) -> DataFrame:
-    """Sales per calendar month, by year and by category, from ``amount_counts``."""
-    return (
-        in_sections(counts, sections)
-        .groupBy(*SECTION_KEYS)
-        .agg(
-            month_name(F.col("cal_month")).alias("month_name"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.col("value") * F.col("n_rows")).alias("sales"),
-        )
-    )
+def seasonal_totals(counts: DataFrame) -> DataFrame:
+    """Sales per calendar month, by year and by category, from ``section_counts``."""
+    return _with_month_names(counts.where(F.col("section").isin(*TOTAL_SECTIONS)).drop("value"))
+
+
+def seasonal_boxes(counts: DataFrame) -> DataFrame:
+    """Box statistics per calendar month, overall and by category, from ``section_counts``."""
+    amounts = counts.where(F.col("section").isin(*BOX_SECTIONS)).drop("sales")
+    return _with_month_names(box_stats(amounts, SECTION_KEYS))
 
 
-def seasonal_boxes(
-    counts: DataFrame, sections: Sequence[str] = (MONTH_BOX, CATEGORY_BOX)
-) -> DataFrame:
-    """Box statistics per calendar month, overall and by category, from ``amount_counts``."""
-    boxes = box_stats(in_sections(counts, sections), SECTION_KEYS)
-    statistics = boxes.columns[len(SECTION_KEYS) :]
-    name = month_name(F.col("cal_month")).alias("month_name")
-    return boxes.select(*SECTION_KEYS, name, *statistics)
+def _with_month_names(rows: DataFrame) -> DataFrame:
+    figures = [name for name in rows.columns if name not in SECTION_KEYS]
+    return rows.select(*SECTION_KEYS, month_name(F.col("cal_month")).alias("month_name"), *figures)
 
 
 def year_over_year(panel: DataFrame, keys: Sequence[str] = BY_CATEGORY) -> DataFrame:

@@ -4,9 +4,12 @@ A store's part of the panel holds at most one row per category and month, howeve
 lie behind it, so a single shuffle by store serves every window below.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgertide.functions.numbers import steady
 from ledgertide.operators.encoding import INDICATOR_PREFIX, indicator_array
 from ledgertide.operators.features import FeatureSpec, with_features
 from ledgertide.operators.holdout import HOLDOUT, TRAIN, HoldoutRule
@@ -87,9 +90,10 @@ def with_store_vectors(store_rows: DataFrame, spec: FeatureSpec = FeatureSpec())
     store = Window.partitionBy("store_id")
     numbered = store_rows.withColumn("_number", F.dense_rank().over(store.orderBy("category")) - 1)
     counted = numbered.withColumn("_count", F.max("_number").over(store) + 1)
-    numbers = F.array(*[F.col(name).cast("double") for name in spec.with_fallback().names])
+    numbers = [F.coalesce(steady(F.col(name)), F.lit(math.nan)) for name in spec.with_fallback().names]
+    chosen = F.array_remove(F.array(*numbers), math.nan)
     indicators = indicator_array(F.col("_number"), F.col("_count")).cast("array<double>")
-    vectors = counted.withColumn("features", F.concat(F.array_compact(numbers), indicators))
+    vectors = counted.withColumn("features", F.concat(chosen, indicators))
     return vectors.drop("_number", "_count")
 
 

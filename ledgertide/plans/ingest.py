@@ -12,11 +12,12 @@ from ledgertide.sources.tables import read_table
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "manual_entries")
+    return read_table(spark, data_dir, "manual_entries", costly_rows=True)
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "upload_lines")
+    files = read_table(spark, data_dir, "upload_files")
+    return files, read_table(spark, data_dir, "upload_lines", costly_rows=True)
 
 
 def number_sql(text: str) -> str:
@@ -118,7 +119,8 @@ UPLOAD_CTES = f"""
 
 def coerce_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-keyed quantities that are numbers, with their values."""
-    return entries.with_sales(_entries(spark, data_dir)).select("entry_id", "qty", "sales")
+    keyed = read_table(spark, data_dir, "manual_entries")
+    return entries.with_sales(keyed).select("entry_id", "qty", "sales")
 
 
 COERCE_SALES_SQL = f"WITH {ENTRY_CTES} SELECT entry_id, qty, sales FROM entries WHERE sales IS NOT NULL"

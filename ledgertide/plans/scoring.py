@@ -19,6 +19,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_rows")
 
 
+def _rows_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scoring_rows", costly_rows=True)
+
+
 SCORING_CTES = """
     newest_regressor AS (SELECT * FROM saved_models WHERE n_classes = 0 ORDER BY model_id DESC LIMIT 1),
     cells AS (
@@ -65,7 +69,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring row with the newest regressor's prediction, which is also written as CSV."""
     _, model = model_catalog(spark, data_dir).newest_regressor()
     output = run_folder(spark, "scored")
-    return scoring.batch_score(spark, model, _requests(spark, data_dir), output, _ORDER)
+    return scoring.batch_score(spark, model, _rows_to_score(spark, data_dir), output, _ORDER)
 
 
 BATCH_SCORE_SQL = f"""
@@ -91,7 +95,7 @@ def batch_score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved classifier's class and probabilities per row, also written as one CSV each."""
     classifiers = model_catalog(spark, data_dir).classifiers()
     output = run_folder(spark, "classified")
-    scored = scoring.score_with_classifiers(classifiers, _requests(spark, data_dir), output)
+    scored = scoring.score_with_classifiers(classifiers, _rows_to_score(spark, data_dir), output)
     return scored.select("model_id", "request_id", "prediction", "probabilities")
 
 
@@ -107,8 +111,11 @@ BATCH_SCORE_CLASSIFIER_SQL = f"""
     SELECT model_id, request_id, first(class_no ORDER BY score DESC, class_no)::INT AS prediction,
            list(share ORDER BY class_no) AS probabilities
     FROM (
-        SELECT *, exp(score) / sum(exp(score)) OVER (PARTITION BY model_id, request_id) AS share
-        FROM class_scores
+        SELECT *, odds / sum(odds) OVER (PARTITION BY model_id, request_id) AS share
+        FROM (
+            SELECT *, exp(score - max(score) OVER (PARTITION BY model_id, request_id)) AS odds
+            FROM class_scores
+        )
     ) GROUP BY 1, 2
 """
 
@@ -163,7 +170,7 @@ MODEL_INPUT_CHECK_SQL = f"""
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved regressors ranked by their error on the same labelled rows."""
     regressors = model_catalog(spark, data_dir).regressors()
-    return diagnostics.compare_models(_requests(spark, data_dir), regressors, _LABEL)
+    return diagnostics.compare_models(_rows_to_score(spark, data_dir), regressors, _LABEL)
 
 
 COMPARE_SAVED_MODELS_SQL = f"""
@@ -177,22 +184,27 @@ COMPARE_SAVED_MODELS_SQL = f"""
 def absent_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it would cost the newest regressor if a feature's column were silently zero."""
     _, model = model_catalog(spark, data_dir).newest_regressor()
-    return diagnostics.absent_feature_impact(_requests(spark, data_dir), model, _LABEL)
+    return diagnostics.absent_feature_impact(_rows_to_score(spark, data_dir), model, _LABEL)
 
 
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest regressor's error tree by tree, to see how many trees are worth keeping."""
     _, model = model_catalog(spark, data_dir).newest_regressor()
-    return diagnostics.boosting_error_curve(_requests(spark, data_dir), model, _LABEL)
+    return diagnostics.boosting_error_curve(_rows_to_score(spark, data_dir), model, _LABEL)
 
 
 BOOSTING_ERROR_CURVE_SQL = f"""
     WITH RECURSIVE {SCORING_CTES},
+    visits AS (
+        SELECT DISTINCT model_id, request_id, tree_no, base_score
+        FROM asked JOIN (SELECT DISTINCT model_id, tree_no FROM model_nodes) USING (model_id)
+        SEMI JOIN newest_regressor USING (model_id)
+    ),
     staged AS (
-        SELECT tree_no, sales_amount - base_score
-                        - sum(worth) OVER (PARTITION BY request_id ORDER BY tree_no) AS error
-        FROM leaves JOIN newest_regressor USING (model_id) JOIN scoring_rows USING (request_id)
-        WHERE isfinite(sales_amount)
+        SELECT tree_no, sales_amount - base_score - sum(coalesce(worth, 0)) OVER so_far AS error
+        FROM visits LEFT JOIN leaves USING (model_id, request_id, tree_no)
+        JOIN scoring_rows USING (request_id) WHERE isfinite(sales_amount)
+        WINDOW so_far AS (PARTITION BY request_id ORDER BY tree_no)
     )
     SELECT tree_no, count(*) AS n_scored, sqrt(avg(error * error)) AS rmse,
            row_number() OVER (ORDER BY round(rmse, 6), tree_no) = 1 AS is_best

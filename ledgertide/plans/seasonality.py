@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.jobs import seasonality as report
 from ledgertide.jobs.series_models import cluster_seasonal_shapes
-from ledgertide.operators import outliers, seasonality, sketches
+from ledgertide.operators import outliers, seasonality, sketches, trimming
 from ledgertide.operators.panel import BY_CATEGORY, BY_PRODUCT, BY_STORE_CATEGORY
 from ledgertide.operators.quantiles import value_counts
 from ledgertide.plans.inputs import LEDGER_CTES, fences_sql, ledger, ledger_lines, ledger_panel
@@ -66,7 +66,7 @@ def iterated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ledger_lines(spark, data_dir).where(F.col("category").isNotNull())
     cal_month = F.month("period_start").alias("cal_month")
     counts = value_counts(lines, ["category", cal_month], F.col("sales_amount"))
-    return outliers.trim_outliers(counts, ["category", "cal_month"])
+    return trimming.trim_outliers(counts, ["category", "cal_month"])
 
 
 ITERATED_OUTLIER_TRIM_SQL = f"""

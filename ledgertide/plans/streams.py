@@ -119,7 +119,8 @@ STREAM_OUTLIER_ALERTS_SQL = f"""
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest regressor's prediction for each scoring row as it arrives."""
-    rows, catalog = stream_table(spark, data_dir, "scoring_rows"), model_catalog(spark, data_dir)
+    rows = stream_table(spark, data_dir, "scoring_rows", costly_rows=True)
+    catalog = model_catalog(spark, data_dir)
     return appends.score_arrivals(rows, catalog, run_folder(spark, "streamed-scores")).finish()
 
 
@@ -131,7 +132,7 @@ STREAM_SCORE_SQL = f"""
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded records cleaned into one sales table as they arrive."""
-    lines = stream_table(spark, data_dir, "upload_lines")
+    lines = stream_table(spark, data_dir, "upload_lines", costly_rows=True)
     files = read_table(spark, data_dir, "upload_files")
     return appends.ingest_uploads(lines, files, run_folder(spark, "uploaded-sales")).finish()
 

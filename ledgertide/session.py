@@ -2,6 +2,16 @@
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream checkpoints a little in every batch, which Spark then tidies up by itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes plans five times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session.
@@ -9,7 +19,7 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     With ``cores`` it runs on this machine. Without, the master and the number of shuffle
     partitions are left to ``spark-submit``. Every function also works on a session of your own.
     """
-    builder = SparkSession.builder.appName("ledgertide").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ledgertide")
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()

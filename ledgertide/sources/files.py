@@ -1,6 +1,8 @@
 """Small metadata files on whatever file system Spark is set up for. Nothing here deletes."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """The summed length of the files at these URIs, as ``DataFrame.inputFiles`` gives them."""
+    located = (_locate(spark, unquote(path)) for path in files)
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

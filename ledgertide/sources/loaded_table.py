@@ -22,9 +22,9 @@ _PART = "_part"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def by_month() -> Column:
-    """One partition per ``period_start``, which suits loads that mostly hold recent months."""
-    return F.year("period_start") * 100 + F.month("period_start")
+def by_quarter() -> Column:
+    """One partition per quarter of ``period_start``, as loads mostly hold the latest months."""
+    return F.year("period_start") * 10 + F.quarter("period_start")
 
 
 class LoadedTable:
@@ -82,22 +82,20 @@ class LoadedTable:
 
     def replace(self, load_id: str | int, rows: DataFrame, emptied: Collection[int] = ()) -> bool:
         """Make ``rows`` the whole content of their partitions and of those in ``emptied``."""
-        return self._commit(load_id, rows, self.partition, emptied)
+        placed = rows.select(*self.schema.names, self.partition.alias(_PART))
+        # Rebalancing joins small partitions into one task and splits large ones over several.
+        return self._commit(load_id, placed.hint("rebalance", _PART), emptied)
 
     def append(self, load_no: int, rows: DataFrame) -> bool:
         """Add the rows as the partition ``load_no``, for tables that are only ever appended to."""
-        return self._commit(load_no, rows, F.lit(load_no), ())
+        return self._commit(load_no, rows.select(*self.schema.names, F.lit(load_no).alias(_PART)))
 
-    def _commit(
-        self, load_id: str | int, rows: DataFrame, partition: Column, emptied: Collection[int]
-    ) -> bool:
+    def _commit(self, load_id: str | int, placed: DataFrame, emptied: Collection[int] = ()) -> bool:
         if self.has_load(load_id):
             return False
         names = self._manifest_names()
         folder = uuid.uuid4().hex
-        placed = rows.select(*self.schema.names, partition.alias(_PART))
-        # Rebalancing joins small partitions into one task and splits large ones over several.
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.path}/data/{folder}")
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{folder}")
 
         locations = {n: kept for n, kept in self._locations(names).items() if n not in emptied}
         for name in list_names(self.spark, f"{self.path}/data/{folder}"):

@@ -2,23 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.sources.files import require_input
+from ledgertide.sources.files import require_input, total_bytes
 
+# Spark gives each scan task at least 4 MB, which may be a million records to parse or to score.
+_SCAN_TASK_BYTES = 4 * 2**20
+_COSTLY_TASK_BYTES = 128 * 2**10
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(require_input(spark, f"{data_dir}/{name}.parquet"))
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, costly_rows: bool = False
+) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    With ``costly_rows``, a table that is too small for its scan to use every core is spread out.
+    """
+    table = spark.read.parquet(require_input(spark, f"{data_dir}/{name}.parquet"))
+    return _spread_like(table, table) if costly_rows else table
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """The same table as a stream, in which every new file is an arrival."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    table = read_table(spark, data_dir, name)
+    reader = spark.readStream.schema(table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    arrivals = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_like(table, arrivals) if costly_rows else arrivals
+
+
+def _spread_like(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Repartition ``rows`` if the files of ``table`` would leave cores idle."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = total_bytes(spark, files)
+    n_tasks = min(cores, size // _COSTLY_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > len(files) + size // _SCAN_TASK_BYTES else rows
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.boxplot import is_outlier
+from ledgertide.functions.dates import calendar_features
 from ledgertide.models.store import ModelCatalog
 from ledgertide.operators.joins import lookup_join
-from ledgertide.operators.quantiles import box_fences
-from ledgertide.operators.seasonality import amount_counts
+from ledgertide.operators.panel import latest_month
+from ledgertide.operators.quantiles import box_fences, value_counts
 from ledgertide.operators.uploads import layouts_by_name, upload_sales
-from ledgertide.runtime import materialize
 from ledgertide.sources.loaded_table import LoadedTable
 from ledgertide.streaming.runner import RunningStream, append_to_table, apply_batches
 
@@ -57,13 +57,15 @@ def alert_on_outliers(
     category and calendar month, and a group without history raises no alert.
     """
     group = ["category", "cal_month"]
-    counts = materialize(amount_counts(known_lines.where(F.col("category").isNotNull())))
-    current_year = F.lit(counts.agg(F.max("cal_year")).first()[0])
-    fences = box_fences(counts.where(F.col("cal_year") < current_year), group)
+    calendar = calendar_features(F.col("period_start"))
+    known = known_lines.where(F.col("category").isNotNull())
+    current_year = F.year(F.lit(latest_month(known)))
+    earlier = known.withColumns(calendar).where(F.col("cal_year") < current_year)
+    fences = box_fences(value_counts(earlier, group, F.col("sales_amount")), group)
 
-    current = arriving_lines.where(F.year("period_start") == current_year)
+    current = arriving_lines.withColumns(calendar).where(F.col("cal_year") == current_year)
     alerts = (
-        lookup_join(current.withColumn("cal_month", F.month("period_start")), fences, group)
+        lookup_join(current, fences, group)
         .where(is_outlier(F.col("sales_amount")))
         .select("line_id", "category", "period_start", "sales_amount", "low_fence", "high_fence")
     )

@@ -1,7 +1,7 @@
 """Forecast error per month while forecasts and sales both keep arriving.
 
 A join of the two streams could not take back an error once late sales change it. Instead both
-feed one table of facts, partitioned by month, and each batch scores again the months it touched.
+feed one table of facts, partitioned by quarter, and each batch scores again the quarters it touched.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ledgertide.functions.numbers import is_finite, root_mean_square
 from ledgertide.operators.forecasts import SERIES_MONTH, attach_actuals
 from ledgertide.operators.panel import in_series
-from ledgertide.sources.loaded_table import LoadedTable, by_month
+from ledgertide.sources.loaded_table import LoadedTable, by_quarter
 from ledgertide.streaming.runner import RunningStream, apply_batches
 
 _FORECAST = ("forecast_id", "forecaster", "y_pred")
@@ -27,7 +27,7 @@ def keep_forecast_error(
     sales = in_series(lines, SERIES_MONTH).select(*SERIES_MONTH, F.col("sales_amount").alias("sales"))
     arrivals = usable.select(*SERIES_MONTH, *_FORECAST).unionByName(sales, allowMissingColumns=True)
 
-    facts = LoadedTable(spark, f"{folder}/facts", arrivals.schema, by_month())
+    facts = LoadedTable(spark, f"{folder}/facts", arrivals.schema, by_quarter())
     errors = LoadedTable(spark, f"{folder}/table", StructType.fromDDL(_ERRORS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
 """Monthly totals and features, kept current from a stream of clean order lines.
 
 Spark's state holds one running total per series and month, and each batch passes on only the
-totals that changed.
+totals that changed. They are materialized at once, so that the state is updated exactly one time
+per batch, even for a repeated batch that its table goes on to skip.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,8 @@ from ledgertide.operators.panel import (
     monthly_panel,
     series_histories,
 )
-from ledgertide.sources.loaded_table import LoadedTable, by_month
+from ledgertide.runtime import materialize
+from ledgertide.sources.loaded_table import LoadedTable, by_quarter
 from ledgertide.streaming.runner import RunningStream, apply_batches
 
 DAYS_UNTIL_CLOSE = 5
@@ -30,7 +32,7 @@ def _keep_totals(
     table = LoadedTable(totals.sparkSession, f"{folder}/table", totals.schema, partition)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, changed, [*keys, "period_start"])
+        table.upsert(batch_id, materialize(changed), [*keys, "period_start"])
 
     return RunningStream(apply_batches(totals, folder, every, upsert), table.read)
 
@@ -57,7 +59,7 @@ def keep_month_close(lines: DataFrame, folder: str, every: str | None = None) ->
     ]
     judged = lines.withColumn("is_late", F.to_date("received_at") >= close)
     totals = monthly_panel(judged, ["store_id"], also=figures).drop("sales", "n_rows")
-    return _keep_totals(totals, ["store_id"], by_month(), folder, every)
+    return _keep_totals(totals, ["store_id"], by_quarter(), folder, every)
 
 
 def keep_series_features(
@@ -83,8 +85,7 @@ def keep_series_features(
     bucket = F.pmod(F.xxhash64("store_id"), store_buckets)
     table = LoadedTable(lines.sparkSession, f"{folder}/table", schema, bucket)
 
-    def revise(stored: DataFrame, changed_months: DataFrame) -> DataFrame:
-        changed = series_histories(changed_months, BY_STORE_CATEGORY)
+    def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
         both = stored.join(changed.withColumnRenamed("history", "new"), list(BY_STORE_CATEGORY), "full")
         new = F.col("new")
         unchanged = F.filter(history, lambda old: ~F.array_contains(new["period_start"], old["period_start"]))
@@ -92,6 +93,6 @@ def keep_series_features(
         return both.withColumn("history", merged).withColumns(features)
 
     def merge(changed_months: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, changed_months, revise)
+        table.merge(batch_id, materialize(series_histories(changed_months, BY_STORE_CATEGORY)), revise)
 
     return RunningStream(apply_batches(months, folder, every, merge), lambda: table.read().drop("history"))

@@ -34,21 +34,11 @@ def append_to_table(rows: DataFrame, folder: str, every: str | None) -> RunningS
 
 
 def apply_batches(
-    rows: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], object]
+    rows: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Call ``apply(changed rows, batch id)`` for each batch, which is computed only once.
+    """Call ``apply(changed rows, batch id)`` for each batch.
 
     After a failure Spark repeats the last batch under the same id, so ``apply`` must use that id
     as the id of its loads.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # A repeated batch must still be read to its end, or its state would not be committed.
-            batch.count()
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return _start(rows.writeStream.outputMode("update").foreachBatch(apply_cached), folder, every)
+    return _start(rows.writeStream.outputMode("update").foreachBatch(apply), folder, every)
