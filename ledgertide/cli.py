@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from ledgertide import errors
 from ledgertide.jobs.category_model import train_and_evaluate
 from ledgertide.jobs.ingest import upload_folder_to_panel
-from ledgertide.jobs.scoring import PREVIEW_ROWS, batch_score
+from ledgertide.jobs.scoring import PREVIEW_ROWS, batch_score, with_probability_columns
 from ledgertide.jobs.seasonality import seasonality_report
 from ledgertide.operators.cleaning import SalesLayout
 from ledgertide.session import build_session
@@ -30,8 +30,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.WARNING if options.quiet else logging.INFO)
+    # Headers that differ only in case name different columns in a CSV file.
+    settings = {"spark.sql.caseSensitive": "true"}
+    spark = SparkSession.getActiveSession() or build_session(options.cores, settings)
     try:
-        options.run(SparkSession.getActiveSession() or build_session(options.cores), options)
+        options.run(spark, options)
     except errors.LedgertideError as error:
         log.error("%s", error)
         return EXIT_CODES.get(type(error), 1)
@@ -63,11 +66,12 @@ def _parser() -> argparse.ArgumentParser:
     uploads.set_defaults(run=_uploads)
 
     score = jobs.add_parser("score", help="apply a saved model")
-    score.add_argument("model", help="the folder of a saved model")
+    score.add_argument("model", help="the folder or file of a saved model")
     score.add_argument("input", help="a CSV file or a folder of them")
     score.add_argument("output", nargs="?", help="a new folder; without it, show the first rows")
     score.add_argument("--order", nargs="+", default=(), help="the columns that the index follows")
     score.add_argument("--no-index", action="store_true", help="do not write the row index")
+    score.add_argument("--trust-pickle", action="store_true", help="allow a pickled model")
     score.set_defaults(run=_score)
     return parser
 
@@ -90,7 +94,13 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     scored = batch_score(
-        spark, options.model, options.input, options.output, options.order, not options.no_index
+        spark,
+        options.model,
+        options.input,
+        options.output,
+        options.order,
+        write_index=not options.no_index,
+        trust_pickle=options.trust_pickle,
     )
     if options.output is None:
-        scored.show(PREVIEW_ROWS, truncate=False)
+        with_probability_columns(scored).show(PREVIEW_ROWS, truncate=False)

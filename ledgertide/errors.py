@@ -1,5 +1,11 @@
 """The ways in which a job can stop, each with its own exception so that callers can react."""
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+
+# What Spark raises when a plan cannot be built or one of its tasks fails.
+SPARK_ERRORS = (Py4JError, PySparkException)
+
 
 class LedgertideError(Exception):
     """Base of every error that this library raises on purpose."""

@@ -1,15 +1,18 @@
 """Tukey's box-plot rule, over columns named ``q1``, ``q3``, ``low_fence`` and ``high_fence``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgertide.functions.numbers import comparable, sum_or_zero
+from ledgertide.functions.numbers import comparable
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+FENCES = ("low_fence", "high_fence")
 FENCE_REACH = 1.5
 
 
-def unpack(values: Column, names: dict[str, float]) -> dict[str, Column]:
+def unpack(values: Column, names: Iterable[str]) -> dict[str, Column]:
     """Give each element of an array of quantiles its name."""
     return {name: values[index] for index, name in enumerate(names)}
 
@@ -26,12 +29,15 @@ def is_outlier(value: Column) -> Column:
     return (value < F.col("low_fence")) | (value > F.col("high_fence"))
 
 
-def whiskers(value: Column, weight: Column) -> list[Column]:
-    """Aggregates: the outermost values within the fences, never inside the box, and the outliers."""
+def whiskers(value: Column) -> list[Column]:
+    """Aggregates: the whisker ends and the number of outliers.
+
+    A whisker ends at the outermost value within its fence, but never inside the box.
+    """
     lowest = F.min(F.when(value >= F.col("low_fence"), value))
     highest = F.max(F.when(value <= F.col("high_fence"), value))
     return [
         F.least(F.min("q1"), lowest).alias("whisker_low"),
         F.greatest(F.max("q3"), highest).alias("whisker_high"),
-        sum_or_zero(F.when(is_outlier(value), weight)).alias("n_outliers"),
+        F.count_if(is_outlier(value)).alias("n_outliers"),
     ]

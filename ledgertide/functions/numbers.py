@@ -80,6 +80,13 @@ def ratio_to_positive(value: Column, base: Column) -> Column:
     return F.when(comparable(base) > 0, F.try_divide(value, base))
 
 
+def quantile_of(ordered: Column, share: float) -> Column:
+    """The linearly interpolated quantile of a sorted array that is not empty."""
+    position = share * (F.size(ordered) - 1)
+    below, above = ordered[F.floor(position)], ordered[F.ceil(position)]
+    return below + (above - below) * (position - F.floor(position))
+
+
 def sum_or_zero(value: Column) -> Column:
     """Aggregate: the sum, which is 0 rather than null if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,5 +1,10 @@
 """CSV records, missing-value tokens and names that come from data."""
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,14 +33,29 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def matches(values: Mapping[str, Any]) -> Column:
+    """Whether a row has all of these values in the columns of these names."""
+    return reduce(and_, [named(name) == value for name, value in values.items()])
+
+
 def category_label(category: Column) -> Column:
     """The category as it stands, or the label of the unknown category where it is null."""
     return F.coalesce(category, F.lit(UNKNOWN_CATEGORY))
 
 
-def null_if_missing(text: Column) -> Column:
-    """The text, or null if it is one of the missing-value tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def missing_tokens() -> Column:
+    """The missing-value tokens as one array, which many columns can share."""
+    return F.lit(list(MISSING_TOKENS))
+
+
+def null_if_missing(text: Column, tokens: Column) -> Column:
+    """The text, or null if it is one of the tokens."""
+    return F.when(~F.array_contains(tokens, text), text)
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line has an odd number of double quotes, as no complete CSV record has."""
+    return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
 def is_well_quoted(record: Column) -> Column:
@@ -62,7 +82,7 @@ def _unquote(field: Column) -> Column:
 
 
 def inferred_type(cell: Column) -> Column:
-    """Aggregate: the narrowest of empty, integer, double, boolean and string that fits all cells."""
+    """Aggregate: the first of empty, integer, double, boolean and string that fits all cells."""
     kinds = F.bit_or(
         F.when(is_integer(cell), _INTEGER)
         .when(is_number(cell), _DOUBLE)

@@ -4,22 +4,23 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import product
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgertide.functions.numbers import root_mean_square
+from ledgertide.functions.numbers import ratio_to_positive, root_mean_square
 from ledgertide.jobs.exports import ROW_KEYS, category_panel, write_feature_csv
 from ledgertide.jobs.scoring import batch_score
+from ledgertide.models.boosting import BoostingSettings
 from ledgertide.models.grouped import fit_by_group, predict_by_group
-from ledgertide.models.kernels import BoostingSettings
 from ledgertide.models.store import save_model
 from ledgertide.models.training import as_examples, fit_regressor
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.cleaning import SalesLayout
 from ledgertide.operators.feature_table import FeatureTable, build_feature_table
 from ledgertide.operators.features import FeatureSpec
-from ledgertide.operators.holdout import HoldoutRule
+from ledgertide.operators.holdout import HoldoutRule, TimeSplit
 from ledgertide.runtime import materialize, run_together
 from ledgertide.sources.csv import write_csv
 
@@ -40,10 +41,6 @@ class Evaluation:
     category_rmse: dict[str, float]
 
 
-def _error() -> Column:
-    return F.col("y_true") - F.col("y_pred")
-
-
 def train_and_evaluate(
     spark: SparkSession,
     sales: DataFrame | str,
@@ -55,7 +52,7 @@ def train_and_evaluate(
 ) -> Evaluation:
     """Fit on the earlier months of a sales table or CSV, and predict the latest ones.
 
-    Writes ``features``, ``holdout`` and ``predictions`` as CSV, and the ``model``, under ``output``.
+    Writes the ``model`` and the CSVs ``features``, ``holdout`` and ``predictions`` to ``output``.
     A held-out row's lags are actual sales, so the errors are those of forecasting one month ahead.
     """
     table = build_feature_table(category_panel(spark, sales, layout), spec)
@@ -74,37 +71,22 @@ def train_and_evaluate(
     predictions = materialize(_predict(model, holdout))
     write_csv(predictions.orderBy(*ROW_KEYS), f"{output}/predictions")
 
-    # The rollup's grand total is the row without a category.
-    errors = predictions.rollup("category").agg(root_mean_square(_error())).collect()
-    overall_rmse = dict(errors)[None]
-    by_category = sorted((rmse, category) for category, rmse in errors if category is not None)
+    overall_rmse, errors = _errors_by(predictions, "category")
+    category_rmse = dict(sorted(errors.items(), key=lambda entry: (entry[1], entry[0])))
     log.info("Overall RMSE: %.3f", overall_rmse)
-    for rmse, category in by_category:
+    for category, rmse in category_rmse.items():
         log.info("RMSE of %r: %.3f", category, rmse)
 
-    squares = F.avg(_error() * _error()).over(Window.partitionBy("category"))
-    return Evaluation(
-        model,
-        holdout,
-        predictions.withColumns({"category_rmse": F.sqrt(squares), "overall_rmse": F.lit(overall_rmse)}),
-        overall_rmse,
-        {category: rmse for rmse, category in by_category},
+    mean_square = F.avg(F.pow(_error(), 2)).over(Window.partitionBy("category"))
+    judged = predictions.withColumns(
+        {"category_rmse": F.sqrt(mean_square), "overall_rmse": F.lit(overall_rmse)}
     )
+    return Evaluation(model, holdout, judged, overall_rmse, category_rmse)
 
 
-def _fit_and_save(table: FeatureTable, settings: BoostingSettings, path: str) -> TreeModel:
-    model = fit_regressor(table.encoded(), table.feature_names, settings)
-    details = {"settings": asdict(settings), "categories": table.categories, **asdict(table.spec)}
-    save_model(table.rows.sparkSession, model, path, **details)
-    return model
-
-
-def _predict(model: TreeModel, table: FeatureTable) -> DataFrame:
-    scored = model.with_prediction(table.encoded(), "y_pred")
-    return scored.select(*ROW_KEYS, F.col("sales").alias("y_true"), "y_pred")
-
-
-def train_and_rescore(spark: SparkSession, sales: DataFrame | str, output: str, **options) -> DataFrame:
+def train_and_rescore(
+    spark: SparkSession, sales: DataFrame | str, output: str, **options: Any
+) -> DataFrame:
     """Train, then score the exported holdout with the reloaded model, from their paths alone.
 
     Returns the reloaded model's ``prediction`` beside the ``y_pred`` of training time, and writes
@@ -119,15 +101,44 @@ def train_and_rescore(spark: SparkSession, sales: DataFrame | str, output: str,
     )
 
 
+def compare_with_baselines(
+    table: FeatureTable,
+    rule: HoldoutRule = HoldoutRule(),
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Per category and simple forecast, the model's holdout error beside that forecast's.
+
+    ``skill`` is the share of the simple forecast's error that the model saves. Where it is
+    negative, the category is better served without the model.
+    """
+    split = rule.split(table.rows).require_both_sides()
+    model = fit_regressor(table.encoded.where(~split.is_holdout), table.feature_names, settings)
+    scored = model.with_prediction(table.encoded.where(split.is_holdout))
+    methods = replace(table.spec, lags=table.spec.lags[:1]).history_names
+    sales = F.col("sales")
+    return (
+        scored.unpivot(["category", "sales", "prediction"], methods, "method", "forecast")
+        .groupBy("category", "method")
+        .agg(
+            F.count("*").alias("n_holdout"),
+            root_mean_square(sales - F.col("prediction")).alias("model_rmse"),
+            root_mean_square(sales - F.col("forecast")).alias("baseline_rmse"),
+        )
+        .withColumn("skill", 1 - ratio_to_positive(F.col("model_rmse"), F.col("baseline_rmse")))
+    )
+
+
 def walk_forward_backtest(
-    table: FeatureTable, rule: HoldoutRule = HoldoutRule(), settings: BoostingSettings = REPEATED_FIT
+    table: FeatureTable,
+    rule: HoldoutRule = HoldoutRule(),
+    settings: BoostingSettings = REPEATED_FIT,
 ) -> DataFrame:
     """Predict each held-out month with a model fitted on all months before it.
 
     The fits do not depend on each other, so they run side by side as groups of one job.
     """
     split = rule.split(table.rows)
-    examples = as_examples(table.encoded(), table.feature_names)
+    examples = as_examples(table.encoded, table.feature_names)
     targets = F.explode(F.lit(list(split.holdout_months)).cast("array<date>"))
     earlier = examples.withColumn("target", targets).where(F.col("period_start") < F.col("target"))
     held_out = examples.where(split.is_holdout).withColumn("target", F.col("period_start"))
@@ -137,9 +148,11 @@ def walk_forward_backtest(
         .where(F.col("n_train") > 0)
         .select(*ROW_KEYS, "n_train", F.col("label").alias("y_true"), "y_pred")
     )
-    errors = predictions.rollup("period_start").agg(root_mean_square(_error())).collect()
-    for month, rmse in sorted((str(month or "all months"), rmse) for month, rmse in errors):
+    overall_rmse, monthly_rmse = _errors_by(predictions, "period_start")
+    for month, rmse in sorted(monthly_rmse.items()):
         log.info("RMSE in %s: %.3f", month, rmse)
+    if monthly_rmse:
+        log.info("Overall RMSE: %.3f", overall_rmse)
     return predictions
 
 
@@ -158,23 +171,55 @@ def tune_regressor(
     """
     outer = rule.split(table.rows).require_both_sides()
     inner = rule.split_months(outer.train_months).require_both_sides()
-    known = table.where(~outer.is_holdout)
+    known, holdout = table.where(~outer.is_holdout), table.where(outer.is_holdout)
+
+    trials = materialize(_validation_errors(known, inner, list(product(depths, rates)), settings))
+    best = trials.orderBy("valid_rmse", "depth", "rate").first()
+    chosen = replace(settings, depth=best.depth, rate=best.rate)
+    model = _fit_and_save(known, chosen, f"{output}/model")
+    (holdout_rmse,) = _predict(model, holdout).agg(root_mean_square(_error())).first()
+
+    is_chosen = (F.col("depth") == best.depth) & (F.col("rate") == best.rate)
+    verdict = {"is_chosen": is_chosen, "holdout_rmse": F.when(is_chosen, holdout_rmse)}
+    return trials.withColumns(verdict)
+
 
+def _validation_errors(
+    table: FeatureTable,
+    split: TimeSplit,
+    candidates: Sequence[tuple[int, float]],
+    settings: BoostingSettings,
+) -> DataFrame:
+    """Fit every (depth, rate) before the split, side by side, and judge it after the split."""
     keys = ["depth", "rate"]
-    grid = [F.struct(F.lit(d).alias("depth"), F.lit(r).alias("rate")) for d, r in product(depths, rates)]
-    examples = as_examples(known.encoded(), table.feature_names).select("*", F.inline(F.array(*grid)))
-    models = fit_by_group(examples.where(~inner.is_holdout), keys, settings)
-    trials = materialize(
-        predict_by_group(examples.where(inner.is_holdout), models, keys)
+    grid = F.stack(F.lit(len(candidates)), *[F.lit(value) for pair in candidates for value in pair])
+    examples = as_examples(table.encoded, table.feature_names).select("*", grid.alias(*keys))
+    models = fit_by_group(examples.where(~split.is_holdout), keys, settings)
+    return (
+        predict_by_group(examples.where(split.is_holdout), models, keys)
+        .withColumnRenamed("label", "y_true")
         .groupBy(*keys, F.col("n_train").alias("n_fit"))
-        .agg(
-            F.count("*").alias("n_valid"),
-            root_mean_square(F.col("label") - F.col("y_pred")).alias("valid_rmse"),
-        )
+        .agg(F.count("*").alias("n_valid"), root_mean_square(_error()).alias("valid_rmse"))
     )
 
-    best = trials.orderBy("valid_rmse", *keys).first()
-    model = _fit_and_save(known, replace(settings, depth=best.depth, rate=best.rate), f"{output}/model")
-    (holdout_rmse,) = _predict(model, table.where(outer.is_holdout)).agg(root_mean_square(_error())).first()
-    is_chosen = (F.col("depth") == best.depth) & (F.col("rate") == best.rate)
-    return trials.withColumns({"is_chosen": is_chosen, "holdout_rmse": F.when(is_chosen, holdout_rmse)})
+
+def _fit_and_save(table: FeatureTable, settings: BoostingSettings, path: str) -> TreeModel:
+    model = fit_regressor(table.encoded, table.feature_names, settings)
+    details = {"settings": asdict(settings), "categories": table.categories, **asdict(table.spec)}
+    save_model(table.encoded.sparkSession, model, path, **details)
+    return model
+
+
+def _predict(model: TreeModel, table: FeatureTable) -> DataFrame:
+    scored = model.with_prediction(table.encoded, "y_pred")
+    return scored.select(*ROW_KEYS, F.col("sales").alias("y_true"), "y_pred")
+
+
+def _error() -> Column:
+    return F.col("y_true") - F.col("y_pred")
+
+
+def _errors_by(predictions: DataFrame, key: str) -> tuple[float | None, dict]:
+    """The pooled RMSE, and that of each category or month of a feature table."""
+    errors = dict(predictions.rollup(key).agg(root_mean_square(_error())).collect())
+    return errors.pop(None, None), errors

@@ -13,7 +13,6 @@ from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.ordering import with_row_index
 from ledgertide.operators.panel import BY_PRODUCT, BY_STORE_CATEGORY, monthly_panel
 from ledgertide.operators.store_features import store_feature_tables
-from ledgertide.runtime import materialize
 from ledgertide.sources.csv import table_or_csv, write_csv
 
 log = logging.getLogger(__name__)
@@ -31,7 +30,7 @@ def category_panel(
 
 def describe_panel(panel: DataFrame) -> DataFrame:
     """Number a category panel by ``position``, and report its size and its first rows."""
-    numbered = with_row_index(panel, ROW_KEYS, "position", start=1).select(*panel.columns, "position")
+    numbered = with_row_index(panel, ROW_KEYS, "position", start=1)
     head = sorted(numbered.where(F.col("position") <= PANEL_PREVIEW_ROWS).collect())
     log.info(
         "The panel has %d rows and %d columns, starting with:\n%s",
@@ -39,12 +38,12 @@ def describe_panel(panel: DataFrame) -> DataFrame:
         len(panel.columns),
         "\n".join(map(str, head)),
     )
-    return numbered
+    return numbered.select(*panel.columns, "position")
 
 
 def write_feature_csv(table: FeatureTable, path: str) -> None:
-    """Write keys, sales, features and indicators, ordered by category and month across the files."""
-    write_csv(keep_numeric_columns(table.encoded(), keep=ROW_KEYS).orderBy(*ROW_KEYS), path)
+    """Write keys, sales, features and indicators, in the order of category and month."""
+    write_csv(keep_numeric_columns(table.encoded, keep=ROW_KEYS).orderBy(*ROW_KEYS), path)
 
 
 def export_feature_table(

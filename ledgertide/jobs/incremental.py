@@ -96,19 +96,21 @@ def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataF
             F.when(F.bool_and("is_new"), "insert").otherwise("update").alias("change"),
         )
     )
-    within_sight = Window.partitionBy(*BY_PRODUCT).orderBy("period_start").rowsBetween(-_SPEC.warm_up, 0)
+    series = Window.partitionBy(*BY_PRODUCT).orderBy("period_start")
+    within_sight = series.rowsBetween(-_SPEC.warm_up, Window.currentRow)
     changes = materialize(
         with_features(months, BY_PRODUCT, _SPEC)
         .withColumn("is_affected", F.bool_or("has_changed").over(within_sight))
         .where("is_affected")
-        .select(*PRODUCT_MONTH, "change", "sales", *_SPEC.names, is_warm_up(_SPEC).alias("is_warm_up"))
+        .select(*PRODUCT_MONTH, "change", "sales", *_SPEC.names)
+        .withColumn("is_warm_up", is_warm_up(_SPEC))
     )
     table.upsert(load_id, changes.drop("change"), PRODUCT_MONTH)
     return changes
 
 
 def refresh_with_latest_month(table: LoadedTable, lines: DataFrame) -> DataFrame:
-    """Store the features known when the latest month began, then refresh them with what came since."""
+    """Store the features known when the latest month began, then add what came since."""
     is_new = F.to_date("received_at") >= F.lit(latest_month(lines))
     loads = materialize(monthly_panel(lines.withColumn("is_new", is_new), ["is_new", *BY_PRODUCT]))
     table.replace("before latest month", lag_table(loads.where("not is_new"), BY_PRODUCT, _SPEC))
@@ -141,6 +143,7 @@ def merge_forecast_log(table: LoadedTable, log: DataFrame, cuts: Sequence[int])
 
 def even_cuts(log: DataFrame, n_loads: int) -> list[int]:
     """The forecast ids that divide the log's range of ids into ``n_loads`` equal parts."""
-    first, last = (bound or 0 for bound in log.agg(F.min("forecast_id"), F.max("forecast_id")).first())
+    bounds = log.agg(F.min("forecast_id"), F.max("forecast_id")).first()
+    first, last = (bound or 0 for bound in bounds)
     step = (last - first) // n_loads + 1
     return [first + step * part for part in range(1, n_loads)]

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgertide.operators.entries import review_entries
 from ledgertide.operators.panel import monthly_panel
-from ledgertide.operators.uploads import malformed_records, resolve_layouts, scan_cells, upload_sales
+from ledgertide.operators.uploads import (
+    malformed_records,
+    resolve_layouts,
+    scan_cells,
+    upload_sales,
+)
 from ledgertide.runtime import materialize, run_together
+from ledgertide.sources.csv_records import read_upload_folder
 from ledgertide.sources.tables import write_table
-from ledgertide.sources.upload_folder import read_upload_folder
 
 log = logging.getLogger(__name__)
 

@@ -3,19 +3,20 @@
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.errors import EmptyInputError, PredictionError
+from ledgertide.errors import SPARK_ERRORS, EmptyInputError, PredictionError
 from ledgertide.models.store import Model, load_model
-from ledgertide.operators.ordering import with_row_index
-from ledgertide.runtime import materialize, run_together
+from ledgertide.operators.ordering import places_to_index, with_places
+from ledgertide.runtime import materialize, run_together, task_count
 from ledgertide.sources.csv import read_csv, with_inferred_types, write_csv
+from ledgertide.sources.files import require_input
 
 PREVIEW_ROWS = 20
 
+_CLASSIFIER_RESULTS = {"prediction": "int", "probabilities": "array<double>", "model_id": "bigint"}
+
 
 def batch_score(
     spark: SparkSession,
@@ -25,24 +26,30 @@ def batch_score(
     order: Sequence[str] = (),
     write_index: bool = True,
     text_columns: Collection[str] = ("category",),
+    trust_pickle: bool = False,
 ) -> DataFrame:
     """Append a model's results to every row of a table or CSV, and write them as CSV to ``output``.
 
-    ``model`` is a model or the folder of a saved one. The rows are led by ``row_index``, which
-    counts by ``order`` or else as they come; ``write_index=False`` leaves it out of the file.
+    ``model`` is a model or a path that ``load_model`` takes. The rows are led by ``row_index``,
+    which counts by ``order`` or else as they come; ``write_index=False`` leaves it out of the file.
     Without ``output`` nothing is written and only the first rows are scored, as a preview. In a
     CSV, the ``text_columns`` are taken verbatim and the types of all others are inferred.
 
     Raises ``MissingInputError``, ``ModelLoadError``, ``EmptyInputError`` or ``PredictionError``.
     """
     if isinstance(rows, str):
-        rows = with_inferred_types(read_csv(spark, rows, verbatim=text_columns), text_columns)
+        require_input(spark, rows)
     if isinstance(model, str):
-        model = load_model(spark, model)
+        model = load_model(spark, model, trust_pickle)
+    if isinstance(rows, str):
+        rows = with_inferred_types(read_csv(spark, rows, verbatim=text_columns), text_columns)
+    if rows.isEmpty():
+        raise EmptyInputError("The table to score has no rows.")
     if output is None:
-        return preview_scores(model, _require_rows(rows), order)
-    scored = with_row_index(_apply(model, _require_rows(rows)), order)
-    write_csv(with_probability_columns(scored if write_index else scored.drop("row_index"), model), output)
+        return preview_scores(model, rows, order)
+
+    scored = places_to_index(_apply(model, with_places(rows, order, task_count(spark))))
+    write_csv(with_probability_columns(scored if write_index else scored.drop("row_index")), output)
     return scored
 
 
@@ -61,33 +68,32 @@ def score_with_classifiers(
 
     def score_and_write(model_id: int, model: Model) -> DataFrame:
         scored = _apply(model, rows)
-        write_csv(with_probability_columns(scored, model), f"{output}/model_{model_id}")
+        write_csv(with_probability_columns(scored), f"{output}/model_{model_id}")
         return scored.withColumn("model_id", F.lit(model_id).cast("bigint"))
 
-    results = {"prediction": "int", "probabilities": "array<double>", "model_id": "bigint"}
-    nothing = rows.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in results.items()})
     runs = [partial(score_and_write, *entry) for entry in classifiers.items()]
-    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, runs), nothing)
+    no_results = {name: F.lit(None).cast(kind) for name, kind in _CLASSIFIER_RESULTS.items()}
+    no_rows = rows.limit(0).withColumns(no_results)
+    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, runs), no_rows)
 
 
-def with_probability_columns(scored: DataFrame, model: Model) -> DataFrame:
-    """Spread ``probabilities``, if there, over ``prob_0``, ``prob_1`` and so on, or a lone ``prob``."""
-    if not model.n_classes or "probabilities" not in scored.columns:
+def with_probability_columns(scored: DataFrame) -> DataFrame:
+    """Spread ``probabilities``, if there, over ``prob_0``, ``prob_1`` and so on.
+
+    A model that gives a single probability per row gets the one column ``prob``.
+    """
+    if "probabilities" not in scored.columns:
         return scored
-    names = [f"prob_{no}" for no in range(model.n_classes)] if model.n_classes > 1 else ["prob"]
-    columns = {name: F.col("probabilities")[no] for no, name in enumerate(names)}
+    example = scored.select("probabilities").dropna().first()
+    width = len(example.probabilities) if example else 0
+    names = ["prob"] if width == 1 else [f"prob_{no}" for no in range(width)]
+    columns = {name: F.get("probabilities", no) for no, name in enumerate(names)}
     return scored.withColumns(columns).drop("probabilities")
 
 
-def _require_rows(rows: DataFrame) -> DataFrame:
-    if rows.isEmpty():
-        raise EmptyInputError("The table to score has no rows.")
-    return rows
-
-
 def _apply(model: Model, rows: DataFrame) -> DataFrame:
     """Score now rather than lazily, so that a failure is told apart from one to write."""
     try:
         return materialize(model.score(rows))
-    except (Py4JError, PySparkException) as error:
+    except SPARK_ERRORS as error:
         raise PredictionError(f"The model could not be applied: {error}") from error

@@ -9,15 +9,14 @@ from pyspark.sql.types import StringType
 
 from ledgertide.errors import MalformedMonthError
 from ledgertide.functions.dates import is_year_month
-from ledgertide.operators.cleaning import SalesLayout, sales_lines, with_common_names
-from ledgertide.operators.seasonality import (
+from ledgertide.operators.calendar_profile import (
     BOX_SECTIONS,
-    SECTIONS,
+    TOTAL_SECTIONS,
     YEAR_TOTAL,
     seasonal_boxes,
     seasonal_totals,
-    section_counts,
 )
+from ledgertide.operators.cleaning import SalesLayout, sales_lines, with_common_names
 from ledgertide.runtime import materialize, run_together
 from ledgertide.sources.csv import table_or_csv
 from ledgertide.sources.tables import write_table
@@ -40,26 +39,33 @@ def seasonality_report(
     table = table_or_csv(spark, sales)
     if strict:
         _require_valid_months(table, layout)
-    counts = section_counts(sales_lines(table, layout))
+    lines = sales_lines(table, layout).select("category", "period_start", "sales_amount")
+    if isinstance(sales, str):
+        # Reading three columns again is cheap from a table, but text is parsed only once.
+        lines = materialize(lines)
+
     totals, boxes, n_loaded = run_together(
         spark,
         [
-            lambda: materialize(seasonal_totals(counts)),
-            lambda: materialize(seasonal_boxes(counts)),
+            lambda: materialize(seasonal_totals(lines)),
+            lambda: materialize(seasonal_boxes(lines)),
             table.count,
         ],
     )
     (n_used,) = totals.where(F.col("section") == YEAR_TOTAL).agg(F.sum("n_rows")).first()
     log.info("%d of %d rows were left out.", n_loaded - (n_used or 0), n_loaded)
 
-    def write_section(name: str) -> None:
-        rows = (boxes if name in BOX_SECTIONS else totals).where(F.col("section") == name)
-        write_table(rows.drop("section").orderBy("series", "cal_month"), f"{output}/{name}")
-
-    run_together(spark, [partial(write_section, name) for name in SECTIONS])
+    writes = [partial(_write_section, totals, name, output) for name in TOTAL_SECTIONS]
+    writes += [partial(_write_section, boxes, name, output) for name in BOX_SECTIONS]
+    run_together(spark, writes)
     return totals.unionByName(boxes, allowMissingColumns=True)
 
 
+def _write_section(sections: DataFrame, name: str, output: str) -> None:
+    rows = sections.where(F.col("section") == name).drop("section")
+    write_table(rows.orderBy("series", "cal_month"), f"{output}/{name}")
+
+
 def _require_valid_months(table: DataFrame, layout: SalesLayout) -> None:
     rows = with_common_names(table, layout)
     date = rows.schema[-1]

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.numbers import comparable
-from ledgertide.jobs.scoring import with_probability_columns
+from ledgertide.models.boosting import BoostingSettings
 from ledgertide.models.clustering import cluster_means, with_clusters, with_distances
 from ledgertide.models.grouped import fit_by_group, predict_by_group
-from ledgertide.models.kernels import BoostingSettings
+from ledgertide.models.mllib_model import MLlibModel
 from ledgertide.models.store import load_model, save_model
-from ledgertide.models.training import as_examples, fit_binary_classifier, fit_large_regressor
+from ledgertide.models.training import as_examples, fit_binary_classifier, fit_pooled_regressor
 from ledgertide.operators.features import FeatureSpec, feature_rows, next_month_features
 from ledgertide.operators.holdout import TRAIN, HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY, BY_PRODUCT, BY_STORE_CATEGORY, monthly_panel
@@ -52,9 +52,12 @@ def train_product_model(
     """Fit one regressor for all products; write its ``model`` and held-out ``predictions``."""
     rows = _feature_rows(lines, BY_PRODUCT)
     is_holdout = rule.split(rows).require_both_sides().is_holdout
-    model = fit_large_regressor(rows.where(~is_holdout), _SPEC.names, settings)
+    model = fit_pooled_regressor(rows.where(~is_holdout), _SPEC, settings)
     predictions = model.score(rows.where(is_holdout)).select(
-        *BY_PRODUCT, "period_start", F.col("sales").alias("y_true"), F.col("prediction").alias("y_pred")
+        *BY_PRODUCT,
+        "period_start",
+        F.col("sales").alias("y_true"),
+        F.col("prediction").alias("y_pred"),
     )
     return _save_and_write(model, settings, predictions, output, "predictions")
 
@@ -62,10 +65,10 @@ def train_product_model(
 def refit_and_forecast(
     lines: DataFrame, output: str, settings: BoostingSettings = CLUSTER_FIT
 ) -> DataFrame:
-    """Fit on all history; write the ``model`` and next month's ``forecasts`` per store and category."""
+    """Fit on all store and category history; write the ``model`` and next month's ``forecasts``."""
     panel = materialize(monthly_panel(lines, BY_STORE_CATEGORY))
     rows = materialize(feature_rows(panel, BY_STORE_CATEGORY, _SPEC))
-    model = fit_large_regressor(rows, _SPEC.names, settings)
+    model = fit_pooled_regressor(rows, _SPEC, settings)
     forecasts = model.score(next_month_features(panel, BY_STORE_CATEGORY, _SPEC)).select(
         *BY_STORE_CATEGORY,
         "period_start",
@@ -76,7 +79,9 @@ def refit_and_forecast(
     return _save_and_write(model, settings, forecasts, output, "forecasts")
 
 
-def _save_and_write(model, settings: BoostingSettings, rows: DataFrame, output: str, name: str) -> DataFrame:
+def _save_and_write(
+    model: MLlibModel, settings: BoostingSettings, rows: DataFrame, output: str, name: str
+) -> DataFrame:
     spark = rows.sparkSession
     _, written = run_together(
         spark,
@@ -102,7 +107,8 @@ def train_per_category_models(
     is_holdout = rule.split(rows).is_holdout
     examples = as_examples(rows, _SPEC.names)
     fitted = fit_by_group(examples.where(~is_holdout), BY_CATEGORY, settings)
-    models = write_table(fitted.withColumn("feature_names", F.lit(_SPEC.names)), f"{output}/models")
+    described = fitted.withColumn("feature_names", F.lit(_SPEC.names))
+    models = write_table(described, f"{output}/models")
     predictions = predict_by_group(examples.where(is_holdout), models, BY_CATEGORY)
     return write_table(_as_holdout_predictions(predictions), f"{output}/predictions")
 
@@ -150,16 +156,16 @@ def train_rise_classifier(
 
     The classifier is saved to ``<output>/model``, and the reloaded one scores the held-out months.
     """
-    spark = lines.sparkSession
+    spark, path = lines.sparkSession, f"{output}/model"
     rises = comparable(F.col("sales")) > comparable(F.col("lag_1"))
     rows = _feature_rows(lines, BY_PRODUCT).withColumn("label", rises.cast("int"))
     is_holdout = rule.split(rows).require_both_sides().is_holdout
-    save_model(spark, fit_binary_classifier(rows.where(~is_holdout), _SPEC.names), f"{output}/model")
+    save_model(spark, fit_binary_classifier(rows.where(~is_holdout), _SPEC.names), path)
 
-    model = load_model(spark, f"{output}/model")
-    scored = with_probability_columns(model.score(rows.where(is_holdout)), model)
-    prediction = (F.col("prob_1") > 0.5).cast("int").alias("prediction")
-    return scored.select(*BY_PRODUCT, "period_start", "label", prediction, "prob_0", "prob_1")
+    scored = load_model(spark, path).score(rows.where(is_holdout))
+    prob_0, prob_1 = (F.get("probabilities", label).alias(f"prob_{label}") for label in (0, 1))
+    prediction = (prob_1 > 0.5).cast("int").alias("prediction")
+    return scored.select(*BY_PRODUCT, "period_start", "label", prediction, prob_0, prob_1)
 
 
 def cluster_seasonal_shapes(lines: DataFrame, output: str, n_clusters: int = 6) -> DataFrame:

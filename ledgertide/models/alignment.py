@@ -31,7 +31,7 @@ def warn_zero_filled(rows: DataFrame, feature_names: Iterable[str]) -> list[str]
 
 
 def _feature_value(name: str) -> Column:
-    return F.nanvl(named(name).cast("double"), F.lit(None).cast("double"))
+    return F.nanvl(named(name).cast("double"), F.lit(None))
 
 
 def feature_vector(
@@ -56,24 +56,21 @@ def input_check(rows: DataFrame, models: DataFrame, nodes: DataFrame) -> DataFra
 
     The table is read once, however many models there are.
     """
+    values = {name: _feature_value(name) for name in usable_columns(rows)}
     profiles = [
-        F.struct(
-            F.lit(name),
-            F.count("*") - F.count(_feature_value(name)),
-            F.min(_feature_value(name)),
-            F.max(_feature_value(name)),
-        )
-        for name in usable_columns(rows)
+        F.struct(F.lit(name), F.count_if(F.isnull(value)), F.min(value), F.max(value))
+        for name, value in values.items()
     ]
     layout = "feature_name: string, n_missing: bigint, min_value: double, max_value: double"
     one_row_per_column = rows.agg(
         F.array(*profiles).cast(f"array<struct<{layout}>>").alias("profiles")
     ).select(F.inline("profiles"))
 
-    expected = models.select("model_id", F.posexplode("feature_names").alias("slot", "feature_name"))
+    features = F.posexplode("feature_names").alias("slot", "feature_name")
     splits = nodes.groupBy("model_id", "feature_name").count()
     return (
-        expected.join(F.broadcast(one_row_per_column), "feature_name", "left")
+        models.select("model_id", features)
+        .join(F.broadcast(one_row_per_column), "feature_name", "left")
         .join(splits, ["model_id", "feature_name"], "left")
         .select(
             "model_id",

@@ -1,4 +1,8 @@
-"""The two NumPy routines that run inside tasks: growing boosted trees and walking them.
+"""Boosted trees for one small group, grown inside the task that Spark hands the group to.
+
+MLlib fits one model at a time and runs a job per tree level, which rules out thousands of small
+models. The method here is stochastic gradient boosting (Friedman, 2002) on binned features, with
+the L2 leaf penalty of Chen and Guestrin (2016).
 
 Trees are tables of nodes. The root is node 1, and node n has the children 2n and 2n + 1. A split
 sends values below its ``node_value`` to the left; a leaf has no feature and is worth its value.
@@ -22,9 +26,6 @@ NODE_TYPE = pa.struct(
     ]
 )
 
-# Rows times trees that are walked at once; the working arrays then stay in the CPU cache.
-_WALK_CELLS = 16_000
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -40,21 +41,11 @@ class BoostingSettings:
     seed: int = 42
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix, with NaN for null."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    cells = vectors.flatten().to_numpy(zero_copy_only=False)
-    return cells.reshape(len(vectors), len(cells) // max(len(vectors), 1))
-
-
-def as_list_array(matrix: np.ndarray) -> pa.Array:
-    """A matrix as an Arrow column with one array per row."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
 class _Bins:
-    """Binned features. The bins of all features are numbered along one axis."""
+    """Binned features. The bins of all features are numbered along one axis.
+
+    ``floor`` and ``feature`` describe each bin, and ``of_row`` holds each row's bin per feature.
+    """
 
     def __init__(self, features: np.ndarray, n_bins: int) -> None:
         floors = [self._floors(column, n_bins) for column in features.T]
@@ -78,15 +69,15 @@ class _Bins:
 def grow_trees(
     features: np.ndarray, labels: np.ndarray, settings: BoostingSettings
 ) -> tuple[float, pa.Array]:
-    """The base score and nodes of stochastic gradient boosting on binned features.
+    """The base score and the nodes of a regressor for finite features and labels.
 
-    The method is that of Friedman (2002), with the L2 leaf penalty of Chen and Guestrin (2016).
     Rows are sorted first, so the model does not depend on the order in which they arrive.
     """
     order = np.lexsort((labels, *features.T))
     bins, labels = _Bins(features[order], settings.bins), labels[order]
     n_rows, n_features = features.shape
     n_columns = max(1, int(n_features * settings.column_sample))
+    can_cut = bins.floor > -np.inf
 
     random = np.random.default_rng(settings.seed)
     base_score = float(labels.mean())
@@ -94,7 +85,7 @@ def grow_trees(
     levels = []
     for tree_no in range(settings.trees):
         is_sampled = random.random(n_rows) < settings.row_sample
-        is_offered = (random.permutation(n_features) < n_columns)[bins.feature] & (bins.floor > -np.inf)
+        is_offered = can_cut & (random.permutation(n_features) < n_columns)[bins.feature]
         for level in _grow_tree(bins, residuals, is_sampled, is_offered, settings):
             levels.append((np.full(len(level[0]), tree_no), *level))
 
@@ -114,7 +105,7 @@ def _grow_tree(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield each level's node numbers, cuts and worths, taking the leaves off ``residuals``.
 
-    A cut is the first bin that goes right, or 0 at a leaf.
+    A cut is the first bin that goes right, or 0 at a leaf. A slot is a node's place in its level.
     """
     penalty = settings.leaf_penalty
     node_nos, rows = np.array([1]), np.arange(len(residuals))
@@ -124,6 +115,8 @@ def _grow_tree(
         seen, seen_slots = rows[is_seen], slots[is_seen]
         sums = np.bincount(seen_slots, residuals[seen], len(node_nos))
         counts = np.bincount(seen_slots, minlength=len(node_nos))
+
+        # Each node takes its best cut, if that beats staying a leaf by more than rounding noise.
         cuts = np.zeros_like(node_nos)
         if level < settings.depth:
             slot, cut, right_sums, right_counts = _candidate_cuts(
@@ -140,6 +133,7 @@ def _grow_tree(
         worths = settings.rate * sums / np.maximum(counts + penalty, 1)
         yield node_nos, cuts, worths
 
+        # Rows in leaves are done, sampled or not. The others move down to a child.
         splits = cuts > 0
         residuals[rows] -= (worths * ~splits)[slots]
         rows, slots = rows[splits[slots]], slots[splits[slots]]
@@ -167,84 +161,22 @@ def _candidate_cuts(
     n_bins = len(bins.feature)
     cells = (bins.raised.take(rows, axis=0) + n_bins * slots[:, None]).ravel()
     counts = np.bincount(cells, minlength=n_slots * n_bins)
+    sums = np.bincount(cells, residuals.repeat(bins.raised.shape[1]))
     occupied = np.flatnonzero((counts.reshape(n_slots, n_bins) > 0) & is_offered)
     slot = occupied // n_bins
     cut = occupied - slot * n_bins
-    stretch = slot * bins.of_row.shape[1] + bins.feature[cut]
-    top = (np.bincount(stretch).cumsum() - 1)[stretch]
+
+    # The occupied bins of one node and feature lie together; ``top`` is the last of each run.
+    run = slot * bins.of_row.shape[1] + bins.feature[cut]
+    top = (np.bincount(run).cumsum() - 1)[run]
 
     def upwards(histogram: np.ndarray) -> np.ndarray:
         own = histogram[occupied]
         running = own.cumsum()
         return running[top] - running + own
 
-    sums = np.bincount(cells, residuals.repeat(bins.raised.shape[1]))
     return slot, cut, upwards(sums), upwards(counts)
 
 
-def pack_trees(nodes: pa.Table) -> dict[str, np.ndarray]:
-    """Lay out a table of nodes as arrays for ``tree_worths``, with trees in numerical order."""
-    keys = list(zip(nodes["tree_no"].to_numpy().tolist(), nodes["node_no"].to_numpy().tolist()))
-    feature_nos = nodes["feature_no"].fill_null(-1).to_numpy()
-    tree_nos = sorted({tree_no for tree_no, _ in keys})
-    row_of = {key: row for row, key in enumerate(keys)}
-
-    # Breadth first, so that siblings are neighbours. An absent node reads row -1, a worthless leaf.
-    is_split = [*(feature_nos >= 0).tolist(), False]
-    reached, rows, left = [(tree_no, 1) for tree_no in tree_nos], [], []
-    for place, (tree_no, node_no) in enumerate(reached):
-        rows.append(row_of.get((tree_no, node_no), -1))
-        left.append(len(reached) if is_split[rows[-1]] else place)
-        if is_split[rows[-1]]:
-            reached += [(tree_no, 2 * node_no), (tree_no, 2 * node_no + 1)]
-
-    rows = np.array(rows, np.intp)
-    splits, values = np.array(is_split)[rows], np.append(nodes["node_value"].to_numpy(), 0.0)[rows]
-    columns = np.append(2 * feature_nos + nodes["missing_left"].to_numpy(), 0)[rows]
-    thresholds = np.unique(values[splits])
-    return {
-        "tree_nos": np.array(tree_nos, np.int64),
-        "depth": np.array(reached[-1][1].bit_length() - 1 if reached else 0),
-        "thresholds": thresholds,
-        "left": np.array(left, np.intp),
-        "columns": (columns * splits).astype(np.intp),
-        "cuts": np.where(splits, thresholds.searchsorted(values), len(thresholds)).astype(np.int32),
-        "worths": values,
-    }
-
-
-def tree_worths(
-    packed: dict[str, np.ndarray], features: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Yield blocks of rows with a matrix of what each tree is worth to each of them."""
-    # Values become ranks among the thresholds. Each feature appears twice: once with missing
-    # values above all thresholds and once with them below, so a split is a single comparison.
-    thresholds, is_missing = packed["thresholds"], np.isnan(features)
-    ranks = thresholds.searchsorted(features, "right").astype(np.int32)
-    ranks = np.stack([np.where(is_missing, len(thresholds), ranks), ranks * ~is_missing], axis=2)
-    row_starts = np.arange(len(ranks))[:, None] * 2 * features.shape[1]
-
-    roots = np.arange(len(packed["tree_nos"]))
-    step = max(1, _WALK_CELLS // max(1, len(roots)))
-    for first in range(0, len(features), step):
-        starts, at = row_starts[first : first + step], roots
-        # No index is ever out of range; "wrap" merely skips NumPy's slow check for that.
-        for _ in range(packed["depth"]):
-            rank = ranks.take(starts + packed["columns"].take(at, mode="wrap"), mode="wrap")
-            at = packed["left"].take(at, mode="wrap") + (rank > packed["cuts"].take(at, mode="wrap"))
-        worths = packed["worths"].take(at, mode="wrap")
-        yield slice(first, first + step), np.broadcast_to(worths, (len(starts), len(roots)))
-
-
-def summed_worths(packed: dict[str, np.ndarray], features: np.ndarray, n_scores: int) -> np.ndarray:
-    """Per row, the summed worth of the trees that serve each of ``n_scores`` scores in turn."""
-    members = [np.flatnonzero(packed["tree_nos"] % n_scores == no) for no in range(n_scores)]
-    totals = np.empty((len(features), n_scores))
-    for block, worths in tree_worths(packed, features):
-        for score_no, trees in enumerate(members):
-            totals[block, score_no] = worths.take(trees, axis=1).sum(axis=1)
-    return totals
-
-
 # Executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

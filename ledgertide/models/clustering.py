@@ -15,13 +15,16 @@ def with_clusters(profiles: DataFrame, n_clusters: int = 6, seed: int = 42) -> D
     if profiles.isEmpty():
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("_point", array_to_vector("profile"))
-    k_means = KMeans(featuresCol="_point", predictionCol="cluster_no", k=n_clusters, seed=seed)
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(
+        featuresCol="_point", predictionCol="cluster_no", k=n_clusters, seed=seed, solver="row"
+    )
     return k_means.fit(points).transform(points).drop("_point")
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
     """Each cluster's size (``n_series``) and ``mean_profile``."""
-    means = [F.avg(F.col("profile")[month]) for month in range(MONTHS_PER_YEAR)]
+    means = [F.avg(F.get("profile", month)) for month in range(MONTHS_PER_YEAR)]
     return clustered.groupBy("cluster_no").agg(
         F.count("*").alias("n_series"), F.array(*means).alias("mean_profile")
     )
@@ -29,7 +32,7 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
 
 def with_distances(clustered: DataFrame, one_row_per_cluster: DataFrame) -> DataFrame:
     """Add the Euclidean ``distance`` from each profile to the mean of its cluster."""
-    gaps = [F.col("profile")[month] - F.col("mean_profile")[month] for month in range(MONTHS_PER_YEAR)]
-    distance = F.sqrt(sum(gap * gap for gap in gaps))
+    gaps = F.zip_with("profile", "mean_profile", lambda own, mean: own - mean)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     joined = clustered.join(F.broadcast(one_row_per_cluster), "cluster_no")
     return joined.select(*clustered.columns, distance.alias("distance"))

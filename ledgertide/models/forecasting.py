@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.dates import calendar_features, month_serial
-from ledgertide.models.kernels import as_list_array, as_matrix, summed_worths
+from ledgertide.models.tree_arrays import as_list_array, as_matrix, summed_worths
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.features import FeatureSpec, features_after, series_tails
 from ledgertide.runtime import materialize

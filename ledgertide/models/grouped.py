@@ -4,29 +4,23 @@ Examples are rows with a ``features`` array and a ``label``. Models are rows too
 ``n_train``, ``base_score`` and an array of ``nodes`` that refer to features by position.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from functools import partial, reduce
-from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgertide.functions.numbers import steady
-from ledgertide.models.kernels import (
-    BoostingSettings,
-    as_matrix,
-    grow_trees,
-    pack_trees,
-    summed_worths,
-)
-from ledgertide.models.mllib_model import boosted_regressor, training_frame
+from ledgertide.functions.text import matches
+from ledgertide.models.boosting import BoostingSettings, grow_trees
+from ledgertide.models.mllib_training import boosted_regressor, node_table, training_frame
+from ledgertide.models.tree_arrays import as_matrix, pack_trees, summed_worths
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.joins import lookup_join
-from ledgertide.runtime import collect_bounded, run_folder, run_together, task_count
+from ledgertide.runtime import collect_bounded, run_together, task_count
 
 # A group with more feature values than this (32 MB) is never handed to a single task.
 MAX_VALUES_PER_TASK = 4_000_000
@@ -42,101 +36,29 @@ _MODEL = f"n_train bigint, base_score double, nodes {_NODES}"
 def fit_by_group(examples: DataFrame, keys: Sequence[str], settings: BoostingSettings) -> DataFrame:
     """One model per group of finite examples. A key named like a setting overrides that setting.
 
-    Groups are measured first. Those that fit a task are trained side by side, one per task; each
+    Groups are measured first. Those that fit a task are trained side by side, many per task; each
     larger one is trained by MLlib on the whole cluster. Both kinds come out in the same form.
     ``examples`` is read more than once, so it should come from something materialized.
     """
-    examples = examples.select(*keys, "features", steady(F.col("label")).alias("label"))
+    examples = examples.withColumn("label", steady(F.col("label")))
     overridable = {field.name for field in fields(settings)}
 
     def settings_for(group: dict) -> BoostingSettings:
         return replace(settings, **{key: group[key] for key in overridable.intersection(group)})
 
-    oversized = _group_sizes(examples, keys).where(F.col("_n_shards") > 1)
-    large_groups = collect_bounded(oversized.select(*keys), MAX_CLUSTER_FITS, "very large groups")
-    if not large_groups:
-        return _fit_in_tasks(examples, keys, settings_for)
+    sizes = _group_sizes(examples, keys)
+    n_tasks, has_large_groups = _workload(sizes)
+    if not has_large_groups:
+        return _fit_in_tasks(examples, keys, n_tasks, settings_for)
 
-    groups = [row.asDict() for row in large_groups]
-    cluster_fits = [partial(_fit_on_cluster, examples, group, settings_for(group)) for group in groups]
-    small = examples.join(F.broadcast(oversized), list(keys), "left_anti")
+    large = sizes.where(F.col("_n_shards") > 1).select(*keys)
+    groups = [row.asDict() for row in collect_bounded(large, MAX_CLUSTER_FITS, "very large groups")]
+    fits = [partial(_fit_on_cluster, examples, group, settings_for(group)) for group in groups]
+    small = examples.join(F.broadcast(large), list(keys), "left_anti")
     return reduce(
         DataFrame.unionByName,
-        run_together(examples.sparkSession, cluster_fits),
-        _fit_in_tasks(small, keys, settings_for),
-    )
-
-
-def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``_n_shards``: over how many tasks its feature values would have to be spread."""
-    n_shards = F.ceil(F.sum(F.size("features")) / MAX_VALUES_PER_TASK).cast("int")
-    return rows.groupBy(*keys).agg(n_shards.alias("_n_shards"))
-
-
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by group into a fixed number of tasks: the work lies in CPU time, not in bytes."""
-    return rows.repartition(2 * task_count(rows.sparkSession), *keys)
-
-
-def _fit_in_tasks(
-    examples: DataFrame, keys: Sequence[str], settings_for: Callable[[dict], BoostingSettings]
-) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        head = group.select(list(keys)).slice(0, 1)
-        base_score, nodes = grow_trees(
-            as_matrix(group["features"]), group["label"].to_numpy(), settings_for(head.to_pylist()[0])
-        )
-        return (
-            head.append_column("n_train", pa.array([group.num_rows]))
-            .append_column("base_score", pa.array([base_score]))
-            .append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
-        )
-
-    schema = StructType([*examples.select(*keys).schema.toNullable(), *StructType.fromDDL(_MODEL)])
-    return _spread(examples, keys).groupBy(*keys).applyInArrow(fit, schema)
-
-
-def _fit_on_cluster(examples: DataFrame, group: dict, settings: BoostingSettings) -> DataFrame:
-    """Train one group with MLlib, and renumber the nodes that it saves into this library's form."""
-    spark = examples.sparkSession
-    own = examples.where(reduce(and_, [F.col(key) == value for key, value in group.items()]))
-    n_train = own.count()
-    fitted = boosted_regressor(settings).fit(training_frame(own, n_train))
-    folder = run_folder(spark, "cluster-fit")
-    fitted.save(folder)
-
-    saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree_no"), "nodeData.*")
-    levels = [saved.where(F.col("id") == 0).withColumn("node_no", F.lit(1).cast("bigint"))]
-    for _ in range(settings.depth):
-        children = levels[-1].select(
-            "tree_no", "node_no", F.posexplode(F.array("leftChild", "rightChild")).alias("side", "id")
-        )
-        numbered = children.select(
-            "tree_no", "id", (2 * F.col("node_no") + F.col("side")).alias("node_no")
-        )
-        levels.append(saved.join(numbered, ["tree_no", "id"]))
-
-    is_split = F.col("leftChild") >= 0
-    # MLlib sends a value equal to the threshold left, which a strict comparison does not.
-    threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    just_above = threshold + F.greatest(F.abs(threshold) * math.ulp(1.0), F.lit(math.ulp(0.0)))
-    worth = F.col("prediction") * F.lit(list(fitted.treeWeights))[F.col("tree_no")]
-    node = F.struct(
-        "tree_no",
-        "node_no",
-        F.when(is_split, F.col("split.featureIndex")),
-        F.when(is_split, just_above).otherwise(worth),
-        F.lit(False),
-    )
-    return (
-        reduce(DataFrame.unionByName, levels)
-        .agg(F.sort_array(F.collect_list(node)).cast(_NODES).alias("nodes"))
-        .select(
-            *[F.lit(value).cast(examples.schema[key].dataType).alias(key) for key, value in group.items()],
-            F.lit(n_train).cast("bigint").alias("n_train"),
-            F.lit(0.0).alias("base_score"),
-            "nodes",
-        )
+        run_together(examples.sparkSession, fits),
+        _fit_in_tasks(small, keys, n_tasks, settings_for),
     )
 
 
@@ -147,17 +69,16 @@ def predict_by_group(rows: DataFrame, models: DataFrame, keys: Sequence[str]) ->
     each of which gets a copy of the model. ``rows`` is read twice.
     """
     carried = [name for name in rows.columns if name != "features"]
-    schema = rows.select(*carried).schema.toNullable().add("n_train", "long").add("y_pred", "double")
-    sizes = _group_sizes(rows, keys)
+    schema = _extended_schema(rows.select(*carried), "n_train bigint, y_pred double")
     models = models.select(*keys, "n_train", "base_score", "nodes")
-    if not sizes.where(F.col("_n_shards") > 1).isEmpty():
+    sizes = _group_sizes(rows, keys)
+    n_tasks, has_large_groups = _workload(sizes)
+    if has_large_groups:
         n_shards = F.col("_n_shards")
-        rows = lookup_join(rows, sizes, keys).withColumn(
-            "_shard", F.pmod(F.hash(*rows.columns), n_shards)
-        )
-        models = models.join(sizes, list(keys)).withColumn(
-            "_shard", F.explode(F.sequence(F.lit(0), n_shards - 1))
-        )
+        own_shard = F.pmod(F.hash(*rows.columns), n_shards)
+        every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
+        rows = lookup_join(rows, sizes, keys).withColumn("_shard", own_shard)
+        models = models.join(sizes, list(keys)).withColumn("_shard", every_shard)
         keys = [*keys, "_shard"]
 
     def predict(group: pa.Table, model: pa.Table) -> pa.Table:
@@ -172,12 +93,67 @@ def predict_by_group(rows: DataFrame, models: DataFrame, keys: Sequence[str]) ->
             .append_column("y_pred", pa.array(y_pred))
         )
 
-    paired = _spread(rows, keys).groupBy(*keys).cogroup(_spread(models, keys).groupBy(*keys))
-    return paired.applyInArrow(predict, schema)
+    left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (rows, models))
+    return left.cogroup(right).applyInArrow(predict, schema)
 
 
 def as_tree_model(one_model: DataFrame, feature_names: Sequence[str]) -> TreeModel:
     """The model in a one-row table of models, as a model that finds its features by name."""
-    names = F.lit(list(feature_names)).cast("array<string>")
-    nodes = one_model.select(F.inline("nodes")).withColumn("feature_name", F.get(names, "feature_no"))
+    name = F.get(F.lit(list(feature_names)).cast("array<string>"), "feature_no")
+    nodes = one_model.select(F.inline("nodes")).withColumn("feature_name", name)
     return TreeModel(nodes, feature_names, one_model.select("base_score").first().base_score)
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, ``_n_shards``: over how many tasks its feature values would have to be spread."""
+    n_shards = F.ceil(F.sum(F.size("features")) / MAX_VALUES_PER_TASK).cast("int")
+    return rows.groupBy(*keys).agg(n_shards.alias("_n_shards"))
+
+
+def _workload(sizes: DataFrame) -> tuple[int, bool]:
+    """How many tasks the groups call for, and whether any group is too large for one.
+
+    The number is fixed because the work lies in CPU time, whereas Spark would go by bytes. Groups
+    are hashed to tasks, so a few groups need spare tasks to keep out of each other's way.
+    """
+    n_groups, n_shards = sizes.agg(F.count("*"), F.sum("_n_shards")).first()
+    n_shards = n_shards or 0
+    return max(1, min(n_shards**2, 2 * task_count(sizes.sparkSession))), n_shards > n_groups
+
+
+def _extended_schema(rows: DataFrame, further_columns: str) -> StructType:
+    return StructType([*rows.schema.toNullable(), *StructType.fromDDL(further_columns)])
+
+
+def _fit_in_tasks(
+    examples: DataFrame,
+    keys: Sequence[str],
+    n_tasks: int,
+    settings_for: Callable[[dict], BoostingSettings],
+) -> DataFrame:
+    def fit(group: pa.Table) -> pa.Table:
+        head = group.select(list(keys)).slice(0, 1)
+        features, labels = as_matrix(group["features"]), group["label"].to_numpy()
+        base_score, nodes = grow_trees(features, labels, settings_for(head.to_pylist()[0]))
+        return (
+            head.append_column("n_train", pa.array([group.num_rows]))
+            .append_column("base_score", pa.array([base_score]))
+            .append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
+        )
+
+    schema = _extended_schema(examples.select(*keys), _MODEL)
+    spread = examples.select(*keys, "features", "label").repartition(n_tasks, *keys)
+    return spread.groupBy(*keys).applyInArrow(fit, schema)
+
+
+def _fit_on_cluster(examples: DataFrame, group: dict, settings: BoostingSettings) -> DataFrame:
+    own = examples.where(matches(group))
+    n_train = own.count()
+    fitted = boosted_regressor(settings).fit(training_frame(own, n_train))
+    nodes = F.sort_array(F.collect_list(F.struct("*")))
+    return node_table(examples.sparkSession, fitted).agg(
+        *[F.lit(group[key]).cast(examples.schema[key].dataType).alias(key) for key in group],
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        F.lit(0.0).alias("base_score"),
+        nodes.cast(_NODES).alias("nodes"),
+    )

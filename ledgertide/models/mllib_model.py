@@ -1,121 +1,79 @@
 """Models that MLlib fits across the cluster, behind the same interface as tree models."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.errors import PredictionError
 from ledgertide.functions.text import named
 from ledgertide.models.alignment import feature_vector, usable_columns, warn_zero_filled
-from ledgertide.models.kernels import BoostingSettings
-from ledgertide.runtime import materialize
-
-EXAMPLES_PER_TASK = 25_000
-MAX_EXAMPLES_PER_TASK = 2_000_000
 
 
 class MLlibModel:
     """Any fitted MLlib model or pipeline.
 
-    Its features are the ``feature_names`` given, else the inputs of the pipeline's assembler. A
-    model that names no features gets all numeric and boolean columns, in table order.
+    Its features are the ``feature_names`` given, else the table columns that the pipeline's
+    assemblers take. A model that names none gets all numeric and boolean columns, in table order.
     """
 
     def __init__(self, model: Transformer, feature_names: Sequence[str] | None = None) -> None:
         self.model = model
         self._stages = model.stages if isinstance(model, PipelineModel) else [model]
-        made = {name for stage in self._stages for name in _columns(stage, "outputCol", "outputCols")}
-        self._assembled = [
-            name
-            for stage in self._stages
-            if isinstance(stage, VectorAssembler)
-            for name in stage.getInputCols()
-            if name not in made
-        ]
-        self._makes_own_vector = any(isinstance(stage, VectorAssembler) for stage in self._stages)
+        self._assemblers = [stage for stage in self._stages if isinstance(stage, VectorAssembler)]
+        made_by_stages = _columns(self._stages, "outputCol", "outputCols")
+        assembled = _columns(self._assemblers, "inputCols")
+        self._assembled = [name for name in assembled if name not in made_by_stages]
         self.feature_names = list(feature_names or self._assembled)
-        self.n_classes = max(getattr(stage, "numClasses", 0) for stage in self._stages)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append ``prediction`` and, if the model gives them, ``probabilities`` in class order.
 
         MLlib has no rule for missing values, so a row that lacks one gets null results.
         """
-        names = self.feature_names or usable_columns(rows)
+        predictions = _columns(self._stages, "predictionCol")
+        probabilities = _columns(self._stages, "probabilityCol")
+        if not predictions:
+            raise PredictionError(f"{type(self.model).__name__} makes no predictions.")
+        names = self.feature_names or ([] if self._assemblers else usable_columns(rows))
         warn_zero_filled(rows, names)
-        vector = F.col("_vector")
-        inputs = rows.select(
-            "*", F.struct("*").alias("_row"), feature_vector(rows, names).alias("_vector")
-        )
-        outputs = self._last("predictionCol"), self._last("probabilityCol")
-        scored = self.model.transform(self._with_model_inputs(inputs, names).drop(*filter(None, outputs)))
 
-        is_complete = F.forall(vector, lambda value: value.isNotNull())
-        prediction, probability = outputs
-        if prediction is None:
-            raise PredictionError(f"{type(self.model).__name__} makes no predictions.")
-        results = {"prediction": F.when(is_complete, named(prediction))}
-        if probability is not None:
-            results["probabilities"] = F.when(is_complete, vector_to_array(named(probability)))
-        kept = [F.col("_row")[name].alias(name) for name in rows.columns if name not in results]
-        return scored.select(*kept, *[result.alias(name) for name, result in results.items()])
+        # The model may overwrite any column, so the row as it came travels along in a struct.
+        vector = feature_vector(rows, names).alias("_vector")
+        inputs = self._with_inputs(rows.select("*", F.struct("*").alias("_row"), vector), names)
+        scored = self.model.transform(inputs.drop(*predictions, *probabilities))
+
+        is_complete = F.forall("_vector", lambda value: value.isNotNull())
+        results = {"prediction": named(predictions[-1])}
+        if probabilities:
+            results["probabilities"] = vector_to_array(named(probabilities[-1]))
+        return scored.select(
+            *[F.col("_row")[name].alias(name) for name in rows.columns if name not in results],
+            *[F.when(is_complete, result).alias(name) for name, result in results.items()],
+        )
 
-    def _with_model_inputs(self, inputs: DataFrame, names: Sequence[str]) -> DataFrame:
-        values = [F.coalesce(F.col("_vector")[slot], F.lit(0.0)) for slot in range(len(names))]
-        if self._makes_own_vector:
-            return inputs.withColumns(dict(zip(names, values))) if self._assembled else inputs
-        first = self._stages[0]
-        expected = getattr(first, "numFeatures", len(names))
+    def _with_inputs(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Offer ``_vector`` in the form that the first stage reads: as columns or as a vector."""
+        values = [F.coalesce(F.get("_vector", slot), F.lit(0.0)) for slot in range(len(names))]
+        if self._assemblers:
+            return rows.withColumns(dict(zip(names, values)))
+        first = self._stages[:1]
+        expected = getattr(first[0], "numFeatures", len(names))
         if expected not in (-1, len(names)):
             raise PredictionError(f"The model takes {expected} features, not these: {list(names)}")
         (vector_name,) = _columns(first, "featuresCol") or _columns(first, "inputCol")
-        return inputs.withColumn(vector_name, array_to_vector(F.array(*values)))
-
-    def _last(self, parameter: str) -> str | None:
-        names = [name for stage in self._stages for name in _columns(stage, parameter)]
-        return names[-1] if names else None
+        return rows.withColumn(vector_name, array_to_vector(F.array(*values)))
 
 
-def _columns(stage: Transformer, *parameters: str) -> list[str]:
-    """The column names that a stage holds under the given parameters, as far as it has them."""
+def _columns(stages: Sequence[Transformer], *parameters: str) -> list[str]:
+    """The column names that the stages hold under the given parameters, where they have them."""
     names: list[str] = []
-    for parameter in parameters:
-        if stage.hasParam(parameter) and stage.isDefined(parameter):
-            value = stage.getOrDefault(parameter)
-            names += [value] if isinstance(value, str) else value
+    for stage in stages:
+        for parameter in parameters:
+            if stage.hasParam(parameter) and stage.isDefined(parameter):
+                value = stage.getOrDefault(parameter)
+                names += [value] if isinstance(value, str) else value
     return [name for name in names if name]
-
-
-def training_frame(examples: DataFrame, n_examples: int, label: Column | str = "label") -> DataFrame:
-    """``features`` and ``label`` in the form that MLlib takes, laid out the same way in every run.
-
-    MLlib samples by position, so only a fixed layout gives the same model for the same rows. The
-    examples are spread over all cores unless that would leave a task with next to nothing to do.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, math.ceil(n_examples / EXAMPLES_PER_TASK)),
-        math.ceil(n_examples / MAX_EXAMPLES_PER_TASK),
-    )
-    placed = examples.repartition(n_tasks, *examples.columns).sortWithinPartitions(*examples.columns)
-    return materialize(placed.select(array_to_vector("features").alias("features"), label))
-
-
-def boosted_regressor(settings: BoostingSettings) -> GBTRegressor:
-    """MLlib's counterpart of the settings. It has no leaf penalty and samples columns per node."""
-    return GBTRegressor(
-        maxIter=settings.trees,
-        # MLlib fits each tree to twice the residual, so half the step gives the same rate.
-        stepSize=settings.rate / 2,
-        maxDepth=settings.depth,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )

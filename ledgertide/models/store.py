@@ -1,42 +1,42 @@
-"""Saving and loading models, from folders and from the tables of models trained elsewhere."""
+"""Saving models to folders, and loading them and the models that users bring."""
 
 import importlib
 import json
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 from typing import Any
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from ledgertide.errors import ModelLoadError
+from ledgertide.functions.text import matches
+from ledgertide.models.estimator_model import EstimatorModel
 from ledgertide.models.grouped import as_tree_model
 from ledgertide.models.mllib_model import MLlibModel
 from ledgertide.models.tree_model import NODE_SCHEMA, TreeModel
-from ledgertide.runtime import collect_bounded
-from ledgertide.sources.files import exists, publish_text, read_text
+from ledgertide.sources.files import exists, file_size, is_file, publish_text, read_bytes, read_text
 
-Model = TreeModel | MLlibModel
+Model = TreeModel | MLlibModel | EstimatorModel
 
-MAX_MODELS_PER_PLAN = 1_000
+# The file endings under which XGBoost saves a booster.
+BOOSTER_SUFFIXES = (".xgb", ".model", ".bin", ".json", ".ubj")
+# A model file is broadcast, and every Python worker holds all of it.
+MAX_MODEL_FILE_BYTES = 512 * 2**20
 
 _CARD = "model.json"
-_UNREADABLE = (Py4JError, PySparkException, ValueError, LookupError, AttributeError, ImportError)
 
 
-def save_model(spark: SparkSession, model: Model, path: str, **details: Any) -> None:
+def save_model(
+    spark: SparkSession, model: TreeModel | MLlibModel, path: str, **details: Any
+) -> None:
     """Save a model in a new folder, with its ordered feature names and any further details.
 
     ``model.json`` is written last, so a folder that has it is complete.
     """
-    card = {**details, "feature_names": model.feature_names, "n_classes": model.n_classes}
+    card = {**details, "feature_names": model.feature_names}
     if isinstance(model, TreeModel):
         model.nodes.write.parquet(f"{path}/nodes")
-        card |= {"kind": "trees", "base_score": model.base_score}
+        card |= {"kind": "trees", "base_score": model.base_score, "n_classes": model.n_classes}
     else:
         model.model.save(f"{path}/mllib")
         card |= {"kind": "mllib"}
@@ -48,11 +48,16 @@ def model_card(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(read_text(spark, f"{path}/{_CARD}"))
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Load a folder written by ``save_model``, or by any MLlib model's or pipeline's ``save``."""
+def load_model(spark: SparkSession, path: str, trust_pickle: bool = False) -> Model:
+    """Load a folder written by ``save_model`` or by MLlib, an XGBoost file, or a pickle.
+
+    Unpickling runs whatever code the file holds, so it has to be allowed with ``trust_pickle``.
+    """
     if not exists(spark, path):
         raise ModelLoadError(f"There is no model at {path}.")
     try:
+        if is_file(spark, path):
+            return _load_file(spark, path, trust_pickle)
         if not exists(spark, f"{path}/{_CARD}"):
             return MLlibModel(_load_mllib(spark, path))
         card = model_card(spark, path)
@@ -60,70 +65,37 @@ def load_model(spark: SparkSession, path: str) -> Model:
             return MLlibModel(_load_mllib(spark, f"{path}/mllib"), card["feature_names"])
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
         return TreeModel(nodes, card["feature_names"], card["base_score"], card["n_classes"])
-    except _UNREADABLE as error:
+    except Exception as error:
         raise ModelLoadError(f"The model at {path} cannot be read: {error}") from error
 
 
-def _load_mllib(spark: SparkSession, path: str) -> Transformer:
-    metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
-    module, _, name = metadata["class"].replace("org.apache.spark.", "pyspark.").rpartition(".")
-    # A model file must not be able to make this process import code of its choice.
-    if module.split(".")[:2] != ["pyspark", "ml"]:
-        raise ValueError(f"{metadata['class']} is not an MLlib class")
-    loaded = getattr(importlib.import_module(module), name).load(path)
-    if not isinstance(loaded, Transformer):
-        raise ValueError(f"{name} has not been fitted")
-    return loaded
-
-
 def load_group_model(spark: SparkSession, path: str, group: Mapping[str, Any]) -> TreeModel:
     """One group's model, such as ``{"store_id": 7}``, from a saved table of models."""
     if not exists(spark, path):
         raise ModelLoadError(f"There are no models at {path}.")
-    matches = reduce(and_, [F.col(key) == value for key, value in group.items()])
-    one_model = spark.read.parquet(path).where(matches)
+    one_model = spark.read.parquet(path).where(matches(group))
     found = one_model.select("feature_names").first()
     if found is None:
         raise ModelLoadError(f"{path} has no model for {dict(group)}.")
     return as_tree_model(one_model, found.feature_names)
 
 
-class ModelCatalog:
-    """Tree models kept in two tables: one row per model, and one row per node of each."""
-
-    def __init__(self, models: DataFrame, nodes: DataFrame) -> None:
-        self.models = models
-        self.nodes = nodes
+def _load_file(spark: SparkSession, path: str, trust_pickle: bool) -> EstimatorModel:
+    is_booster = path.lower().endswith(BOOSTER_SUFFIXES)
+    if not (is_booster or trust_pickle):
+        raise ValueError("a pickle can run any code, so it is loaded only if it is trusted")
+    if file_size(spark, path) > MAX_MODEL_FILE_BYTES:
+        raise ValueError(f"it has more than {MAX_MODEL_FILE_BYTES:,} bytes")
+    return EstimatorModel(read_bytes(spark, path), is_booster)
 
-    def newest_regressor(self) -> tuple[int, TreeModel]:
-        """The id and the model of the regressor with the greatest id."""
-        entry = newest_regressor_entry(self.models)
-        return entry.model_id, self._load(entry)
 
-    def regressors(self) -> dict[int, TreeModel]:
-        """Every regressor, by id."""
-        return self._load_all(F.col("n_classes") == 0)
-
-    def classifiers(self) -> dict[int, TreeModel]:
-        """Every model with at least two classes, by id."""
-        return self._load_all(F.col("n_classes") >= 2)
-
-    def _load_all(self, condition: Column) -> dict[int, TreeModel]:
-        entries = collect_bounded(self.models.where(condition), MAX_MODELS_PER_PLAN, "models")
-        entries.sort(key=lambda entry: entry.model_id)
-        return {entry.model_id: self._load(entry) for entry in entries}
-
-    def _load(self, entry: Row) -> TreeModel:
-        nodes = self.nodes.where(F.col("model_id") == entry.model_id)
-        try:
-            return TreeModel(nodes, entry.feature_names, entry.base_score, entry.n_classes)
-        except _UNREADABLE as error:
-            raise ModelLoadError(f"Model {entry.model_id} cannot be read: {error}") from error
-
-
-def newest_regressor_entry(models: DataFrame) -> Row:
-    """The row of the regressor with the greatest id in a table of saved models."""
-    entry = models.where(F.col("n_classes") == 0).orderBy(F.desc("model_id")).first()
-    if entry is None:
-        raise ModelLoadError("No regressor has been saved.")
-    return entry
+def _load_mllib(spark: SparkSession, path: str) -> Transformer:
+    metadata = json.loads(spark.read.text(f"{path}/metadata").first().value)
+    module, _, name = metadata["class"].replace("org.apache.spark.", "pyspark.").rpartition(".")
+    if module.split(".")[:2] != ["pyspark", "ml"]:
+        raise ValueError(f"{metadata['class']} is not an MLlib class")
+    loaded = getattr(importlib.import_module(module), name).load(path)
+    if not isinstance(loaded, Transformer):
+        raise ValueError(f"{name} has not been fitted")
+    # The result of a parameter search wraps the model that won it.
+    return getattr(loaded, "bestModel", loaded)

@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.errors import EmptyInputError
 from ledgertide.functions.numbers import steady
 from ledgertide.functions.text import named
+from ledgertide.models.boosting import BoostingSettings
 from ledgertide.models.grouped import as_tree_model, fit_by_group
-from ledgertide.models.kernels import BoostingSettings
-from ledgertide.models.mllib_model import MLlibModel, boosted_regressor, training_frame
+from ledgertide.models.mllib_model import MLlibModel
+from ledgertide.models.mllib_training import boosted_regressor, training_frame
 from ledgertide.models.tree_model import TreeModel
+from ledgertide.operators.features import FeatureSpec
 from ledgertide.runtime import materialize
 
+# A series' level is raised by this share of the mean sales, so that a dormant one still has one.
+LEVEL_FLOOR_SHARE = 0.05
+
 # Tells MLlib that there are two classes even if the training rows show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -22,8 +29,13 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def as_examples(rows: DataFrame, feature_names: Sequence[str], label: str = "sales") -> DataFrame:
     """Replace the feature columns with one ``features`` array, and call the label ``label``."""
     others = [named(name) for name in rows.columns if name not in feature_names]
-    vector = F.array(*[steady(named(name)) for name in feature_names])
-    return rows.select(*others, vector.alias("features")).withColumnRenamed(label, "label")
+    types = dict(rows.dtypes)
+    values = [
+        steady(named(name)) if types[name] == "double" else named(name).cast("double")
+        for name in feature_names
+    ]
+    examples = rows.select(*others, F.array(*values).alias("features"))
+    return examples.withColumnRenamed(label, "label")
 
 
 def fit_regressor(
@@ -38,19 +50,36 @@ def fit_regressor(
     return as_tree_model(materialize(fit_by_group(examples, ["model_no"], settings)), feature_names)
 
 
-def fit_large_regressor(
-    rows: DataFrame, feature_names: Sequence[str], settings: BoostingSettings
+def fit_pooled_regressor(
+    rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings
 ) -> MLlibModel:
-    """A regressor of ``sales``, trained across the cluster, for rows that grow with the business."""
-    frame = _training_frame(rows, feature_names, "sales", F.col("label"))
-    return MLlibModel(boosted_regressor(settings).fit(frame), feature_names)
+    """One regressor of ``sales`` for series of very different sizes, trained across the cluster.
+
+    A best seller lies far beyond every split, so plain trees would give it the sales of an ordinary
+    large series. These trees predict sales as a multiple of the series' own level instead, with
+    rows weighted by that level. The result is an MLlib pipeline from the features to sales.
+    """
+    n_rows, mean_size = rows.agg(F.count("*"), steady(F.avg(F.abs("sales")))).first()
+    _require_rows(n_rows)
+    sizes = " + ".join(f"abs({name})" for name in spec.history_names)
+    level = f"(({sizes}) / {len(spec.history_names)} + {LEVEL_FLOOR_SHARE * mean_size or 1.0}D)"
+
+    rounded = rows.withColumns({name: steady(F.col(name)) for name in spec.history_names})
+    examples = as_examples(rounded.withColumn("weight", F.expr(level)), spec.names)
+    examples = examples.withColumn("label", steady(F.col("label")) / F.col("weight"))
+    trees = boosted_regressor(settings).setWeightCol("weight").fit(training_frame(examples, n_rows))
+    to_sales = f"SELECT * EXCEPT (prediction), prediction * {level} AS prediction FROM __THIS__"
+    assembler = VectorAssembler(inputCols=spec.names, outputCol="features")
+    return MLlibModel(PipelineModel([assembler, trees, SQLTransformer(statement=to_sales)]))
 
 
 def fit_binary_classifier(
     rows: DataFrame, feature_names: Sequence[str], trees: int = 24, depth: int = 7, seed: int = 42
 ) -> MLlibModel:
     """A random forest for a ``label`` of 0 or 1; all its trees grow in the same few passes."""
-    frame = _training_frame(rows, feature_names, "label", F.col("label").alias("label", metadata=_TWO_CLASSES))
+    n_rows = _require_rows(rows.count())
+    examples = as_examples(rows.drop("sales"), feature_names, "label")
+    examples = examples.withMetadata("label", _TWO_CLASSES)
     forest = RandomForestClassifier(
         numTrees=trees,
         maxDepth=depth,
@@ -58,14 +87,10 @@ def fit_binary_classifier(
         featureSubsetStrategy="0.6",
         seed=seed,
     )
-    return MLlibModel(forest.fit(frame), feature_names)
+    return MLlibModel(forest.fit(training_frame(examples, n_rows)), feature_names)
 
 
-def _training_frame(
-    rows: DataFrame, feature_names: Sequence[str], label_name: str, label: Column
-) -> DataFrame:
-    n_rows = rows.count()
+def _require_rows(n_rows: int) -> int:
     if not n_rows:
         raise EmptyInputError("There are no rows to train on.")
-    examples = as_examples(rows, feature_names, label_name).withColumn("label", steady(F.col("label")))
-    return training_frame(examples, n_rows, label)
+    return n_rows

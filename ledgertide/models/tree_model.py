@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.functions.numbers import sum_or_zero
 from ledgertide.models.alignment import feature_vector, warn_zero_filled
-from ledgertide.models.kernels import (
+from ledgertide.models.tree_arrays import (
     as_list_array,
     as_matrix,
     pack_trees,
@@ -47,6 +47,8 @@ class TreeModel:
         self.feature_names = list(feature_names)
         self.base_score = base_score
         self.n_classes = n_classes
+        fetched = self.nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
+        self._fetched_nodes = fetched if fetched.num_rows <= MAX_BROADCAST_NODES else None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append ``prediction`` and, for a classifier, ``probabilities`` in class order."""
@@ -68,7 +70,7 @@ class TreeModel:
         return self._with_scores(rows, zeroed).withColumn(name, F.col("_scores")[0]).drop("_scores")
 
     def staged_errors(self, rows: DataFrame, label: Column) -> DataFrame:
-        """Partial sums (``tree_no``, ``n_scored``, ``squared_error``) for the trees up to each one."""
+        """Partial sums of ``n_scored`` and ``squared_error`` for the trees up to ``tree_no``."""
         gaps = rows.select(
             feature_vector(rows, self.split_features).alias("_vector"),
             (label - self.base_score).alias("gap"),
@@ -111,14 +113,9 @@ class TreeModel:
             names = [name for (name,) in self.nodes.select("feature_name").distinct().collect()]
         return sorted(name for name in names if name is not None)
 
-    @cached_property
-    def _fetched_nodes(self) -> pa.Table | None:
-        nodes = self.nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
-        return nodes if nodes.num_rows <= MAX_BROADCAST_NODES else None
-
     @cached_property
     def packed_trees(self) -> Broadcast:
-        """The broadcast arrays that the kernels walk; only for a model that ``is_broadcast``."""
+        """The broadcast arrays that tasks walk; only for a model that ``is_broadcast``."""
         nodes = self._fetched_nodes
         names = pa.array(self.split_features, nodes["feature_name"].type)
         numbered = nodes.append_column("feature_no", pc.index_in(nodes["feature_name"], names))
@@ -127,19 +124,10 @@ class TreeModel:
     def _with_scores(self, rows: DataFrame, zeroed: Collection[str] = ()) -> DataFrame:
         """Append ``_scores``: one score per class, or a single one for a regressor."""
         vector = feature_vector(rows, self.split_features, zeroed)
-        base_score, n_scores = self.base_score, max(1, self.n_classes)
+        n_scores = max(1, self.n_classes)
         if not self.is_broadcast:
-            rows = rows.withColumn("_vector", vector)
-            totals = [
-                base_score + sum_or_zero(F.when(F.pmod("tree_no", n_scores) == no, F.col("worth")))
-                for no in range(n_scores)
-            ]
-            per_vector = self._worths_by_join(rows).groupBy("_vector")
-            scores = per_vector.agg(F.array(*totals).alias("_scores"))
-            return salted_join(rows, scores, ["_vector"], "left").withColumn(
-                "_scores", F.coalesce("_scores", F.lit([base_score] * n_scores))
-            ).drop("_vector")
-        trees = self.packed_trees
+            return self._with_scores_by_join(rows.withColumn("_vector", vector), n_scores)
+        trees, base_score = self.packed_trees, self.base_score
 
         @F.arrow_udf("array<double>")
         def tree_scores(vectors: pa.Array) -> pa.Array:
@@ -148,14 +136,28 @@ class TreeModel:
 
         return rows.withColumn("_scores", tree_scores(vector))
 
+    def _with_scores_by_join(self, rows: DataFrame, n_scores: int) -> DataFrame:
+        score_no = F.pmod("tree_no", n_scores)
+        totals = [
+            self.base_score + sum_or_zero(F.when(score_no == no, F.col("worth")))
+            for no in range(n_scores)
+        ]
+        per_vector = self._worths_by_join(rows).groupBy("_vector")
+        scores = per_vector.agg(F.array(*totals).alias("_scores"))
+        return salted_join(rows, scores, ["_vector"]).drop("_vector")
+
     def _worths_by_join(self, rows: DataFrame) -> DataFrame:
-        """The ``worth`` of every tree to every distinct ``_vector``, found by one join per level."""
-        trees = self.nodes.agg(F.min("tree_no"), F.max("tree_no"), F.max("node_no")).first()
-        first_tree, last_tree, last_node = (value or 0 for value in trees)
-        walks = rows.select("_vector").distinct().withColumns(
-            {"node_no": F.lit(1).cast("bigint"), "worth": F.lit(0.0)}
+        """The ``worth`` of every tree to every distinct ``_vector``, by one join per level."""
+        extent = self.nodes.agg(F.min("tree_no"), F.max("tree_no"), F.max("node_no")).first()
+        first_tree, last_tree, last_node = (value or 0 for value in extent)
+        tree_nos = F.sequence(F.lit(first_tree), F.lit(last_tree)).cast("array<bigint>")
+        vectors = rows.select("_vector").distinct()
+        walks = vectors.select(
+            "_vector",
+            F.explode(tree_nos).alias("tree_no"),
+            F.lit(1).cast("bigint").alias("node_no"),
+            F.lit(0.0).alias("worth"),
         )
-        walks = walks.withColumn("tree_no", F.explode(F.sequence(F.lit(first_tree), F.lit(last_tree)).cast("array<bigint>")))
 
         names = F.lit(self.split_features).cast("array<string>")
         value = F.get("_vector", (F.array_position(names, F.col("feature_name")) - 1).cast("int"))

@@ -57,7 +57,8 @@ def best_baseline(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         tested.groupBy(*keys)
         .agg(F.count("*").alias("n_tests"), F.least(*candidates).alias("best"))
-        .select(*keys, "n_tests", F.col("best.choice").alias("method"), "best.rmse", "best.forecast")
+        .select(*keys, "n_tests", "best.choice", "best.rmse", "best.forecast")
+        .withColumnRenamed("choice", "method")
     )
 
 
@@ -69,11 +70,12 @@ def exponential_smoothing(
 
     def fit(alpha: Column) -> Column:
         def step(state: Column, actual: Column) -> Column:
-            error = actual - state["level"]
-            return _smoothing_state(state["level"] + alpha * error, state["squares"] + error * error)
+            level, error = state["level"], actual - state["level"]
+            return _smoothing_state(level + alpha * error, state["squares"] + error * error)
 
         def finish(state: Column) -> Column:
-            return _candidate(alpha, alpha, F.sqrt(state["squares"] / (n_months - 1)), state["level"])
+            rmse = F.sqrt(state["squares"] / (n_months - 1))
+            return _candidate(alpha, alpha, rmse, state["level"])
 
         start = _smoothing_state(sales[0], F.lit(0.0))
         return F.aggregate(F.slice(sales, 2, n_months), start, step, finish)

@@ -16,6 +16,7 @@ from ledgertide.functions.dates import (
     month_floor,
 )
 from ledgertide.functions.numbers import as_number, finite_or_null, is_finite, sum_or_zero
+from ledgertide.functions.text import named
 from ledgertide.runtime import compute_once
 
 # The headers under which sales files carry each role, best first. Case matters.
@@ -75,11 +76,11 @@ def with_common_names(table: DataFrame, layout: SalesLayout = SalesLayout()) ->
 
     date_names = (*DATE_NAMES, LEDGER_MONTH)
     if layout.date or any(name in fields for name in date_names):
-        date_name = _require(fields, "date", layout.date, date_names)
+        date = fields[_require(fields, "date", layout.date, date_names)]
     else:
-        date_name = _date_by_content(numbered.where(~F.isnan(amount) & amount.isNotNull()), fields)
-    date = fields[date_name]
-    is_ledger_month = date_name == LEDGER_MONTH and isinstance(date.dataType, StringType)
+        measured = numbered.where(amount.isNotNull() & ~F.isnan(amount))
+        date = numbered.schema[_date_by_content(measured)]
+    is_ledger_month = date == fields.get(LEDGER_MONTH) and isinstance(date.dataType, StringType)
 
     return numbered.select(
         *[F.col(fields[name].name).alias(name) for name in _LEDGER_DETAILS if name in fields],
@@ -104,19 +105,35 @@ def is_mostly_dates(n_date_like: Column, n_rows: Column) -> Column:
     return n_date_like * 100 > n_rows * DATE_LIKE_PERCENT
 
 
-def _date_by_content(measured: DataFrame, fields: dict[str, StructField]) -> str:
-    """The leftmost text or date column that is mostly dates, found in one pass."""
-    verdicts = {
-        name: is_mostly_dates(
-            F.count_if(looks_like_date(F.col(field.name).cast("string"))), F.count("*")
+def date_like_columns(table: DataFrame) -> DataFrame:
+    """Per text or date column, how many of its cells look like a date and whether that is enough.
+
+    ``column_no`` counts from 1 through all columns of the table, which is read once.
+    """
+    tallies = [
+        F.struct(
+            F.lit(column_no),
+            F.lit(field.name),
+            F.count("*"),
+            F.count_if(looks_like_date(named(field.name).cast("string"))),
         )
-        for name, field in fields.items()
+        for column_no, field in enumerate(table.schema, start=1)
         if isinstance(field.dataType, StringType) or is_date_type(field.dataType)
-    }
-    passed = measured.agg(*verdicts.values()).first() if verdicts else ()
-    if True not in tuple(passed):
+    ]
+    layout = "column_no: int, column_name: string, n_rows: bigint, n_date_like: bigint"
+    return (
+        table.agg(F.array(*tallies).cast(f"array<struct<{layout}>>").alias("tallies"))
+        .select(F.inline("tallies"))
+        .withColumn("qualifies", is_mostly_dates(F.col("n_date_like"), F.col("n_rows")))
+    )
+
+
+def _date_by_content(measured: DataFrame) -> int:
+    """The position of the leftmost column that is mostly dates."""
+    leftmost = date_like_columns(measured).where("qualifies").orderBy("column_no").first()
+    if leftmost is None:
         raise MissingColumnError("The table has no date column, by name or by content.")
-    return list(verdicts)[passed.index(True)]
+    return leftmost.column_no - 1
 
 
 def year_month_violations(ledger: DataFrame) -> DataFrame:

@@ -18,8 +18,11 @@ log = logging.getLogger(__name__)
 
 def keep_numeric_columns(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the columns that are neither numeric nor boolean, except those in ``keep``."""
-    kept = [f.name for f in table.schema if f.name in keep or is_numeric_type(f.dataType)]
-    return table.select(*map(named, kept))
+    others = [field.name for field in table.schema if not is_numeric_type(field.dataType)]
+    dropped = [name for name in others if name not in keep]
+    if dropped:
+        log.warning("These columns are not numeric and are dropped: %s.", ", ".join(dropped))
+    return table.drop(*dropped)
 
 
 def design_matrix(

@@ -33,7 +33,7 @@ def with_indicators(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Add one boolean column per category after the first. Unseen categories are all false."""
     label = category_label(F.col("category"))
     names = indicator_names(categories)
-    return rows.select("*", *[(label == value).alias(name) for value, name in names.items()])
+    return rows.withColumns({name: label == value for value, name in names.items()})
 
 
 def indicator_array(category_no: Column, n_categories: Column) -> Column:

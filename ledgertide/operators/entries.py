@@ -9,7 +9,7 @@ from ledgertide.runtime import compute_once
 
 
 def with_sales(entries: DataFrame, column: str = "qty") -> DataFrame:
-    """The entries whose ``column`` is a number, infinities included, with its value as ``sales``."""
+    """The entries whose ``column`` is a number, even an infinite one, with it as ``sales``."""
     text = F.col(column)
     return entries.where(is_number(text)).withColumn("sales", text.try_cast("double"))
 

@@ -20,9 +20,12 @@ MAX_CATEGORY_COLUMNS = 20_000
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Category months past warm-up, with the windows and the categories that the data settled."""
+    """Category months past warm-up, with the windows and the categories that the data settled.
 
-    rows: DataFrame
+    ``encoded`` holds keys, sales, features and one boolean column per category after the first.
+    """
+
+    encoded: DataFrame
     spec: FeatureSpec
     categories: tuple[str, ...]
 
@@ -31,13 +34,14 @@ class FeatureTable:
         """The columns of ``encoded`` that a model takes, in order."""
         return [*self.spec.names, *indicator_names(self.categories).values()]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows without their indicators."""
+        return self.encoded.select("category", "period_start", "sales", *self.spec.names)
+
     def where(self, condition: Column) -> "FeatureTable":
         """Some of the rows, under the same windows and categories."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def encoded(self) -> DataFrame:
-        """The rows with one boolean column per category after the first."""
-        return with_indicators(self.rows, self.categories)
+        return replace(self, encoded=self.encoded.where(condition))
 
     def numbered(self, layout: FeatureSpec = FeatureSpec().with_fallback()) -> DataFrame:
         """The rows under a schema that does not depend on the data.
@@ -59,12 +63,11 @@ def build_feature_table(panel: DataFrame, spec: FeatureSpec = FeatureSpec()) ->
     per_category = candidates.groupBy("category").count()
     lengths = dict(collect_bounded(per_category, MAX_CATEGORY_COLUMNS, "categories to encode"))
     chosen = spec.trimmed(min(lengths.values(), default=0))
-    rows = candidates.where(~is_warm_up(chosen))
-    return FeatureTable(
-        rows.select("category", "period_start", "sales", *chosen.names),
-        chosen,
-        tuple(sorted(name for name, length in lengths.items() if length > chosen.warm_up)),
+    lasting = tuple(sorted(name for name, length in lengths.items() if length > chosen.warm_up))
+    rows = candidates.where(~is_warm_up(chosen)).select(
+        "category", "period_start", "sales", *chosen.names
     )
+    return FeatureTable(with_indicators(rows, lasting), chosen, lasting)
 
 
 def stage_row_counts(

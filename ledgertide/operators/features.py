@@ -62,8 +62,8 @@ class FeatureSpec:
 
     def trimmed(self, shortest_series: int) -> "FeatureSpec":
         """This spec with only the windows that the shortest series allows."""
-        candidates = self.with_fallback().windows
-        return replace(self, windows=tuple(w for w in candidates if self.allows(w, shortest_series)))
+        allowed = [w for w in self.with_fallback().windows if self.allows(w, shortest_series)]
+        return replace(self, windows=tuple(allowed))
 
 
 def with_features(
@@ -86,7 +86,9 @@ def is_warm_up(spec: FeatureSpec = FeatureSpec()) -> Column:
     return reduce(or_, [F.col(name).isNull() for name in spec.history_names])
 
 
-def lag_table(panel: DataFrame, keys: Sequence[str], spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def lag_table(
+    panel: DataFrame, keys: Sequence[str], spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
     """Keys, month, sales and features of every panel row, with the warm-up rows marked."""
     return with_features(panel, keys, spec).select(
         *keys, "period_start", "sales", *spec.names, is_warm_up(spec).alias("is_warm_up")
@@ -100,6 +102,27 @@ def feature_rows(
     return lag_table(panel, keys, spec).where(~F.col("is_warm_up")).drop("is_warm_up")
 
 
+def window_report(
+    panel: DataFrame, keys: Sequence[str], spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
+    """Per window, whether the shortest series allows it, and how many series are too short."""
+    windows = F.explode(F.lit(list(spec.with_fallback().windows)))
+    window, shortest = F.col("roll_window"), F.col("shortest_series")
+    is_used = [(window == w) & spec.allows(w, shortest) for w in spec.with_fallback().windows]
+    return (
+        panel.groupBy(*keys)
+        .count()
+        .withColumn("roll_window", windows)
+        .groupBy(window)
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count_if(F.col("count") <= window).alias("n_too_short"),
+            F.min("count").alias("shortest_series"),
+        )
+        .withColumn("is_used", reduce(or_, is_used))
+    )
+
+
 def features_after(newest_first: Column, spec: FeatureSpec = FeatureSpec()) -> dict[str, Column]:
     """The lags and means of the month that follows an array of sales, newest first."""
     past = [F.get(newest_first, back) for back in range(spec.warm_up)]

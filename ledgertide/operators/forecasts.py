@@ -13,8 +13,9 @@ from ledgertide.functions.dates import month_floor, month_serial
 from ledgertide.functions.numbers import comparable, finite_or_null, is_finite, root_mean_square
 from ledgertide.operators.joins import lookup_join, salted_join
 from ledgertide.operators.panel import BY_CATEGORY, BY_STORE_CATEGORY, in_series, series_histories
-from ledgertide.operators.quantiles import exact_quantiles, value_counts
+from ledgertide.operators.quantiles import exact_quantiles
 from ledgertide.operators.sketches import approx_quantiles
+from ledgertide.runtime import materialize
 
 SERIES_MONTH = (*BY_STORE_CATEGORY, "period_start")
 FORECAST_KEYS = ("forecaster", *SERIES_MONTH)
@@ -24,7 +25,8 @@ ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p95": 0.95}
 def attach_actuals(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
     """Add ``y_true`` to every forecast row; it is null where the series has no such month."""
     actuals = panel.select(*SERIES_MONTH, F.col("sales").alias("y_true"))
-    joined = salted_join(in_series(forecasts, BY_CATEGORY), actuals, SERIES_MONTH, "left")
+    labelled = in_series(forecasts, BY_CATEGORY)
+    joined = salted_join(labelled, actuals, SERIES_MONTH, "left", spread_by=["forecast_id"])
     return joined.select(*forecasts.columns, "y_true")
 
 
@@ -74,18 +76,23 @@ def errors_by_horizon(log: DataFrame, panel: DataFrame) -> DataFrame:
     Each forecast meets its series' history once, as an array, and picks from it both the month it
     predicts and the latest month before it was issued. No range join is needed.
     """
-    target, issue_month = F.col("period_start"), month_floor(F.col("issued_at"))
+    target, issued_at = F.col("period_start"), F.col("issued_at")
     forecasts = (
         in_series(log, BY_STORE_CATEGORY)
-        .withColumn("horizon", month_serial(target) - month_serial(F.col("issued_at")))
+        .withColumn("horizon", month_serial(target) - month_serial(issued_at))
         .where(is_finite(F.col("y_pred")) & (F.col("horizon") >= 0))
-        .withColumn("issue_month", issue_month)
     )
-    y_true = _last_sales(lambda month: month["period_start"] == target)
-    naive = _last_sales(lambda month: month["period_start"] < F.col("issue_month"))
+    histories = series_histories(panel, BY_STORE_CATEGORY).select(
+        *BY_STORE_CATEGORY, F.col("history.period_start").alias("months"), "history.sales"
+    )
+
+    # Sorted in among the observed months, the month of issue comes right after the last known one.
+    issue_month = month_floor(issued_at)
+    with_issue_month = F.sort_array(F.array_append("months", issue_month))
+    naive = _sales_at(F.array_position(with_issue_month, issue_month) - 1)
+    y_true = _sales_at(F.array_position("months", target))
     scored = (
-        salted_join(forecasts, series_histories(panel, BY_STORE_CATEGORY), BY_STORE_CATEGORY)
-        .select("forecast_id", "forecaster", "horizon", "y_pred", "history", target, "issue_month")
+        salted_join(forecasts, histories, BY_STORE_CATEGORY, spread_by=["forecast_id"])
         .groupBy("forecast_id", "forecaster", "horizon", "y_pred")
         .agg(F.max(y_true).alias("y_true"), F.max(naive).alias("naive"))
         .dropna(subset=["y_true", "naive"])
@@ -97,8 +104,9 @@ def errors_by_horizon(log: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def _last_sales(matches) -> Column:
-    return F.try_element_at(F.filter("history", matches), F.lit(-1))["sales"]
+def _sales_at(position: Column) -> Column:
+    """The element of ``sales`` at a position that counts from 1; null for position 0."""
+    return F.get("sales", (position - 1).cast("int"))
 
 
 def forecast_intervals(
@@ -110,7 +118,7 @@ def forecast_intervals(
     """
     keys = ["forecaster", "category"]
     shares = {"low": 0.5 - coverage / 2, "high": 0.5 + coverage / 2}
-    spreads = exact_quantiles(value_counts(_scored(errors), keys, F.col("error")), keys, shares)
+    spreads = exact_quantiles(materialize(_scored(errors)), keys, "error", shares)
     y_pred = F.col("y_pred")
     future = (
         in_series(log, BY_CATEGORY)

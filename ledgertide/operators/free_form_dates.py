@@ -1,4 +1,4 @@
-"""Dates in whatever form people keyed them, with the order of day and month learned from the data."""
+"""Dates in whatever form people keyed them, with the order of day and month found by vote."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ _CLOCK = (
     r" *(?:[ap]m|z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 _ORDINAL = r"(?<=[0-9])(?:st|nd|rd|th)\b(?: of\b)?"
+_DECORATION = f"{_WEEKDAY}|{_CLOCK}|{_ORDINAL}"
 
 # These forms read the tidied text, in which fields are joined by "-" and a month name is "M<n>".
 _NAMED = f"M{FIELD}"
@@ -93,19 +94,21 @@ def with_free_form_dates(
 def _read_both_ways(entries: DataFrame, column: str, author: str) -> DataFrame:
     bare, tidy = F.col("_bare"), F.col("_tidy")
     lowered = F.lower(F.trim(F.coalesce(F.col(column), F.lit(""))))
-    rows = compute_once(entries, _bare=F.regexp_replace(lowered, f"{_WEEKDAY}|{_CLOCK}|{_ORDINAL}", ""))
+    rows = compute_once(entries, _bare=F.regexp_replace(lowered, _DECORATION, ""))
 
     month_word = F.regexp_extract(bare, _MONTH_WORD, 0)
     month_no = F.array_position(F.lit([name[:3] for name in _MONTHS]), month_word.substr(1, 3))
-    numbered = F.regexp_replace(bare, F.lit(_MONTH_WORD), F.concat(F.lit("M"), month_no, F.lit("-")))
+    month_field = F.concat(F.lit("M"), month_no, F.lit("-"))
+    numbered = F.regexp_replace(bare, F.lit(_MONTH_WORD), month_field)
     numbered = F.when(bare.rlike("[a-z]"), numbered).otherwise(bare)
     rows = compute_once(rows, _tidy=F.regexp_replace(numbered, "[-/., ]+", "-"))
 
+    certain = [_labelled(form.read(tidy), form) for form in _CERTAIN_FORMS]
     return rows.select(
         *entries.columns,
         F.coalesce(F.col(author).cast("string"), F.lit("")).alias("_author"),
         F.regexp_extract(bare, "[-/., ]", 0).alias("_separator"),
-        F.coalesce(*[_labelled(form.read(tidy), form) for form in _CERTAIN_FORMS]).alias("_certain"),
+        F.coalesce(*certain).alias("_certain"),
         _MONTH_FIRST.read(tidy).alias("_month_first"),
         _DAY_FIRST.read(tidy).alias("_day_first"),
     )

@@ -75,8 +75,8 @@ class HoldoutRule:
         """Add each row's ``side`` under a cutoff of its group's own."""
         group = Window.partitionBy(*groups)
         recency = F.dense_rank().over(group.orderBy(F.desc("period_start")))
-        n_months = F.max("_recency").over(group)
-        length = F.least(F.lit(self.max_months), F.greatest(F.lit(1), F.bround(self.share * n_months)))
+        by_share = F.bround(self.share * F.max("_recency").over(group))
+        length = F.least(F.lit(self.max_months), F.greatest(F.lit(1), by_share))
         ranked = rows.withColumn("_recency", recency)
         return ranked.withColumn("side", _side(F.col("_recency") <= length)).drop("_recency")
 

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one row per key, for when one key may hold most rows."""
+"""Joins of many rows to a table with few rows per key, for when one key may hold most rows."""
 
 from collections.abc import Sequence
 
@@ -10,18 +10,23 @@ from ledgertide.functions.text import named
 from ledgertide.runtime import materialize, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A key is hot if a sample of this share suggests that it has at least this many rows.
+KEY_SAMPLE = 0.002
 HOT_KEY_ROWS = 50_000
+# Only so many keys are salted. Every other one holds under 0.1% of the rows and joins as usual.
 MAX_HOT_KEYS = 1_000
-KEY_SAMPLE = 0.002
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 4
 STREAM_SALTS = 32
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join to a summary that is usually small, such as fences per category.
+    """Inner or left join to a table that is usually small, such as fences per category.
 
-    The summary is computed once and measured. It is broadcast if it is small enough, so that
+    The lookup is computed once and measured. It is broadcast if it is small enough, so that
     ``rows`` is not shuffled at all; otherwise the join is a salted one.
     """
     lookup = materialize(lookup)
@@ -31,23 +36,33 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner or left join that spreads the most frequent keys of ``rows`` over many tasks.
 
     A sample finds those keys, and only their lookup rows are copied. The sample steers the
     placement of rows, never the result. A stream cannot be sampled, so all its keys are salted.
+
+    A row's salt follows from the columns in ``spread_by`` and from the partition it lies in. That
+    separates even exact copies and, unlike a random salt, comes out the same when a task is rerun.
     """
     if rows.isStreaming:
         n_salts = F.lit(STREAM_SALTS)
     else:
+        # Hashing the keys as text makes an int on one side match a bigint on the other.
         key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
         hot_hashes = _frequent_values(rows, key_hash)
         if not hot_hashes:
             return rows.join(lookup, list(keys), how)
-        n_salts = F.when(key_hash.isin(hot_hashes), task_count(rows.sparkSession)).otherwise(1)
-    # The partition number tells exact copies apart and, unlike rand(), is the same on a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+        hot_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
+        n_salts = F.when(key_hash.isin(hot_hashes), hot_salts).otherwise(1)
+
+    row_hash = F.hash(*spread_by).cast("bigint") if spread_by else F.lit(0)
+    salted = rows.withColumn("_salt", F.pmod(row_hash + F.spark_partition_id(), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -59,6 +74,7 @@ def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
+    """Eight bytes per cell, plus the length of every cell that has one."""
     row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):

@@ -1,4 +1,4 @@
-"""Row numbers and running totals that never bring a whole table or group into one task.
+"""Row numbers and running totals that never bring a whole table or large group into one task.
 
 The rows are cut into consecutive slices by a range shuffle. Each task counts within its slice and
 adds what the slices before it hold. Spark samples the slice boundaries, so the slices are
@@ -7,69 +7,89 @@ materialized before anything reads them twice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgertide.operators.joins import lookup_join
 from ledgertide.runtime import materialize
 
-# A slice of a running total holds at most 2 ** 16 rows.
+# A running total takes at most 2 ** 16 rows through one window.
 SLICE_BITS = 16
 
+_PLACE = "_place"
+
 
 def with_row_index(
     rows: DataFrame, order: Sequence[str] = (), name: str = "row_index", start: int = 0
 ) -> DataFrame:
     """Lead the rows with a number that counts without gaps, by ``order`` or as the rows lie."""
+    return places_to_index(materialize(with_places(rows, order)), name, start)
+
+
+def with_places(
+    rows: DataFrame, order: Sequence[str] = (), n_slices: int | None = None
+) -> DataFrame:
+    """The first half of ``with_row_index``: note each row's slice and its serial number in it.
+
+    Steps that keep every row, such as scoring, may run between the halves and so share the one
+    materialization that ``places_to_index`` needs.
+    """
     if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced = materialize(rows.withColumns(places))
+        layout = [n_slices, *order] if n_slices else order
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*order)
+    place = F.struct(
+        F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("serial")
+    )
+    return rows.withColumn(_PLACE, place)
+
+
+def places_to_index(placed: DataFrame, name: str = "row_index", start: int = 0) -> DataFrame:
+    """The second half: turn the places of materialized rows into a leading index."""
+    slice_no, serial = F.col(f"{_PLACE}.slice"), F.col(f"{_PLACE}.serial")
+    one_row_per_slice = sorted(placed.groupBy(slice_no).agg(F.min(serial), F.count("*")).collect())
 
-    one_row_per_slice = sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect()
-    shifts = [0] * (1 + max((row["_slice"] for row in one_row_per_slice), default=0))
+    shifts = [0] * (one_row_per_slice[-1][0] + 1 if one_row_per_slice else 1)
     next_index = start
-    for slice_no, first_serial, n_rows in sorted(one_row_per_slice):
-        shifts[slice_no] = next_index - first_serial
+    for number, first_serial, n_rows in one_row_per_slice:
+        shifts[number] = next_index - first_serial
         next_index += n_rows
-
-    index = F.col("_serial") + F.lit(shifts)[F.col("_slice")]
-    return sliced.select(index.alias(name), "*").drop(*places)
+    return placed.select((serial + F.lit(shifts)[slice_no]).alias(name), "*").drop(_PLACE)
 
 
 def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    counts: Sequence[str],
-    only_slices: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
-    """For each column ``c`` in ``counts``, add ``c_running`` and ``c_total`` within the keys.
+    """For each column ``c`` in ``counts``, add ``c_running``: its sum so far within the keys.
 
-    The running total follows ``order`` and includes the row itself. A caller that looks for
-    certain totals can spare the other slices their shuffle with ``only_slices``, a condition on
-    ``c_total`` and on the running totals ``c_before`` and ``c_after`` a slice.
+    The sum follows ``order`` and includes the row itself. The groups are measured first, and are
+    cut into slices if any is too large for a plain window. Keys must not be null.
     """
+    rows = materialize(rows)
+    if rows.groupBy(*keys).count().where(F.col("count") > 2**SLICE_BITS).isEmpty():
+        so_far = _so_far(keys, order)
+        return rows.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in counts})
+    return _with_sliced_running_totals(rows, keys, order, counts)
+
+
+def _with_sliced_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     slice_no = F.shiftright(F.monotonically_increasing_id(), SLICE_BITS)
     sliced = materialize(ranged.withColumn("_slice", slice_no))
+    slice_keys = [*keys, "_slice"]
 
-    group = Window.partitionBy(*keys)
-    so_far_in_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    edges, totals, running = {}, {}, {}
+    before, running = {}, {}
     for name in counts:
-        after = F.sum(name).over(group.orderBy("_slice"))
-        edges |= {f"{name}_before": after - F.col(name), f"{name}_after": after}
-        totals[f"{name}_total"] = F.sum(name).over(group)
-        running[f"{name}_running"] = F.col(f"{name}_before") + F.sum(name).over(so_far_in_slice)
-
-    slices = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in counts])
-    slices = slices.withColumns(edges | totals).drop(*counts)
-    if only_slices is not None:
-        slices = slices.where(only_slices)
-    placed = lookup_join(sliced, slices, [*keys, "_slice"])
-    return placed.withColumns(running).drop("_slice", *edges)
+        before[f"{name}_before"] = F.sum(name).over(_so_far(keys, ["_slice"])) - F.col(name)
+        within_slice = F.sum(name).over(_so_far(slice_keys, order))
+        running[f"{name}_running"] = F.col(f"{name}_before") + within_slice
+
+    slices = sliced.groupBy(*slice_keys).agg(*[F.sum(name).alias(name) for name in counts])
+    offsets = slices.withColumns(before).drop(*counts)
+    return lookup_join(sliced, offsets, slice_keys).withColumns(running).drop("_slice", *before)
+
+
+def _so_far(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -44,7 +44,8 @@ def monthly_panel(
 def series_histories(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series, whose ``history`` lists (period_start, sales) from the oldest month."""
     months = F.collect_list(F.struct("period_start", "sales"))
-    return panel.groupBy(*keys).agg(F.sort_array(months).alias("history"))
+    # Collecting saves nothing before a shuffle, so the plain rows are shuffled instead.
+    return panel.repartition(*keys).groupBy(*keys).agg(F.sort_array(months).alias("history"))
 
 
 def latest_month(rows: DataFrame, column: str = "period_start") -> datetime.date | None:

@@ -1,81 +1,96 @@
-"""Exact quantiles and box statistics for groups of any size.
+"""Exact quantiles and box statistics for groups of any size, without shuffling their rows.
 
-Equal values are counted first, which for amounts of money leaves few rows. Spark's ``percentile``
-holds a group's distinct values in one task, so it is used only after measuring that they fit.
-Otherwise the counts are ranked across tasks, and a group may be as large as the table. Group keys
-must not be null.
+Spark's ``percentile`` holds all distinct values of a group in one task, and a calendar month is a
+twelfth of the ledger. So a quantile is found by selection instead:
+
+1. A first scan counts the rows in narrow bands of values, which shows the band that holds each
+   wanted rank.
+2. A second scan keeps the rows of those bands alone, counts their equal values and ranks them.
+
+Only counts are shuffled. The rows are read more than once, so anything that is costly to compute
+should be materialized first. Neither the group keys nor the values may be null or NaN.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.functions.boxplot import QUARTILES, fences, unpack, whiskers
+from ledgertide.functions.boxplot import QUARTILES, fences, whiskers
 from ledgertide.operators.joins import lookup_join
 from ledgertide.operators.ordering import with_running_totals
-from ledgertide.runtime import materialize
-
-MAX_VALUES_PER_TASK = 500_000
-
-
-def value_counts(rows: DataFrame, keys: Sequence[str | Column], value: Column) -> DataFrame:
-    """How often (``n_rows``) each ``value`` occurs per group, materialized for repeated reading."""
-    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n_rows"))
-    return materialize(counts)
-
-
-def oversized_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys and ``n_values`` of the groups whose counts are too many for one task."""
-    sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"))
-    return sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK)
-
-
-def exact_quantiles(counts: DataFrame, keys: Sequence[str], shares: dict[str, float]) -> DataFrame:
-    """Per group, ``n_rows`` and one linearly interpolated quantile for each named share."""
-    if oversized_groups(counts, keys).isEmpty():
-        quantiles = unpack(F.percentile("value", list(shares.values()), F.col("n_rows")), shares)
-        size = F.sum("n_rows")
-    else:
-        positions = {name: share * (F.col("n_rows_total") - 1) for name, share in shares.items()}
-        holds_a_position = [
-            (F.col("n_rows_before") <= F.ceil(at)) & (F.col("n_rows_after") > F.floor(at))
-            for at in positions.values()
-        ]
-        needed = reduce(or_, holds_a_position)
-        counts = with_running_totals(counts, keys, ["value"], ["n_rows"], needed)
-        quantiles = {name: value_at(position) for name, position in positions.items()}
-        size = F.max("n_rows_total")
-    return counts.groupBy(*keys).agg(
-        size.alias("n_rows"), *[value.alias(name) for name, value in quantiles.items()]
+
+# Bands are even on a log scale and 1.6% wide. All finite doubles fall into about 91,000 of them.
+BANDS_PER_LOG_UNIT = 64
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per group, ``n_rows`` and the linearly interpolated quantile at each named share."""
+    value = F.col(column)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    banded = rows.select(*keys, band.alias("band"), value.alias("value"))
+    band_keys = [*keys, "band"]
+    positions = {name: share * (F.col("n_group") - 1) for name, share in shares.items()}
+
+    candidates = (
+        lookup_join(banded, _bands_holding(banded, keys, list(positions.values())), band_keys)
+        .groupBy(*band_keys, "n_below", "n_group", "value")
+        .agg(F.count("*").alias("n_equal"))
     )
+    ranked = with_running_totals(candidates, band_keys, ["value"], ["n_equal"])
+    n_up_to = F.col("n_below") + F.col("n_equal_running")
+    return ranked.groupBy(*keys).agg(
+        F.max("n_group").alias("n_rows"),
+        *[value_at(position, n_up_to).alias(name) for name, position in positions.items()],
+    )
+
+
+def _bands_holding(
+    banded: DataFrame, keys: Sequence[str], positions: Sequence[Column]
+) -> DataFrame:
+    """The bands with a row next to one of the positions, with ``n_below`` and ``n_group``."""
+    group = Window.partitionBy(*keys)
+    n_band, n_below = F.col("n_band"), F.col("n_below")
+    holds = [(n_below <= F.ceil(at)) & (n_below + n_band > F.floor(at)) for at in positions]
+    return (
+        banded.groupBy(*keys, "band")
+        .agg(F.count("*").alias("n_band"))
+        .withColumn("n_below", F.sum(n_band).over(group.orderBy("band")) - n_band)
+        .withColumn("n_group", F.sum(n_band).over(group))
+        .where(reduce(or_, holds))
+        .drop("n_band")
+    )
+
 
+def value_at(position: Column, n_up_to: Column) -> Column:
+    """Aggregate: the ``value`` at a fractional, 0-based position of a group's sorted values.
 
-def value_at(position: Column) -> Column:
-    """Aggregate over counts with running totals: the value at a fractional, 0-based position."""
+    ``n_up_to`` is the number of the group's rows up to and including each value.
+    """
     below, above = (
-        F.min(F.when(F.col("n_rows_running") > rank, F.col("value")))
+        F.min(F.when(n_up_to > rank, F.col("value")))
         for rank in (F.floor(position), F.ceil(position))
     )
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def box_fences(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``n_rows``, the exact quartiles and the fences that follow from them."""
-    return exact_quantiles(counts, keys, QUARTILES).withColumns(fences())
+def box_fences(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group, the exact quartiles and the fences that follow from them."""
+    return exact_quantiles(rows, keys, column, QUARTILES).drop("n_rows").withColumns(fences())
 
 
-def box_stats(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, all that a box plot draws."""
-    boxes = box_fences(counts, keys).drop("n_rows")
+def box_stats(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group, all that a box plot draws. Whiskers and outliers take a third scan."""
     return (
-        lookup_join(counts, boxes, keys)
+        lookup_join(rows, box_fences(rows, keys, column), keys)
         .groupBy(*keys)
         .agg(
-            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_rows"),
             *[F.min(name).alias(name) for name in QUARTILES],
-            *whiskers(F.col("value"), F.col("n_rows")),
+            *whiskers(F.col(column)),
         )
     )

@@ -1,69 +1,17 @@
-"""How sales move through the year: totals, distributions, indices and a decomposition."""
+"""How monthly series move through the year: comparisons, indices and a decomposition."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgertide.functions.boxplot import FENCES, QUARTILES, fences, is_outlier
 from ledgertide.functions.dates import calendar_features, month_name, month_serial
-from ledgertide.functions.numbers import comparable, ratio_to_positive, sum_or_zero
-from ledgertide.operators.panel import BY_CATEGORY
-from ledgertide.operators.quantiles import box_stats
-from ledgertide.runtime import materialize
+from ledgertide.functions.numbers import comparable, quantile_of, ratio_to_positive, sum_or_zero
+from ledgertide.operators.panel import BY_CATEGORY, series_histories
+from ledgertide.runtime import compute_once
 
 MONTHS_PER_YEAR = 12
-YEAR_TOTAL, CATEGORY_TOTAL = "year_total", "category_total"
-MONTH_BOX, CATEGORY_BOX = "month_box", "category_box"
-TOTAL_SECTIONS = (YEAR_TOTAL, CATEGORY_TOTAL)
-BOX_SECTIONS = (MONTH_BOX, CATEGORY_BOX)
-SECTIONS = (*TOTAL_SECTIONS, *BOX_SECTIONS)
-SECTION_KEYS = ("section", "series", "cal_month")
-
-
-def section_counts(lines: DataFrame, sections: Sequence[str] = SECTIONS) -> DataFrame:
-    """All that the given sections need, from one scan: ``n_rows`` and ``sales`` per section key.
-
-    Box sections are further divided by ``value``, the amount of a single line. Lines without a
-    category belong to no category's series.
-    """
-    amount, no_value = F.col("sales_amount"), F.lit(None).cast("double")
-    series = {
-        YEAR_TOTAL: F.year("period_start").cast("string"),
-        CATEGORY_TOTAL: F.col("category"),
-        MONTH_BOX: F.lit("all"),
-        CATEGORY_BOX: F.col("category"),
-    }
-    places = [
-        part
-        for name in sections
-        for part in (F.lit(name), series[name], amount if name in BOX_SECTIONS else no_value)
-    ]
-    return materialize(
-        lines.select(
-            F.stack(F.lit(len(sections)), *places).alias("section", "series", "value"),
-            F.month("period_start").alias("cal_month"),
-            amount,
-        )
-        .where(F.col("series").isNotNull())
-        .groupBy(*SECTION_KEYS, "value")
-        .agg(F.count("*").alias("n_rows"), F.sum(amount).alias("sales"))
-    )
-
-
-def seasonal_totals(counts: DataFrame) -> DataFrame:
-    """Sales per calendar month, by year and by category, from ``section_counts``."""
-    return _with_month_names(counts.where(F.col("section").isin(*TOTAL_SECTIONS)).drop("value"))
-
-
-def seasonal_boxes(counts: DataFrame) -> DataFrame:
-    """Box statistics per calendar month, overall and by category, from ``section_counts``."""
-    amounts = counts.where(F.col("section").isin(*BOX_SECTIONS)).drop("sales")
-    return _with_month_names(box_stats(amounts, SECTION_KEYS))
-
-
-def _with_month_names(rows: DataFrame) -> DataFrame:
-    figures = [name for name in rows.columns if name not in SECTION_KEYS]
-    return rows.select(*SECTION_KEYS, month_name(F.col("cal_month")).alias("month_name"), *figures)
 
 
 def year_over_year(panel: DataFrame, keys: Sequence[str] = BY_CATEGORY) -> DataFrame:
@@ -160,6 +108,21 @@ def seasonal_decomposition(panel: DataFrame, keys: Sequence[str] = BY_CATEGORY)
     )
 
 
+def unusual_months(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The months whose total lies outside the box-plot fences of their own series' history."""
+    sales = F.col("sales")
+    histories = series_histories(panel.withColumn("sales", comparable(sales)), keys)
+    quartiles = {name: quantile_of(F.col("ordered"), share) for name, share in QUARTILES.items()}
+    return (
+        compute_once(histories, ordered=F.sort_array("history.sales"))
+        .withColumns(quartiles)
+        .withColumns(fences())
+        .select(*keys, F.inline("history"), "median", *FENCES)
+        .where(is_outlier(sales))
+        .withColumn("side", F.when(sales < F.col("low_fence"), "low").otherwise("high"))
+    )
+
+
 def year_profiles(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' ``profile``: the share of its sales in every calendar month, January first.
 

@@ -41,7 +41,7 @@ def approx_box_stats(lines: DataFrame) -> DataFrame:
             month_name(F.col("cal_month")).alias("month_name"),
             F.count("*").alias("n_rows"),
             *[F.min(name).alias(name) for name in QUARTILES],
-            *whiskers(amount, F.lit(1)),
+            *whiskers(amount),
         )
     )
 

@@ -4,8 +4,6 @@ A store's part of the panel holds at most one row per category and month, howeve
 lie behind it, so a single shuffle by store serves every window below.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +77,10 @@ def store_split_plan(
         .otherwise("ok")
     )
     return stores.select(
-        "store_id", "shortest_series", F.concat_ws(",", *windows).alias("roll_windows"),
-        "n_months", "n_holdout_months", "holdout_start", "holdout_end", "n_train", "n_holdout",
+        "store_id",
+        "shortest_series",
+        F.concat_ws(",", *windows).alias("roll_windows"),
+        *stores.drop("store_id", "shortest_series").columns,
         status.alias("status"),
     )
 
@@ -90,8 +90,8 @@ def with_store_vectors(store_rows: DataFrame, spec: FeatureSpec = FeatureSpec())
     store = Window.partitionBy("store_id")
     numbered = store_rows.withColumn("_number", F.dense_rank().over(store.orderBy("category")) - 1)
     counted = numbered.withColumn("_count", F.max("_number").over(store) + 1)
-    numbers = [F.coalesce(steady(F.col(name)), F.lit(math.nan)) for name in spec.with_fallback().names]
-    chosen = F.array_remove(F.array(*numbers), math.nan)
+    candidates = [steady(F.col(name)) for name in spec.with_fallback().names]
+    chosen = F.array_compact(F.array(*candidates))
     indicators = indicator_array(F.col("_number"), F.col("_count")).cast("array<double>")
     vectors = counted.withColumn("features", F.concat(chosen, indicators))
     return vectors.drop("_number", "_count")

@@ -1,7 +1,8 @@
 """Dropping box-plot outliers again and again until none is left.
 
-What remains of a group is always one stretch of its sorted values. So the values are sorted once,
-and every pass only moves the two ends of that stretch.
+Equal values are counted first, which for amounts of money leaves few rows. What remains of a group
+is always one stretch of its sorted values, so the counts are sorted once and every pass only moves
+the two ends of that stretch.
 """
 
 import sys
@@ -18,22 +19,28 @@ from ledgertide.functions.boxplot import FENCE_REACH, QUARTILES, fences
 from ledgertide.functions.numbers import COMPARED_DECIMALS, sum_or_zero
 from ledgertide.operators.joins import lookup_join
 from ledgertide.operators.ordering import with_running_totals
-from ledgertide.operators.quantiles import oversized_groups, value_at
+from ledgertide.operators.quantiles import value_at
 from ledgertide.runtime import materialize
 
+MAX_VALUES_PER_TASK = 500_000
+
 _SUMMARY = (
     "n_rounds int, n_kept bigint, n_dropped bigint,"
     " min_kept double, max_kept double, mean_kept double"
 )
 
 
-def trim_outliers(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def trim_outliers(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group, the number of passes that dropped something, and a description of what stays.
 
-    ``counts`` comes from ``value_counts``. A group with few enough distinct values is settled
-    within one task; larger ones are ranked across tasks and scanned twice per pass.
+    The groups are measured. One with few enough distinct values is settled within a task; larger
+    ones are ranked across tasks and scanned twice per pass. Keys must not be null.
     """
-    oversized = oversized_groups(counts, keys)
+    counts = materialize(
+        rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
+    )
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"))
+    oversized = sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK)
     if oversized.isEmpty():
         return _trim_in_tasks(counts, keys)
     routed = lookup_join(counts, oversized, keys, "left")
@@ -45,11 +52,6 @@ def trim_outliers(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _trim_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranked = materialize(with_running_totals(counts, keys, ["value"], ["n_rows"]))
     value, weight = F.col("value"), F.col("n_rows")
-    start, stop = F.col("start"), F.col("stop")
-
-    def remaining(stretches: DataFrame) -> DataFrame:
-        is_inside = F.col("n_rows_running").between(start + 1, stop)
-        return lookup_join(ranked, stretches, keys).where(is_inside)
 
     # One row per group: its rows of rank start to stop - 1 remain after n_rounds passes.
     stretches = materialize(
@@ -60,34 +62,21 @@ def _trim_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum(weight).alias("size"),
         )
     )
-    quartiles = [
-        value_at(start + QUARTILES[name] * (stop - start - 1)).alias(name) for name in ("q1", "q3")
-    ]
     unsettled, pass_no = stretches, 0
     while not unsettled.isEmpty():
         pass_no += 1
-        boxes = remaining(unsettled).groupBy(*keys, start, stop).agg(*quartiles)
-        drops = (
-            remaining(boxes.withColumns(fences()))
-            .groupBy(*keys)
-            .agg(
-                sum_or_zero(F.when(value < F.col("low_fence"), weight)).alias("n_low"),
-                sum_or_zero(F.when(value > F.col("high_fence"), weight)).alias("n_high"),
-            )
-        )
         n_low, n_high = F.coalesce("n_low", F.lit(0)), F.coalesce("n_high", F.lit(0))
         moved = {
             "n_rounds": F.when(n_low + n_high > 0, pass_no).otherwise(F.col("n_rounds")),
-            "start": start + n_low,
-            "stop": stop - n_high,
+            "start": F.col("start") + n_low,
+            "stop": F.col("stop") - n_high,
         }
-        stretches = materialize(
-            stretches.join(drops, list(keys), "left").withColumns(moved).drop("n_low", "n_high")
-        )
+        judged = stretches.join(_count_outliers(ranked, unsettled, keys), list(keys), "left")
+        stretches = materialize(judged.withColumns(moved).drop("n_low", "n_high"))
         unsettled = stretches.where(F.col("n_rounds") == pass_no)
 
     kept = (
-        remaining(stretches)
+        _remaining(ranked, stretches, keys)
         .groupBy(*keys)
         .agg(
             F.min(value).alias("min_kept"),
@@ -95,13 +84,37 @@ def _trim_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.sum(value * weight) / F.sum(weight)).alias("mean_kept"),
         )
     )
-    n_kept = stop - start
+    n_kept = F.col("stop") - F.col("start")
     sizes = stretches.select(
         *keys, "n_rounds", n_kept.alias("n_kept"), (F.col("size") - n_kept).alias("n_dropped")
     )
     return sizes.join(kept, list(keys), "left")
 
 
+def _remaining(ranked: DataFrame, stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_inside = F.col("n_rows_running").between(F.col("start") + 1, F.col("stop"))
+    return lookup_join(ranked, stretches, keys).where(is_inside)
+
+
+def _count_outliers(ranked: DataFrame, stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One pass: per stretch, how many rows lie below (``n_low``) and above (``n_high``) its box."""
+    start, length = F.col("start"), F.col("stop") - F.col("start")
+    quartiles = [
+        value_at(start + QUARTILES[name] * (length - 1), F.col("n_rows_running")).alias(name)
+        for name in ("q1", "q3")
+    ]
+    boxes = _remaining(ranked, stretches, keys).groupBy(*keys, "start", "stop").agg(*quartiles)
+    value, weight = F.col("value"), F.col("n_rows")
+    return (
+        _remaining(ranked, boxes.withColumns(fences()), keys)
+        .groupBy(*keys)
+        .agg(
+            sum_or_zero(F.when(value < F.col("low_fence"), weight)).alias("n_low"),
+            sum_or_zero(F.when(value > F.col("high_fence"), weight)).alias("n_high"),
+        )
+    )
+
+
 def _trim_in_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     schema = StructType([*counts.select(*keys).schema.toNullable(), *StructType.fromDDL(_SUMMARY)])
     return counts.select(*keys, "value", "n_rows").groupBy(*keys).applyInArrow(_trim_group, schema)
@@ -120,8 +133,8 @@ def _trim_group(group: pa.Table) -> pa.Table:
         above = values[first_rank.searchsorted(np.ceil(positions), "right") - 1]
         q1, q3 = (below + (above - below) * (positions % 1)).tolist()
         reach = FENCE_REACH * (q3 - q1)
-        low = values[start:stop].searchsorted(round(q1 - reach, COMPARED_DECIMALS), "left")
-        high = values[start:stop].searchsorted(round(q3 + reach, COMPARED_DECIMALS), "right")
+        low = values[start:stop].searchsorted(_comparable(q1 - reach), "left")
+        high = values[start:stop].searchsorted(_comparable(q3 + reach), "right")
         if high - low == stop - start:
             break
         start, stop, n_passes = start + low, start + high, n_passes + 1
@@ -140,5 +153,9 @@ def _trim_group(group: pa.Table) -> pa.Table:
     return summary
 
 
+def _comparable(fence: float) -> float:
+    return round(fence, COMPARED_DECIMALS)
+
+
 # Executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,9 +18,15 @@ from ledgertide.functions.dates import (
     parse_date,
 )
 from ledgertide.functions.numbers import is_finite, is_number, parse_number
-from ledgertide.functions.text import category_label, inferred_type, null_if_missing, split_record
+from ledgertide.functions.text import (
+    category_label,
+    inferred_type,
+    missing_tokens,
+    null_if_missing,
+    split_record,
+)
 from ledgertide.operators.cleaning import CATEGORY_NAMES, DATE_NAMES, MEASURE_NAMES, is_mostly_dates
-from ledgertide.operators.joins import salted_join
+from ledgertide.operators.joins import lookup_join
 from ledgertide.runtime import compute_once
 
 _ROLES = {"category": CATEGORY_NAMES, "sales": MEASURE_NAMES, "date": DATE_NAMES}
@@ -35,7 +41,7 @@ def with_headers(files: DataFrame) -> DataFrame:
 def kept_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The well-formed lines of the given files, each with its ``fields`` and its file's columns."""
     usable = headers.where(F.col("header").isNotNull())
-    records = _with_fields(salted_join(lines, usable, ["file_id"]))
+    records = _with_fields(lookup_join(lines, usable, ["file_id"]))
     return records.where(F.array_size("fields") <= F.size("header")).drop("line_text")
 
 
@@ -45,7 +51,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def _cell(position: Column) -> Column:
     """A record's field at a 0-based position; null if it is missing or the record is short."""
-    return null_if_missing(F.get("fields", position))
+    return null_if_missing(F.get("fields", position), missing_tokens())
 
 
 def malformed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def malformed_records(files: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.size("header"), "too_wide")
     )
     return (
-        _with_fields(salted_join(lines, headers, ["file_id"], "left"))
+        _with_fields(lookup_join(lines, headers, ["file_id"], "left"))
         .select("file_id", "line_no", problem.alias("problem"), "line_text")
         .where(F.col("problem").isNotNull())
     )

@@ -1,10 +1,12 @@
 """Feature tables, their split in time, and their encoding."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgertide.jobs import exports
 from ledgertide.operators import design, encoding, feature_table, store_features
-from ledgertide.operators.features import FeatureSpec, lag_table
+from ledgertide.operators.features import FeatureSpec, lag_table, window_report
+from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY, BY_PRODUCT, BY_STORE_CATEGORY
 from ledgertide.plans.ingest import number_sql
 from ledgertide.plans.inputs import (
@@ -20,7 +22,8 @@ from ledgertide.runtime import run_folder
 from ledgertide.sources.tables import read_table
 
 _FEATURE_COLUMNS = (
-    "category, period_start, sales, cal_year, cal_month, lag_1, lag_2, lag_3, roll_2, roll_3, roll_6"
+    "category, period_start, sales, cal_year, cal_month,"
+    " lag_1, lag_2, lag_3, roll_2, roll_3, roll_6"
 )
 
 
@@ -68,6 +71,38 @@ def holdout_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
 HOLDOUT_SET_EXPORT_SQL = f"{FEATURE_TABLE_EXPORT_SQL} WHERE is_holdout"
 
 
+def effective_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trailing means the category model gets, and how many categories stand in the way."""
+    return window_report(ledger_panel(spark, data_dir, BY_CATEGORY), BY_CATEGORY)
+
+
+EFFECTIVE_WINDOWS_SQL = f"""
+    WITH {LEDGER_CTES}
+    SELECT roll_window, count(*) AS n_series, count(*) FILTER (n <= roll_window) AS n_too_short,
+           min(n) AS shortest_series,
+           CASE roll_window WHEN 2 THEN min(n) < 4 ELSE n_too_short = 0 END AS is_used
+    FROM (
+        SELECT count(*) AS n, unnest([2, 3, 6]) AS roll_window FROM category_panel GROUP BY category
+    ) GROUP BY 1
+"""
+
+
+def holdout_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month of the category feature table, with its side of the split and its weight."""
+    rows = feature_table.build_feature_table(ledger_panel(spark, data_dir, BY_CATEGORY)).rows
+    return rows.groupBy("period_start", HoldoutRule().split(rows).side.alias("side")).agg(
+        F.count("*").alias("n_rows"), F.sum("sales").alias("sales")
+    )
+
+
+HOLDOUT_MONTHS_SQL = f"""
+    WITH {FEATURE_CTES}
+    SELECT period_start, CASE WHEN is_holdout THEN 'holdout' ELSE 'train' END AS side,
+           count(*) AS n_rows, sum(sales) AS sales
+    FROM category_features GROUP BY 1, 2
+"""
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and sales at every stage from the ledger to the holdout, to see where data is lost."""
     return feature_table.stage_row_counts(ledger(spark, data_dir))
@@ -83,8 +118,10 @@ STAGE_ROW_COUNTS_SQL = f"""
         UNION ALL SELECT 'dated', 3, count(*), sum(sales_amount) FROM lines
         UNION ALL SELECT 'panel', 4, count(*), sum(sales) FROM category_panel
         UNION ALL SELECT 'features', 5, count(*), sum(sales) FROM category_features
-        UNION ALL SELECT 'train', 6, count(*), sum(sales) FROM category_features WHERE NOT is_holdout
-        UNION ALL SELECT 'holdout', 7, count(*), sum(sales) FROM category_features WHERE is_holdout
+        UNION ALL SELECT 'train', 6, count(*), sum(sales)
+                  FROM category_features WHERE NOT is_holdout
+        UNION ALL SELECT 'holdout', 7, count(*), sum(sales)
+                  FROM category_features WHERE is_holdout
     )
 """
 
@@ -96,8 +133,8 @@ def product_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_LAG_FEATURES_SQL = f"""
     WITH {LEDGER_CTES}
-    SELECT product_id, period_start, sales, cal_year, cal_month, lag_1, lag_2, lag_3, roll_3, roll_6,
-           month_no <= 6 AS is_warm_up
+    SELECT product_id, period_start, sales, cal_year, cal_month,
+           lag_1, lag_2, lag_3, roll_3, roll_6, month_no <= 6 AS is_warm_up
     FROM ({lagged_sql("product_panel", "product_id")})
 """
 
@@ -124,7 +161,8 @@ def store_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STORE_FEATURE_TABLES_SQL = f"""
     WITH {FEATURE_CTES}
-    SELECT store_id, {_FEATURE_COLUMNS}, CASE WHEN is_holdout THEN 'holdout' ELSE 'train' END AS side
+    SELECT store_id, {_FEATURE_COLUMNS},
+           CASE WHEN is_holdout THEN 'holdout' ELSE 'train' END AS side
     FROM store_features
 """
 
@@ -138,7 +176,8 @@ STORE_SPLIT_PLAN_SQL = f"""
     WITH {FEATURE_CTES},
     stores AS (
         SELECT store_id, min(n) AS shortest_series
-        FROM (SELECT store_id, count(*) AS n FROM store_panel GROUP BY store_id, category) GROUP BY 1
+        FROM (SELECT store_id, count(*) AS n FROM store_panel GROUP BY store_id, category)
+        GROUP BY 1
     )
     SELECT store_id, shortest_series,
            CASE WHEN shortest_series > 6 THEN '3,6' WHEN shortest_series > 3 THEN '3' ELSE '2' END
@@ -174,7 +213,8 @@ ONE_HOT_CATEGORY_SQL = f"""
         FROM scoring_rows
     )
     SELECT request_id, category, list_contains(names, category) AS is_known,
-           CASE WHEN list_contains(names[2:], category) THEN 'Category_' || category END AS indicator_name,
+           CASE WHEN list_contains(names[2:], category) THEN 'Category_' || category END
+               AS indicator_name,
            [name = category FOR name IN names[2:]] AS indicators
     FROM requests
 """
@@ -196,8 +236,9 @@ DESIGN_MATRIX_SQL = f"""
     ),
     cells AS (
         SELECT request_id, label, is_holdout, unnest(numbers) AS number, unnest(range(12)) AS slot,
-               unnest(['cal_year', 'cal_month', 'roll_6', 'roll_3', 'lag_1', 'lag_2', 'lag_3', 'lag_12',
-                       'category_cookware', 'category_lighting', 'footfall', 'planner_note']) AS name
+               unnest(['cal_year', 'cal_month', 'roll_6', 'roll_3', 'lag_1', 'lag_2', 'lag_3',
+                       'lag_12', 'category_cookware', 'category_lighting',
+                       'footfall', 'planner_note']) AS name
         FROM ({holdout_sql("taken")})
     )
     SELECT request_id, CASE WHEN is_holdout THEN 'holdout' ELSE 'train' END AS side, label,

@@ -17,7 +17,8 @@ from ledgertide.sources.tables import read_table
 
 
 def _log_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "forecast_log"), ledger_panel(spark, data_dir, BY_STORE_CATEGORY)
+    log = read_table(spark, data_dir, "forecast_log")
+    return log, ledger_panel(spark, data_dir, BY_STORE_CATEGORY)
 
 
 def _errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ FORECAST_CTES = f"""{LEDGER_CTES},
         LEFT JOIN store_panel p USING (store_id, category, period_start)
     ),
     forecasts AS (
-        SELECT DISTINCT ON (forecast_id) *, CASE WHEN isfinite(y_pred) THEN y_true - y_pred END AS error
+        SELECT DISTINCT ON (forecast_id) *,
+               CASE WHEN isfinite(y_pred) THEN y_true - y_pred END AS error
         FROM logged
     ),
     scored AS (SELECT * FROM forecasts WHERE error IS NOT NULL),
@@ -48,7 +50,8 @@ FORECAST_CTES = f"""{LEDGER_CTES},
 def attach_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged forecast beside the sales that followed, where there were any."""
     log, panel = _log_and_panel(spark, data_dir)
-    return forecasts.attach_actuals(log.select("forecast_id", *forecasts.FORECAST_KEYS, "y_pred"), panel)
+    logged = log.select("forecast_id", *forecasts.FORECAST_KEYS, "y_pred")
+    return forecasts.attach_actuals(logged, panel)
 
 
 ATTACH_ACTUALS_SQL = f"WITH {FORECAST_CTES} SELECT * EXCLUDE (issued_at) FROM logged"
@@ -75,7 +78,8 @@ def rmse_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 RMSE_BY_CATEGORY_SQL = f"""
     WITH {FORECAST_CTES}
     SELECT forecaster, category, count(*) AS n_scored, sqrt(avg(error * error)) AS rmse,
-           row_number() OVER (PARTITION BY forecaster ORDER BY round(rmse, 6), category)::INT AS position
+           row_number() OVER (PARTITION BY forecaster ORDER BY round(rmse, 6), category)::INT
+               AS position
     FROM scored GROUP BY 1, 2
 """
 
@@ -87,7 +91,8 @@ def rmse_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RMSE_BY_HORIZON_SQL = f"""
     WITH {FORECAST_CTES}
-    SELECT forecaster, date_diff('month', date_trunc('month', issued_at), f.period_start)::INT AS horizon,
+    SELECT forecaster,
+           date_diff('month', date_trunc('month', issued_at), f.period_start)::INT AS horizon,
            count(*) AS n_scored, sqrt(avg(error * error)) AS rmse,
            sqrt(avg(pow(y_true - p.sales, 2))) AS naive_rmse
     FROM scored f ASOF JOIN store_panel p

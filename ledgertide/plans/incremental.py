@@ -37,7 +37,10 @@ FEATURE_REFRESH_SQL = f"""
     flagged AS (
         SELECT product_id, period_start, sum(sales_amount) AS sales,
                bool_or(is_new) AS any_new, bool_and(is_new) AS all_new
-        FROM (SELECT *, received_at >= (SELECT max(period_start) FROM product_panel) AS is_new FROM lines)
+        FROM (
+            SELECT *, received_at >= (SELECT max(period_start) FROM product_panel) AS is_new
+            FROM lines
+        )
         WHERE product_id IS NOT NULL GROUP BY 1, 2
     )
     SELECT product_id, period_start, CASE WHEN all_new THEN 'insert' ELSE 'update' END AS change,

@@ -24,26 +24,28 @@ def number_sql(text: str) -> str:
     """SQL for the number that a text spells, or null."""
     shape = r"(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)"
     trimmed = f"trim({text}, ' ')"
-    return f"CASE WHEN regexp_full_match({trimmed}, '{shape}') THEN TRY_CAST({trimmed} AS DOUBLE) END"
+    return f"""
+        CASE WHEN regexp_full_match({trimmed}, '{shape}') THEN TRY_CAST({trimmed} AS DOUBLE) END"""
 
 
 def _readings_sql(text: str) -> str:
     """SQL for the list of dates that the seven forms read from a text, null where one fails."""
-    forms = {
-        "Y-N-N[ T]([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]": "%Y-%m-%d %H:%M:%S",
-        "Y-N-N": "%Y-%m-%d",
-        "Y-N": "%Y-%m",
-        "Y/N/N": "%Y/%m/%d",
-        "Y/N": "%Y/%m",
-        "N/N/Y": "%m/%d/%Y",
-        "N/N/Y()": "%d/%m/%Y",
+    year, field = "[0-9]{4}", "[0-9]{1,2}"
+    clock = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
+    shapes = {
+        "%Y-%m-%d %H:%M:%S": f"{year}-{field}-{field}[ T]{clock}",
+        "%Y-%m-%d": f"{year}-{field}-{field}",
+        "%Y-%m": f"{year}-{field}",
+        "%Y/%m/%d": f"{year}/{field}/{field}",
+        "%Y/%m": f"{year}/{field}",
+        "%m/%d/%Y": f"{field}/{field}/{year}",
+        "%d/%m/%Y": f"{field}/{field}/{year}",
     }
     trimmed = f"trim({text}, ' ')"
     readings = [
-        f"""CASE WHEN regexp_full_match({trimmed}, '{shape.replace("Y", "[0-9]{4}").replace("N", "[0-9]{1,2}")}')
-                      AND NOT contains({trimmed}, '0000')
+        f"""CASE WHEN regexp_full_match({trimmed}, '{shape}') AND NOT contains({trimmed}, '0000')
                  THEN try_strptime(replace({trimmed}, 'T', ' '), '{layout}')::DATE END"""
-        for shape, layout in forms.items()
+        for layout, shape in shapes.items()
     ]
     return f"[{', '.join(readings)}]"
 
@@ -85,7 +87,8 @@ UPLOAD_CTES = f"""
     ),
     by_name AS (
         SELECT *, {_first_name_sql(CATEGORY_NAMES)} AS category_no,
-               {_first_name_sql(MEASURE_NAMES)} AS sales_no, {_first_name_sql(DATE_NAMES)} AS named_no
+               {_first_name_sql(MEASURE_NAMES)} AS sales_no,
+               {_first_name_sql(DATE_NAMES)} AS named_no
         FROM headers
     ),
     measured AS (
@@ -123,7 +126,9 @@ def coerce_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.with_sales(keyed).select("entry_id", "qty", "sales")
 
 
-COERCE_SALES_SQL = f"WITH {ENTRY_CTES} SELECT entry_id, qty, sales FROM entries WHERE sales IS NOT NULL"
+COERCE_SALES_SQL = f"""
+    WITH {ENTRY_CTES} SELECT entry_id, qty, sales FROM entries WHERE sales IS NOT NULL
+"""
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +140,8 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_DATES_SQL = f"""
     WITH {ENTRY_CTES}
     SELECT entry_id, sale_date,
-           coalesce(dates[1], dates[2], dates[3], dates[4], dates[5], dates[7], dates[6]) AS day_first_date,
+           coalesce(dates[1], dates[2], dates[3], dates[4], dates[5], dates[7], dates[6])
+               AS day_first_date,
            date_trunc('month', sale_date)::DATE AS period_start
     FROM entries WHERE sale_date IS NOT NULL
 """
@@ -148,13 +154,14 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entries_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly hand-keyed sales per segment; unreadable entries are written apart with the reason."""
+    """Monthly hand-keyed sales per segment; unreadable entries are written apart."""
     return ingest.entries_to_panel(_entries(spark, data_dir), run_folder(spark, "entries"))
 
 
 ENTRIES_TO_PANEL_SQL = f"""
     WITH {ENTRY_CTES}
-    SELECT coalesce(segment, 'nan') AS category, date_trunc('month', sale_date)::DATE AS period_start,
+    SELECT coalesce(segment, 'nan') AS category,
+           date_trunc('month', sale_date)::DATE AS period_start,
            sum(sales) AS sales, count(*) AS n_rows
     FROM entries WHERE isfinite(sales) AND sale_date IS NOT NULL GROUP BY 1, 2
 """
@@ -176,16 +183,19 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_COLUMN_TYPES_SQL = f"""
     WITH {UPLOAD_CTES},
     declared AS (
-        SELECT file_id, unnest(range(1, len(header) + 1))::INT AS column_no, unnest(header) AS column_name
+        SELECT file_id, unnest(range(1, len(header) + 1))::INT AS column_no,
+               unnest(header) AS column_name
         FROM headers
     )
     SELECT file_id, column_no, column_name, count(line_no) AS n_rows,
            count(line_no) - count(cell) AS n_missing,
            CASE count(cell)
                WHEN 0 THEN 'empty'
-               WHEN count(*) FILTER (regexp_full_match(trim(cell, ' '), '[+-]?[0-9]{{1,18}}')) THEN 'integer'
+               WHEN count(*) FILTER (regexp_full_match(trim(cell, ' '), '[+-]?[0-9]{{1,18}}'))
+                   THEN 'integer'
                WHEN count({number_sql("cell")}) THEN 'double'
-               WHEN count(*) FILTER (regexp_full_match(cell, '[Tt]rue|TRUE|[Ff]alse|FALSE')) THEN 'boolean'
+               WHEN count(*) FILTER (regexp_full_match(cell, '[Tt]rue|TRUE|[Ff]alse|FALSE'))
+                   THEN 'boolean'
                ELSE 'string'
            END AS inferred_type,
            inferred_type NOT IN ('empty', 'string') AS is_feature
@@ -204,7 +214,8 @@ RESOLVE_COLUMNS_SQL = f"""
     WITH {UPLOAD_CTES}
     SELECT file_id, header[category_no] AS category_column, header[sales_no] AS sales_column,
            header[date_no] AS date_column,
-           CASE WHEN named_no > 0 THEN 'name' WHEN date_no > 0 THEN 'content' END AS date_found_by, status
+           CASE WHEN named_no > 0 THEN 'name' WHEN date_no > 0 THEN 'content' END AS date_found_by,
+           status
     FROM layouts
 """
 
@@ -219,13 +230,15 @@ UPLOAD_DATE_FORMATS_SQL = f"""
     WITH {UPLOAD_CTES},
     formats AS (
         SELECT file_id, arg_min(
-            CASE WHEN day_first AND dates[7] IS NOT NULL THEN 7 ELSE list_position(dates, sale_date) END,
+            CASE WHEN day_first AND dates[7] IS NOT NULL THEN 7
+                 ELSE list_position(dates, sale_date) END,
             line_no
         )::INT AS format_no
         FROM uploaded WHERE sale_date IS NOT NULL GROUP BY 1
     )
     SELECT file_id, format_no, count(dates[format_no]) AS n_matching,
-           count(sale_date) - n_matching AS n_other_form, count(line_no) - count(sale_date) AS n_unreadable
+           count(sale_date) - n_matching AS n_other_form,
+           count(line_no) - count(sale_date) AS n_unreadable
     FROM layouts LEFT JOIN formats USING (file_id) LEFT JOIN uploaded USING (file_id)
     WHERE status = 'ok' GROUP BY 1, 2
 """

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.models.store import ModelCatalog
+from ledgertide.models.catalog import ModelCatalog
 from ledgertide.operators.cleaning import sales_lines
 from ledgertide.operators.panel import monthly_panel
 from ledgertide.sources.tables import read_table, stream_table
@@ -75,8 +75,9 @@ def lagged_sql(panel: str, keys: str) -> str:
 def holdout_sql(rows: str, group: str = "NULL") -> str:
     """SQL for rows with ``is_holdout``, which is true in the latest months of each group."""
     return f"""
-        SELECT *, recency <= least(6, greatest(1, round(0.2 * max(recency) OVER (PARTITION BY {group}))))
-                  AS is_holdout
+        SELECT *, recency <= least(
+            6, greatest(1, round(0.2 * max(recency) OVER (PARTITION BY {group})))
+        ) AS is_holdout
         FROM (
             SELECT *, dense_rank() OVER (PARTITION BY {group} ORDER BY period_start DESC) AS recency
             FROM {rows}
@@ -88,7 +89,8 @@ def fences_sql(rows: str, keys: str, value: str) -> str:
     return f"""
         SELECT {keys}, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.5) AS median,
                quantile_cont({value}, 0.75) AS q3,
-               round(q1 - 1.5 * (q3 - q1), 6) AS low_fence, round(q3 + 1.5 * (q3 - q1), 6) AS high_fence
+               round(q1 - 1.5 * (q3 - q1), 6) AS low_fence,
+               round(q3 + 1.5 * (q3 - q1), 6) AS high_fence
         FROM {rows} GROUP BY {keys}"""
 
 

@@ -1,7 +1,9 @@
 """Monthly totals of the ledger, and reports on what it lacks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgertide.functions.numbers import is_finite
 from ledgertide.jobs.exports import describe_panel
 from ledgertide.operators import cleaning, panel, sketches
 from ledgertide.operators.features import FeatureSpec
@@ -63,6 +65,24 @@ YEAR_MONTH_VIOLATIONS_SQL = """
 """
 
 
+def detect_date_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ledger columns would pass for the date if its name were unknown; the leftmost wins."""
+    measured = ledger(spark, data_dir).where(is_finite(F.col("sales_amount")))
+    return cleaning.date_like_columns(measured).drop("column_no")
+
+
+DETECT_DATE_BY_CONTENT_SQL = """
+    SELECT column_name, count(*) AS n_rows,
+           count(*) FILTER (regexp_matches(cell, '[0-9][0-9][-/][0-9]')) AS n_date_like,
+           10 * n_date_like > 3 * n_rows AS qualifies
+    FROM (
+        SELECT COLUMNS('order_|year_month|category|segment|remark|received_at')::VARCHAR
+        FROM order_ledger WHERE isfinite(sales_amount)
+    ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    GROUP BY 1
+"""
+
+
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products' series are short or have gaps, across which their lags would reach."""
     products = ledger_panel(spark, data_dir, BY_PRODUCT)
@@ -72,13 +92,12 @@ def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 SERIES_GAP_REPORT_SQL = f"""
     WITH {LEDGER_CTES},
     steps AS (
-        SELECT *, date_diff(
-            'month', lag(period_start) OVER (PARTITION BY product_id ORDER BY period_start), period_start
-        ) - 1 AS gap
-        FROM product_panel
+        SELECT *, date_diff('month', lag(period_start) OVER series, period_start) - 1 AS gap
+        FROM product_panel WINDOW series AS (PARTITION BY product_id ORDER BY period_start)
     )
     SELECT product_id, min(period_start) AS first_period, max(period_start) AS last_period,
-           count(*) AS n_months, date_diff('month', first_period, last_period) + 1 - n_months AS n_absent,
+           count(*) AS n_months,
+           date_diff('month', first_period, last_period) + 1 - n_months AS n_absent,
            count(*) FILTER (gap > 0) AS n_gaps, coalesce(max(gap), 0) AS longest_gap,
            greatest(n_months - 6, 0) AS n_feature_rows
     FROM steps GROUP BY 1

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.jobs import scoring
 from ledgertide.models import alignment, diagnostics, forecasting
-from ledgertide.models.store import newest_regressor_entry
+from ledgertide.models.catalog import newest_regressor_entry
 from ledgertide.operators.panel import BY_PRODUCT
 from ledgertide.plans.inputs import ledger_panel, model_catalog
 from ledgertide.runtime import run_folder
@@ -24,7 +24,9 @@ def _rows_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORING_CTES = """
-    newest_regressor AS (SELECT * FROM saved_models WHERE n_classes = 0 ORDER BY model_id DESC LIMIT 1),
+    newest_regressor AS (
+        SELECT * FROM saved_models WHERE n_classes = 0 ORDER BY model_id DESC LIMIT 1
+    ),
     cells AS (
         SELECT id AS request_id, feature_name, CASE WHEN NOT isnan(number) THEN number END AS number
         FROM (
@@ -52,7 +54,8 @@ SCORING_CTES = """
         FROM walks JOIN model_nodes USING (model_id, tree_no, node_no) WHERE feature_name IS NULL
     ),
     asked AS (
-        SELECT *, unnest((SELECT list(request_id) FROM scoring_rows)) AS request_id FROM saved_models
+        SELECT *, unnest((SELECT list(request_id) FROM scoring_rows)) AS request_id
+        FROM saved_models
     ),
     predictions AS (
         SELECT model_id, request_id, base_score + coalesce(sum(worth), 0) AS prediction
@@ -61,7 +64,8 @@ SCORING_CTES = """
     ),
     scored AS (
         SELECT scoring_rows.*, model_id, prediction
-        FROM scoring_rows JOIN predictions USING (request_id) SEMI JOIN newest_regressor USING (model_id)
+        FROM scoring_rows JOIN predictions USING (request_id)
+        SEMI JOIN newest_regressor USING (model_id)
     )"""
 
 
@@ -69,12 +73,13 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring row with the newest regressor's prediction, which is also written as CSV."""
     _, model = model_catalog(spark, data_dir).newest_regressor()
     output = run_folder(spark, "scored")
-    return scoring.batch_score(spark, model, _rows_to_score(spark, data_dir), output, _ORDER)
+    return scoring.batch_score(spark, model, _requests(spark, data_dir), output, _ORDER)
 
 
 BATCH_SCORE_SQL = f"""
     WITH RECURSIVE {SCORING_CTES}
-    SELECT row_number() OVER (ORDER BY request_id) - 1 AS row_index, * EXCLUDE (model_id) FROM scored
+    SELECT row_number() OVER (ORDER BY request_id) - 1 AS row_index, * EXCLUDE (model_id)
+    FROM scored
 """
 
 
@@ -105,7 +110,8 @@ BATCH_SCORE_CLASSIFIER_SQL = f"""
         SELECT c.model_id, c.request_id, class_no, base_score + coalesce(sum(worth), 0) AS score
         FROM (SELECT *, unnest(range(n_classes)) AS class_no FROM asked WHERE n_classes >= 2) c
         LEFT JOIN leaves l
-          ON l.model_id = c.model_id AND l.request_id = c.request_id AND tree_no % n_classes = class_no
+          ON l.model_id = c.model_id AND l.request_id = c.request_id
+         AND tree_no % n_classes = class_no
         GROUP BY 1, 2, 3, base_score
     )
     SELECT model_id, request_id, first(class_no ORDER BY score DESC, class_no)::INT AS prediction,
@@ -136,7 +142,8 @@ ALIGN_FEATURES_SQL = f"""
         FROM asked SEMI JOIN newest_regressor USING (model_id)
     )
     SELECT request_id, model_id,
-           list(CASE WHEN cells.feature_name IS NULL THEN 0 ELSE number END ORDER BY slot) AS features,
+           list(CASE WHEN cells.feature_name IS NULL THEN 0 ELSE number END ORDER BY slot)
+               AS features,
            (count(cells.feature_name) - count(number))::INT AS n_missing
     FROM wanted LEFT JOIN cells USING (request_id, feature_name) GROUP BY 1, 2
 """

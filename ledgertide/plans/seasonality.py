@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgertide.jobs import seasonality as report
 from ledgertide.jobs.series_models import cluster_seasonal_shapes
-from ledgertide.operators import outliers, seasonality, sketches, trimming
+from ledgertide.operators import calendar_profile, seasonality, sketches, trimming
+from ledgertide.operators.calendar_profile import (
+    CATEGORY_BOX,
+    CATEGORY_TOTAL,
+    MONTH_BOX,
+    YEAR_TOTAL,
+)
 from ledgertide.operators.panel import BY_CATEGORY, BY_PRODUCT, BY_STORE_CATEGORY
-from ledgertide.operators.quantiles import value_counts
 from ledgertide.plans.inputs import LEDGER_CTES, fences_sql, ledger, ledger_lines, ledger_panel
 from ledgertide.runtime import run_folder
 from ledgertide.sources.tables import write_table
@@ -20,7 +25,8 @@ AMOUNT_CTES = f"""{LEDGER_CTES},
 
 def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals by year and category, and box statistics per month, as four sections."""
-    return report.seasonality_report(spark, ledger(spark, data_dir), run_folder(spark, "seasonality"))
+    output = run_folder(spark, "seasonality")
+    return report.seasonality_report(spark, ledger(spark, data_dir), output)
 
 
 SEASONALITY_REPORT_SQL = f"""
@@ -33,7 +39,8 @@ SEASONALITY_REPORT_SQL = f"""
             FROM amounts
         ) WHERE series IS NOT NULL
     ),
-    boxes AS ({fences_sql("placed WHERE section LIKE '%box'", "section, series, cal_month", "sales_amount")})
+    boxed AS (SELECT * FROM placed WHERE section LIKE '%box'),
+    boxes AS ({fences_sql("boxed", "section, series, cal_month", "sales_amount")})
     SELECT section, series, cal_month, {_MONTH_NAME}, count(*) AS n_rows,
            sum(sales_amount) FILTER (q1 IS NULL) AS sales, q1, median, q3,
            least(q1, min(sales_amount) FILTER (sales_amount >= low_fence)) AS whisker_low,
@@ -44,19 +51,73 @@ SEASONALITY_REPORT_SQL = f"""
 """
 
 
+def seasonal_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's sales per calendar month, to see whether the years share a shape."""
+    totals = calendar_profile.seasonal_totals(ledger_lines(spark, data_dir), [YEAR_TOTAL])
+    cal_year = F.col("series").cast("int").alias("cal_year")
+    return totals.select(cal_year, "cal_month", "month_name", "n_rows", "sales")
+
+
+SEASONAL_BY_YEAR_SQL = f"""
+    WITH {AMOUNT_CTES}
+    SELECT year(period_start)::INT AS cal_year, cal_month, {_MONTH_NAME},
+           count(*) AS n_rows, sum(sales_amount) AS sales
+    FROM amounts GROUP BY 1, 2
+"""
+
+
+def seasonal_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's sales per calendar month over all years, to see when it sells."""
+    totals = calendar_profile.seasonal_totals(ledger_lines(spark, data_dir), [CATEGORY_TOTAL])
+    return totals.drop("section").withColumnRenamed("series", "category")
+
+
+SEASONAL_BY_CATEGORY_SQL = f"""
+    WITH {AMOUNT_CTES}
+    SELECT category, cal_month, {_MONTH_NAME}, count(*) AS n_rows, sum(sales_amount) AS sales
+    FROM amounts WHERE category IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def box_stats_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact box plot of line amounts in each calendar month."""
+    boxes = calendar_profile.seasonal_boxes(ledger_lines(spark, data_dir), [MONTH_BOX])
+    return boxes.drop("section", "series")
+
+
+BOX_STATS_BY_MONTH_SQL = f"""
+    SELECT * EXCLUDE (section, series, sales)
+    FROM ({SEASONALITY_REPORT_SQL}) WHERE section = 'month_box'
+"""
+
+
+def box_stats_by_month_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact box plot of each category's line amounts in each calendar month."""
+    boxes = calendar_profile.seasonal_boxes(ledger_lines(spark, data_dir), [CATEGORY_BOX])
+    return boxes.drop("section").withColumnRenamed("series", "category")
+
+
+BOX_STATS_BY_MONTH_CATEGORY_SQL = f"""
+    SELECT series AS category, * EXCLUDE (section, series, sales)
+    FROM ({SEASONALITY_REPORT_SQL}) WHERE section = 'category_box'
+"""
+
+
 def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines beyond the whiskers of their calendar month, overall or in their category."""
-    return outliers.box_outliers(ledger_lines(spark, data_dir))
+    return calendar_profile.box_outliers(ledger_lines(spark, data_dir))
 
 
 BOX_OUTLIERS_SQL = f"""
     WITH {AMOUNT_CTES}
     SELECT line_id, category, cal_month, sales_amount,
            sales_amount NOT BETWEEN m.low_fence AND m.high_fence AS month_outlier,
-           coalesce(sales_amount NOT BETWEEN c.low_fence AND c.high_fence, false) AS category_outlier
+           coalesce(sales_amount NOT BETWEEN c.low_fence AND c.high_fence, false)
+               AS category_outlier
     FROM amounts
     JOIN ({fences_sql("amounts", "cal_month", "sales_amount")}) m USING (cal_month)
-    LEFT JOIN ({fences_sql("amounts", "cal_month, category", "sales_amount")}) c USING (cal_month, category)
+    LEFT JOIN ({fences_sql("amounts", "cal_month, category", "sales_amount")}) c
+         USING (cal_month, category)
     WHERE month_outlier OR category_outlier
 """
 
@@ -64,9 +125,8 @@ BOX_OUTLIERS_SQL = f"""
 def iterated_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ordinary line amounts per calendar month, once no outlier is left."""
     lines = ledger_lines(spark, data_dir).where(F.col("category").isNotNull())
-    cal_month = F.month("period_start").alias("cal_month")
-    counts = value_counts(lines, ["category", cal_month], F.col("sales_amount"))
-    return trimming.trim_outliers(counts, ["category", "cal_month"])
+    amounts = lines.withColumn("cal_month", F.month("period_start"))
+    return trimming.trim_outliers(amounts, ["category", "cal_month"], "sales_amount")
 
 
 ITERATED_OUTLIER_TRIM_SQL = f"""
@@ -76,7 +136,8 @@ ITERATED_OUTLIER_TRIM_SQL = f"""
         FROM amounts WHERE category IS NOT NULL GROUP BY 1, 2
         UNION ALL
         SELECT category, cal_month, pass_no + 1, size, [
-            x FOR x IN kept IF x BETWEEN round(q1 - 1.5 * (q3 - q1), 6) AND round(q3 + 1.5 * (q3 - q1), 6)
+            x FOR x IN kept
+            IF x BETWEEN round(q1 - 1.5 * (q3 - q1), 6) AND round(q3 + 1.5 * (q3 - q1), 6)
         ] AS inside
         FROM (
             SELECT *, list_aggregate(kept, 'quantile_cont', 0.25) AS q1,
@@ -85,7 +146,8 @@ ITERATED_OUTLIER_TRIM_SQL = f"""
         )
         WHERE len(inside) < len(kept)
     )
-    SELECT category, cal_month, pass_no AS n_rounds, len(kept) AS n_kept, size - len(kept) AS n_dropped,
+    SELECT category, cal_month, pass_no AS n_rounds,
+           len(kept) AS n_kept, size - len(kept) AS n_dropped,
            list_min(kept) AS min_kept, list_max(kept) AS max_kept, list_avg(kept) AS mean_kept
     FROM passes QUALIFY pass_no = max(pass_no) OVER (PARTITION BY category, cal_month)
 """
@@ -93,7 +155,7 @@ ITERATED_OUTLIER_TRIM_SQL = f"""
 
 def unusual_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that are outliers in their product's own history, and would distort its lags."""
-    return outliers.unusual_months(ledger_panel(spark, data_dir, BY_PRODUCT), BY_PRODUCT)
+    return seasonality.unusual_months(ledger_panel(spark, data_dir, BY_PRODUCT), BY_PRODUCT)
 
 
 UNUSUAL_PRODUCT_MONTHS_SQL = f"""
@@ -114,12 +176,15 @@ def year_over_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 YEAR_OVER_YEAR_SALES_SQL = f"""
     WITH {LEDGER_CTES}
     SELECT p.category, p.period_start, p.sales,
-           sum(o.sales) FILTER (date_diff('month', o.period_start, p.period_start) = 12) AS prior_sales,
+           sum(o.sales) FILTER (date_diff('month', o.period_start, p.period_start) = 12)
+               AS prior_sales,
            CASE WHEN round(prior_sales, 6) > 0 THEN p.sales / prior_sales END AS ratio,
            sum(o.sales) FILTER (year(o.period_start) = year(p.period_start)) AS year_to_date,
-           sum(o.sales) FILTER (year(o.period_start) = year(p.period_start) - 1) AS prior_year_to_date
+           sum(o.sales) FILTER (year(o.period_start) = year(p.period_start) - 1)
+               AS prior_year_to_date
     FROM category_panel p
-    JOIN category_panel o ON o.category = p.category AND month(o.period_start) <= month(p.period_start)
+    JOIN category_panel o
+      ON o.category = p.category AND month(o.period_start) <= month(p.period_start)
     GROUP BY 1, 2, 3
 """
 
@@ -134,7 +199,8 @@ SEASONAL_INDEX_SQL = f"""
     WITH {LEDGER_CTES},
     months AS (
         SELECT store_id, category, month(period_start)::INT AS cal_month, count(*) AS n_years,
-               avg(sales) AS mean_sales, avg(avg(sales)) OVER (PARTITION BY store_id, category) AS level
+               avg(sales) AS mean_sales,
+               avg(avg(sales)) OVER (PARTITION BY store_id, category) AS level
         FROM store_panel GROUP BY 1, 2, 3
     )
     SELECT store_id, category, cal_month, {_MONTH_NAME}, n_years, mean_sales,
@@ -151,13 +217,15 @@ def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASONAL_DECOMPOSITION_SQL = f"""
     WITH {LEDGER_CTES},
     calendar AS (
-        SELECT category,
-               unnest(generate_series(min(period_start), max(period_start), INTERVAL 1 MONTH))::DATE AS day
+        SELECT category, unnest(
+            generate_series(min(period_start), max(period_start), INTERVAL 1 MONTH)
+        )::DATE AS day
         FROM category_panel GROUP BY 1
     ),
     filled AS (
         SELECT c.category, day AS period_start, coalesce(sales, 0) AS sales
-        FROM calendar c LEFT JOIN category_panel p ON p.category = c.category AND p.period_start = day
+        FROM calendar c
+        LEFT JOIN category_panel p ON p.category = c.category AND p.period_start = day
     ),
     trended AS (
         SELECT category, period_start, month(period_start) AS cal_month, sales,
@@ -193,4 +261,5 @@ def approx_trailing_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products grouped by the shape of their selling year; the clusters' means are written."""
-    return cluster_seasonal_shapes(ledger_lines(spark, data_dir), run_folder(spark, "shape-clusters"))
+    output = run_folder(spark, "shape-clusters")
+    return cluster_seasonal_shapes(ledger_lines(spark, data_dir), output)

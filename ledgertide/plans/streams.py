@@ -45,7 +45,8 @@ STREAM_CORRECTED_PANEL_SQL = f"""
     counting AS (
         SELECT * FROM lines
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY line_id ORDER BY received_at DESC, sales_amount DESC, period_start DESC, label DESC
+            PARTITION BY line_id
+            ORDER BY received_at DESC, sales_amount DESC, period_start DESC, label DESC
         )
     )
     SELECT label AS category, period_start, sum(sales_amount) AS sales, count(*) AS n_lines

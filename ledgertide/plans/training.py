@@ -31,9 +31,15 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_model.walk_forward_backtest(_feature_table(spark, data_dir))
 
 
+def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, whether the model beats last month and the trailing means on the holdout."""
+    return category_model.compare_with_baselines(_feature_table(spark, data_dir))
+
+
 def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of each depth and rate, and the holdout error of the best."""
-    trials = category_model.tune_regressor(_feature_table(spark, data_dir), run_folder(spark, "tuned"))
+    output = run_folder(spark, "tuned-model")
+    trials = category_model.tune_regressor(_feature_table(spark, data_dir), output)
     in_percent = trials.withColumn("rate", F.round(100 * F.col("rate")).cast("int"))
     return in_percent.withColumnRenamed("rate", "rate_percent")
 

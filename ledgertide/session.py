@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A stream checkpoints a little in every batch, which Spark then tidies up by itself.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression makes plans five times slower to build.
+    # Recording the call site of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

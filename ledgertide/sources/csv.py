@@ -1,18 +1,21 @@
 """CSV tables with one header, written and read so that text survives the trip unchanged."""
 
-from collections.abc import Collection
+import csv
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgertide.functions.text import inferred_type, named, null_if_missing
+from ledgertide.errors import EmptyInputError, MissingColumnError
+from ledgertide.functions.text import has_odd_quotes, inferred_type, missing_tokens, null_if_missing
+from ledgertide.sources.csv_records import read_upload_folder
 from ledgertide.sources.files import require_input
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# With the default null token, which is empty, Spark would read a quoted empty text as null too.
+_READ_DIALECT = _DIALECT | {"nullValue": "\0"}
+
 _SPARK_TYPES = {
     "empty": "double",
     "integer": "bigint",
@@ -21,41 +24,98 @@ _SPARK_TYPES = {
     "string": "string",
 }
 
-# With the default null token, which is empty, Spark would read a quoted empty text as null too.
-_UNUSED_NULL_TOKEN = "\u0000"
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with the header. An existing path is never replaced."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).csv(path, header=True)
 
 
 def read_csv(
-    spark: SparkSession, path: str, verbatim: Collection[str] = (), multi_line: bool = True
+    spark: SparkSession, path: str, verbatim: Collection[str] = (), multi_line: bool | None = None
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, with every column as text.
 
-    Missing-value tokens become null except in the ``verbatim`` columns. Pass ``multi_line=False``
-    if no field holds a line break; Spark can then divide a large file among many tasks.
+    Missing-value tokens become null except in the ``verbatim`` columns. ``multi_line`` says whether
+    fields may hold line breaks; if it is not given, a scan finds out. Either way a large file is
+    divided among tasks. A column without a name is called ``Unnamed: <position>``, and a name
+    that repeats gets ``.1``, ``.2`` and so on.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_UNUSED_NULL_TOKEN)
-    table = reader.csv(require_input(spark, path))
-    return table.withColumns(
-        {name: null_if_missing(named(name)) for name in table.columns if name not in verbatim}
-    )
+    lines = spark.read.text(require_input(spark, path))
+    if multi_line is None:
+        multi_line = not lines.where(has_odd_quotes(F.col("value"))).isEmpty()
+    table = _read_records(spark, path) if multi_line else _read_lines(spark, path)
 
+    # Columns are taken by position, since Spark cannot tell names apart that differ only in case.
+    numbered, tokens = _numbered(table), missing_tokens()
+    cells = [
+        position if name in verbatim else null_if_missing(F.col(position), tokens)
+        for name, position in zip(table.columns, numbered.columns)
+    ]
+    return numbered.select(*cells).toDF(*table.columns)
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    first_line = spark.read.text(path).where(F.trim("value") != "").first()
+    header = _parse_header(first_line and first_line.value, path)
+    # Spark checks that all files have this header, but only if it can use the names as they are.
+    is_plain = len({name.lower() for name in header} - {""}) == len(header)
+    schema = _text_schema(header if is_plain else _positions(header))
+    reader = spark.read.options(**_READ_DIALECT, header=True, enforceSchema=not is_plain)
+    return reader.csv(path, schema).toDF(*_distinct_names(header))
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    files, records = read_upload_folder(spark, path)
+    headers = files.select("header_line").dropna().distinct().take(2)
+    if len(headers) > 1:
+        raise MissingColumnError(f"The files at {path} do not all have the same header.")
+    header = _parse_header(headers[0].header_line if headers else None, path)
+    schema = _text_schema(_positions(header)).toDDL()
+    fields = F.from_csv("line_text", schema, _READ_DIALECT).alias("fields")
+    parsed = records.where(F.col("line_text") != "").select(fields)
+    return parsed.select("fields.*").toDF(*_distinct_names(header))
 
-def with_inferred_types(table: DataFrame, keep_as_text: Collection[str] = ()) -> DataFrame:
-    """Cast each column of an all-text table to the narrowest type that fits all of its cells."""
-    names = [name for name in table.columns if name not in keep_as_text]
-    if not names:
-        return table
-    kinds = table.agg(*[inferred_type(named(name)) for name in names]).first()
-    return table.withColumns({name: _cast(name, kind) for name, kind in zip(names, kinds)})
 
+def _parse_header(record: str | None, path: str) -> list[str]:
+    if not record:
+        raise EmptyInputError(f"The CSV at {path} has no header.")
+    return next(csv.reader([record]))
 
-def _cast(name: str, kind: str) -> Column:
-    return named(name).try_cast(_SPARK_TYPES[kind])
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    names: list[str] = []
+    for position, given in enumerate(header):
+        name = base = given or f"Unnamed: {position}"
+        repeats = 0
+        while name in names:
+            repeats += 1
+            name = f"{base}.{repeats}"
+        names.append(name)
+    return names
+
+
+def _positions(names: Sequence[str]) -> list[str]:
+    return [f"_{position}" for position in range(len(names))]
+
+
+def _numbered(table: DataFrame) -> DataFrame:
+    return table.toDF(*_positions(table.columns))
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def with_inferred_types(table: DataFrame, keep_as_text: Collection[str] = ()) -> DataFrame:
+    """Cast each column of an all-text table to the narrowest type that fits all of its cells."""
+    numbered = _numbered(table)
+    cells = numbered.select(F.posexplode(F.array("*")).alias("column_no", "cell"))
+    kinds = dict(cells.groupBy("column_no").agg(inferred_type(F.col("cell"))).collect())
+    columns = []
+    for column_no, (name, position) in enumerate(zip(table.columns, numbered.columns)):
+        kind = "string" if name in keep_as_text else kinds.get(column_no, "empty")
+        columns.append(f"try_cast({position} AS {_SPARK_TYPES[kind]})")
+    return numbered.selectExpr(*columns).toDF(*table.columns)
 
 
 def table_or_csv(spark: SparkSession, source: DataFrame | str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Small metadata files on whatever file system Spark is set up for. Nothing here deletes."""
 
 import uuid
-from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -36,22 +34,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
-    """The summed length of the files at these URIs, as ``DataFrame.inputFiles`` gives them."""
-    located = (_locate(spark, unquote(path)) for path in files)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder or nothing."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The contents of a small UTF-8 file."""
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of a file that is known to be small."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)

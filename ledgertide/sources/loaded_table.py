@@ -3,22 +3,26 @@
 A load writes the partitions it touches to a new folder and then publishes a small manifest that
 says where every partition lives. Readers follow the newest manifest, so a load that fails is
 invisible, and a load whose id is on record is skipped. Untouched partitions are neither read nor
-rewritten. A table has one writer at a time.
+rewritten. Of two writers that start from the same manifest, the second to finish fails.
+
+    <path>/data/<folder>/_part=<number>/*.parquet
+    <path>/manifests/<version>.json
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from urllib.parse import quote
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgertide.sources.files import list_names, publish_text, read_text
+from ledgertide.sources.files import exists, list_names, publish_text, read_text
 
 _PART = "_part"
 
+LoadId = str | int
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -27,8 +31,23 @@ def by_quarter() -> Column:
     return F.year("period_start") * 10 + F.quarter("period_start")
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """The ids of the loads so far, and the data folder of each partition."""
+
+    load_ids: list[str] = field(default_factory=list)
+    folders: dict[int, str] = field(default_factory=dict)
+
+    @property
+    def version(self) -> int:
+        return len(self.load_ids)
+
+
 class LoadedTable:
-    """The table at ``path``, divided by ``partition``: a non-null integer expression on its rows."""
+    """The table at ``path``, divided by ``partition``: a non-null integer expression on its rows.
+
+    Every method that applies a load returns False, and does nothing, if it was applied before.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
@@ -38,23 +57,15 @@ class LoadedTable:
         self.schema = schema.toNullable()
         self.partition = F.lit(0) if partition is None else partition
         self._is_partitioned = partition is not None
+        self._last_seen = _Manifest()
 
-    def has_load(self, load_id: str | int) -> bool:
+    def has_load(self, load_id: LoadId) -> bool:
         """Whether this load is already part of the table."""
-        wanted = _manifest_suffix(load_id)
-        return any(name.partition("-")[2] == wanted for name in self._manifest_names())
+        return str(load_id) in self._latest().load_ids
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as of the latest complete load, from all partitions or only the given ones."""
-        folders = [
-            f"{self.path}/data/{folder}/{_PART}={number}"
-            for number, folder in self._locations(self._manifest_names()).items()
-            if partitions is None or number in partitions
-        ]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read(self._latest(), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions into which these rows fall."""
@@ -62,17 +73,16 @@ class LoadedTable:
             return {0}
         return {number for (number,) in rows.select(self.partition).distinct().collect()}
 
-    def merge(self, load_id: str | int, changes: DataFrame, combine: Combine) -> bool:
-        """Rewrite the touched partitions as ``combine(their stored rows, changes)``.
-
-        Returns False, and does nothing, if the load was applied before.
-        """
-        if self.has_load(load_id):
+    def merge(self, load_id: LoadId, changes: DataFrame, combine: Combine) -> bool:
+        """Rewrite the touched partitions as ``combine(their stored rows, changes)``."""
+        base = self._latest()
+        if str(load_id) in base.load_ids:
             return False
         touched = self.partitions_of(changes)
-        return self.replace(load_id, combine(self.read(touched), changes), touched)
+        merged = combine(self._read(base, touched), changes)
+        return self._commit(base, load_id, self._placed(merged), touched)
 
-    def upsert(self, load_id: str | int, changes: DataFrame, keys: Sequence[str]) -> bool:
+    def upsert(self, load_id: LoadId, changes: DataFrame, keys: Sequence[str]) -> bool:
         """Insert the changes, each taking the place of the stored row with the same keys."""
 
         def prefer_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -80,47 +90,64 @@ class LoadedTable:
 
         return self.merge(load_id, changes, prefer_changes)
 
-    def replace(self, load_id: str | int, rows: DataFrame, emptied: Collection[int] = ()) -> bool:
-        """Make ``rows`` the whole content of their partitions and of those in ``emptied``."""
-        placed = rows.select(*self.schema.names, self.partition.alias(_PART))
-        # Rebalancing joins small partitions into one task and splits large ones over several.
-        return self._commit(load_id, placed.hint("rebalance", _PART), emptied)
+    def replace(self, load_id: LoadId, rows: DataFrame) -> bool:
+        """Make ``rows`` the whole content of the partitions into which they fall."""
+        return self._commit(self._latest(), load_id, self._placed(rows))
 
     def append(self, load_no: int, rows: DataFrame) -> bool:
         """Add the rows as the partition ``load_no``, for tables that are only ever appended to."""
-        return self._commit(load_no, rows.select(*self.schema.names, F.lit(load_no).alias(_PART)))
-
-    def _commit(self, load_id: str | int, placed: DataFrame, emptied: Collection[int] = ()) -> bool:
-        if self.has_load(load_id):
-            return False
-        names = self._manifest_names()
-        folder = uuid.uuid4().hex
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{folder}")
-
-        locations = {n: kept for n, kept in self._locations(names).items() if n not in emptied}
-        for name in list_names(self.spark, f"{self.path}/data/{folder}"):
-            if name.startswith(f"{_PART}="):
-                locations[int(name.partition("=")[2])] = folder
-        manifest = f"{self.path}/manifests/{len(names):010d}-{_manifest_suffix(load_id)}"
-        publish_text(self.spark, manifest, json.dumps(locations))
-        return True
+        placed = rows.select(*self.schema.names, F.lit(load_no).alias(_PART))
+        return self._commit(self._latest(), load_no, placed)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest load no longer uses, for a retention job to remove."""
-        in_use = set(self._locations(self._manifest_names()).values())
+        in_use = set(self._latest().folders.values())
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
-    def _manifest_names(self) -> list[str]:
-        names = list_names(self.spark, f"{self.path}/manifests")
-        return [name for name in names if name.endswith(".json")]
+    def _read(self, manifest: _Manifest, partitions: Collection[int] | None) -> DataFrame:
+        paths = [
+            f"{self.path}/data/{folder}/{_PART}={number}"
+            for number, folder in manifest.folders.items()
+            if partitions is None or number in partitions
+        ]
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+        return self.spark.range(1).select(*nulls).limit(0)
 
-    def _locations(self, manifest_names: list[str]) -> dict[int, str]:
-        if not manifest_names:
-            return {}
-        manifest = json.loads(read_text(self.spark, f"{self.path}/manifests/{manifest_names[-1]}"))
-        return {int(number): folder for number, folder in manifest.items()}
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing joins small partitions into one task and splits large ones over several.
+        return rows.select(*self.schema.names, self.partition.alias(_PART)).hint("rebalance", _PART)
 
+    def _commit(
+        self, base: _Manifest, load_id: LoadId, placed: DataFrame, emptied: Collection[int] = ()
+    ) -> bool:
+        if str(load_id) in base.load_ids:
+            return False
+        folder = uuid.uuid4().hex
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{folder}")
+
+        folders = {number: kept for number, kept in base.folders.items() if number not in emptied}
+        for name in list_names(self.spark, f"{self.path}/data/{folder}"):
+            if name.startswith(f"{_PART}="):
+                folders[int(name.removeprefix(f"{_PART}="))] = folder
+        manifest = _Manifest([*base.load_ids, str(load_id)], folders)
+        text = json.dumps(asdict(manifest))
+        publish_text(self.spark, self._manifest_path(manifest.version), text)
+        self._last_seen = manifest
+        return True
 
-def _manifest_suffix(load_id: str | int) -> str:
-    return f"{quote(str(load_id), safe='')}.json"
+    def _latest(self) -> _Manifest:
+        """The newest manifest, found by looking for successors of the one seen last."""
+        version = self._last_seen.version
+        while exists(self.spark, self._manifest_path(version + 1)):
+            version += 1
+        if version > self._last_seen.version:
+            stored = json.loads(read_text(self.spark, self._manifest_path(version)))
+            folders = {int(number): folder for number, folder in stored["folders"].items()}
+            self._last_seen = _Manifest(stored["load_ids"], folders)
+        return self._last_seen
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"

@@ -1,8 +1,10 @@
 """Parquet tables, in batch and as streams."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.sources.files import require_input, total_bytes
+from ledgertide.sources.files import file_size, require_input
 
 # Spark gives each scan task at least 4 MB, which may be a million records to parse or to score.
 _SCAN_TASK_BYTES = 4 * 2**20
@@ -43,7 +45,7 @@ def _spread_like(table: DataFrame, rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return rows
-    size = total_bytes(spark, files)
+    size = sum(file_size(spark, unquote(uri)) for uri in files)
     n_tasks = min(cores, size // _COSTLY_TASK_BYTES)
     return rows.repartition(n_tasks) if n_tasks > len(files) + size // _SCAN_TASK_BYTES else rows
 

@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgertide.functions.boxplot import is_outlier
+from ledgertide.functions.boxplot import FENCES, is_outlier
 from ledgertide.functions.dates import calendar_features
-from ledgertide.models.store import ModelCatalog
+from ledgertide.models.catalog import ModelCatalog
 from ledgertide.operators.joins import lookup_join
 from ledgertide.operators.panel import latest_month
-from ledgertide.operators.quantiles import box_fences, value_counts
+from ledgertide.operators.quantiles import box_fences
 from ledgertide.operators.uploads import layouts_by_name, upload_sales
 from ledgertide.sources.loaded_table import LoadedTable
 from ledgertide.streaming.runner import RunningStream, append_to_table, apply_batches
 
+_FENCES = "category string, cal_year int, cal_month int, low_fence double, high_fence double"
+
 
 def ingest_uploads(
     arriving_lines: DataFrame, files: DataFrame, folder: str, every: str | None = None
@@ -53,20 +56,27 @@ def alert_on_outliers(
 ) -> RunningStream:
     """Flag the current year's lines that lie outside the fences of earlier years.
 
-    The current year is the latest in ``known_lines``. The fences are fixed at the start, per
-    category and calendar month, and a group without history raises no alert.
+    The current year is the latest in ``known_lines``. The fences, per category and calendar month,
+    are stored at the first start, so a resumed stream judges by the same ones. A group without
+    history raises no alert.
     """
-    group = ["category", "cal_month"]
-    calendar = calendar_features(F.col("period_start"))
-    known = known_lines.where(F.col("category").isNotNull())
-    current_year = F.year(F.lit(latest_month(known)))
-    earlier = known.withColumns(calendar).where(F.col("cal_year") < current_year)
-    fences = box_fences(value_counts(earlier, group, F.col("sales_amount")), group)
+    fences = LoadedTable(known_lines.sparkSession, f"{folder}/fences", StructType.fromDDL(_FENCES))
+    if not fences.has_load("start"):
+        fences.replace("start", _fences_for_current_year(known_lines))
 
-    current = arriving_lines.withColumns(calendar).where(F.col("cal_year") == current_year)
+    dated = arriving_lines.withColumns(calendar_features(F.col("period_start")))
     alerts = (
-        lookup_join(current, fences, group)
+        lookup_join(dated, fences.read(), ["category", "cal_year", "cal_month"])
         .where(is_outlier(F.col("sales_amount")))
-        .select("line_id", "category", "period_start", "sales_amount", "low_fence", "high_fence")
+        .select("line_id", "category", "period_start", "sales_amount", *FENCES)
     )
     return append_to_table(alerts, folder, every)
+
+
+def _fences_for_current_year(lines: DataFrame) -> DataFrame:
+    known = lines.where(F.col("category").isNotNull())
+    current_year = F.year(F.lit(latest_month(known)))
+    dated = known.withColumns(calendar_features(F.col("period_start")))
+    earlier = dated.where(F.col("cal_year") < current_year)
+    fences = box_fences(earlier, ["category", "cal_month"], "sales_amount")
+    return fences.withColumn("cal_year", current_year)

@@ -2,7 +2,7 @@
 
 To withdraw a line's earlier version one has to know it, however old it is. That memory grows with
 the feed, so it is an append-only Parquet table rather than streaming state. A batch writes only
-the versions that win, and looks up only the range of line ids that it holds.
+the versions that win, and looks up only the line ids that it holds.
 """
 
 from pyspark.sql import DataFrame
@@ -29,7 +29,8 @@ _TOTALS = (
 def keep_corrected_panel(lines: DataFrame, folder: str, every: str | None = None) -> RunningStream:
     """Sales and line count per category and month, with each line at its latest version."""
     spark = lines.sparkSession
-    versions = in_series(lines, BY_CATEGORY).select("line_id", F.struct(*_PRECEDENCE).alias("version"))
+    version = F.struct(*_PRECEDENCE).alias("version")
+    versions = in_series(lines, BY_CATEGORY).select("line_id", version)
     journal_schema = versions.withColumn("replaced", F.col("version")).schema
     journal = LoadedTable(spark, f"{folder}/journal", journal_schema)
     totals = LoadedTable(spark, f"{folder}/table", StructType.fromDDL(_TOTALS))
@@ -45,8 +46,10 @@ def keep_corrected_panel(lines: DataFrame, folder: str, every: str | None = None
 def _winning_versions(batch: DataFrame, journal: DataFrame) -> DataFrame:
     """The batch's versions that beat all earlier ones, each with the version it ``replaced``."""
     first_id, last_id = batch.agg(F.min("line_id"), F.max("line_id")).first()
-    earlier = journal.where(F.col("line_id").between(first_id, last_id)).select(
-        "line_id", F.col("version").alias("replaced")
+    earlier = (
+        journal.where(F.col("line_id").between(first_id, last_id))
+        .join(batch.select("line_id").distinct(), "line_id", "left_semi")
+        .select("line_id", F.col("version").alias("replaced"))
     )
     return (
         batch.unionByName(earlier, allowMissingColumns=True)
@@ -58,7 +61,8 @@ def _winning_versions(batch: DataFrame, journal: DataFrame) -> DataFrame:
 
 def _postings(winners: DataFrame) -> DataFrame:
     """One row that adds each winning version, and one that withdraws what it replaced."""
-    entries = winners.select(F.posexplode(F.array("version", "replaced")).alias("withdraws", "entry"))
+    both_versions = F.posexplode(F.array("version", "replaced"))
+    entries = winners.select(both_versions.alias("withdraws", "entry"))
     sign = F.when(F.col("withdraws") == 1, -1).otherwise(1)
     amount = sign * F.col("entry.sales_amount")
     return (

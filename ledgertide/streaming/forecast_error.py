@@ -1,7 +1,7 @@
 """Forecast error per month while forecasts and sales both keep arriving.
 
 A join of the two streams could not take back an error once late sales change it. Instead both
-feed one table of facts, partitioned by quarter, and each batch scores again the quarters it touched.
+feed one table of facts, partitioned by quarter, and each batch scores the quarters it touched anew.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,8 @@ def keep_forecast_error(
     """The number of scored forecasts and their RMSE, per forecaster and month."""
     spark = lines.sparkSession
     usable = in_series(forecasts, SERIES_MONTH).where(is_finite(F.col("y_pred")))
-    sales = in_series(lines, SERIES_MONTH).select(*SERIES_MONTH, F.col("sales_amount").alias("sales"))
+    amount = F.col("sales_amount").alias("sales")
+    sales = in_series(lines, SERIES_MONTH).select(*SERIES_MONTH, amount)
     arrivals = usable.select(*SERIES_MONTH, *_FORECAST).unionByName(sales, allowMissingColumns=True)
 
     facts = LoadedTable(spark, f"{folder}/facts", arrivals.schema, by_quarter())

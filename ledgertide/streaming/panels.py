@@ -86,13 +86,21 @@ def keep_series_features(
     table = LoadedTable(lines.sparkSession, f"{folder}/table", schema, bucket)
 
     def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        both = stored.join(changed.withColumnRenamed("history", "new"), list(BY_STORE_CATEGORY), "full")
-        new = F.col("new")
-        unchanged = F.filter(history, lambda old: ~F.array_contains(new["period_start"], old["period_start"]))
-        merged = F.coalesce(F.sort_array(F.concat(unchanged, new)), new, history)
-        return both.withColumn("history", merged).withColumns(features)
+        changed = changed.withColumnRenamed("history", "changed")
+        both = stored.join(changed, list(BY_STORE_CATEGORY), "full")
+        revised = _revised_history(history, F.col("changed"))
+        return both.withColumn("history", revised).withColumns(features)
 
     def merge(changed_months: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, materialize(series_histories(changed_months, BY_STORE_CATEGORY)), revise)
+        changed = materialize(series_histories(changed_months, BY_STORE_CATEGORY))
+        table.merge(batch_id, changed, revise)
 
-    return RunningStream(apply_batches(months, folder, every, merge), lambda: table.read().drop("history"))
+    query = apply_batches(months, folder, every, merge)
+    return RunningStream(query, lambda: table.read().drop("history"))
+
+
+def _revised_history(stored: Column, changed: Column) -> Column:
+    """The stored months with the changed ones put in their place. Either array may be null."""
+    changed_months = changed["period_start"]
+    kept = F.filter(stored, lambda month: ~F.array_contains(changed_months, month["period_start"]))
+    return F.coalesce(F.sort_array(F.concat(kept, changed)), changed, stored)

@@ -12,22 +12,38 @@ CATEGORIES = [
     "Tea", "tea", "Tea ", "", "nan", None, "NA", "007", 'a "b", c.d', "two\nlines", "back`tick\\",
     "Café", "Café", "～", "\U0001f375",
 ]
-BAD_MONTHS = [None, "", "2021-13", "2021-0", " 2021-03", "2021-03\n", "2021/03", "2021-03-01", "２０２１-03"]
+NOT_FINITE = [None, math.nan, math.inf]
+BAD_MONTHS = [
+    None, "", "2021-13", "2021-0", " 2021-03", "2021-03\n", "2021/03", "2021-03-01", "２０２１-03",
+]
 NUMBER_TEXTS = [
     "1", " 2 ", "+3.", "-.5", "1e3", "1E-2", "0", "007", "12", "4.25", "inf", "-Infinity", "1e",
-    "1234567890123456789", "12d", "3f", "0x1A", "1,204.50", "１２", "NaN", "NA", "", ".", "\t4", "5\n",
+    "1234567890123456789", "12d", "3f", "0x1A", "1,204.50", "１２", "NaN", "NA", "", ".", "\t4",
+    "5\n",
 ]
 DATE_TEXTS = [
-    "2021-03-04", " 2021-3-4 ", "2021-3", "2021/3/4", "2021/12", "3/4/2021", "25/03/2021", "3/25/2021",
-    "2020-02-29", "2021-02-29", "2021-03-04T23:59:59", "2021-03-04 1:2:3", "2021-03-04 24:00:00",
-    "2021-03-04 10:15", "1582-10-10", "0000-01-01", "31/31/2022", "2021-03-04x", "4 Mar 2021", "",
+    "2021-03-04", " 2021-3-4 ", "2021-3", "2021/3/4", "2021/12", "3/4/2021", "25/03/2021",
+    "3/25/2021", "2020-02-29", "2021-02-29", "2021-03-04T23:59:59", "2021-03-04 1:2:3",
+    "2021-03-04 24:00:00", "2021-03-04 10:15", "1582-10-10", "0000-01-01", "31/31/2022",
+    "2021-03-04x", "4 Mar 2021", "",
 ]
 HEADERS = [
-    "Date,Category,Sales", "Sales,Qty,Cat,Segment,YearMonth,Date", '"Order Date","Segment","Qty","a,""b"""',
-    ",Date,Category,Sales,Sales", "Ticket,Booked,Category,sales", "Booked,Category,Units,Paid,Spare",
-    "date,category,Sales", "Date,Category,Revenue", "Paid,Category,Sales", 'Date,"Category,Sales', "", None,
+    "Date,Category,Sales",
+    "Sales,Qty,Cat,Segment,YearMonth,Date",
+    '"Order Date","Segment","Qty","a,""b"""',
+    ",Date,Category,Sales,Sales",
+    "Ticket,Booked,Category,sales",
+    "Booked,Category,Units,Paid,Spare",
+    "date,category,Sales",
+    "Date,Category,Revenue",
+    "Paid,Category,Sales",
+    'Date,"Category,Sales',
+    "",
+    None,
+]
+FEATURES = [
+    "cal_year", "cal_month", "lag_1", "lag_2", "roll_3", "roll_6", "lag_12", "category_lighting",
 ]
-FEATURES = ["cal_year", "cal_month", "lag_1", "lag_2", "roll_3", "roll_6", "lag_12", "category_lighting"]
 ABSENT_FEATURES = ["category_camping", "LAG_1", "footfall"]
 
 
@@ -71,17 +87,17 @@ def _ledger(chance: random.Random) -> list[dict]:
         price = 5 + 20 * CATEGORIES.index(category)
         amount = round(chance.choice([price, price, chance.expovariate(1 / price)]), 2)
         close = datetime.combine(_month(serial + 1), datetime.min.time()) + timedelta(days=5)
+        month_texts = [f"{month:%Y-%m}", f"{month.year}-{month.month}"]
+        odd_amounts = [*NOT_FINITE, -amount, 0.0, 9e4]
         rows.append(
             {
                 "line_id": chance.randrange(3000),
                 "order_ref": _mostly(chance, f"QX-2021-{chance.randrange(900)}", None, ""),
-                "year_month": _mostly(
-                    chance, chance.choice([f"{month:%Y-%m}", f"{month.year}-{month.month}"]), *BAD_MONTHS
-                ),
+                "year_month": _mostly(chance, chance.choice(month_texts), *BAD_MONTHS),
                 "store_id": store,
                 "product_id": _mostly(chance, int(chance.paretovariate(0.7)), None),
                 "category": category,
-                "sales_amount": _mostly(chance, amount, None, math.nan, math.inf, -amount, 0.0, 9e4),
+                "sales_amount": _mostly(chance, amount, *odd_amounts),
                 "received_at": close + timedelta(days=chance.choice([-30, -20, -1e-9, 0, 0, 400])),
             }
         )
@@ -102,13 +118,14 @@ def _entries(chance: random.Random) -> list[dict]:
 
 
 def _uploads(chance: random.Random) -> dict[str, list[dict]]:
+    fixed = {"Ticket": ["QX-2021-7"], "Paid": ["True", "false", "N/A"], "Spare": ["", "null"]}
+
     def cell(name: str) -> str:
         if name in ("Category", "category", "Cat", "Segment"):
             text = chance.choice(CATEGORIES) or ""
         elif name in ("Sales", "sales", "Qty", "Units", "Revenue"):
             text = chance.choice(NUMBER_TEXTS[: chance.choice([2, 10, 25])])
         else:
-            fixed = {"Ticket": ["QX-2021-7"], "Paid": ["True", "false", "N/A"], "Spare": ["", "null"]}
             text = chance.choice(fixed.get(name, DATE_TEXTS))
         needs_quotes = any(mark in text for mark in ',"\n') or chance.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
@@ -116,23 +133,21 @@ def _uploads(chance: random.Random) -> dict[str, list[dict]]:
     files, lines = [], [{"file_id": -1, "line_no": 1, "line_text": "2021-03,Tea,1"}]
     for file_id, header in enumerate(HEADERS * 4):
         day_first = chance.choice([True, False, None])
-        files.append(
-            {"file_id": file_id, "file_name": "sales.csv", "header_line": header, "day_first": day_first}
-        )
+        file = {"file_id": file_id, "file_name": "sales.csv", "header_line": header}
+        files.append(file | {"day_first": day_first})
         names = (header or "Date").replace('"a,""b"""', "Spare").replace('"', "").split(",")
         for line_no in range(1, chance.choice([1, 3, 40, 40])):
             sound = ",".join(map(cell, names))
             long_comment = '2021-03,"' + 'x""' * 20_000 + '",1'
             broken = ["", sound + ",extra", sound + '"', cell(names[0]), header or "", long_comment]
-            lines.append(
-                {"file_id": file_id, "line_no": line_no, "line_text": _mostly(chance, sound, *broken)}
-            )
+            text = _mostly(chance, sound, *broken)
+            lines.append({"file_id": file_id, "line_no": line_no, "line_text": text})
     return {"upload_files": files, "upload_lines": lines}
 
 
 def _scoring_rows(chance: random.Random) -> list[dict]:
     def number() -> float | None:
-        return _mostly(chance, float(chance.randrange(0, 400, 50)), None, math.nan, math.inf)
+        return _mostly(chance, float(chance.randrange(0, 400, 50)), *NOT_FINITE)
 
     rows = []
     for request_id in chance.sample(range(10_000), 300):
@@ -160,6 +175,7 @@ def _forecast_log(chance: random.Random) -> list[dict]:
     rows = []
     for forecast_id in range(1500):
         serial = chance.randrange(30, 41)
+        month = _month(serial)
         issued = _month(serial - chance.choice([-1, 0, 1, 1, 3, 30]))
         rows.append(
             {
@@ -167,8 +183,8 @@ def _forecast_log(chance: random.Random) -> list[dict]:
                 "forecaster": chance.choice(["office", "Office", ""]) if forecast_id else "idle",
                 "store_id": chance.choice([1, 1, 2, 3, 99, None]) if forecast_id else None,
                 "category": chance.choice(CATEGORIES[:7]),
-                "period_start": _mostly(chance, _month(serial), None, _month(serial).replace(day=9)),
-                "y_pred": _mostly(chance, round(chance.uniform(-5, 200), 2), None, math.nan, math.inf),
+                "period_start": _mostly(chance, month, None, month.replace(day=9)),
+                "y_pred": _mostly(chance, round(chance.uniform(-5, 200), 2), *NOT_FINITE),
                 "issued_at": datetime(issued.year, issued.month, chance.choice([1, 28])),
             }
         )
@@ -187,7 +203,8 @@ def _models(chance: random.Random) -> dict[str, list[dict]]:
         return [node | {"feature_name": feature, "node_value": threshold}, *children]
 
     models, nodes = [], []
-    for model_id, n_classes, n_trees in [(1, 0, 0), (2, 0, 5), (3, 2, 6), (4, 3, 0), (5, 0, 12), (6, 4, 7)]:
+    shapes = [(0, 0), (0, 5), (2, 6), (3, 0), (0, 12), (4, 7)]
+    for model_id, (n_classes, n_trees) in enumerate(shapes, start=1):
         models.append(
             {
                 "model_id": model_id,

@@ -36,7 +36,8 @@ def test_dates_must_exist_and_fill_the_whole_text(spark):
         "25/03/2021": date(2021, 3, 25),
         "0001-1-1": date(1, 1, 1),
     }
-    expected |= dict.fromkeys(["2021-02-29", "2021-3-4 24:0:0", "0000-01-01", "2021-3-4x", "21-3-4"])
+    unreadable = ["2021-02-29", "2021-3-4 24:0:0", "0000-01-01", "2021-3-4x", "21-3-4"]
+    expected |= dict.fromkeys(unreadable)
     assert parsed(spark, parse_date, expected) == expected
 
 
@@ -105,7 +106,9 @@ def test_typed_columns_need_no_parsing(spark):
 
 
 def test_a_date_is_found_by_content_above_thirty_percent_of_the_measured_rows(spark):
-    rows = [("A", "1", "2020-01" if n < 3 else "x", "2021-02" if n < 4 else None) for n in range(10)]
+    rows = [
+        ("A", "1", "2020-01" if n < 3 else "x", "2021-02" if n < 4 else None) for n in range(10)
+    ]
     unmeasured = [("A", "none", "2020-01", None)] * 10
     table = spark.createDataFrame(rows + unmeasured, ["Category", "Sales", "x", "y"])
     assert {row.raw_date for row in with_common_names(table).collect()} == {"2021-02", None}
@@ -126,7 +129,8 @@ def test_free_form_dates_in_many_spellings(spark):
     ]
     expected = dict.fromkeys(spellings, date(2021, 9, 14))
     expected |= dict.fromkeys(["Dec-2022", "202212", "12/2022", "2022/12"], date(2022, 12, 1))
-    expected |= dict.fromkeys(["31 Feb 2021", "Q3", "44562", "2022-05-06x", "3 mayor 2021", "", None])
+    unreadable = ["31 Feb 2021", "Q3", "44562", "2022-05-06x", "3 mayor 2021", "", None]
+    expected |= dict.fromkeys(unreadable)
     read = free_form(spark, [(1, text) for text in expected])
     assert {text: row.sale_date for (_, text), row in read.items()} == expected
 
@@ -147,7 +151,8 @@ def test_ambiguous_dates_follow_their_author_then_the_table_then_custom(spark):
 
 
 def test_free_form_parsing_reads_all_that_the_fixed_forms_read_and_more(spark, larger_sample_dir):
-    free = {row.entry_id: row for row in ingest.parse_free_form_dates(spark, larger_sample_dir).collect()}
+    read = ingest.parse_free_form_dates(spark, larger_sample_dir)
+    free = {row.entry_id: row for row in read.collect()}
     fixed = ingest.parse_dates(spark, larger_sample_dir).collect()
     assert all(free[row.entry_id].sale_date in (row.sale_date, row.day_first_date) for row in fixed)
     assert sum(row.sale_date is not None for row in free.values()) > len(fixed)

@@ -14,7 +14,7 @@ from ledgertide.errors import MissingInputError
 from ledgertide.functions.text import split_record
 from ledgertide.jobs.ingest import entries_to_panel, scan_uploads, upload_folder_to_panel
 from ledgertide.sources.csv import read_csv, with_inferred_types, write_csv
-from ledgertide.sources.upload_folder import read_upload_folder
+from ledgertide.sources.csv_records import read_upload_folder
 from tests.awkward_tables import CATEGORIES
 from tests.comparing import assert_same_rows
 
@@ -85,8 +85,10 @@ def test_malformed_records_are_reported_with_their_place(spark, output):
 
 def test_a_folder_of_differing_files_becomes_one_panel(spark, tmp_path, output):
     contents = {
-        "plain file.csv": '﻿Date,Category,Sales\r\n2021-03-04,A,1\r\n2021-03-05,A,2\r\n',
-        "stray.csv": 'Qty,Segment,Booked\n4,B,"cut off\n8,B,2021-04\n16,"B\nC",2021-04\n32,B,2021-04\n',
+        "plain file.csv": "\ufeffDate,Category,Sales\r\n2021-03-04,A,1\r\n2021-03-05,A,2\r\n",
+        "stray.csv": (
+            'Qty,Segment,Booked\n4,B,"cut off\n8,B,2021-04\n16,"B\nC",2021-04\n32,B,2021-04\n'
+        ),
         "lacking.csv": "Date,Sales\n2021-03-04,1\n",
         "empty.csv": "",
     }
@@ -95,9 +97,9 @@ def test_a_folder_of_differing_files_becomes_one_panel(spark, tmp_path, output):
         (tmp_path / "in" / name).write_bytes(text.encode())
 
     panel = upload_folder_to_panel(spark, str(tmp_path / "in"), output)
+    march, april = date(2021, 3, 1), date(2021, 4, 1)
     assert_same_rows(
-        panel.drop("file_id"),
-        [("A", date(2021, 3, 1), 3, 2), ("B", date(2021, 4, 1), 40, 2), ("B\nC", date(2021, 4, 1), 16, 1)],
+        panel.drop("file_id"), [("A", march, 3, 2), ("B", april, 40, 2), ("B\nC", april, 16, 1)]
     )
     skipped = spark.read.parquet(f"{output}/skipped_files").collect()
     assert {row.file_name.rpartition("/")[2]: row.status for row in skipped} == {
@@ -125,7 +127,12 @@ def test_a_missing_folder_stops_the_job(spark, tmp_path, output):
 
 def test_dropped_entries_are_written_with_the_first_reason_that_applies(spark, output):
     entries = spark.createDataFrame(
-        [(1, "2021-03", "A", "2"), (2, "soon", "A", "2"), (3, "soon", "A", "x"), (4, "2021-03", "A", "inf")],
+        [
+            (1, "2021-03", "A", "2"),
+            (2, "soon", "A", "2"),
+            (3, "soon", "A", "x"),
+            (4, "2021-03", "A", "inf"),
+        ],
         "entry_id bigint, order_date string, segment string, qty string",
     )
     assert_same_rows(entries_to_panel(entries, output), [("A", date(2021, 3, 1), 2, 1)])

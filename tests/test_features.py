@@ -38,7 +38,7 @@ def test_two_ramps(spark):
     table = build_feature_table(panel_of(spark, RAMPS))
     assert table.feature_names == [*FeatureSpec().names, "Category_B"]
     assert_same_rows(
-        table.encoded().withColumn("side", HoldoutRule().split(table.rows).side),
+        table.encoded.withColumn("side", HoldoutRule().split(table.rows).side),
         [
             ("A", month(6), 70, 2020, 7, 60, 50, 40, 50, 35, False, "train"),
             ("A", month(7), 80, 2020, 8, 70, 60, 50, 60, 45, False, "holdout"),
@@ -86,7 +86,8 @@ def test_a_month_affects_only_later_features_of_its_own_series(spark):
     ],
 )
 def test_holdout_length_is_the_same_for_one_cutoff_and_per_group(spark, rule, lengths):
-    assert {n: len(rule.split_months(map(month, range(n))).holdout_months) for n in lengths} == lengths
+    splits = {n: rule.split_months(map(month, range(n))) for n in lengths}
+    assert {n: len(split.holdout_months) for n, split in splits.items()} == lengths
     sided = rule.with_side(panel_of(spark, {str(n): range(n) for n in lengths}), BY_CATEGORY)
     held = sided.where("side = 'holdout'").groupBy(F.col("category").cast("int")).count()
     assert dict(held.collect()) == lengths
@@ -105,9 +106,9 @@ def test_indicator_names_never_clash():
     assert len({name.lower() for name in names.values()}) == 4
 
 
-@pytest.mark.parametrize(("series", "is_known"), [({"A": range(3)}, False), ({"A": range(4)}, True)])
-def test_a_vocabulary_of_at_most_one_category_has_no_indicators(spark, series, is_known):
-    vocabulary = category_vocabulary(panel_of(spark, series), warm_up=3)
+@pytest.mark.parametrize(("n_months", "is_known"), [(3, False), (4, True)])
+def test_a_vocabulary_of_at_most_one_category_has_no_indicators(spark, n_months, is_known):
+    vocabulary = category_vocabulary(panel_of(spark, {"A": range(n_months)}), warm_up=3)
     encoded = one_hot(spark.createDataFrame([("A",)], "category string"), vocabulary)
     assert_same_rows(encoded, [("A", is_known, None, [])])
 
@@ -118,7 +119,7 @@ def test_too_many_categories_stop_the_export_rather_than_being_cut(spark, monkey
         build_feature_table(panel_of(spark, RAMPS))
 
 
-def test_the_exported_file_is_ordered_and_has_one_indicator_per_category(spark, output, many_partitions):
+def test_the_export_is_ordered_and_has_an_indicator_per_category(spark, output, many_partitions):
     series = dict.fromkeys(["tea", "A", "Tea ", "Tea", "x.y"], range(5))
     export_feature_table(spark, as_sales_table(panel_of(spark, series)), output)
     rows = read_parts(f"{output}/features")

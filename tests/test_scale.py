@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.errors import WorkspaceError
 from ledgertide.models import tree_model
-from ledgertide.operators import joins, ordering, quantiles
-from ledgertide.operators.trimming import trim_outliers
+from ledgertide.operators import joins, ordering, quantiles, trimming
 from ledgertide.plans import features, forecasts, ingest, panels, scoring, seasonality, streams
 from ledgertide.runtime import run_folder, shared_folder
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -25,7 +24,7 @@ def everything_is_large(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
     monkeypatch.setattr(ordering, "SLICE_BITS", 3)
-    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", 10)
+    monkeypatch.setattr(trimming, "MAX_VALUES_PER_TASK", 10)
     monkeypatch.setattr(tree_model, "MAX_BROADCAST_NODES", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
@@ -52,7 +51,7 @@ def everything_is_large(spark, monkeypatch, many_partitions):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_the_large_routes_give_the_same_results(spark, awkward_dir, everything_is_large, query, sql):
+def test_large_routes_give_the_same_results(spark, awkward_dir, everything_is_large, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
@@ -66,7 +65,7 @@ def test_a_model_too_large_to_broadcast_forecasts_the_same(spark, awkward_dir, m
 def test_a_salted_join_spreads_copies_of_one_row_over_tasks(spark, everything_is_large, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.lit(hot_key))
     rows = spark.range(0, 8000, numPartitions=16).select(key.alias("key"))
-    lookup = spark.range(8000).select(F.col("id").cast("int").alias("key"), F.col("id").alias("found"))
+    lookup = spark.range(8000).selectExpr("int(id) AS key", "id AS found")
     joined = joins.salted_join(rows, lookup, ["key"], "left")
     placed = joined.withColumn("task", F.spark_partition_id()).collect()
     assert len(placed) == 8000 and all(row.found == row.key for row in placed)
@@ -88,21 +87,23 @@ def skewed_groups():
         "long tail": [round(chance.paretovariate(1.5), 2) for _ in range(2000)],
         "mostly copies": [5.0] * 500 + [round(chance.gauss(5, 3), 2) for _ in range(40)],
         "finer than fences": [0.1234567 + n * 1e-10 for n in range(20)],
+        "around zero": [-1e150, -2.0, -1e-300, -0.0, 0.0, 1e-300, 0.01, 3.0, 1e150],
         "alone": [-1.0],
         "few": [1.0, 2.0, 3.0, 4.0, 5.0, 100.0],
     }
 
 
-def counts_of(spark, groups):
+def table_of(spark, groups):
     rows = [(name, value) for name, values in groups.items() for value in values]
-    table = spark.createDataFrame(rows, "name string, amount double")
-    return quantiles.value_counts(table, ["name"], F.col("amount"))
+    return spark.createDataFrame(rows, "name string, amount double")
 
 
-def test_quantiles_ranked_across_tasks_are_exact(spark, everything_is_large, skewed_groups):
+@pytest.mark.parametrize("size", ["many_partitions", "everything_is_large"])
+def test_quantiles_are_exact(spark, request, skewed_groups, size):
+    request.getfixturevalue(size)
     shares = {"least": 0.0, "tenth": 0.1, "median": 0.5, "most": 1.0}
     assert_same_rows(
-        quantiles.exact_quantiles(counts_of(spark, skewed_groups), ["name"], shares),
+        quantiles.exact_quantiles(table_of(spark, skewed_groups), ["name"], "amount", shares),
         [
             (name, len(values), *np.quantile(values, list(shares.values())).tolist())
             for name, values in skewed_groups.items()
@@ -122,9 +123,9 @@ def test_trimming_agrees_with_plain_repetition(spark, monkeypatch, skewed_groups
             return n_passes, len(kept), n_dropped, min(kept), max(kept), sum(kept) / len(kept)
         return trimmed(kept, n_passes + 1, n_dropped + len(values) - len(kept))
 
-    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", values_per_task)
+    monkeypatch.setattr(trimming, "MAX_VALUES_PER_TASK", values_per_task)
     assert_same_rows(
-        trim_outliers(counts_of(spark, skewed_groups), ["name"]),
+        trimming.trim_outliers(table_of(spark, skewed_groups), ["name"], "amount"),
         [(name, *trimmed(values)) for name, values in skewed_groups.items()],
     )
 

@@ -85,7 +85,8 @@ def test_trailing_quartiles_cover_twelve_calendar_months(spark, data_dir):
         WITH {LEDGER_CTES}
         SELECT (p.category, p.period_start), list(sales_amount)
         FROM category_panel p JOIN lines l
-          ON label = p.category AND date_diff('month', l.period_start, p.period_start) BETWEEN 0 AND 11
+          ON label = p.category
+         AND date_diff('month', l.period_start, p.period_start) BETWEEN 0 AND 11
         GROUP BY 1"""
     amounts = dict(fetch(data_dir, sql))
     for row in seasonality.approx_trailing_quartiles(spark, data_dir).collect():
@@ -96,7 +97,8 @@ def test_trailing_quartiles_cover_twelve_calendar_months(spark, data_dir):
 
 
 def test_error_quantiles(spark, data_dir):
-    sql = f"WITH {forecasts.FORECAST_CTES} SELECT forecaster, list(abs(error)) FROM scored GROUP BY 1"
+    sql = f"""
+        WITH {forecasts.FORECAST_CTES} SELECT forecaster, list(abs(error)) FROM scored GROUP BY 1"""
     errors = dict(fetch(data_dir, sql))
     for row in forecasts.approx_error_quantiles(spark, data_dir).collect():
         values = errors.pop(row.forecaster)
@@ -110,7 +112,8 @@ def test_distinct_counts_are_close(spark, data_dir):
     sql = f"""
         WITH {LEDGER_CTES}
         SELECT (label, period_start), [
-            count(*), count(DISTINCT product_id), count(DISTINCT store_id), count(DISTINCT order_ref),
+            count(*), count(DISTINCT product_id), count(DISTINCT store_id),
+            count(DISTINCT order_ref),
             (SELECT count(DISTINCT product_id) FROM lines e
              WHERE e.label = l.label AND e.period_start <= l.period_start)
         ] FROM lines l GROUP BY label, period_start"""
@@ -153,7 +156,8 @@ def test_summaries_stay_small_and_accurate_for_large_months(many_lines):
 def test_clusters_are_tighter_than_one_group(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     shares = ", ".join(
-        f"coalesce(sum(sales) FILTER (month(period_start) = {n}), 0) / sum(sales)" for n in range(1, 13)
+        f"coalesce(sum(sales) FILTER (month(period_start) = {n}), 0) / sum(sales)"
+        for n in range(1, 13)
     )
     sql = f"""
         WITH {LEDGER_CTES} SELECT product_id, [{shares}] FROM product_panel
