@@ -72,7 +72,7 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     header = _parse_header(headers[0].header_line if headers else None, path)
     schema = _text_schema(_positions(header)).toDDL()
     fields = F.from_csv("line_text", schema, _READ_DIALECT).alias("fields")
-    parsed = records.where(F.col("line_text") != "").select(fields)
+    parsed = records.where(F.col("line_text") != "").orderBy("file_id", "line_no").select(fields)
     return parsed.select("fields.*").toDF(*_distinct_names(header))
 
 

@@ -28,6 +28,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that the SQL gives over the tables in the folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in a double cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]

@@ -1,8 +1,10 @@
 """Small inputs built by hand, and plain-Python versions of what the library computes."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,15 @@ def panel_of(spark: SparkSession, series: Mapping[str, Sequence[float | None]])
     return spark.createDataFrame(rows, "category string, period_start date, sales double")
 
 
+def read_parts(folder: str) -> list[dict]:
+    """The records of a folder of CSV files, in the order of the files."""
+    rows = []
+    for part in sorted(Path(folder).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def rmse(errors: Iterable[float]) -> float:
     squares = [error * error for error in errors]
     return math.sqrt(sum(squares) / len(squares))
@@ -51,6 +62,7 @@ class PlainTrees:
         if node is None or node.feature_name is None:
             return node.node_value if node else 0.0
         value = row.get(node.feature_name, 0)
+        value = 0 if isinstance(value, str) else value
         is_missing = value is None or math.isnan(value)
         goes_left = node.missing_left if is_missing else value < node.node_value
         return self.worth(tree_no, row, 2 * node_no + (not goes_left))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgertide.errors import MissingInputError
+from ledgertide.errors import SPARK_ERRORS, MissingColumnError, MissingInputError
 from ledgertide.functions.text import split_record
 from ledgertide.jobs.ingest import entries_to_panel, scan_uploads, upload_folder_to_panel
 from ledgertide.sources.csv import read_csv, with_inferred_types, write_csv
@@ -62,6 +62,32 @@ def test_windows_line_ends_are_not_part_of_the_data(spark, tmp_path):
     assert_same_rows(table, [("1", "x\r\ny"), ("2", "z")])
 
 
+def test_unnamed_and_repeated_columns_get_names_of_their_own(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b"\xef\xbb\xbfa,,a,A\r\n1,x,true,\r\n\r\n2\r\n")
+    table = with_inferred_types(read_csv(spark, str(tmp_path / "rows.csv")))
+    assert table.columns == ["a", "Unnamed: 1", "a.1", "A"]
+    assert table.collect() == [(1, "x", True, None), (2, None, None, None)]
+
+
+def test_a_stray_quote_is_part_of_its_field(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('a,b\nFrames 12",1\nTea,2\nFrames 9",3\n')
+    table = read_csv(spark, str(tmp_path / "rows.csv"))
+    assert table.collect() == [('Frames 12"', "1"), ("Tea", "2"), ('Frames 9"', "3")]
+
+
+def test_records_with_line_breaks_keep_their_place_in_the_file(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('a,b\n1,"x\ny"\n2,z\n3,"\n"\n4,z\n')
+    assert [row.a for row in read_csv(spark, str(tmp_path / "rows.csv")).collect()] == list("1234")
+
+
+@pytest.mark.parametrize("field", ["plain", '"two\nlines"'])
+def test_files_with_differing_headers_are_not_mixed_up(spark, tmp_path, field):
+    (tmp_path / "one.csv").write_text(f"a,b\n1,{field}\n")
+    (tmp_path / "two.csv").write_text("b,a\nx,2\n")
+    with pytest.raises((MissingColumnError, *SPARK_ERRORS), match="header"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 def test_malformed_records_are_reported_with_their_place(spark, output):
     files = spark.createDataFrame([(1, "a,b"), (2, None)], "file_id bigint, header_line string")
     texts = ["1,NA", "short", "", '1,"cut off', "1,2,3"]

@@ -1,8 +1,6 @@
 """Lags, trailing means, indicators and the split in time."""
 
-import csv
 import logging
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from ledgertide.operators.features import FeatureSpec, lag_table
 from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY
 from tests.comparing import assert_same_rows
-from tests.samples import month, panel_of
+from tests.samples import month, panel_of, read_parts
 
 RAMPS = {"A": range(10, 90, 10), "B": range(1, 9)}
 
@@ -26,14 +24,6 @@ def as_sales_table(panel):
     return panel.toDF("Category", "Date", "Sales")
 
 
-def read_parts(folder: str) -> list[dict]:
-    rows = []
-    for part in sorted(Path(folder).glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return rows
-
-
 def test_two_ramps(spark):
     table = build_feature_table(panel_of(spark, RAMPS))
     assert table.feature_names == [*FeatureSpec().names, "Category_B"]

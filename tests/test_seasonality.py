@@ -15,7 +15,7 @@ from ledgertide.operators import sketches
 from ledgertide.operators.forecasts import ERROR_QUANTILES
 from ledgertide.plans import forecasts, panels, seasonality
 from ledgertide.plans.inputs import LEDGER_CTES
-from tests.comparing import assert_same_rows, connect
+from tests.comparing import assert_same_rows, fetch
 from tests.samples import month
 
 
@@ -48,11 +48,6 @@ def test_a_strict_report_stops_at_a_malformed_month(spark, sales_csv, output):
         seasonality_report(spark, sales_csv, output, strict=True)
 
 
-def fetch(data_dir, sql):
-    with connect(data_dir) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def assert_within_one_percent_of_rank(row, shares, values):
     ordered, n = sorted(values), len(values)
     for name, share in shares.items():
