@@ -53,18 +53,16 @@ class PlainTrees:
     """A tree model walked one row and one node at a time."""
 
     def __init__(self, nodes: DataFrame, base_score: float) -> None:
-        self.nodes = {(node.tree_no, node.node_no): node for node in nodes.collect()}
+        self.nodes = {(tree_no, node_no): rest for tree_no, node_no, *rest in nodes.collect()}
         self.tree_nos = sorted({tree_no for tree_no, _ in self.nodes})
         self.base_score = base_score
 
     def worth(self, tree_no: int, row: Mapping, node_no: int = 1) -> float:
-        node = self.nodes.get((tree_no, node_no))
-        if node is None or node.feature_name is None:
-            return node.node_value if node else 0.0
-        value = row.get(node.feature_name, 0)
-        value = 0 if isinstance(value, str) else value
-        is_missing = value is None or math.isnan(value)
-        goes_left = node.missing_left if is_missing else value < node.node_value
+        feature, node_value, missing_left = self.nodes.get((tree_no, node_no), (None, 0.0, None))
+        if feature is None:
+            return node_value
+        value = row.get(feature, 0)
+        goes_left = missing_left if value is None or math.isnan(value) else value < node_value
         return self.worth(tree_no, row, 2 * node_no + (not goes_left))
 
     def predict(self, row: Mapping) -> float:

@@ -213,8 +213,8 @@ def data_dir(request):
 def test_the_impact_of_absent_features_against_row_by_row_scoring(spark, data_dir):
     _, model = model_catalog(spark, data_dir).newest_regressor()
     trees = PlainTrees(model.nodes, model.base_score)
-    rows = [row.asDict() for row in read_table(spark, data_dir, "scoring_rows").collect()]
-    rows = [row for row in rows if row["sales_amount"] is not None]
+    numbers = read_table(spark, data_dir, "scoring_rows").drop("footfall")
+    rows = [row.asDict() for row in numbers.dropna(subset="sales_amount").collect()]
     rows = [row for row in rows if math.isfinite(row["sales_amount"])]
     actual = np.array([row["sales_amount"] for row in rows])
     original = np.array([trees.predict(row) for row in rows])
