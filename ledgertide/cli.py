@@ -1,4 +1,4 @@
-"""Run the everyday jobs on CSV input: train, score, seasonality and uploads."""
+"""Run the everyday jobs on CSV input: train, forecast, score, seasonality and uploads."""
 
 import argparse
 import logging
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ledgertide import errors
-from ledgertide.jobs.category_model import train_and_evaluate
+from ledgertide.jobs.category_model import forecast_categories, train_and_evaluate
 from ledgertide.jobs.ingest import upload_folder_to_panel
 from ledgertide.jobs.scoring import PREVIEW_ROWS, batch_score, with_probability_columns
 from ledgertide.jobs.seasonality import seasonality_report
@@ -47,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--quiet", action="store_true", help="report only warnings and errors")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
+    model = argparse.ArgumentParser(add_help=False)
+    model.add_argument("model", help="the folder or file of a saved model")
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("input", help="a CSV file or a folder of them")
     paths.add_argument("output", help="a new folder for the results")
@@ -58,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     train = jobs.add_parser("train", parents=[paths, roles], help="train and evaluate a model")
     train.set_defaults(run=_train)
 
+    ahead = jobs.add_parser("forecast", parents=[model, paths, roles], help="look months ahead")
+    ahead.add_argument("--months", type=int, default=6, help="how many months to forecast")
+    ahead.set_defaults(run=_forecast)
+
     profile = jobs.add_parser("seasonality", parents=[paths, roles], help="profile the year")
     profile.add_argument("--strict", action="store_true", help="stop at a malformed month")
     profile.set_defaults(run=_seasonality)
@@ -65,8 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     uploads = jobs.add_parser("uploads", parents=[paths], help="sum files with differing headers")
     uploads.set_defaults(run=_uploads)
 
-    score = jobs.add_parser("score", help="apply a saved model")
-    score.add_argument("model", help="the folder or file of a saved model")
+    score = jobs.add_parser("score", parents=[model], help="apply a saved model")
     score.add_argument("input", help="a CSV file or a folder of them")
     score.add_argument("output", nargs="?", help="a new folder; without it, show the first rows")
     score.add_argument("--order", nargs="+", default=(), help="the columns that the index follows")
@@ -84,6 +89,12 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     train_and_evaluate(spark, options.input, options.output, _layout(options))
 
 
+def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    forecast_categories(
+        spark, options.model, options.input, options.output, options.months, _layout(options)
+    )
+
+
 def _seasonality(spark: SparkSession, options: argparse.Namespace) -> None:
     seasonality_report(spark, options.input, options.output, options.strict, _layout(options))
 

@@ -59,13 +59,6 @@ def is_date_type(data_type: DataType) -> bool:
     return isinstance(data_type, (DateType, TimestampType, TimestampNTZType))
 
 
-def as_date(value: Column, data_type: DataType, day_first: bool = False) -> Column:
-    """A column of any type as a date; text is parsed and what is unreadable gives null."""
-    if is_date_type(data_type):
-        return value.cast("date")
-    return parse_date(value.cast("string"), day_first)
-
-
 def looks_like_date(text: Column) -> Column:
     """A loose test for finding a date column. Order numbers such as ``QX-2021-7`` pass it too."""
     return text.rlike(_DATE_LIKE)

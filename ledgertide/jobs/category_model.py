@@ -1,4 +1,4 @@
-"""Training, checking and tuning the one regressor that all category series share."""
+"""Training, checking, tuning and using the one regressor that all category series share."""
 
 import logging
 from collections.abc import Sequence
@@ -9,18 +9,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgertide.errors import ModelLoadError
 from ledgertide.functions.numbers import ratio_to_positive, root_mean_square
 from ledgertide.jobs.exports import ROW_KEYS, category_panel, write_feature_csv
 from ledgertide.jobs.scoring import batch_score
 from ledgertide.models.boosting import BoostingSettings
+from ledgertide.models.forecasting import recursive_forecast
 from ledgertide.models.grouped import fit_by_group, predict_by_group
-from ledgertide.models.store import save_model
+from ledgertide.models.store import load_model, model_card, save_model
 from ledgertide.models.training import as_examples, fit_regressor
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.cleaning import SalesLayout
+from ledgertide.operators.encoding import with_indicators
 from ledgertide.operators.feature_table import FeatureTable, build_feature_table
-from ledgertide.operators.features import FeatureSpec
+from ledgertide.operators.features import FeatureSpec, series_tails
 from ledgertide.operators.holdout import HoldoutRule, TimeSplit
+from ledgertide.operators.panel import BY_CATEGORY
 from ledgertide.runtime import materialize, run_together
 from ledgertide.sources.csv import write_csv
 
@@ -101,6 +105,30 @@ def train_and_rescore(
     )
 
 
+def forecast_categories(
+    spark: SparkSession,
+    model_path: str,
+    sales: DataFrame | str,
+    output: str,
+    horizons: int = 6,
+    layout: SalesLayout = SalesLayout(),
+) -> DataFrame:
+    """Forecast the months after a sales table or CSV ends, and write them as CSV to ``output``.
+
+    Features are built with the lags, windows and categories that were saved with the model, not
+    with those that these sales would call for. A category too short for them gets no forecast.
+    """
+    model, card = load_model(spark, model_path), model_card(spark, model_path)
+    if "categories" not in card:
+        raise ModelLoadError(f"The model at {model_path} was not trained on category series.")
+    spec = FeatureSpec(tuple(card["lags"]), tuple(card["windows"]))
+    tails = series_tails(category_panel(spark, sales, layout), BY_CATEGORY, spec)
+    encoded = with_indicators(tails, card["categories"])
+    forecasts = materialize(recursive_forecast(encoded, BY_CATEGORY, model, horizons, spec))
+    write_csv(forecasts.orderBy(*ROW_KEYS), output)
+    return forecasts
+
+
 def compare_with_baselines(
     table: FeatureTable,
     rule: HoldoutRule = HoldoutRule(),

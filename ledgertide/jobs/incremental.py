@@ -8,11 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgertide.operators.features import FeatureSpec, is_warm_up, lag_table, with_features
 from ledgertide.operators.forecasts import current_forecasts
-from ledgertide.operators.panel import BY_PRODUCT, latest_month, monthly_panel
+from ledgertide.operators.panel import BY_PRODUCT, in_series, latest_month, monthly_panel
 from ledgertide.runtime import materialize
 from ledgertide.sources.loaded_table import LoadedTable, by_quarter
 
@@ -35,7 +34,7 @@ _FORECASTS = (
 
 def product_panel_table(spark: SparkSession, path: str) -> LoadedTable:
     """The stored monthly sales per product, with the first and last load behind each month."""
-    return LoadedTable(spark, path, StructType.fromDDL(_PANEL), by_quarter())
+    return LoadedTable(spark, path, _PANEL, by_quarter())
 
 
 def merge_sales_load(table: LoadedTable, load_no: int, load: DataFrame) -> bool:
@@ -72,7 +71,7 @@ def merge_yearly_loads(table: LoadedTable, lines: DataFrame) -> DataFrame:
 
 def product_feature_table(spark: SparkSession, path: str) -> LoadedTable:
     """The stored sales and features per product and month, warm-up months included."""
-    return LoadedTable(spark, path, StructType.fromDDL(_FEATURES), by_quarter())
+    return LoadedTable(spark, path, _FEATURES, by_quarter())
 
 
 def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataFrame:
@@ -111,6 +110,7 @@ def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataF
 
 def refresh_with_latest_month(table: LoadedTable, lines: DataFrame) -> DataFrame:
     """Store the features known when the latest month began, then add what came since."""
+    lines = in_series(lines, BY_PRODUCT)
     is_new = F.to_date("received_at") >= F.lit(latest_month(lines))
     loads = materialize(monthly_panel(lines.withColumn("is_new", is_new), ["is_new", *BY_PRODUCT]))
     table.replace("before latest month", lag_table(loads.where("not is_new"), BY_PRODUCT, _SPEC))
@@ -119,7 +119,7 @@ def refresh_with_latest_month(table: LoadedTable, lines: DataFrame) -> DataFrame
 
 def current_forecast_table(spark: SparkSession, path: str) -> LoadedTable:
     """The stored current forecast per forecaster, store, category and month."""
-    return LoadedTable(spark, path, StructType.fromDDL(_FORECASTS), by_quarter())
+    return LoadedTable(spark, path, _FORECASTS, by_quarter())
 
 
 def merge_forecast_load(table: LoadedTable, load_id: str | int, log_rows: DataFrame) -> bool:

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.dates import calendar_features, month_serial
+from ledgertide.functions.text import named
+from ledgertide.models.alignment import feature_vector
 from ledgertide.models.tree_arrays import as_list_array, as_matrix, summed_worths
 from ledgertide.models.tree_model import TreeModel
-from ledgertide.operators.features import FeatureSpec, features_after, series_tails
-from ledgertide.runtime import materialize
+from ledgertide.operators.features import FeatureSpec, features_after
+from ledgertide.runtime import materialize, task_count
 
 
 def recursive_forecast(
-    panel: DataFrame,
+    tails: DataFrame,
     keys: Sequence[str],
     model: TreeModel,
     horizons: int = 6,
@@ -23,10 +25,13 @@ def recursive_forecast(
 ) -> DataFrame:
     """One ``y_pred`` per series and horizon, each fed back as history before the next is made.
 
-    Features that the spec does not build are zero.
+    ``tails`` comes from ``series_tails``. Columns added to it, such as indicators, are features
+    that stay the same in all months. Any other feature that the spec does not build is zero.
     """
+    if horizons < 1:
+        raise ValueError("A forecast needs a horizon of at least one month.")
     roll_forward = _roll_in_tasks if model.is_broadcast else _roll_by_joins
-    series = roll_forward(series_tails(panel, keys, spec), model, horizons, spec)
+    series = roll_forward(tails, keys, model, horizons, spec)
     ahead = F.col("ahead")
     return series.select("*", F.posexplode("path").alias("ahead", "y_pred")).select(
         *keys,
@@ -37,39 +42,40 @@ def recursive_forecast(
 
 
 def _roll_in_tasks(
-    tails: DataFrame, model: TreeModel, horizons: int, spec: FeatureSpec
+    tails: DataFrame, keys: Sequence[str], model: TreeModel, horizons: int, spec: FeatureSpec
 ) -> DataFrame:
     """Add ``path``, the predictions in order, with all horizons made in one visit to a batch."""
     trees, base_score, names = model.packed_trees, model.base_score, model.split_features
     lags, windows = spec.lags, spec.windows
 
     @F.arrow_udf("array<double>")
-    def forecast_path(oldest_first: pa.Array, first_serial: pa.Array) -> pa.Array:
-        history = list(as_matrix(oldest_first).T)
+    def forecast_path(fixed: pa.Array, oldest_first: pa.Array, first_serial: pa.Array) -> pa.Array:
+        features, history = as_matrix(fixed).copy(), list(as_matrix(oldest_first).T)
         for ahead in range(horizons):
             years, months = np.divmod(first_serial.to_numpy() + ahead - 1, 12)
             built = {"cal_year": years, "cal_month": months + 1}
             built |= {f"lag_{k}": history[-k] for k in lags}
             built |= {f"roll_{w}": sum(history[-w:]) / w for w in windows}
-            features = np.zeros((len(years), len(names)))
             for slot, name in enumerate(names):
-                features[:, slot] = built.get(name, 0.0)
+                features[:, slot] = built.get(name, features[:, slot])
             history.append(base_score + summed_worths(trees.value, features, 1)[:, 0])
         return as_list_array(np.column_stack(history[-horizons:]))
 
-    path = forecast_path(F.reverse("recent"), month_serial(F.col("period_start")))
-    return tails.withColumn("path", path)
+    fixed = feature_vector(tails, names, zeroed=keys)
+    path = forecast_path(fixed, F.reverse("recent"), month_serial(F.col("period_start")))
+    # A row is small but costs many predictions, so the rows are spread over all cores.
+    return tails.repartition(task_count(tails.sparkSession), *keys).withColumn("path", path)
 
 
 def _roll_by_joins(
-    tails: DataFrame, model: TreeModel, horizons: int, spec: FeatureSpec
+    tails: DataFrame, keys: Sequence[str], model: TreeModel, horizons: int, spec: FeatureSpec
 ) -> DataFrame:
     """The same ``path`` for a model too large to broadcast, one horizon after the other."""
     recent = F.col("recent")
     for ahead in range(horizons):
         month = F.add_months("period_start", ahead)
         features = tails.withColumns(calendar_features(month) | features_after(recent, spec))
-        predicted = model.with_prediction(features, zeroed=tails.columns)
+        predicted = model.with_prediction(features, zeroed=keys)
         extended = predicted.withColumn("recent", F.concat(F.array("prediction"), recent))
-        tails = materialize(extended.select(*tails.columns))
+        tails = materialize(extended.select(*map(named, tails.columns)))
     return tails.withColumn("path", F.reverse(F.slice(recent, 1, horizons)))

@@ -44,8 +44,9 @@ def save_model(
 
 
 def model_card(spark: SparkSession, path: str) -> dict[str, Any]:
-    """What ``save_model`` recorded about the model in a folder."""
-    return json.loads(read_text(spark, f"{path}/{_CARD}"))
+    """What ``save_model`` recorded about the model in a folder; nothing for any other model."""
+    card = f"{path}/{_CARD}"
+    return json.loads(read_text(spark, card)) if exists(spark, card) else {}
 
 
 def load_model(spark: SparkSession, path: str, trust_pickle: bool = False) -> Model:
@@ -58,9 +59,9 @@ def load_model(spark: SparkSession, path: str, trust_pickle: bool = False) -> Mo
     try:
         if is_file(spark, path):
             return _load_file(spark, path, trust_pickle)
-        if not exists(spark, f"{path}/{_CARD}"):
-            return MLlibModel(_load_mllib(spark, path))
         card = model_card(spark, path)
+        if not card:
+            return MLlibModel(_load_mllib(spark, path))
         if card["kind"] == "mllib":
             return MLlibModel(_load_mllib(spark, f"{path}/mllib"), card["feature_names"])
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")

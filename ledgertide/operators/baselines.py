@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.functions.numbers import comparable, root_mean_square
-from ledgertide.operators.features import FeatureSpec, feature_rows, features_after, lag_table
+from ledgertide.operators.features import (
+    FeatureSpec,
+    earlier_sales,
+    feature_rows,
+    features_after,
+    is_warm_up,
+)
 from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY, series_histories
 from ledgertide.runtime import materialize
@@ -37,12 +43,13 @@ def baseline_holdout_errors(
 
 def best_baseline(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series, the baseline with the least error over its history, and its next forecast."""
-    latest = Window.partitionBy(*keys).orderBy("period_start").rowsBetween(1 - BASELINES.warm_up, 0)
+    past = F.col("past")
     tested = (
-        lag_table(panel, keys, BASELINES)
-        .withColumn("recent", F.reverse(F.collect_list("sales").over(latest)))
-        .where(~F.col("is_warm_up"))
+        panel.withColumn("past", earlier_sales(keys, BASELINES.warm_up))
+        .withColumns(features_after(past, BASELINES))
+        .where(~is_warm_up(BASELINES))
     )
+    next_values = features_after(F.array_prepend(past, F.col("sales")), BASELINES)
     candidates = [
         _candidate(
             F.lit(method),
@@ -50,9 +57,7 @@ def best_baseline(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
             root_mean_square(F.col("sales") - F.col(method)),
             F.max_by(next_value, "period_start"),
         )
-        for preference, (method, next_value) in enumerate(
-            features_after(F.col("recent"), BASELINES).items()
-        )
+        for preference, (method, next_value) in enumerate(next_values.items())
     ]
     return (
         tested.groupBy(*keys)

@@ -9,12 +9,13 @@ from pyspark.sql.types import StringType, StructField
 
 from ledgertide.errors import MissingColumnError
 from ledgertide.functions.dates import (
-    as_date,
     is_date_type,
     is_year_month,
     looks_like_date,
     month_floor,
+    parse_date,
 )
+from ledgertide.functions.loose_dates import read_tidied, tidied, without_decoration
 from ledgertide.functions.numbers import as_number, finite_or_null, is_finite, sum_or_zero
 from ledgertide.functions.text import named
 from ledgertide.runtime import compute_once
@@ -54,11 +55,22 @@ def sales_lines(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFr
         month = F.col(LEDGER_MONTH)
         dated = measured.where(is_year_month(month))
         return dated.withColumn("period_start", month.try_cast("date")).drop(LEDGER_MONTH)
-    day = as_date(F.col("raw_date"), measured.schema["raw_date"].dataType, layout.day_first)
-    dated = compute_once(measured, period_start=month_floor(day))
+    dated = _with_month(measured, layout.day_first)
     return dated.where(F.col("period_start").isNotNull()).drop("raw_date")
 
 
+def _with_month(rows: DataFrame, day_first: bool) -> DataFrame:
+    """Add the month of ``raw_date``. Only text that no standard form reads is read loosely."""
+    if is_date_type(rows.schema["raw_date"].dataType):
+        return rows.withColumn("period_start", month_floor(F.col("raw_date")))
+    text, day = F.col("raw_date").cast("string"), F.col("_day")
+    rows = compute_once(rows, _day=parse_date(text, day_first))
+    rows = compute_once(rows, _bare=without_decoration(F.when(day.isNull(), text)))
+    rows = compute_once(rows, _tidy=tidied(F.col("_bare")))
+    month = month_floor(F.coalesce(day, read_tidied(F.col("_tidy"), day_first)))
+    return compute_once(rows, period_start=month).drop("_day", "_bare", "_tidy")
+
+
 def with_common_names(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFrame:
     """Every row of the table, narrowed to ``category``, ``sales_amount`` and its unparsed date.
 

@@ -70,15 +70,15 @@ def with_features(
     panel: DataFrame, keys: Sequence[str], spec: FeatureSpec = FeatureSpec()
 ) -> DataFrame:
     """Add the spec's features to every panel row, null where too few months precede."""
+    features = calendar_features(F.col("period_start")) | features_after(F.col("_past"), spec)
+    past = earlier_sales(keys, spec.warm_up)
+    return panel.withColumn("_past", past).withColumns(features).drop("_past")
+
+
+def earlier_sales(keys: Sequence[str], n_months: int) -> Column:
+    """The series' sales in its previous observed months, newest first; null before its start."""
     series = Window.partitionBy(*keys).orderBy("period_start")
-    lags = {f"lag_{k}": F.lag("sales", k).over(series) for k in spec.lags}
-    means = {
-        f"roll_{w}": F.when(
-            F.row_number().over(series) > w, F.avg("sales").over(series.rowsBetween(-w, -1))
-        )
-        for w in spec.windows
-    }
-    return panel.withColumns(calendar_features(F.col("period_start")) | lags | means)
+    return F.array(*[F.lag("sales", back).over(series) for back in range(1, n_months + 1)])
 
 
 def is_warm_up(spec: FeatureSpec = FeatureSpec()) -> Column:

@@ -3,49 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.dates import FIELD, YEAR, DateForm, month_floor
+from ledgertide.functions.dates import DateForm, month_floor
+from ledgertide.functions.loose_dates import (
+    CERTAIN_FORMS,
+    DAY_FIRST,
+    MONTH_FIRST,
+    SEPARATOR,
+    tidied,
+    without_decoration,
+)
 from ledgertide.operators.joins import lookup_join
 from ledgertide.runtime import compute_once, materialize
 
-_MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
-_MONTH_WORD = "(?=[a-z])(?:" + "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)]) + ")"
-
-_WEEKDAY = r"^(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\.?,? +"
-_CLOCK = (
-    r"(?:,? +|t)(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9](?::[0-5]?[0-9](?:\.[0-9]+)?)?"
-    r" *(?:[ap]m|z|[+-][0-9]{2}:?[0-9]{2})?\z"
-)
-_ORDINAL = r"(?<=[0-9])(?:st|nd|rd|th)\b(?: of\b)?"
-_DECORATION = f"{_WEEKDAY}|{_CLOCK}|{_ORDINAL}"
-
-# These forms read the tidied text, in which fields are joined by "-" and a month name is "M<n>".
-_NAMED = f"M{FIELD}"
-_CERTAIN_FORMS = (
-    DateForm("year month day", f"{YEAR}-M?{FIELD}-{FIELD}", "$1-$2-$3"),
-    DateForm("year month", f"{YEAR}-M?{FIELD}", "$1-$2-1"),
-    DateForm("day name year", f"{FIELD}-?{_NAMED}-{YEAR}", "$3-$2-$1"),
-    DateForm("name day year", f"{_NAMED}-{FIELD}-{YEAR}", "$3-$1-$2"),
-    DateForm("month year", f"M?{FIELD}-{YEAR}", "$2-$1-1"),
-    DateForm("yyyyMMdd", "((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})", "$1-$2-$3"),
-    DateForm("yyyyMM", "((?:19|20)[0-9]{2})([0-9]{2})", "$1-$2-1"),
-)
-_MONTH_FIRST = DateForm("month day year", f"{FIELD}-{FIELD}-{YEAR}", "$3-$1-$2")
-_DAY_FIRST = DateForm("day month year", f"{FIELD}-{FIELD}-{YEAR}", "$3-$2-$1")
-
 
 def with_free_form_dates(
     entries: DataFrame, column: str = "order_date", author: str = "store_id"
 ) -> DataFrame:
     """Add ``sale_date``, ``period_start``, ``date_form`` and ``decided_by``; null if unreadable.
 
-    Month names, weekdays, ordinals, clock times, bare digits and any of ``- / .`` or a space
-    between the fields are understood; the year must have four digits. A date such as 3/4/2021
-    follows the majority of the unambiguous dates that the same author wrote with that separator
-    (``author``), else of those of all authors (``table``), else the custom that dotted dates put
-    the day first and others the month (``custom``). Other dates are decided by their ``text``.
+    A date such as 3/4/2021 follows the majority of the unambiguous dates that the same author wrote
+    with that separator (``author``), else of those of all authors (``table``), else the custom that
+    dotted dates put the day first and others the month (``custom``). Other dates are decided by
+    their ``text``.
     """
     readings = materialize(_read_both_ways(entries, column, author))
     month_first, day_first = F.col("_month_first"), F.col("_day_first")
@@ -67,9 +46,9 @@ def with_free_form_dates(
     )
     reading = F.coalesce(
         "_certain",
-        F.when(prefers_day, _labelled(day_first, _DAY_FIRST)),
-        _labelled(month_first, _MONTH_FIRST),
-        _labelled(day_first, _DAY_FIRST),
+        F.when(prefers_day, _labelled(day_first, DAY_FIRST)),
+        _labelled(month_first, MONTH_FIRST),
+        _labelled(day_first, DAY_FIRST),
     )
     decided_by = (
         F.when(F.col("_reading").isNull(), None)
@@ -93,24 +72,15 @@ def with_free_form_dates(
 
 def _read_both_ways(entries: DataFrame, column: str, author: str) -> DataFrame:
     bare, tidy = F.col("_bare"), F.col("_tidy")
-    lowered = F.lower(F.trim(F.coalesce(F.col(column), F.lit(""))))
-    rows = compute_once(entries, _bare=F.regexp_replace(lowered, _DECORATION, ""))
-
-    month_word = F.regexp_extract(bare, _MONTH_WORD, 0)
-    month_no = F.array_position(F.lit([name[:3] for name in _MONTHS]), month_word.substr(1, 3))
-    month_field = F.concat(F.lit("M"), month_no, F.lit("-"))
-    numbered = F.regexp_replace(bare, F.lit(_MONTH_WORD), month_field)
-    numbered = F.when(bare.rlike("[a-z]"), numbered).otherwise(bare)
-    rows = compute_once(rows, _tidy=F.regexp_replace(numbered, "[-/., ]+", "-"))
-
-    certain = [_labelled(form.read(tidy), form) for form in _CERTAIN_FORMS]
-    return rows.select(
+    rows = compute_once(entries, _bare=without_decoration(F.coalesce(F.col(column), F.lit(""))))
+    certain = [_labelled(form.read(tidy), form) for form in CERTAIN_FORMS]
+    return compute_once(rows, _tidy=tidied(bare)).select(
         *entries.columns,
         F.coalesce(F.col(author).cast("string"), F.lit("")).alias("_author"),
-        F.regexp_extract(bare, "[-/., ]", 0).alias("_separator"),
+        F.regexp_extract(bare, SEPARATOR, 0).alias("_separator"),
         F.coalesce(*certain).alias("_certain"),
-        _MONTH_FIRST.read(tidy).alias("_month_first"),
-        _DAY_FIRST.read(tidy).alias("_day_first"),
+        MONTH_FIRST.read(tidy).alias("_month_first"),
+        DAY_FIRST.read(tidy).alias("_day_first"),
     )
 
 

@@ -67,7 +67,7 @@ class HoldoutRule:
         return TimeSplit(ordered[:-length], ordered[-length:])
 
     def split(self, rows: DataFrame) -> TimeSplit:
-        """One cutoff for all rows. Only their distinct months are fetched."""
+        """One cutoff for all rows. Only their distinct calendar months are fetched."""
         months = rows.select("period_start").distinct().collect()
         return self.split_months(row.period_start for row in months)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgertide.jobs import scoring
 from ledgertide.models import alignment, diagnostics, forecasting
 from ledgertide.models.catalog import newest_regressor_entry
+from ledgertide.operators.features import series_tails
 from ledgertide.operators.panel import BY_PRODUCT
 from ledgertide.plans.inputs import ledger_panel, model_catalog
 from ledgertide.runtime import run_folder
@@ -222,6 +223,6 @@ BOOSTING_ERROR_CURVE_SQL = f"""
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product six months ahead by the newest regressor, which is also written as a table."""
     _, model = model_catalog(spark, data_dir).newest_regressor()
-    products = ledger_panel(spark, data_dir, BY_PRODUCT)
+    products = series_tails(ledger_panel(spark, data_dir, BY_PRODUCT), BY_PRODUCT)
     forecasts = forecasting.recursive_forecast(products, BY_PRODUCT, model)
     return write_table(forecasts, run_folder(spark, "recursive-forecast"))

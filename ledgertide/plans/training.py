@@ -26,6 +26,13 @@ def train_export_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_model.train_and_rescore(spark, ledger(spark, data_dir), output)
 
 
+def category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's next six months, by the category model as reloaded from its folder."""
+    output, sales = run_folder(spark, "category-forecast"), ledger(spark, data_dir)
+    category_model.train_and_evaluate(spark, sales, output)
+    return category_model.forecast_categories(spark, f"{output}/model", sales, f"{output}/forecast")
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out month as predicted by a category model retrained just before it."""
     return category_model.walk_forward_backtest(_feature_table(spark, data_dir))

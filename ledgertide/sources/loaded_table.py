@@ -11,6 +11,7 @@ rewritten. Of two writers that start from the same manifest, the second to finis
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -33,30 +34,34 @@ def by_quarter() -> Column:
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The ids of the loads so far, and the data folder of each partition."""
+    """The number of loads so far, the ids on record, and the data folder of each partition."""
 
+    version: int = 0
     load_ids: list[str] = field(default_factory=list)
     folders: dict[int, str] = field(default_factory=dict)
 
-    @property
-    def version(self) -> int:
-        return len(self.load_ids)
-
 
 class LoadedTable:
     """The table at ``path``, divided by ``partition``: a non-null integer expression on its rows.
 
     Every method that applies a load returns False, and does nothing, if it was applied before.
+    All ids stay on record unless ``remembered_loads`` says that only the latest can come again.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition: Column | None = None,
+        remembered_loads: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema.toNullable()
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition = F.lit(0) if partition is None else partition
         self._is_partitioned = partition is not None
+        self._remembered_loads = remembered_loads
         self._last_seen = _Manifest()
 
     def has_load(self, load_id: LoadId) -> bool:
@@ -94,10 +99,10 @@ class LoadedTable:
         """Make ``rows`` the whole content of the partitions into which they fall."""
         return self._commit(self._latest(), load_id, self._placed(rows))
 
-    def append(self, load_no: int, rows: DataFrame) -> bool:
-        """Add the rows as the partition ``load_no``, for tables that are only ever appended to."""
+    def append(self, load_no: int, rows: DataFrame, instead_of: Collection[int] = ()) -> bool:
+        """Add the rows as the partition ``load_no``, which may take the place of earlier ones."""
         placed = rows.select(*self.schema.names, F.lit(load_no).alias(_PART))
-        return self._commit(self._latest(), load_no, placed)
+        return self._commit(self._latest(), load_no, placed, instead_of)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest load no longer uses, for a retention job to remove."""
@@ -132,21 +137,25 @@ class LoadedTable:
         for name in list_names(self.spark, f"{self.path}/data/{folder}"):
             if name.startswith(f"{_PART}="):
                 folders[int(name.removeprefix(f"{_PART}="))] = folder
-        manifest = _Manifest([*base.load_ids, str(load_id)], folders)
+        load_ids = deque([*base.load_ids, str(load_id)], self._remembered_loads)
+        manifest = _Manifest(base.version + 1, list(load_ids), folders)
         text = json.dumps(asdict(manifest))
         publish_text(self.spark, self._manifest_path(manifest.version), text)
         self._last_seen = manifest
         return True
 
     def _latest(self) -> _Manifest:
-        """The newest manifest, found by looking for successors of the one seen last."""
-        version = self._last_seen.version
-        while exists(self.spark, self._manifest_path(version + 1)):
-            version += 1
+        """The newest manifest. Versions have no gaps, so it is found without listing them all."""
+        version, step = self._last_seen.version, 1
+        while step:
+            if exists(self.spark, self._manifest_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
         if version > self._last_seen.version:
             stored = json.loads(read_text(self.spark, self._manifest_path(version)))
             folders = {int(number): folder for number, folder in stored["folders"].items()}
-            self._last_seen = _Manifest(stored["load_ids"], folders)
+            self._last_seen = _Manifest(version, stored["load_ids"], folders)
         return self._last_seen
 
     def _manifest_path(self, version: int) -> str:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgertide.functions.boxplot import FENCES, is_outlier
 from ledgertide.functions.dates import calendar_features
@@ -12,7 +11,7 @@ from ledgertide.operators.panel import latest_month
 from ledgertide.operators.quantiles import box_fences
 from ledgertide.operators.uploads import layouts_by_name, upload_sales
 from ledgertide.sources.loaded_table import LoadedTable
-from ledgertide.streaming.runner import RunningStream, append_to_table, apply_batches
+from ledgertide.streaming.runner import RunningStream, append_to_table, apply_batches, batch_table
 
 _FENCES = "category string, cal_year int, cal_month int, low_fence double, high_fence double"
 
@@ -23,7 +22,7 @@ def ingest_uploads(
     """Clean uploaded records into one sales table.
 
     A date cannot be sought by content before a file is complete, so only files that name their
-    category, measure and date columns give rows.
+    category, measure and date columns give rows. ``files`` is read when the stream starts.
     """
     sales = upload_sales(arriving_lines, layouts_by_name(files)).select(
         "file_id", "line_no", "category", "sale_date", F.col("sales_amount").alias("sales")
@@ -43,7 +42,7 @@ def score_arrivals(
 
     # A model that is applied by joins needs batch operators, so each batch is scored by itself.
     schema = arriving_rows.withColumn("prediction", F.lit(0.0)).select(*columns).schema
-    table = LoadedTable(arriving_rows.sparkSession, f"{folder}/table", schema)
+    table = batch_table(arriving_rows.sparkSession, f"{folder}/table", schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         table.append(batch_id, model.score(batch).select(*columns))
@@ -60,7 +59,7 @@ def alert_on_outliers(
     are stored at the first start, so a resumed stream judges by the same ones. A group without
     history raises no alert.
     """
-    fences = LoadedTable(known_lines.sparkSession, f"{folder}/fences", StructType.fromDDL(_FENCES))
+    fences = LoadedTable(known_lines.sparkSession, f"{folder}/fences", _FENCES)
     if not fences.has_load("start"):
         fences.replace("start", _fences_for_current_year(known_lines))
 

@@ -7,12 +7,13 @@ the versions that win, and looks up only the line ids that it holds.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgertide.functions.numbers import sum_or_zero
 from ledgertide.operators.panel import BY_CATEGORY, in_series
 from ledgertide.sources.loaded_table import LoadedTable
-from ledgertide.streaming.runner import RunningStream, apply_batches
+from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table
+
+BATCHES_PER_FOLD = 200
 
 # Of a line's versions, the greatest in this order is the one that counts.
 _PRECEDENCE = ("received_at", "sales_amount", "period_start", "category")
@@ -32,10 +33,12 @@ def keep_corrected_panel(lines: DataFrame, folder: str, every: str | None = None
     version = F.struct(*_PRECEDENCE).alias("version")
     versions = in_series(lines, BY_CATEGORY).select("line_id", version)
     journal_schema = versions.withColumn("replaced", F.col("version")).schema
-    journal = LoadedTable(spark, f"{folder}/journal", journal_schema)
-    totals = LoadedTable(spark, f"{folder}/table", StructType.fromDDL(_TOTALS))
+    journal = batch_table(spark, f"{folder}/journal", journal_schema)
+    totals = batch_table(spark, f"{folder}/table", _TOTALS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_FOLD == 0:
+            _fold(journal, range(batch_id - BATCHES_PER_FOLD, batch_id))
         journal.append(batch_id, _winning_versions(batch, journal.read()))
         totals.merge(batch_id, _postings(journal.read([batch_id])), _post)
 
@@ -43,6 +46,11 @@ def keep_corrected_panel(lines: DataFrame, folder: str, every: str | None = None
     return RunningStream(query, lambda: totals.read().drop("exact_part", "huge_part"))
 
 
+def _fold(journal: LoadedTable, batch_ids: range) -> None:
+    """Replace many batches' small files with few sorted ones, under a number that no batch has."""
+    journal.append(-batch_ids.stop, journal.read(batch_ids).orderBy("line_id"), batch_ids)
+
+
 def _winning_versions(batch: DataFrame, journal: DataFrame) -> DataFrame:
     """The batch's versions that beat all earlier ones, each with the version it ``replaced``."""
     first_id, last_id = batch.agg(F.min("line_id"), F.max("line_id")).first()

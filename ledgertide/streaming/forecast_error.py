@@ -6,13 +6,12 @@ feed one table of facts, partitioned by quarter, and each batch scores the quart
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgertide.functions.numbers import is_finite, root_mean_square
 from ledgertide.operators.forecasts import SERIES_MONTH, attach_actuals
 from ledgertide.operators.panel import in_series
-from ledgertide.sources.loaded_table import LoadedTable, by_quarter
-from ledgertide.streaming.runner import RunningStream, apply_batches
+from ledgertide.sources.loaded_table import by_quarter
+from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table
 
 _FORECAST = ("forecast_id", "forecaster", "y_pred")
 _ERRORS = "forecaster string, period_start date, n_scored bigint, rmse double"
@@ -28,8 +27,8 @@ def keep_forecast_error(
     sales = in_series(lines, SERIES_MONTH).select(*SERIES_MONTH, amount)
     arrivals = usable.select(*SERIES_MONTH, *_FORECAST).unionByName(sales, allowMissingColumns=True)
 
-    facts = LoadedTable(spark, f"{folder}/facts", arrivals.schema, by_quarter())
-    errors = LoadedTable(spark, f"{folder}/table", StructType.fromDDL(_ERRORS))
+    facts = batch_table(spark, f"{folder}/facts", arrivals.schema, by_quarter())
+    errors = batch_table(spark, f"{folder}/table", _ERRORS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = facts.partitions_of(batch)

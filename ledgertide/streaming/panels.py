@@ -19,8 +19,8 @@ from ledgertide.operators.panel import (
     series_histories,
 )
 from ledgertide.runtime import materialize
-from ledgertide.sources.loaded_table import LoadedTable, by_quarter
-from ledgertide.streaming.runner import RunningStream, apply_batches
+from ledgertide.sources.loaded_table import by_quarter
+from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table
 
 DAYS_UNTIL_CLOSE = 5
 STORE_BUCKETS = 16
@@ -29,7 +29,7 @@ STORE_BUCKETS = 16
 def _keep_totals(
     totals: DataFrame, keys: Sequence[str], partition: Column | None, folder: str, every: str | None
 ) -> RunningStream:
-    table = LoadedTable(totals.sparkSession, f"{folder}/table", totals.schema, partition)
+    table = batch_table(totals.sparkSession, f"{folder}/table", totals.schema, partition)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, materialize(changed), [*keys, "period_start"])
@@ -83,7 +83,7 @@ def keep_series_features(
 
     schema = series_histories(months, BY_STORE_CATEGORY).withColumns(features).schema
     bucket = F.pmod(F.xxhash64("store_id"), store_buckets)
-    table = LoadedTable(lines.sparkSession, f"{folder}/table", schema, bucket)
+    table = batch_table(lines.sparkSession, f"{folder}/table", schema, bucket)
 
     def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
         changed = changed.withColumnRenamed("history", "changed")

@@ -3,8 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from ledgertide.sources.loaded_table import LoadedTable
+
+# Spark repeats no batch but the last, so a stream's tables need not record every batch ever run.
+_REMEMBERED_LOADS = 10
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,13 @@ def append_to_table(rows: DataFrame, folder: str, every: str | None) -> RunningS
     return RunningStream(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
+def batch_table(
+    spark: SparkSession, path: str, schema: StructType | str, partition: Column | None = None
+) -> LoadedTable:
+    """A table whose loads are the batches of one stream."""
+    return LoadedTable(spark, path, schema, partition, _REMEMBERED_LOADS)
+
+
 def apply_batches(
     rows: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:

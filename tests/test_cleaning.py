@@ -97,6 +97,13 @@ def test_names_go_by_priority_and_case_unless_given(spark):
     assert_same_rows(sales_lines(table, given), [("segment", 1, date(2020, 1, 1))])
 
 
+def test_a_sales_table_may_write_its_dates_loosely(spark):
+    texts = ["2021-04-03 10:15", "Apr-2021", "3.4.2021", "3/4/21", "20210403", "3 Apr 99", "soon"]
+    table = spark.createDataFrame([(text, "A", 1) for text in texts], ["Date", "Cat", "Qty"])
+    months = sales_lines(table, SalesLayout(day_first=True)).select("period_start")
+    assert_same_rows(months, [(date(2021, 4, 1),)] * 5 + [(date(1999, 4, 1),)])
+
+
 def test_typed_columns_need_no_parsing(spark):
     table = spark.createDataFrame(
         [(datetime(2020, 1, 31, 23, 59), 7, Decimal("1.25"))],
@@ -125,7 +132,7 @@ def test_free_form_dates_in_many_spellings(spark):
     spellings = [
         "14 Sep 2021", "Sep 14, 2021", "SEPTEMBER 14th 2021", "14th of Sept. 2021", "14-sep-2021",
         "Tuesday, 14 September 2021 9:30 pm", "14Sep2021", "20210914", "14.9.2021", "9/14/2021",
-        "2021.09.14", " 2021-09-14T08:15:00.5+02:00 ", "2021 Sep 14",
+        "2021.09.14", " 2021-09-14T08:15:00.5+02:00 ", "2021 Sep 14", "9/14/21", "14-Sep-21",
     ]
     expected = dict.fromkeys(spellings, date(2021, 9, 14))
     expected |= dict.fromkeys(["Dec-2022", "202212", "12/2022", "2022/12"], date(2022, 12, 1))

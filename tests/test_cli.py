@@ -26,6 +26,12 @@ def test_a_trained_model_scores_its_own_holdout(folder, output):
     assert [row["prediction"] for row in read_parts(output)] == at_training
 
 
+def test_a_trained_model_forecasts_the_coming_months(folder, output):
+    paths = [f"{folder}/trained/model", f"{folder}/sales.csv", output]
+    assert main(["forecast", *paths, "--measure", "Turnover", "--months", "2"]) == 0
+    assert [row["period_start"] for row in read_parts(output)] == ["2022-01-01", "2022-02-01"] * 2
+
+
 def test_scoring_without_an_output_prints_a_preview(folder, capsys):
     assert main(["score", f"{folder}/trained/model", f"{folder}/trained/holdout"]) == 0
     assert "prediction" in capsys.readouterr().out

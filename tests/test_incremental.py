@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgertide.errors import SPARK_ERRORS, WorkspaceError
 from ledgertide.jobs import incremental
@@ -13,13 +12,14 @@ from ledgertide.plans.inputs import ledger_lines
 from ledgertide.sources.loaded_table import LoadedTable
 from ledgertide.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.samples import month
 
 SCHEMA = "key int, value string"
 
 
 @pytest.fixture
 def reopen(spark, output):
-    return lambda: LoadedTable(spark, output, StructType.fromDDL(SCHEMA), F.col("key") % 2)
+    return lambda: LoadedTable(spark, output, SCHEMA, F.col("key") % 2)
 
 
 @pytest.fixture
@@ -87,6 +87,17 @@ def test_refreshed_features_equal_a_rebuild_even_if_repeated(spark, awkward_dir,
     assert_matches_sql(table.read(), PRODUCT_LAG_FEATURES_SQL, awkward_dir)
 
 
+def test_a_month_without_any_product_is_not_the_latest(spark, output):
+    rows = [(1, 0), (1, 1), (None, 2)]
+    lines = spark.createDataFrame(
+        [(product, month(serial), 1.0, month(serial)) for product, serial in rows],
+        "product_id bigint, period_start date, sales_amount double, received_at date",
+    )
+    table = incremental.product_feature_table(spark, output)
+    upserted = incremental.refresh_with_latest_month(table, lines)
+    assert_same_rows(upserted.select("period_start", "change"), [(month(1), "insert")])
+
+
 def test_months_slotted_in_between_stored_ones_move_the_later_lags(spark, awkward_dir, output):
     panel = monthly_panel(ledger_lines(spark, awkward_dir), BY_PRODUCT)
     table = incremental.product_feature_table(spark, output)

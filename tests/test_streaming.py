@@ -13,7 +13,7 @@ from ledgertide.models.catalog import ModelCatalog
 from ledgertide.plans import streams
 from ledgertide.plans.inputs import arriving_ledger_lines, ledger_lines, model_catalog
 from ledgertide.sources.tables import read_table, stream_table
-from ledgertide.streaming import appends, panels
+from ledgertide.streaming import appends, corrections, panels
 from ledgertide.streaming.corrections import keep_corrected_panel
 from ledgertide.streaming.forecast_error import keep_forecast_error
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -72,6 +72,14 @@ def test_ledger_streams_resume_without_losing_or_doubling_rows(spark, deliveries
     deliveries.check(start, ["order_ledger"], sql)
 
 
+def test_folding_the_journal_forgets_no_version(spark, deliveries, monkeypatch):
+    def start(folder):
+        return keep_corrected_panel(arriving_ledger_lines(spark, deliveries.inbox), folder)
+
+    monkeypatch.setattr(corrections, "BATCHES_PER_FOLD", 1)
+    deliveries.check(start, ["order_ledger"], streams.STREAM_CORRECTED_PANEL_SQL)
+
+
 def test_late_sales_revise_the_errors_of_earlier_forecasts(spark, deliveries):
     def start(folder):
         forecasts = stream_table(spark, deliveries.inbox, "forecast_log")

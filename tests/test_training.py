@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgertide.errors import EmptyInputError, ModelLoadError
 from ledgertide.jobs import category_model, series_models
+from ledgertide.models import tree_model
 from ledgertide.models.boosting import BoostingSettings
-from ledgertide.models.store import load_group_model, model_card
+from ledgertide.models.store import load_group_model, model_card, save_model
 from ledgertide.operators.feature_table import build_feature_table
 from ledgertide.operators.features import FeatureSpec, feature_rows
 from ledgertide.operators.panel import BY_PRODUCT, monthly_panel
@@ -122,6 +123,30 @@ def test_training_stops_if_a_side_is_empty(spark, output, n_months):
         category_model.train_and_evaluate(spark, sales_table(spark, {"A": range(n_months)}), output)
 
 
+@pytest.mark.parametrize("broadcast_nodes", [1_000, 0])
+def test_forecasts_use_the_saved_windows_and_categories(
+    spark, tmp_path, output, monkeypatch, broadcast_nodes
+):
+    # One tree adds 100 for the category b.c; the other adds 1, or 2 once roll_2 has reached 50.
+    nodes = [(0, 1, "Category_b.c", 0.5), (0, 2, None, 0.0), (0, 3, None, 100.0)]
+    nodes += [(1, 1, "roll_2", 50.0), (1, 2, None, 1.0), (1, 3, None, 2.0)]
+    table = spark.createDataFrame([(*node, False) for node in nodes], tree_model.NODE_SCHEMA)
+    model, path = tree_model.TreeModel(table, ["roll_2", "Category_b.c"], 0.0), f"{tmp_path}/model"
+    save_model(spark, model, path, lags=[1], windows=[2], categories=["a", "b.c"])
+
+    monkeypatch.setattr(tree_model, "MAX_BROADCAST_NODES", broadcast_nodes)
+    sales = sales_table(spark, {"b.c": [0, 0, 0], "unseen": [60, 60], "too short": [1]})
+    assert_same_rows(
+        category_model.forecast_categories(spark, path, sales, output, horizons=2),
+        [
+            ("b.c", 1, month(3), 101),
+            ("b.c", 2, month(4), 102),
+            ("unseen", 1, month(3), 2),
+            ("unseen", 2, month(4), 1),
+        ],
+    )
+
+
 def test_the_model_is_compared_with_simple_forecasts_on_the_same_rows(spark):
     seasonal = {"A": [100 * (n % 2) for n in range(48)], "flat": [5] * 48}
     table = build_feature_table(panel_of(spark, seasonal))
