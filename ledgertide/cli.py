@@ -11,8 +11,12 @@ from ledgertide.jobs.category_model import forecast_categories, train_and_evalua
 from ledgertide.jobs.ingest import upload_folder_to_panel
 from ledgertide.jobs.scoring import PREVIEW_ROWS, batch_score, with_probability_columns
 from ledgertide.jobs.seasonality import seasonality_report
+from ledgertide.models.boosting import BoostingSettings
 from ledgertide.operators.cleaning import SalesLayout
+from ledgertide.operators.features import FeatureSpec
+from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.session import build_session
+from ledgertide.sources.files import exists
 
 log = logging.getLogger("ledgertide")
 
@@ -34,6 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = {"spark.sql.caseSensitive": "true"}
     spark = SparkSession.getActiveSession() or build_session(options.cores, settings)
     try:
+        if options.output and exists(spark, options.output):
+            raise errors.WorkspaceError(f"{options.output} exists already; name a new folder.")
         options.run(spark, options)
     except errors.LedgertideError as error:
         log.error("%s", error)
@@ -43,50 +49,84 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgertide", description=__doc__)
-    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    parser.add_argument("--cores", type=_positive, help="run on this machine with so many cores")
     parser.add_argument("--quiet", action="store_true", help="report only warnings and errors")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    model = argparse.ArgumentParser(add_help=False)
-    model.add_argument("model", help="the folder or file of a saved model")
-    paths = argparse.ArgumentParser(add_help=False)
-    paths.add_argument("input", help="a CSV file or a folder of them")
-    paths.add_argument("output", help="a new folder for the results")
-    paths.add_argument("--day-first", action="store_true", help="read 3/4/2021 as 3 April")
-    roles = argparse.ArgumentParser(add_help=False)
-    for role in ("category", "measure", "date"):
-        roles.add_argument(f"--{role}", help=f"the {role} column, if it is not to be detected")
-
-    train = jobs.add_parser("train", parents=[paths, roles], help="train and evaluate a model")
+    train = jobs.add_parser("train", help="train a model on category series and evaluate it")
+    _add_sales_arguments(train)
+    _add_training_arguments(train)
     train.set_defaults(run=_train)
 
-    ahead = jobs.add_parser("forecast", parents=[model, paths, roles], help="look months ahead")
-    ahead.add_argument("--months", type=int, default=6, help="how many months to forecast")
-    ahead.set_defaults(run=_forecast)
-
-    profile = jobs.add_parser("seasonality", parents=[paths, roles], help="profile the year")
-    profile.add_argument("--strict", action="store_true", help="stop at a malformed month")
-    profile.set_defaults(run=_seasonality)
+    forecast = jobs.add_parser("forecast", help="forecast the coming months with a trained model")
+    forecast.add_argument("model", help="the model folder that train wrote")
+    _add_sales_arguments(forecast)
+    forecast.add_argument("--months", type=_positive, default=6, help="how far to look ahead")
+    forecast.set_defaults(run=_forecast)
 
-    uploads = jobs.add_parser("uploads", parents=[paths], help="sum files with differing headers")
-    uploads.set_defaults(run=_uploads)
-
-    score = jobs.add_parser("score", parents=[model], help="apply a saved model")
+    score = jobs.add_parser("score", help="apply a saved model to feature rows")
+    score.add_argument("model", help="the folder or file of a saved model")
     score.add_argument("input", help="a CSV file or a folder of them")
     score.add_argument("output", nargs="?", help="a new folder; without it, show the first rows")
     score.add_argument("--order", nargs="+", default=(), help="the columns that the index follows")
     score.add_argument("--no-index", action="store_true", help="do not write the row index")
     score.add_argument("--trust-pickle", action="store_true", help="allow a pickled model")
     score.set_defaults(run=_score)
+
+    seasonality = jobs.add_parser("seasonality", help="profile sales by calendar month")
+    _add_sales_arguments(seasonality)
+    seasonality.add_argument("--strict", action="store_true", help="stop at a malformed month")
+    seasonality.set_defaults(run=_seasonality)
+
+    uploads = jobs.add_parser("uploads", help="sum files with differing headers by month")
+    _add_file_arguments(uploads)
+    uploads.set_defaults(run=_uploads)
     return parser
 
 
+def _add_file_arguments(job: argparse.ArgumentParser) -> None:
+    job.add_argument("input", help="a CSV file or a folder of them")
+    job.add_argument("output", help="a new folder for the results")
+    job.add_argument("--day-first", action="store_true", help="read 3/4/2021 as 3 April")
+
+
+def _add_sales_arguments(job: argparse.ArgumentParser) -> None:
+    _add_file_arguments(job)
+    job.add_argument("--date-format", help="the only form of date to accept, such as dd.MM.yyyy")
+    for role in ("category", "measure", "date"):
+        job.add_argument(f"--{role}", help=f"the {role} column, if it is not to be detected")
+
+
+def _add_training_arguments(job: argparse.ArgumentParser) -> None:
+    count, counts = {"type": _positive}, {"type": _positive, "nargs": "+"}
+    job.add_argument("--lags", **counts, default=FeatureSpec.lags, help="months to look back")
+    job.add_argument("--windows", **counts, default=FeatureSpec.windows, help="months to average")
+    job.add_argument("--holdout", **count, default=HoldoutRule.max_months, help="months at most")
+    job.add_argument("--trees", **count, default=BoostingSettings.trees, help="how many to grow")
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number above zero")
+    return int(text)
+
+
 def _layout(options: argparse.Namespace) -> SalesLayout:
-    return SalesLayout(options.category, options.measure, options.date, options.day_first)
+    return SalesLayout(
+        options.category, options.measure, options.date, options.day_first, options.date_format
+    )
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    train_and_evaluate(spark, options.input, options.output, _layout(options))
+    train_and_evaluate(
+        spark,
+        options.input,
+        options.output,
+        _layout(options),
+        FeatureSpec(tuple(options.lags), tuple(options.windows)),
+        HoldoutRule(max_months=options.holdout),
+        BoostingSettings(trees=options.trees),
+    )
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -40,7 +40,7 @@ class TooLargeError(LedgertideError):
 
 
 class WorkspaceError(LedgertideError):
-    """There is no shared folder to work in, or another writer got to a table first."""
+    """There is no shared folder to work in, or a path to be written is already taken."""
 
 
 class ZeroFilledWarning(UserWarning):

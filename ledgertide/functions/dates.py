@@ -16,29 +16,45 @@ _DATE_LIKE = r"[0-9]{2}[-/][0-9]"
 
 
 class DateForm(NamedTuple):
-    """One way of writing a date: a pattern for the whole text, and its groups in ISO order."""
+    """One way of writing a date: a pattern for the whole text, and its groups in ISO order.
+
+    A form that is ISO already, and so can be cast as it stands, needs no order.
+    """
 
     name: str
     pattern: str
-    iso_order: str
+    iso_order: str | None = None
+
+    @property
+    def _whole(self) -> str:
+        return rf"^ *+{self.pattern} *+\z"
+
+    def fits(self, text: Column) -> Column:
+        """Whether the text, but for padding, has the shape of this form."""
+        return text.rlike(self._whole)
 
     def read(self, text: Column) -> Column:
         """The date, or null unless the text has this form and names a day that exists."""
-        whole = rf"^ *+{self.pattern} *+\z"
-        iso_text = F.regexp_replace(text, whole, self.iso_order)
-        return F.when(text.rlike(whole), iso_text.try_cast("date"))
+        iso_text = F.regexp_replace(text, self._whole, self.iso_order) if self.iso_order else text
+        return F.when(self.fits(text), iso_text.try_cast("date"))
 
 
-YEAR_FIRST_FORMS = (
-    DateForm("yyyy-M-d H:m:s", f"{YEAR}-{FIELD}-{FIELD}[ T]{_TIME}", "$1-$2-$3"),
-    DateForm("yyyy-M-d", f"{YEAR}-{FIELD}-{FIELD}", "$1-$2-$3"),
-    DateForm("yyyy-M", f"{YEAR}-{FIELD}", "$1-$2-1"),
+YEAR_SLASH_FORMS = (
     DateForm("yyyy/M/d", f"{YEAR}/{FIELD}/{FIELD}", "$1-$2-$3"),
     DateForm("yyyy/M", f"{YEAR}/{FIELD}", "$1-$2-1"),
 )
 MONTH_FIRST_FORM = DateForm("M/d/yyyy", f"{FIELD}/{FIELD}/{YEAR}", "$3-$1-$2")
 DAY_FIRST_FORM = DateForm("d/M/yyyy", f"{FIELD}/{FIELD}/{YEAR}", "$3-$2-$1")
-DATE_FORMS = (*YEAR_FIRST_FORMS, MONTH_FIRST_FORM, DAY_FIRST_FORM)
+DATE_FORMS = (
+    DateForm("yyyy-M-d H:m:s", f"{YEAR}-{FIELD}-{FIELD}[ T]{_TIME}"),
+    DateForm("yyyy-M-d", f"{YEAR}-{FIELD}-{FIELD}"),
+    DateForm("yyyy-M", f"{YEAR}-{FIELD}"),
+    *YEAR_SLASH_FORMS,
+    MONTH_FIRST_FORM,
+    DAY_FIRST_FORM,
+)
+# The first three forms are by far the most common, and this reads them with a single match.
+_ANY_ISO_FORM = DateForm("yyyy-M[-d[ H:m:s]]", f"{YEAR}-{FIELD}(?:-{FIELD}(?:[ T]{_TIME})?)?")
 
 
 def parse_date(text: Column, day_first: bool | Column = False) -> Column:
@@ -47,7 +63,7 @@ def parse_date(text: Column, day_first: bool | Column = False) -> Column:
     ``day_first`` only settles slashed dates that can be read both ways.
     """
     return F.coalesce(
-        *[form.read(text) for form in YEAR_FIRST_FORMS],
+        *[form.read(text) for form in (_ANY_ISO_FORM, *YEAR_SLASH_FORMS)],
         F.when(F.lit(day_first), DAY_FIRST_FORM.read(text)),
         MONTH_FIRST_FORM.read(text),
         DAY_FIRST_FORM.read(text),

@@ -55,7 +55,7 @@ def null_if_missing(text: Column, tokens: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether a line has an odd number of double quotes, as no complete CSV record has."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
 
 
 def is_well_quoted(record: Column) -> Column:

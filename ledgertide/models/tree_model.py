@@ -24,6 +24,7 @@ from ledgertide.models.tree_arrays import (
     tree_worths,
 )
 from ledgertide.operators.joins import lookup_join, salted_join
+from ledgertide.runtime import materialize
 
 MAX_BROADCAST_NODES = 2_000_000
 
@@ -126,7 +127,8 @@ class TreeModel:
         vector = feature_vector(rows, self.split_features, zeroed)
         n_scores = max(1, self.n_classes)
         if not self.is_broadcast:
-            return self._with_scores_by_join(rows.withColumn("_vector", vector), n_scores)
+            vectors = materialize(rows.withColumn("_vector", vector))
+            return self._with_scores_by_join(vectors, n_scores)
         trees, base_score = self.packed_trees, self.base_score
 
         @F.arrow_udf("array<double>")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertide.functions.dates import month_serial
 from ledgertide.functions.numbers import comparable, root_mean_square
 from ledgertide.operators.features import (
     FeatureSpec,
@@ -21,6 +22,7 @@ from ledgertide.runtime import materialize
 BASELINES = FeatureSpec(lags=(1,), windows=(3, 6))
 SMOOTHING_ALPHAS = tuple(tenths / 10 for tenths in range(1, 10))
 MIN_SMOOTHED_MONTHS = 3
+INTERMITTENT_ALPHA = 0.2
 
 
 def baseline_holdout_errors(
@@ -100,6 +102,38 @@ def exponential_smoothing(
     )
 
 
+def intermittent_forecast(
+    panel: DataFrame, keys: Sequence[str], alpha: float = INTERMITTENT_ALPHA
+) -> DataFrame:
+    """Per series, the sales to expect in a calendar month, months without any included.
+
+    The other forecasts see only observed months, and so overstate a series that sells now and
+    then. Croston's method smooths the ``size`` of a selling month and the ``interval`` between
+    such months apart; the ``forecast`` is their ratio. It takes two observed months.
+    """
+    history, n_months = F.col("history"), F.size("history")
+
+    def state_of(month: Column, size: Column, interval: Column) -> Column:
+        serial = month_serial(month["period_start"])
+        return F.struct(serial.alias("serial"), size.alias("size"), interval.alias("interval"))
+
+    def step(state: Column, month: Column) -> Column:
+        waited = month_serial(month["period_start"]) - state["serial"]
+        size, interval = state["size"], F.coalesce(state["interval"], waited)
+        return state_of(
+            month, size + alpha * (month["sales"] - size), interval + alpha * (waited - interval)
+        )
+
+    start = state_of(history[0], history[0]["sales"], F.lit(None).cast("double"))
+    return (
+        series_histories(panel, keys)
+        .where(n_months > 1)
+        .withColumn("last", F.aggregate(F.slice(history, 2, n_months), start, step))
+        .select(*keys, n_months.cast("bigint").alias("n_months"), "last.size", "last.interval")
+        .withColumn("forecast", F.col("size") / F.col("interval"))
+    )
+
+
 def _smoothing_state(level: Column, squares: Column) -> Column:
     return F.struct(level.alias("level"), squares.alias("squares"))
 

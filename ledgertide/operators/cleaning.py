@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -35,12 +35,17 @@ _LEDGER_DETAILS = ("line_id", "order_ref", "store_id", "product_id", "received_a
 
 @dataclass(frozen=True)
 class SalesLayout:
-    """Which columns of a sales table play which role. Roles left at None are detected."""
+    """Which columns of a sales table play which role. Roles left at None are detected.
+
+    Dates are read in any form, with ``day_first`` settling the ambiguous ones. A ``date_format``
+    in Spark's notation, such as ``dd.MM.yyyy``, admits that form alone.
+    """
 
     category: str | None = None
     measure: str | None = None
     date: str | None = None
     day_first: bool = False
+    date_format: str | None = None
 
 
 def sales_lines(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFrame:
@@ -55,19 +60,21 @@ def sales_lines(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFr
         month = F.col(LEDGER_MONTH)
         dated = measured.where(is_year_month(month))
         return dated.withColumn("period_start", month.try_cast("date")).drop(LEDGER_MONTH)
-    dated = _with_month(measured, layout.day_first)
+    dated = _with_month(measured, layout)
     return dated.where(F.col("period_start").isNotNull()).drop("raw_date")
 
 
-def _with_month(rows: DataFrame, day_first: bool) -> DataFrame:
+def _with_month(rows: DataFrame, layout: SalesLayout) -> DataFrame:
     """Add the month of ``raw_date``. Only text that no standard form reads is read loosely."""
     if is_date_type(rows.schema["raw_date"].dataType):
         return rows.withColumn("period_start", month_floor(F.col("raw_date")))
     text, day = F.col("raw_date").cast("string"), F.col("_day")
-    rows = compute_once(rows, _day=parse_date(text, day_first))
+    if layout.date_format:
+        return compute_once(rows, period_start=month_floor(F.try_to_date(text, layout.date_format)))
+    rows = compute_once(rows, _day=parse_date(text, layout.day_first))
     rows = compute_once(rows, _bare=without_decoration(F.when(day.isNull(), text)))
     rows = compute_once(rows, _tidy=tidied(F.col("_bare")))
-    month = month_floor(F.coalesce(day, read_tidied(F.col("_tidy"), day_first)))
+    month = month_floor(F.coalesce(day, read_tidied(F.col("_tidy"), layout.day_first)))
     return compute_once(rows, period_start=month).drop("_day", "_bare", "_tidy")
 
 
@@ -85,6 +92,8 @@ def with_common_names(table: DataFrame, layout: SalesLayout = SalesLayout()) ->
     category = fields[_require(fields, "category", layout.category, (*CATEGORY_NAMES, "category"))]
     measure = fields[_require(fields, "measure", layout.measure, (*MEASURE_NAMES, "sales_amount"))]
     amount = as_number(F.col(measure.name), measure.dataType)
+    if isinstance(measure.dataType, StringType):
+        numbered, amount = compute_once(numbered, _amount=amount), F.col("_amount")
 
     date_names = (*DATE_NAMES, LEDGER_MONTH)
     if layout.date or any(name in fields for name in date_names):
@@ -148,6 +157,22 @@ def _date_by_content(measured: DataFrame) -> int:
     return leftmost.column_no - 1
 
 
+def category_variants(lines: DataFrame) -> DataFrame:
+    """Categories that differ from a commoner one only in case, padding or Unicode form.
+
+    Each forms a series of its own, whose sales are missing from that of its ``usual_spelling``.
+    """
+    same_name = Window.partitionBy(F.collate(F.trim("category"), "UNICODE_CI"))
+    usual = F.first("category").over(same_name.orderBy(F.desc("n_rows"), "category"))
+    return (
+        lines.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count("*").alias("n_rows"), F.sum("sales_amount").alias("sales"))
+        .select("category", usual.alias("usual_spelling"), "n_rows", "sales")
+        .where(F.col("category") != F.col("usual_spelling"))
+    )
+
+
 def year_month_violations(ledger: DataFrame) -> DataFrame:
     """Each malformed ``year_month`` of the ledger, with its rows, first line and sales at stake."""
     is_valid = F.coalesce(is_year_month(F.col(LEDGER_MONTH)), F.lit(False))

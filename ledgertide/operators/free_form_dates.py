@@ -1,9 +1,9 @@
 """Dates in whatever form people keyed them, with the order of day and month found by vote."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.dates import DateForm, month_floor
+from ledgertide.functions.dates import month_floor
 from ledgertide.functions.loose_dates import (
     CERTAIN_FORMS,
     DAY_FIRST,
@@ -28,62 +28,63 @@ def with_free_form_dates(
     """
     readings = materialize(_read_both_ways(entries, column, author))
     month_first, day_first = F.col("_month_first"), F.col("_day_first")
-
-    # A vote above zero is for the day first. The separator is one of five characters or none.
-    votes = readings.groupBy("_author", "_separator").agg(
-        (F.count(day_first) - F.count(month_first)).alias("_author_vote")
-    )
-    one_row_per_separator = votes.groupBy("_separator").agg(F.sum("_author_vote").alias("_vote"))
-    votes = votes.join(F.broadcast(one_row_per_separator), "_separator")
     author_vote = F.when(F.col(author).isNotNull(), F.col("_author_vote"))
-    vote = F.col("_vote")
+    table_vote, sale_date = F.col("_table_vote"), F.col("sale_date")
 
-    is_ambiguous = F.coalesce(month_first != day_first, F.lit(False))
     prefers_day = (
         F.when(author_vote != 0, author_vote > 0)
-        .when(vote != 0, vote > 0)
+        .when(table_vote != 0, table_vote > 0)
         .otherwise(F.col("_separator") == ".")
     )
-    reading = F.coalesce(
-        "_certain",
-        F.when(prefers_day, _labelled(day_first, DAY_FIRST)),
-        _labelled(month_first, MONTH_FIRST),
-        _labelled(day_first, DAY_FIRST),
+    reading = F.coalesce("_certain", F.when(prefers_day, day_first), month_first, day_first)
+    date_form = (
+        F.when(F.col("_certain").isNotNull(), F.col("_certain_form"))
+        .when(sale_date == month_first, MONTH_FIRST.name)
+        .when(sale_date == day_first, DAY_FIRST.name)
     )
     decided_by = (
-        F.when(F.col("_reading").isNull(), None)
-        .when(~is_ambiguous, "text")
+        F.when(sale_date.isNull(), None)
+        .when(F.coalesce(month_first == day_first, F.lit(True)), "text")
         .when(author_vote != 0, "author")
-        .when(vote != 0, "table")
+        .when(table_vote != 0, "table")
         .otherwise("custom")
     )
     return (
-        lookup_join(readings, votes, ["_author", "_separator"])
-        .withColumn("_reading", reading)
+        lookup_join(readings, _votes(readings), ["_author", "_separator"])
+        .withColumn("sale_date", reading)
         .select(
             *entries.columns,
-            "_reading.sale_date",
-            month_floor(F.col("_reading.sale_date")).alias("period_start"),
-            "_reading.date_form",
+            sale_date,
+            month_floor(sale_date).alias("period_start"),
+            date_form.alias("date_form"),
             decided_by.alias("decided_by"),
         )
     )
 
 
 def _read_both_ways(entries: DataFrame, column: str, author: str) -> DataFrame:
+    """Add the date if its form leaves no doubt, and else its reading under either order."""
     bare, tidy = F.col("_bare"), F.col("_tidy")
     rows = compute_once(entries, _bare=without_decoration(F.coalesce(F.col(column), F.lit(""))))
-    certain = [_labelled(form.read(tidy), form) for form in CERTAIN_FORMS]
-    return compute_once(rows, _tidy=tidied(bare)).select(
+    rows = compute_once(rows, _tidy=tidied(bare))
+    rows = compute_once(rows, _certain=F.coalesce(*[form.read(tidy) for form in CERTAIN_FORMS]))
+    form_names = [F.when(form.fits(tidy), form.name) for form in CERTAIN_FORMS]
+    return rows.select(
         *entries.columns,
         F.coalesce(F.col(author).cast("string"), F.lit("")).alias("_author"),
         F.regexp_extract(bare, SEPARATOR, 0).alias("_separator"),
-        F.coalesce(*certain).alias("_certain"),
+        "_certain",
+        F.coalesce(*form_names).alias("_certain_form"),
         MONTH_FIRST.read(tidy).alias("_month_first"),
         DAY_FIRST.read(tidy).alias("_day_first"),
     )
 
 
-def _labelled(day: Column, form: DateForm) -> Column:
-    reading = F.struct(day.alias("sale_date"), F.lit(form.name).alias("date_form"))
-    return F.when(day.isNotNull(), reading)
+def _votes(readings: DataFrame) -> DataFrame:
+    """Per author and separator, and for the whole table, how many more dates need the day first."""
+    votes = readings.groupBy("_author", "_separator").agg(
+        (F.count("_day_first") - F.count("_month_first")).alias("_author_vote")
+    )
+    # The separator is one of five characters, or none.
+    six_at_most = votes.groupBy("_separator").agg(F.sum("_author_vote").alias("_table_vote"))
+    return votes.join(F.broadcast(six_at_most), "_separator")

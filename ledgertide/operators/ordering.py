@@ -35,6 +35,8 @@ def with_places(
     materialization that ``places_to_index`` needs.
     """
     if order:
+        # Ties go by the partition that a row comes from, so equal rows can fill several slices.
+        rows, order = rows.withColumn(_PLACE, F.spark_partition_id()), [*order, _PLACE]
         layout = [n_slices, *order] if n_slices else order
         rows = rows.repartitionByRange(*layout).sortWithinPartitions(*order)
     place = F.struct(

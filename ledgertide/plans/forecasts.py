@@ -205,3 +205,26 @@ EXPONENTIAL_SMOOTHING_FIT_SQL = f"""
     FROM smoothed WHERE month_no = n_months
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY round(rmse, 6), alpha) = 1
 """
+
+
+def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's expected sales per calendar month, allowing for months without any."""
+    return baselines.intermittent_forecast(ledger_panel(spark, data_dir, BY_PRODUCT), BY_PRODUCT)
+
+
+INTERMITTENT_DEMAND_FORECAST_SQL = f"""
+    WITH {LEDGER_CTES},
+    steps AS (
+        SELECT *, date_diff('month', lag(period_start) OVER series, period_start)::DOUBLE AS waited
+        FROM product_panel WINDOW series AS (PARTITION BY product_id ORDER BY period_start)
+    )
+    SELECT product_id, len(sizes) AS n_months,
+           list_reduce(sizes, lambda level, x: 0.8 * level + 0.2 * x) AS size,
+           list_reduce(waits[2:], lambda level, x: 0.8 * level + 0.2 * x) AS "interval",
+           size / "interval" AS forecast
+    FROM (
+        SELECT product_id, list(sales ORDER BY period_start) AS sizes,
+               list(waited ORDER BY period_start) AS waits
+        FROM steps GROUP BY 1 HAVING count(*) > 1
+    )
+"""

@@ -65,6 +65,23 @@ YEAR_MONTH_VIOLATIONS_SQL = """
 """
 
 
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a category's sales over several series."""
+    return cleaning.category_variants(ledger_lines(spark, data_dir))
+
+
+CATEGORY_VARIANTS_SQL = f"""
+    WITH {LEDGER_CTES}
+    SELECT category, first(category) OVER same_name AS usual_spelling,
+           count(*) AS n_rows, sum(sales_amount) AS sales
+    FROM lines WHERE category IS NOT NULL GROUP BY 1
+    WINDOW same_name AS (
+        PARTITION BY nfc_normalize(lower(trim(category, ' '))) ORDER BY count(*) DESC, category
+    )
+    QUALIFY category <> usual_spelling
+"""
+
+
 def detect_date_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ledger columns would pass for the date if its name were unknown; the leftmost wins."""
     measured = ledger(spark, data_dir).where(is_finite(F.col("sales_amount")))

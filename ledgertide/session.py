@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, which wide CSV tables would otherwise run into.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A stream checkpoints a little in every batch, which Spark then tidies up by itself.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes plans much slower to build.

@@ -31,19 +31,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, verbatim: Collection[str] = (), multi_line: bool | None = None
+    spark: SparkSession,
+    path: str,
+    verbatim: Collection[str] = (),
+    multi_line: bool | None = None,
+    keep_order: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, with every column as text.
 
     Missing-value tokens become null except in the ``verbatim`` columns. ``multi_line`` says whether
     fields may hold line breaks; if it is not given, a scan finds out. Either way a large file is
-    divided among tasks. A column without a name is called ``Unnamed: <position>``, and a name
-    that repeats gets ``.1``, ``.2`` and so on.
+    divided among tasks, but with line breaks it takes a sort to ``keep_order``. A column without a
+    name is called ``Unnamed: <position>``, and a name that repeats gets ``.1``, ``.2`` and so on.
     """
     lines = spark.read.text(require_input(spark, path))
     if multi_line is None:
         multi_line = not lines.where(has_odd_quotes(F.col("value"))).isEmpty()
-    table = _read_records(spark, path) if multi_line else _read_lines(spark, path)
+    table = _read_records(spark, path, keep_order) if multi_line else _read_lines(spark, path)
 
     # Columns are taken by position, since Spark cannot tell names apart that differ only in case.
     numbered, tokens = _numbered(table), missing_tokens()
@@ -64,7 +68,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, schema).toDF(*_distinct_names(header))
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
+def _read_records(spark: SparkSession, path: str, keep_order: bool) -> DataFrame:
     files, records = read_upload_folder(spark, path)
     headers = files.select("header_line").dropna().distinct().take(2)
     if len(headers) > 1:
@@ -72,8 +76,10 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     header = _parse_header(headers[0].header_line if headers else None, path)
     schema = _text_schema(_positions(header)).toDDL()
     fields = F.from_csv("line_text", schema, _READ_DIALECT).alias("fields")
-    parsed = records.where(F.col("line_text") != "").orderBy("file_id", "line_no").select(fields)
-    return parsed.select("fields.*").toDF(*_distinct_names(header))
+    records = records.where(F.col("line_text") != "")
+    if keep_order:
+        records = records.orderBy("file_id", "line_no")
+    return records.select(fields).select("fields.*").toDF(*_distinct_names(header))
 
 
 def _parse_header(record: str | None, path: str) -> list[str]:
@@ -119,5 +125,5 @@ def with_inferred_types(table: DataFrame, keep_as_text: Collection[str] = ()) ->
 
 
 def table_or_csv(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """The DataFrame itself, or the text of the CSV at that path."""
-    return source if isinstance(source, DataFrame) else read_csv(spark, source)
+    """The DataFrame itself, or the text of the CSV at that path with its rows in any order."""
+    return source if isinstance(source, DataFrame) else read_csv(spark, source, keep_order=False)

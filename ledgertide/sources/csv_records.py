@@ -1,11 +1,12 @@
 """CSV files read as raw records, for files with differing headers or line breaks in their fields.
 
 Spark's CSV reader wants one header for all files, and reads a file with line breaks in its fields
-in a single task. Here files are read as text instead, so that a large one is divided among tasks,
-and the lines of each broken record are put together afterwards.
+in a single task. Here files are read as text instead, so that a large one is divided among tasks.
+Only the lines of records that span several are shuffled, to be put together again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.text import CSV_FIELD, QUOTED_TEXT, has_odd_quotes
@@ -18,9 +19,6 @@ from ledgertide.sources.files import require_input
 _OPENS = rf'^(?:{CSV_FIELD},)*+"{QUOTED_TEXT}\z'
 _CLOSES = rf'^{QUOTED_TEXT}"(?:,{CSV_FIELD})*+\r?\z'
 
-# A stretch runs from one line with an odd number of quotes up to the next.
-_STRETCH = ("file_id", "stretch_no")
-
 
 def read_upload_folder(
     spark: SparkSession, folder: str, day_first: bool = False
@@ -31,84 +29,85 @@ def read_upload_folder(
     which a record starts.
     """
     source = spark.read.text(require_input(spark, folder), lineSep="\n")
-    text = source.select(
-        _file_id("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("text"),
-    )
-    records = materialize(_as_records(_number_lines(text)))
+    records = _as_records(_numbered_lines(source))
     headers = records.where(F.col("line_no") == 0).select(
         "file_id", F.col("line_text").alias("header_line")
     )
 
     # An empty file has no line, so only the listing that Spark made for the scan knows of it.
-    listing = spark.createDataFrame([(path,) for path in source.inputFiles()], "file_name string")
+    names = pa.array(source.inputFiles(), pa.string())
+    listing = spark.createDataFrame(pa.table({"file_name": names}))
     files = listing.select(_file_id("file_name"), "file_name", F.lit(day_first).alias("day_first"))
     return files.join(headers, "file_id", "left"), records.where(F.col("line_no") > 0)
 
 
 def _file_id(path_column: str) -> Column:
     """A hash that is the same for ``file:/a`` and ``file:///a``, as Spark writes both."""
-    return F.xxhash64(F.regexp_replace(path_column, ":/+", ":/")).alias("file_id")
+    return F.xxhash64(F.replace(path_column, F.lit(":///"), F.lit(":/"))).alias("file_id")
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Give every line its ``line_no`` and ``stretch_no`` within its file."""
-    counts = {"lines": F.lit(1), "odd": has_odd_quotes(F.col("text")).cast("int")}
-    counted = with_running_totals(
-        text.withColumns(counts), ["file_id"], ["block", "serial"], list(counts)
-    )
-    return materialize(
-        counted.select(
-            "file_id",
-            (F.col("lines_running") - 1).alias("line_no"),
-            F.col("odd_running").alias("stretch_no"),
-            (F.col("odd") == 1).alias("is_odd"),
-            "text",
+def _numbered_lines(source: DataFrame) -> DataFrame:
+    """Every line's ``text`` and ``line_no``: its place in its block, after the earlier blocks."""
+    lines = materialize(
+        source.select(
+            _file_id("_metadata.file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("text"),
         )
     )
+    up_to_block = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block"))
+    blocks = (
+        lines.groupBy("file_id", "block")
+        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+        .withColumn("shift", up_to_block - F.col("n_lines") - F.col("first_serial"))
+    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lookup_join(lines, blocks, ["file_id", "block"]).select("file_id", line_no, "text")
 
 
 def _as_records(lines: DataFrame) -> DataFrame:
     """One row per record, numbered by its first line and without a carriage return at its end."""
-    # A record's last line is the first of the next stretch.
-    both_stretches = F.explode(F.array("stretch_no", F.col("stretch_no") + 1))
-    spans = _broken_records(lines).withColumn("stretch_no", both_stretches)
-    placed = lookup_join(lines, spans, _STRETCH, "left")
+    members = _broken_records(lines).select(
+        "file_id", "first_line", F.explode(F.sequence("first_line", "last_line")).alias("line_no")
+    )
+    placed = lookup_join(lines, members, ["file_id", "line_no"], "left")
 
-    is_part = F.coalesce(F.col("line_no") <= F.col("last_line"), F.lit(False))
+    is_part = F.col("first_line").isNotNull()
     parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     mended = placed.where(is_part).groupBy("file_id", "first_line").agg(F.array_join(parts, "\n"))
-    records = placed.where(~is_part).select("file_id", "line_no", "text").union(mended)
-    line_text = F.regexp_replace("text", r"\r\z", "")
+    records = placed.where(~is_part).select("file_id", "line_no", "text").union(materialize(mended))
+    text = F.col("text")
+    line_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select("file_id", "line_no", line_text.alias("line_text"))
 
 
 def _broken_records(lines: DataFrame) -> DataFrame:
-    """The stretch, ``first_line`` and ``last_line`` of each record that spans several lines.
+    """The ``first_line`` and ``last_line`` of each record that spans several lines.
 
     Only a line with an odd number of quotes can start or end such a record. One that opens a field
     is paired with the next odd line if that closes it. Any other stays alone as a malformed
     record, so a stray quote cannot swallow the rest of its file.
     """
-    opens, closes = F.col("text").rlike(_OPENS), F.col("text").rlike(_CLOSES)
-    odd = lines.where("is_odd").select(
-        *_STRETCH,
+    text = F.col("text")
+    opens, closes = text.rlike(_OPENS), text.rlike(_CLOSES)
+    odd = lines.where(has_odd_quotes(text)).select(
+        "file_id",
         "line_no",
         closes.alias("closes"),
+        F.lit(1).alias("odd"),
         opens.cast("int").alias("opens"),
         (~(opens & closes)).cast("int").alias("clear"),
     )
     # Lines that could be either end take turns, counted from the last line whose role is clear.
-    odd = with_running_totals(odd, ["file_id"], ["stretch_no"], ["clear"])
-    odd = with_running_totals(odd, ["file_id", "clear_running"], ["stretch_no"], ["opens"])
-    is_start = F.col("opens_running") % 2 == 1
+    odd = with_running_totals(odd, ["file_id"], ["line_no"], ["odd", "clear"])
+    odd = with_running_totals(odd, ["file_id", "clear_running"], ["line_no"], ["opens"])
+    is_start, odd_no = F.col("opens_running") % 2 == 1, F.col("odd_running")
 
-    starts = odd.where(is_start).select(*_STRETCH, F.col("line_no").alias("first_line"))
+    starts = odd.where(is_start).select(
+        "file_id", odd_no.alias("start_no"), F.col("line_no").alias("first_line")
+    )
     ends = odd.where(F.col("closes") & ~is_start).select(
-        "file_id",
-        (F.col("stretch_no") - 1).alias("stretch_no"),
-        F.col("line_no").alias("last_line"),
+        "file_id", (odd_no - 1).alias("start_no"), F.col("line_no").alias("last_line")
     )
-    return starts.join(ends, list(_STRETCH))
+    return starts.join(ends, ["file_id", "start_no"])

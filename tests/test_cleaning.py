@@ -102,6 +102,8 @@ def test_a_sales_table_may_write_its_dates_loosely(spark):
     table = spark.createDataFrame([(text, "A", 1) for text in texts], ["Date", "Cat", "Qty"])
     months = sales_lines(table, SalesLayout(day_first=True)).select("period_start")
     assert_same_rows(months, [(date(2021, 4, 1),)] * 5 + [(date(1999, 4, 1),)])
+    one_form = sales_lines(table, SalesLayout(date_format="M.d.yyyy")).select("period_start")
+    assert_same_rows(one_form, [(date(2021, 3, 1),)])
 
 
 def test_typed_columns_need_no_parsing(spark):

@@ -20,6 +20,14 @@ def folder(spark, tmp_path_factory):
     return folder
 
 
+def test_training_takes_its_features_and_holdout_from_the_options(folder, output):
+    options = "--measure Turnover --lags 1 12 --windows 4 --holdout 1 --trees 2".split()
+    assert main(["train", f"{folder}/sales.csv", output, *options]) == 0
+    holdout = read_parts(f"{output}/holdout")
+    assert [row["period_start"] for row in holdout] == ["2021-12-01"] * 2
+    assert list(holdout[0])[5:] == ["lag_1", "lag_12", "roll_4", "Category_Tea"]
+
+
 def test_a_trained_model_scores_its_own_holdout(folder, output):
     assert main(["score", f"{folder}/trained/model", f"{folder}/trained/holdout", output]) == 0
     at_training = [row["y_pred"] for row in read_parts(f"{folder}/trained/predictions")]
@@ -41,6 +49,7 @@ def test_failures_have_exit_codes_of_their_own(folder, output):
     model, sales = f"{folder}/trained/model", f"{folder}/sales.csv"
     (folder / "header_only.csv").write_text("lag_1,lag_2\n")
     assert main(["train", sales, output]) == 1
+    assert main(["score", model, sales, f"{folder}/trained"]) == 1
     assert main(["score", model, f"{folder}/absent.csv"]) == 2
     assert main(["score", sales, sales]) == 3
     assert main(["score", model, f"{folder}/header_only.csv"]) == 4

@@ -80,6 +80,13 @@ def test_row_numbers_run_through_all_partitions(spark, many_partitions):
     assert ordering.with_row_index(rows.limit(0), ["id"]).collect() == []
 
 
+def test_equal_rows_are_numbered_in_several_tasks(spark, many_partitions):
+    copies = spark.range(0, 3000, numPartitions=12).select(F.lit(7).alias("key"))
+    numbered = ordering.with_row_index(copies, ["key"])
+    assert_same_rows(numbered, [(n, 7) for n in range(3000)])
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 2
+
+
 @pytest.fixture
 def skewed_groups():
     chance = random.Random(3)
