@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgertide.sources.files import file_size, require_input
 
+# A stream works off a backlog in batches of this size, so that a failure loses little progress.
+BATCH_BYTES = 256 * 2**30
+
 # Spark gives each scan task at least 4 MB, which may be a million records to parse or to score.
 _SCAN_TASK_BYTES = 4 * 2**20
 _COSTLY_TASK_BYTES = 128 * 2**10
@@ -23,17 +26,11 @@ def read_table(
 
 
 def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    files_per_batch: int | None = None,
-    costly_rows: bool = False,
+    spark: SparkSession, data_dir: str, name: str, costly_rows: bool = False
 ) -> DataFrame:
     """The same table as a stream, in which every new file is an arrival."""
     table = read_table(spark, data_dir, name)
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     arrivals = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return _spread_like(table, arrivals) if costly_rows else arrivals

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Tests run many tiny plans once each, which the optimizing compiler cannot repay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any accidental use of a time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -125,6 +125,15 @@ def test_scoring_does_not_start_without_a_regressor(spark, awkward_dir, output):
         appends.score_arrivals(rows, only_classifiers, output)
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, deliveries, output, monkeypatch):
+    monkeypatch.setattr("ledgertide.sources.tables.BATCH_BYTES", 1)
+    for half in (0, 1):
+        deliveries.deliver(["order_ledger"], half)
+    running = panels.keep_monthly_sales(arriving_ledger_lines(spark, deliveries.inbox), output)
+    assert_matches_sql(running.finish(), streams.STREAM_MONTHLY_SALES_SQL, deliveries.source)
+    assert running.query.lastProgress.batchId == 1
+
+
 def test_a_running_stream_is_current_after_each_batch(spark, deliveries, output):
     deliveries.deliver(["order_ledger"], half=0)
     lines = arriving_ledger_lines(spark, deliveries.inbox)
