@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM only interprets longer methods, which wide CSV tables would otherwise run into.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loads and batches repeat their plans, and can share compiled code under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # A stream checkpoints a little in every batch, which Spark then tidies up by itself.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes plans much slower to build.
