@@ -82,10 +82,10 @@ def train_and_evaluate(
         log.info("RMSE of %r: %.3f", category, rmse)
 
     mean_square = F.avg(F.pow(_error(), 2)).over(Window.partitionBy("category"))
-    judged = predictions.withColumns(
+    with_errors = predictions.withColumns(
         {"category_rmse": F.sqrt(mean_square), "overall_rmse": F.lit(overall_rmse)}
     )
-    return Evaluation(model, holdout, judged, overall_rmse, category_rmse)
+    return Evaluation(model, holdout, with_errors, overall_rmse, category_rmse)
 
 
 def train_and_rescore(
@@ -194,7 +194,7 @@ def tune_regressor(
 ) -> DataFrame:
     """Choose depth and rate on the months just before the holdout, which plays no part in it.
 
-    Returns one row per candidate. The winner is refitted on everything before the holdout, judged
+    Returns one row per candidate. The winner is refitted on everything before the holdout, tested
     on the holdout and saved to ``<output>/model``.
     """
     outer = rule.split(table.rows).require_both_sides()
@@ -218,7 +218,7 @@ def _validation_errors(
     candidates: Sequence[tuple[int, float]],
     settings: BoostingSettings,
 ) -> DataFrame:
-    """Fit every (depth, rate) before the split, side by side, and judge it after the split."""
+    """Fit every (depth, rate) before the split, side by side, and test it after the split."""
     keys = ["depth", "rate"]
     grid = F.stack(F.lit(len(candidates)), *[F.lit(value) for pair in candidates for value in pair])
     examples = as_examples(table.encoded, table.feature_names).select("*", grid.alias(*keys))

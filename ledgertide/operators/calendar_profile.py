@@ -52,14 +52,14 @@ def box_outliers(lines: DataFrame) -> DataFrame:
     )
 
     amount = F.col("sales_amount")
-    judged_by_month = (
+    flagged_by_month = (
         lines.select("line_id", "category", F.month("period_start").alias("cal_month"), amount)
         .join(F.broadcast(twelve_months), "cal_month")
         .withColumn("month_outlier", is_outlier(amount))
         .drop(*FENCES)
     )
     return (
-        lookup_join(judged_by_month, per_category, ["category", "cal_month"], "left")
+        lookup_join(flagged_by_month, per_category, ["category", "cal_month"], "left")
         .withColumn("category_outlier", F.coalesce(is_outlier(amount), F.lit(False)))
         .where(F.col("month_outlier") | F.col("category_outlier"))
         .select("line_id", "category", "cal_month", amount, "month_outlier", "category_outlier")

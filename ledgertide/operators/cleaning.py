@@ -101,7 +101,8 @@ def with_common_names(table: DataFrame, layout: SalesLayout = SalesLayout()) ->
     else:
         measured = numbered.where(amount.isNotNull() & ~F.isnan(amount))
         date = numbered.schema[_date_by_content(measured)]
-    is_ledger_month = date == fields.get(LEDGER_MONTH) and isinstance(date.dataType, StringType)
+    is_plain_text = isinstance(date.dataType, StringType) and not layout.date_format
+    is_ledger_month = is_plain_text and date == fields.get(LEDGER_MONTH)
 
     return numbered.select(
         *[F.col(fields[name].name).alias(name) for name in _LEDGER_DETAILS if name in fields],
@@ -122,7 +123,7 @@ def _require(
 
 
 def is_mostly_dates(n_date_like: Column, n_rows: Column) -> Column:
-    """Whether enough of a column's cells look like dates, judged in exact arithmetic."""
+    """Whether enough of a column's cells look like dates, in exact arithmetic."""
     return n_date_like * 100 > n_rows * DATE_LIKE_PERCENT
 
 

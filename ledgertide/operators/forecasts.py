@@ -1,4 +1,4 @@
-"""Judging logged forecasts against the sales that followed.
+"""Comparing logged forecasts with the sales that followed.
 
 ``panel`` is always the monthly panel per store and category. A forecast's error is its actual
 value minus its predicted one.

@@ -7,6 +7,7 @@ materialized before anything reads them twice.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -48,14 +49,21 @@ def with_places(
 def places_to_index(placed: DataFrame, name: str = "row_index", start: int = 0) -> DataFrame:
     """The second half: turn the places of materialized rows into a leading index."""
     slice_no, serial = F.col(f"{_PLACE}.slice"), F.col(f"{_PLACE}.serial")
-    one_row_per_slice = sorted(placed.groupBy(slice_no).agg(F.min(serial), F.count("*")).collect())
-
-    shifts = [0] * (one_row_per_slice[-1][0] + 1 if one_row_per_slice else 1)
-    next_index = start
-    for number, first_serial, n_rows in one_row_per_slice:
-        shifts[number] = next_index - first_serial
-        next_index += n_rows
-    return placed.select((serial + F.lit(shifts)[slice_no]).alias(name), "*").drop(_PLACE)
+    sizes = placed.groupBy(slice_no.alias("_slice")).agg(
+        F.min(serial).alias("first_serial"), F.count("*").alias("n_rows")
+    )
+    # There is one slice per task, however many rows there are.
+    slices = sizes.toArrow().sort_by("_slice")
+    n_rows = slices["n_rows"].to_numpy()
+    shifts = start + n_rows.cumsum() - n_rows - slices["first_serial"].to_numpy()
+    one_row_per_slice = placed.sparkSession.createDataFrame(
+        pa.table({"_slice": slices["_slice"], "_shift": shifts})
+    )
+    return (
+        placed.join(F.broadcast(one_row_per_slice), slice_no == F.col("_slice"))
+        .select((serial + F.col("_shift")).alias(name), "*")
+        .drop(_PLACE, "_slice", "_shift")
+    )
 
 
 def with_running_totals(

@@ -71,8 +71,8 @@ def _trim_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             "start": F.col("start") + n_low,
             "stop": F.col("stop") - n_high,
         }
-        judged = stretches.join(_count_outliers(ranked, unsettled, keys), list(keys), "left")
-        stretches = materialize(judged.withColumns(moved).drop("n_low", "n_high"))
+        counted = stretches.join(_count_outliers(ranked, unsettled, keys), list(keys), "left")
+        stretches = materialize(counted.withColumns(moved).drop("n_low", "n_high"))
         unsettled = stretches.where(F.col("n_rounds") == pass_no)
 
     kept = (

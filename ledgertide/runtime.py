@@ -42,7 +42,8 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns identities of their own, so the result can be joined to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

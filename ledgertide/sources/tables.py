@@ -1,18 +1,12 @@
 """Parquet tables, in batch and as streams."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.sources.files import file_size, require_input
+from ledgertide.sources.files import require_input
 
 # A stream works off a backlog in batches of this size, so that a failure loses little progress.
 BATCH_BYTES = 256 * 2**30
 
-# Spark gives each scan task at least 4 MB, which may be a million records to parse or to score.
-_SCAN_TASK_BYTES = 4 * 2**20
-_COSTLY_TASK_BYTES = 128 * 2**10
-
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, costly_rows: bool = False
@@ -37,14 +31,12 @@ def stream_table(
 
 
 def _spread_like(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Repartition ``rows`` if the files of ``table`` would leave cores idle."""
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return rows
-    size = sum(file_size(spark, unquote(uri)) for uri in files)
-    n_tasks = min(cores, size // _COSTLY_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > len(files) + size // _SCAN_TASK_BYTES else rows
+    """Repartition ``rows`` if a scan of ``table`` would leave half the cores idle.
+
+    Spark gives each scan task at least 4 MB, which may be a million records to parse or to score.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else rows
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -56,7 +56,7 @@ def alert_on_outliers(
     """Flag the current year's lines that lie outside the fences of earlier years.
 
     The current year is the latest in ``known_lines``. The fences, per category and calendar month,
-    are stored at the first start, so a resumed stream judges by the same ones. A group without
+    are stored at the first start, so a resumed stream applies the same ones. A group without
     history raises no alert.
     """
     fences = LoadedTable(known_lines.sparkSession, f"{folder}/fences", _FENCES)

@@ -47,7 +47,7 @@ def keep_monthly_sales(lines: DataFrame, folder: str, every: str | None = None)
 def keep_month_close(lines: DataFrame, folder: str, every: str | None = None) -> RunningStream:
     """Per store and month, the sales known when the month closed and those that came later.
 
-    Lateness is judged by a line's own ``received_at``, not by when the stream happens to see it.
+    Lateness goes by a line's own ``received_at``, not by when the stream happens to see it.
     """
     close = F.date_add(F.add_months("period_start", 1), DAYS_UNTIL_CLOSE)
     is_late, amount = F.col("is_late"), F.col("sales_amount")
@@ -57,8 +57,8 @@ def keep_month_close(lines: DataFrame, folder: str, every: str | None = None) ->
         sum_or_zero(F.when(is_late, amount)).alias("late_sales"),
         F.count_if(is_late).alias("n_late"),
     ]
-    judged = lines.withColumn("is_late", F.to_date("received_at") >= close)
-    totals = monthly_panel(judged, ["store_id"], also=figures).drop("sales", "n_rows")
+    flagged = lines.withColumn("is_late", F.to_date("received_at") >= close)
+    totals = monthly_panel(flagged, ["store_id"], also=figures).drop("sales", "n_rows")
     return _keep_totals(totals, ["store_id"], by_quarter(), folder, every)
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +13,7 @@ from ledgertide.errors import WorkspaceError
 from ledgertide.models import tree_model
 from ledgertide.operators import joins, ordering, quantiles, trimming
 from ledgertide.plans import features, forecasts, ingest, panels, scoring, seasonality, streams
-from ledgertide.runtime import run_folder, shared_folder
+from ledgertide.runtime import materialize, run_folder, shared_folder
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import plan_of
 
@@ -149,6 +150,25 @@ def test_all_windows_of_a_store_share_one_shuffle(spark, sample_dir):
     assert plan_of(features.store_split_plan(spark, sample_dir)).count("Exchange") == 2
 
 
+def test_materialized_rows_lie_in_the_shared_folder_and_not_on_executors(spark):
+    context = spark.sparkContext
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    files, cached = set(folder.glob("*/rdd-*/part-*")), set(context._jsc.getPersistentRDDs())
+    rows = materialize(spark.range(0, 100, numPartitions=3))
+    assert len(set(folder.glob("*/rdd-*/part-*")) - files) == 3
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert rows.count() == 100
+
+
+def test_rows_join_their_own_summary_without_adaptive_execution(spark, awkward_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        alerts = streams.stream_outlier_alerts(spark, awkward_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert_matches_sql(alerts, streams.STREAM_OUTLIER_ALERTS_SQL, awkward_dir)
+
+
 def test_runs_get_folders_of_their_own_under_the_configured_one(spark):
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
