@@ -45,7 +45,7 @@ def exact_quantiles(
     n_up_to = F.col("n_below") + F.col("n_equal_running")
     return ranked.groupBy(*keys).agg(
         F.max("n_group").alias("n_rows"),
-        *[value_at(position, n_up_to).alias(name) for name, position in positions.items()],
+        *[_value_at(position, n_up_to).alias(name) for name, position in positions.items()],
     )
 
 
@@ -66,7 +66,7 @@ def _bands_holding(
     )
 
 
-def value_at(position: Column, n_up_to: Column) -> Column:
+def _value_at(position: Column, n_up_to: Column) -> Column:
     """Aggregate: the ``value`` at a fractional, 0-based position of a group's sorted values.
 
     ``n_up_to`` is the number of the group's rows up to and including each value.

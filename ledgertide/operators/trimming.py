@@ -1,40 +1,52 @@
 """Dropping box-plot outliers again and again until none is left.
 
 Equal values are counted first, which for amounts of money leaves few rows. What remains of a group
-is always one stretch of its sorted values, so the counts are sorted once and every pass only moves
-the two ends of that stretch.
+is always one stretch of its sorted values, and a pass only moves the two ends of that stretch. For
+this it needs a handful of values: those at the quartiles and those next to the fences.
+
+Skewed amounts can take a hundred passes, too many to scan a large group for each. So its values
+are cut into chunks, and a task gets one landmark from each. It tries all passes on those, guessing
+in between, and names the chunks that it looked into. The next trial gets these chunks in full.
+Every trial is exact for longer than the one before, and the first without a guess is the answer.
 """
 
+import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgertide.functions.boxplot import FENCE_REACH, QUARTILES, fences
-from ledgertide.functions.numbers import COMPARED_DECIMALS, sum_or_zero
+from ledgertide.functions.boxplot import FENCE_REACH, QUARTILES
+from ledgertide.functions.numbers import COMPARED_DECIMALS
 from ledgertide.operators.joins import lookup_join
 from ledgertide.operators.ordering import with_running_totals
-from ledgertide.operators.quantiles import value_at
 from ledgertide.runtime import materialize
 
 MAX_VALUES_PER_TASK = 500_000
+# A chunk is this share of the root of a group's size, which balances landmarks and full chunks.
+CHUNK_SHARE = 1 / 16
 
 _SUMMARY = (
     "n_rounds int, n_kept bigint, n_dropped bigint,"
     " min_kept double, max_kept double, mean_kept double"
 )
+_TRIAL = (
+    "n_rounds int, start bigint, stop bigint, size bigint,"
+    " has_guessed boolean, chunks array<bigint>"
+)
 
 
 def trim_outliers(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group, the number of passes that dropped something, and a description of what stays.
 
     The groups are measured. One with few enough distinct values is settled within a task; larger
-    ones are ranked across tasks and scanned twice per pass. Keys must not be null.
+    ones are ranked across tasks and settled by trials. Both are exact. Keys must not be null.
     """
     counts = materialize(
         rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n_rows"))
@@ -42,41 +54,26 @@ def trim_outliers(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
     sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"))
     oversized = sizes.where(F.col("n_values") > MAX_VALUES_PER_TASK)
     if oversized.isEmpty():
-        return _trim_in_tasks(counts, keys)
+        return _per_group(counts, keys, _summarize, _SUMMARY)
     routed = lookup_join(counts, oversized, keys, "left")
-    small = routed.where(F.col("n_values").isNull()).drop("n_values")
-    large = routed.where(F.col("n_values").isNotNull()).drop("n_values")
-    return _trim_in_tasks(small, keys).unionByName(_trim_across_tasks(large, keys))
-
-
-def _trim_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ranked = materialize(with_running_totals(counts, keys, ["value"], ["n_rows"]))
-    value, weight = F.col("value"), F.col("n_rows")
-
-    # One row per group: its rows of rank start to stop - 1 remain after n_rounds passes.
-    stretches = materialize(
-        ranked.groupBy(*keys).agg(
-            F.lit(0).alias("n_rounds"),
-            F.lit(0).cast("bigint").alias("start"),
-            F.sum(weight).alias("stop"),
-            F.sum(weight).alias("size"),
-        )
-    )
-    unsettled, pass_no = stretches, 0
-    while not unsettled.isEmpty():
-        pass_no += 1
-        n_low, n_high = F.coalesce("n_low", F.lit(0)), F.coalesce("n_high", F.lit(0))
-        moved = {
-            "n_rounds": F.when(n_low + n_high > 0, pass_no).otherwise(F.col("n_rounds")),
-            "start": F.col("start") + n_low,
-            "stop": F.col("stop") - n_high,
-        }
-        counted = stretches.join(_count_outliers(ranked, unsettled, keys), list(keys), "left")
-        stretches = materialize(counted.withColumns(moved).drop("n_low", "n_high"))
-        unsettled = stretches.where(F.col("n_rounds") == pass_no)
+    is_small = F.col("n_values").isNull()
+    small = _per_group(routed.where(is_small), keys, _summarize, _SUMMARY)
+    return small.unionByName(_trim_large_groups(routed.where(~is_small), keys))
 
+
+def _trim_large_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ranked = materialize(_in_chunks(counts, keys))
+    landmarks = materialize(ranked.where("is_landmark"))
+    trials = materialize(_per_group(landmarks, keys, _try_passes, _TRIAL))
+    while not trials.where("has_guessed").isEmpty():
+        wanted = trials.select(*keys, F.explode("chunks").alias("chunk"))
+        fetched = lookup_join(ranked.where("not is_landmark"), wanted, [*keys, "chunk"])
+        trials = materialize(_per_group(landmarks.unionByName(fetched), keys, _try_passes, _TRIAL))
+
+    value, weight, start, stop = map(F.col, ("value", "n_rows", "start", "stop"))
     kept = (
-        _remaining(ranked, stretches, keys)
+        lookup_join(ranked, trials.select(*keys, start, stop), keys)
+        .where(F.col("n_rows_running").between(start + 1, stop))
         .groupBy(*keys)
         .agg(
             F.min(value).alias("min_kept"),
@@ -84,77 +81,110 @@ def _trim_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.sum(value * weight) / F.sum(weight)).alias("mean_kept"),
         )
     )
-    n_kept = F.col("stop") - F.col("start")
-    sizes = stretches.select(
+    n_kept = stop - start
+    sizes = trials.select(
         *keys, "n_rounds", n_kept.alias("n_kept"), (F.col("size") - n_kept).alias("n_dropped")
     )
     return sizes.join(kept, list(keys), "left")
 
 
-def _remaining(ranked: DataFrame, stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    is_inside = F.col("n_rows_running").between(F.col("start") + 1, F.col("stop"))
-    return lookup_join(ranked, stretches, keys).where(is_inside)
-
-
-def _count_outliers(ranked: DataFrame, stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One pass: per stretch, how many rows lie below (``n_low``) and above (``n_high``) its box."""
-    start, length = F.col("start"), F.col("stop") - F.col("start")
-    quartiles = [
-        value_at(start + QUARTILES[name] * (length - 1), F.col("n_rows_running")).alias(name)
-        for name in ("q1", "q3")
-    ]
-    boxes = _remaining(ranked, stretches, keys).groupBy(*keys, "start", "stop").agg(*quartiles)
-    value, weight = F.col("value"), F.col("n_rows")
-    return (
-        _remaining(ranked, boxes.withColumns(fences()), keys)
-        .groupBy(*keys)
-        .agg(
-            sum_or_zero(F.when(value < F.col("low_fence"), weight)).alias("n_low"),
-            sum_or_zero(F.when(value > F.col("high_fence"), weight)).alias("n_high"),
-        )
-    )
-
-
-def _trim_in_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    schema = StructType([*counts.select(*keys).schema.toNullable(), *StructType.fromDDL(_SUMMARY)])
-    return counts.select(*keys, "value", "n_rows").groupBy(*keys).applyInArrow(_trim_group, schema)
-
-
-def _trim_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by("value")
-    values, weights = group["value"].to_numpy(), group["n_rows"].to_numpy()
-    first_rank = np.append(0, weights.cumsum())
-    shares = np.array([QUARTILES["q1"], QUARTILES["q3"]])
-
-    start, stop, n_passes = 0, len(values), 0
-    while start < stop:
-        positions = first_rank[start] + shares * (first_rank[stop] - first_rank[start] - 1)
-        below = values[first_rank.searchsorted(np.floor(positions), "right") - 1]
-        above = values[first_rank.searchsorted(np.ceil(positions), "right") - 1]
-        q1, q3 = (below + (above - below) * (positions % 1)).tolist()
-        reach = FENCE_REACH * (q3 - q1)
-        low = values[start:stop].searchsorted(_comparable(q1 - reach), "left")
-        high = values[start:stop].searchsorted(_comparable(q3 + reach), "right")
-        if high - low == stop - start:
-            break
-        start, stop, n_passes = start + low, start + high, n_passes + 1
-
-    kept, n_kept = values[start:stop], weights[start:stop].sum()
-    extent = [kept[0], kept[-1], kept @ weights[start:stop] / n_kept] if n_kept else [None] * 3
-    summary = (
-        group.drop_columns(["value", "n_rows"])
-        .slice(0, 1)
-        .append_column("n_rounds", pa.array([n_passes], pa.int32()))
-        .append_column("n_kept", pa.array([n_kept]))
-        .append_column("n_dropped", pa.array([first_rank[-1] - n_kept]))
+def _in_chunks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rank the counts. A chunk's landmark is its last value; the least value is a chunk alone."""
+    counted = counts.withColumn("values", F.lit(1))
+    ranked = with_running_totals(counted, keys, ["value"], ["n_rows", "values"])
+    place, length = F.col("values_running") - 1, F.ceil(CHUNK_SHARE * F.sqrt("n_values"))
+    return ranked.select(
+        *keys,
+        "value",
+        "n_rows",
+        "n_rows_running",
+        F.ceil(place / length).alias("chunk"),
+        ((place % length == 0) | (place == F.col("n_values") - 1)).alias("is_landmark"),
     )
-    for name, figure in zip(("min_kept", "max_kept", "mean_kept"), extent):
-        summary = summary.append_column(name, pa.array([figure], pa.float64()))
-    return summary
 
 
-def _comparable(fence: float) -> float:
-    return round(fence, COMPARED_DECIMALS)
+def _per_group(
+    counts: DataFrame, keys: Sequence[str], describe: Callable[[pa.Table], list], columns: str
+) -> DataFrame:
+    """One row per group: its keys, and the figures that ``describe`` gives for its sorted rows."""
+    schema = StructType([*counts.select(*keys).schema.toNullable(), *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_row(group: pa.Table) -> pa.Table:
+        cells = [*(group[key][0].as_py() for key in keys), *describe(group.sort_by("value"))]
+        return pa.table([[cell] for cell in cells], schema=arrow_schema)
+
+    return counts.groupBy(*keys).applyInArrow(as_row, schema)
+
+
+def _summarize(whole_group: pa.Table) -> list:
+    values, weights = whole_group["value"].to_numpy(), whole_group["n_rows"].to_numpy()
+    up_to = weights.cumsum()
+    n_passes, start, stop = _SortedValues(values, weights, up_to).trim()
+    is_kept, n_kept = (up_to > start) & (up_to <= stop), stop - start
+    kept = values[is_kept]
+    extent = [kept[0], kept[-1], kept @ weights[is_kept] / n_kept] if n_kept else [None] * 3
+    return [n_passes, n_kept, up_to[-1] - n_kept, *extent]
+
+
+def _try_passes(known: pa.Table) -> list:
+    group = _SortedValues(*[known[n].to_numpy() for n in ("value", "n_rows", "n_rows_running")])
+    outcome = group.trim()
+    # The true passes stray a little from the guessed ones, so the neighbours are asked for too.
+    visited = known["chunk"].to_numpy()[list(group.visited)]
+    return [*outcome, group.size, group.has_guessed, np.unique(visited[:, None] + [-1, 0, 1])]
+
+
+class _SortedValues:
+    """All or some of a group's distinct values, the least and the greatest among them."""
+
+    def __init__(self, values: np.ndarray, weights: np.ndarray, up_to: np.ndarray) -> None:
+        self._values, self._before, self._up_to = values, up_to - weights, up_to
+        self.size = up_to[-1]
+        self.visited: set[int] = set()
+        self.has_guessed = False
+
+    def trim(self) -> tuple[int, int, int]:
+        """The passes that drop something, and the ranks from and before which rows remain."""
+        n_passes, start, stop = 0, 0, self.size
+        while start < stop:
+            q1, q3 = (self._quantile(QUARTILES[name], start, stop) for name in ("q1", "q3"))
+            reach = FENCE_REACH * (q3 - q1)
+            low = self._rank_of(round(q1 - reach, COMPARED_DECIMALS), "left")
+            high = self._rank_of(round(q3 + reach, COMPARED_DECIMALS), "right")
+            if low <= start and high >= stop:
+                break
+            start, stop = np.clip([low, high], start, stop)
+            n_passes += 1
+        return n_passes, start, stop
+
+    def _quantile(self, share: float, start: int, stop: int) -> float:
+        position = start + share * (stop - start - 1)
+        below, above = self._value_at(math.floor(position)), self._value_at(math.ceil(position))
+        return float(below + (above - below) * (position % 1))
+
+    def _value_at(self, rank: int) -> float:
+        at = self._up_to.searchsorted(rank, "right")
+        self.visited.add(at)
+        if self._before[at] <= rank:
+            return self._values[at]
+        ranks, values = self._gap_before(at)
+        return np.interp(rank + 0.5, ranks, values)
+
+    def _rank_of(self, fence: float, side: str) -> int:
+        at = self._values.searchsorted(fence, side)
+        if at == len(self._values):
+            return self.size
+        self.visited.add(at)
+        if at == 0 or self._up_to[at - 1] == self._before[at]:
+            return self._before[at]
+        ranks, values = self._gap_before(at)
+        return round(np.interp(fence, values, ranks))
+
+    def _gap_before(self, at: int) -> tuple[list[int], np.ndarray]:
+        """The ranks and the values at both ends of a run of unknown rows."""
+        self.has_guessed = True
+        return [self._up_to[at - 1], self._before[at]], self._values[at - 1 : at + 1]
 
 
 # Executors get this module's code with the task, so they need not have the package installed.

@@ -93,6 +93,7 @@ def skewed_groups():
     chance = random.Random(3)
     return {
         "long tail": [round(chance.paretovariate(1.5), 2) for _ in range(2000)],
+        "slow to settle": [round(chance.paretovariate(0.3), 3) for _ in range(30_000)],
         "mostly copies": [5.0] * 500 + [round(chance.gauss(5, 3), 2) for _ in range(40)],
         "finer than fences": [0.1234567 + n * 1e-10 for n in range(20)],
         "around zero": [-1e150, -2.0, -1e-300, -0.0, 0.0, 1e-300, 0.01, 3.0, 1e150],
