@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from ledgertide.functions.text import named
-from ledgertide.runtime import materialize, task_count
+from ledgertide.runtime import Measured, materialize, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# Jobs that store their steps join many of them in a row, so each may take less memory.
+MAX_MEASURED_BROADCAST_BYTES = 16 * 2**20
 
 # A key is hot if a sample of this share suggests that it has at least this many rows.
 KEY_SAMPLE = 0.002
@@ -35,6 +37,24 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def measured_join(
+    rows: DataFrame,
+    table: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_keys: bool = False,
+) -> DataFrame:
+    """Inner, left, semi or anti join to a stored table, which is broadcast if it is small enough.
+
+    Otherwise both sides are shuffled, with salt if ``hot_keys`` says that ``rows`` may be skewed.
+    """
+    if table.n_bytes <= MAX_MEASURED_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    if hot_keys:
+        return salted_join(rows, table.rows, keys, how)
+    return rows.join(table.rows, list(keys), how)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

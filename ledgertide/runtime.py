@@ -2,22 +2,35 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from ledgertide.errors import TooLargeError, WorkspaceError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 4
+# Small row groups keep a writer's buffers small and let a stored file be split among tasks.
+ROW_GROUP_BYTES = 16 * 2**20
 
 T = TypeVar("T")
 
 
+class Measured(NamedTuple):
+    """A stored table with its number of rows and an estimate of their size in memory."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -46,6 +59,59 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and return that table.
+
+    This suits results that grow with the input. Unlike a checkpoint, the table is compressed, and
+    its readers skip the columns and row groups they do not need. Nothing can depend on the
+    shuffles that led to it any more, so Spark is told to release their files at once.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, "table")
+    # Parquet refuses names that differ only in case, which the columns of a user's table may do.
+    numbered = rows.toDF(*[f"column_{no}" for no in range(len(rows.columns))])
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        numbered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(
+            path, compression="zstd"
+        )
+    return spark.read.schema(numbered.schema).parquet(path).toDF(*rows.columns)
+
+
+def store_measured(rows: DataFrame) -> Measured:
+    """Like ``store``, but also measure the rows as they are written, which takes no extra pass."""
+    sizes = Observation()
+    row_bytes = _bytes_of(F.struct("*"), rows.schema)
+    table = store(rows.observe(sizes, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    return Measured(table, sizes.get["rows"], sizes.get["bytes"] or 0)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """Eight bytes for a value, plus the bytes of whatever it contains."""
+    own = F.lit(8).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return own + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, own, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, own)
+    if isinstance(kind, MapType):
+        return _bytes_of(value.cast("string"), StringType())
+    return own
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the actions that run inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a list that shapes a plan, and stop rather than cut it short if it is too long."""
     fetched = rows.limit(limit + 1).collect()

@@ -46,6 +46,18 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files under a folder, in bytes."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark takes it to have."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The contents of a file that is known to be small."""
     file_system, location = _locate(spark, path)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgertide.sources.files import require_input
+from ledgertide.sources.files import require_input, total_size
 
 # A stream works off a backlog in batches of this size, so that a failure loses little progress.
 BATCH_BYTES = 256 * 2**30
+# Spark gives each scan task at least so much, which may be a million records to parse or to score.
+LEAST_SCAN_BYTES = 4 * 2**20
 
 
 def read_table(
@@ -15,8 +17,9 @@ def read_table(
 
     With ``costly_rows``, a table that is too small for its scan to use every core is spread out.
     """
-    table = spark.read.parquet(require_input(spark, f"{data_dir}/{name}.parquet"))
-    return _spread_like(table, table) if costly_rows else table
+    path = require_input(spark, f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(path)
+    return _spread_if_small(table, path) if costly_rows else table
 
 
 def stream_table(
@@ -27,16 +30,14 @@ def stream_table(
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     arrivals = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread_like(table, arrivals) if costly_rows else arrivals
+    return _spread_if_small(arrivals, f"{data_dir}/{name}.parquet") if costly_rows else arrivals
 
 
-def _spread_like(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Repartition ``rows`` if a scan of ``table`` would leave half the cores idle.
-
-    Spark gives each scan task at least 4 MB, which may be a million records to parse or to score.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else rows
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Repartition ``rows`` if a scan of their files would leave half the cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = 2 * total_size(rows.sparkSession, path) <= cores * LEAST_SCAN_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
