@@ -37,6 +37,11 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def can_broadcast(table: Measured) -> bool:
+    """Whether a stored table is small enough to send to every executor."""
+    return table.n_bytes <= MAX_MEASURED_BROADCAST_BYTES
+
+
 def measured_join(
     rows: DataFrame,
     table: Measured,
@@ -48,7 +53,7 @@ def measured_join(
 
     Otherwise both sides are shuffled, with salt if ``hot_keys`` says that ``rows`` may be skewed.
     """
-    if table.n_bytes <= MAX_MEASURED_BROADCAST_BYTES:
+    if can_broadcast(table):
         return rows.join(F.broadcast(table.rows), list(keys), how)
     if hot_keys:
         return salted_join(rows, table.rows, keys, how)
