@@ -7,9 +7,26 @@ Bulky outputs are reported as digests, so that two runs can be compared cheaply.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.llm import bpe, html_text, quality
+from ledgertide.llm import (
+    bpe,
+    context_tree,
+    decontamination,
+    html_text,
+    minhash,
+    quality,
+    repeats,
+    secrets,
+    unigrams,
+    warc,
+)
+from ledgertide.llm.text import KEY
+from ledgertide.runtime import run_folder
 from ledgertide.sources.tables import read_table
 
+# One of so many folds of the documents, by a checksum of their id, is held out from training.
+N_FOLDS = 7
+HELD_OUT_FOLD = 2
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of documents, spread over all cores."""
@@ -27,6 +44,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much goes when every repeated string of 400 bytes is removed."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its word and repetition counts and whether it is good enough to keep."""
     docs = read_documents(spark, data_dir)
@@ -37,3 +65,66 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the text of its article."""
     return html_text.extract_main_text(read_table(spark, data_dir, "pages", costly_rows=True))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a context tree and under word unigrams."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    scores = context_tree.score_documents(docs, ~held_out)
+    return scores.join(unigrams.unigram_scores(docs, ~held_out), list(KEY)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it holds credentials, and a digest of its text with those masked."""
+    classifier = secrets.SecretClassifier.starter(spark)
+    return secrets.scan_documents(read_documents(spark, data_dir), classifier).select(
+        "doc_id",
+        "n_candidates",
+        F.size("secrets").cast("bigint").alias("n_secrets"),
+        (F.size("secrets") > 0).alias("has_secret"),
+        "secrets",
+        F.sha2(F.coalesce("redacted", F.lit("")), 256).alias("redacted_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words repeat ten words of a benchmark item, and of which."""
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as deduplicated WARC files, and list the records that are read back."""
+    folder = run_folder(spark, "archives")
+    responses = warc.page_records(read_table(spark, data_dir, "pages", costly_rows=True))
+    warc.write_archives(warc.deduplicate(responses), folder)
+    return warc.resolve_revisits(warc.read_archives(spark, folder, with_payloads=False)).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of texts linked by sharing 80% of their four-word shingles."""
+    similarity = minhash.Similarity(shingle_words=4)
+    return minhash.near_duplicate_groups(read_documents(spark, data_dir), similarity)

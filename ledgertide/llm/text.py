@@ -34,6 +34,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def word_windows(words: Column, width: int) -> Column:
+    """Every run of ``width`` consecutive words. Fewer words are one window, and none are none."""
+    n_windows = F.least(F.size(words), F.greatest(F.size(words) - width + 1, F.lit(1)))
+    return F.transform(F.slice(words, 1, n_windows), lambda _, no: F.slice(words, no + 1, width))
+
+
+def between_spans(content: Column, spans: Column) -> Column:
+    """The parts of a text or of bytes before, between and after ordered spans, as strings."""
+    begins = F.concat(F.array(F.lit(0)), spans["end"].cast("array<int>"))
+    ends = F.concat(spans["begin"].cast("array<int>"), F.array(F.length(content)))
+    return F.zip_with(begins, ends, lambda a, b: F.substring(content, a + 1, b - a).cast("string"))
+
+
 def document_key() -> list[Column]:
     """The ``KEY`` columns of a table of documents. Only rows equal in id and text share them."""
     doc_id = F.col("doc_id").cast("bigint")
