@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -78,11 +78,12 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_measured(rows: DataFrame) -> Measured:
-    """Like ``store``, but also measure the rows as they are written, which takes no extra pass."""
-    sizes = Observation()
-    row_bytes = _bytes_of(F.struct("*"), rows.schema)
-    table = store(rows.observe(sizes, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
-    return Measured(table, sizes.get["rows"], sizes.get["bytes"] or 0)
+    """Like ``store``, but also measure the table."""
+    # An Observation would save this scan, but in Spark 4.1 its first use keeps every MLlib model
+    # with a training summary from being sent to executors for the rest of the session.
+    table = store(rows)
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_bytes_of(F.struct("*"), rows.schema))).first()
+    return Measured(table, n_rows, n_bytes or 0)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
