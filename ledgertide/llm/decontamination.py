@@ -34,7 +34,8 @@ def leaked_passages(
     items = store_measured(windows.select("phrase_id", F.size("terms").alias("length"), "item_ids"))
     found = measured_join(store(index.search(windows, slop)), items, ["phrase_id"], hot_keys=True)
     end = F.col("start") + F.col("length") + F.col("spread")
-    return found.select(*KEY, "start", end.alias("end"), "spread", "item_ids")
+    start = F.greatest("start", F.lit(0)).alias("start")
+    return found.select(*KEY, start, end.alias("end"), "spread", "item_ids")
 
 
 def _newly_covered() -> Column:

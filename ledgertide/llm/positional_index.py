@@ -69,7 +69,8 @@ class PositionalIndex:
 
         ``phrases`` has a unique ``phrase_id`` and its ``terms``. With ``slop``, each word may stand
         up to so many positions after its place in the phrase, as long as one stands at its own.
-        ``spread`` is the greatest such distance, and zero for an exact occurrence.
+        ``spread`` is the greatest such distance, and zero for an exact occurrence. Words may thus
+        swap, in which case a phrase at the very top of a text starts before position 0.
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative.")
