@@ -1,7 +1,8 @@
 """Tables that are kept current load by load instead of being rebuilt.
 
-Each is partitioned by quarter, so a load costs as much as the quarters it touches. A load that was
-applied before is skipped, and one that fails leaves the table as it was.
+The panel and the forecasts are partitioned by quarter, so a load costs as much as the quarters it
+touches. Features depend on a product's whole history, so they are stored by product. A load that
+was applied before is skipped, and one that fails leaves the table as it was.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from ledgertide.operators.features import FeatureSpec, is_warm_up, lag_table, wi
 from ledgertide.operators.forecasts import current_forecasts
 from ledgertide.operators.panel import BY_PRODUCT, in_series, latest_month, monthly_panel
 from ledgertide.runtime import materialize
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.loaded_table import LoadedTable, by_quarter
 
 PRODUCT_MONTH = (*BY_PRODUCT, "period_start")
@@ -69,12 +71,12 @@ def merge_yearly_loads(table: LoadedTable, lines: DataFrame) -> DataFrame:
     return table.read()
 
 
-def product_feature_table(spark: SparkSession, path: str) -> LoadedTable:
+def product_feature_table(spark: SparkSession, path: str, product_buckets: int = 16) -> KeyedTable:
     """The stored sales and features per product and month, warm-up months included."""
-    return LoadedTable(spark, path, _FEATURES, by_quarter())
+    return KeyedTable(spark, path, _FEATURES, PRODUCT_MONTH, n_partitions=product_buckets)
 
 
-def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataFrame:
+def refresh_features(table: KeyedTable, load_id: str, load: DataFrame) -> DataFrame:
     """Add a load's own product panel to the stored features, and return the rows upserted.
 
     Only the products in the load are recomputed, from their stored monthly sales, and only the
@@ -83,7 +85,7 @@ def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataF
     """
     if table.has_load(load_id):
         load = load.limit(0)
-    old = table.read().join(load, list(BY_PRODUCT), "left_semi")
+    old = table.matching(load, BY_PRODUCT)
     months = (
         old.select(*PRODUCT_MONTH, "sales", F.lit(False).alias("is_new"))
         .unionByName(load.select(*PRODUCT_MONTH, "sales", F.lit(True).alias("is_new")))
@@ -104,16 +106,16 @@ def refresh_features(table: LoadedTable, load_id: str, load: DataFrame) -> DataF
         .select(*PRODUCT_MONTH, "change", "sales", *_SPEC.names)
         .withColumn("is_warm_up", is_warm_up(_SPEC))
     )
-    table.upsert(load_id, changes.drop("change"), PRODUCT_MONTH)
+    table.upsert(load_id, changes.drop("change"))
     return changes
 
 
-def refresh_with_latest_month(table: LoadedTable, lines: DataFrame) -> DataFrame:
+def refresh_with_latest_month(table: KeyedTable, lines: DataFrame) -> DataFrame:
     """Store the features known when the latest month began, then add what came since."""
     lines = in_series(lines, BY_PRODUCT)
     is_new = F.to_date("received_at") >= F.lit(latest_month(lines))
     loads = materialize(monthly_panel(lines.withColumn("is_new", is_new), ["is_new", *BY_PRODUCT]))
-    table.replace("before latest month", lag_table(loads.where("not is_new"), BY_PRODUCT, _SPEC))
+    table.upsert("before latest month", lag_table(loads.where("not is_new"), BY_PRODUCT, _SPEC))
     return refresh_features(table, "since latest month", loads.where("is_new"))
 
 

@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from ledgertide.sources.files import exists, list_names, publish_text, read_text
 
+# A partition that has gathered so many layers is compacted by the next load that touches it.
+MAX_LAYERS = 16
+
 _PART = "_part"
 
 LoadId = str | int
@@ -34,11 +37,11 @@ def by_quarter() -> Column:
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The number of loads so far, the ids on record, and the data folder of each partition."""
+    """The number of loads so far, the ids on record, and the data folders of each partition."""
 
     version: int = 0
     load_ids: list[str] = field(default_factory=list)
-    folders: dict[int, str] = field(default_factory=dict)
+    folders: dict[int, list[str]] = field(default_factory=dict)
 
 
 class LoadedTable:
@@ -55,6 +58,7 @@ class LoadedTable:
         schema: StructType | str,
         partition: Column | None = None,
         remembered_loads: int | None = None,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -62,8 +66,13 @@ class LoadedTable:
         self.partition = F.lit(0) if partition is None else partition
         self._is_partitioned = partition is not None
         self._remembered_loads = remembered_loads
+        self._sorted_by = sorted_by
         self._last_seen = _Manifest()
 
+    def version(self) -> int:
+        """How many loads the table has taken."""
+        return self._latest().version
+
     def has_load(self, load_id: LoadId) -> bool:
         """Whether this load is already part of the table."""
         return str(load_id) in self._latest().load_ids
@@ -99,22 +108,33 @@ class LoadedTable:
         """Make ``rows`` the whole content of the partitions into which they fall."""
         return self._commit(self._latest(), load_id, self._placed(rows))
 
-    def append(self, load_no: int, rows: DataFrame, instead_of: Collection[int] = ()) -> bool:
-        """Add the rows as the partition ``load_no``, which may take the place of earlier ones."""
+    def append(self, load_no: int, rows: DataFrame) -> bool:
+        """Add the rows as the partition ``load_no``."""
         placed = rows.select(*self.schema.names, F.lit(load_no).alias(_PART))
-        return self._commit(self._latest(), load_no, placed, instead_of)
+        return self._commit(self._latest(), load_no, placed)
+
+    def add_layer(
+        self, load_id: LoadId, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]
+    ) -> bool:
+        """Add rows to their partitions. One with too many layers is rewritten by ``compact``."""
+        base = self._latest()
+        deep = {number for number, layers in base.folders.items() if len(layers) >= MAX_LAYERS}
+        if due := deep and deep & self.partitions_of(rows):
+            rows = compact(self._read(base, due).unionByName(rows.select(*self.schema.names)))
+        return self._commit(base, load_id, self._placed(rows), due, is_layer=True)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest load no longer uses, for a retention job to remove."""
-        in_use = set(self._latest().folders.values())
+        in_use = {folder for layers in self._latest().folders.values() for folder in layers}
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
     def _read(self, manifest: _Manifest, partitions: Collection[int] | None) -> DataFrame:
         paths = [
             f"{self.path}/data/{folder}/{_PART}={number}"
-            for number, folder in manifest.folders.items()
+            for number, layers in manifest.folders.items()
             if partitions is None or number in partitions
+            for folder in layers
         ]
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
@@ -123,10 +143,16 @@ class LoadedTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing joins small partitions into one task and splits large ones over several.
-        return rows.select(*self.schema.names, self.partition.alias(_PART)).hint("rebalance", _PART)
+        placed = rows.select(*self.schema.names, self.partition.alias(_PART))
+        return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._sorted_by)
 
     def _commit(
-        self, base: _Manifest, load_id: LoadId, placed: DataFrame, emptied: Collection[int] = ()
+        self,
+        base: _Manifest,
+        load_id: LoadId,
+        placed: DataFrame,
+        emptied: Collection[int] = (),
+        is_layer: bool = False,
     ) -> bool:
         if str(load_id) in base.load_ids:
             return False
@@ -136,7 +162,8 @@ class LoadedTable:
         folders = {number: kept for number, kept in base.folders.items() if number not in emptied}
         for name in list_names(self.spark, f"{self.path}/data/{folder}"):
             if name.startswith(f"{_PART}="):
-                folders[int(name.removeprefix(f"{_PART}="))] = folder
+                number = int(name.removeprefix(f"{_PART}="))
+                folders[number] = [*folders.get(number, ()), folder] if is_layer else [folder]
         load_ids = deque([*base.load_ids, str(load_id)], self._remembered_loads)
         manifest = _Manifest(base.version + 1, list(load_ids), folders)
         text = json.dumps(asdict(manifest))
@@ -154,7 +181,7 @@ class LoadedTable:
                 step //= 2
         if version > self._last_seen.version:
             stored = json.loads(read_text(self.spark, self._manifest_path(version)))
-            folders = {int(number): folder for number, folder in stored["folders"].items()}
+            folders = {int(number): layers for number, layers in stored["folders"].items()}
             self._last_seen = _Manifest(version, stored["load_ids"], folders)
         return self._last_seen
 

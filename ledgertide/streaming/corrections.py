@@ -1,98 +1,71 @@
 """Monthly sales from a feed that re-sends and corrects its lines.
 
 To withdraw a line's earlier version one has to know it, however old it is. That memory grows with
-the feed, so it is an append-only Parquet table rather than streaming state. A batch writes only
-the versions that win, and looks up only the line ids that it holds.
+the feed, so it is a Parquet table rather than streaming state. A batch writes only the versions
+that win, and reads only the blocks of line ids that it holds.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.numbers import sum_or_zero
 from ledgertide.operators.panel import BY_CATEGORY, in_series
-from ledgertide.sources.loaded_table import LoadedTable
-from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table
+from ledgertide.runtime import materialize
+from ledgertide.streaming.postings import POSTED, post, postings
+from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table, keyed_table
 
-BATCHES_PER_FOLD = 200
+# Line ids mostly ascend, so the lines of one batch fall into few blocks.
+IDS_PER_BLOCK = 2**20
+JOURNAL_PARTITIONS = 1024
 
 # Of a line's versions, the greatest in this order is the one that counts.
 _PRECEDENCE = ("received_at", "sales_amount", "period_start", "category")
+_MONTH = (*BY_CATEGORY, "period_start")
+_LINE = ["line_id"]
 
-# Amounts are added and withdrawn as decimals, so a corrected typo such as 4e15 leaves no trace in
-# its month. The few that are too large even for that are summed apart.
-_EXACT = "decimal(28, 10)"
-_TOTALS = (
-    "category string, period_start date, sales double, n_lines bigint,"
-    " exact_part decimal(38, 10), huge_part double"
-)
 
+def keep_corrected_panel(
+    lines: DataFrame, folder: str, every: str | None = None, ids_per_block: int = IDS_PER_BLOCK
+) -> RunningStream:
+    """Sales and line count per category and month, with each line at its latest version.
 
-def keep_corrected_panel(lines: DataFrame, folder: str, every: str | None = None) -> RunningStream:
-    """Sales and line count per category and month, with each line at its latest version."""
+    ``ids_per_block`` lays out the journal of lines and must stay the same across restarts.
+    """
     spark = lines.sparkSession
     version = F.struct(*_PRECEDENCE).alias("version")
     versions = in_series(lines, BY_CATEGORY).select("line_id", version)
-    journal_schema = versions.withColumn("replaced", F.col("version")).schema
-    journal = batch_table(spark, f"{folder}/journal", journal_schema)
-    totals = batch_table(spark, f"{folder}/table", _TOTALS)
+    entry = versions.withColumn("replaced", F.col("version")).schema.add("batch_id", "long")
+    layout = {"ids_per_block": ids_per_block, "n_partitions": JOURNAL_PARTITIONS}
+    journal = keyed_table(spark, f"{folder}/journal", entry, _LINE, **layout)
+    panel = f"category string, period_start date, sales double, {POSTED}"
+    totals = batch_table(spark, f"{folder}/table", panel)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % BATCHES_PER_FOLD == 0:
-            _fold(journal, range(batch_id - BATCHES_PER_FOLD, batch_id))
-        journal.append(batch_id, _winning_versions(batch, journal.read()))
-        totals.merge(batch_id, _postings(journal.read([batch_id])), _post)
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return post(stored, new, _MONTH).withColumnRenamed("total", "sales")
 
-    query = apply_batches(versions, folder, every, apply)
-    return RunningStream(query, lambda: totals.read().drop("exact_part", "huge_part"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch.groupBy("line_id").agg(F.max("version").alias("version")))
+        winners = _winning_versions(arrived, journal.matching(arrived, _LINE))
+        journal.upsert(batch_id, winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        # The winners are read back, since a repeated batch would no longer find any.
+        recorded = journal.matching(arrived, _LINE).where(F.col("batch_id") == batch_id)
+        totals.merge(batch_id, _postings(recorded), add_up)
 
+    def read() -> DataFrame:
+        return totals.read().select(*_MONTH, "sales", F.col("n_posted").alias("n_lines"))
 
-def _fold(journal: LoadedTable, batch_ids: range) -> None:
-    """Replace many batches' small files with few sorted ones, under a number that no batch has."""
-    journal.append(-batch_ids.stop, journal.read(batch_ids).orderBy("line_id"), batch_ids)
+    return RunningStream(apply_batches(versions, folder, every, apply), read)
 
 
-def _winning_versions(batch: DataFrame, journal: DataFrame) -> DataFrame:
-    """The batch's versions that beat all earlier ones, each with the version it ``replaced``."""
-    first_id, last_id = batch.agg(F.min("line_id"), F.max("line_id")).first()
-    earlier = (
-        journal.where(F.col("line_id").between(first_id, last_id))
-        .join(batch.select("line_id").distinct(), "line_id", "left_semi")
-        .select("line_id", F.col("version").alias("replaced"))
-    )
-    return (
-        batch.unionByName(earlier, allowMissingColumns=True)
-        .groupBy("line_id")
-        .agg(F.max("version").alias("version"), F.max("replaced").alias("replaced"))
-        .where(F.col("replaced").isNull() | (F.col("version") > F.col("replaced")))
-    )
+def _winning_versions(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The versions that beat their line's current one, each with the version it ``replaced``."""
+    current = known.select("line_id", F.col("version").alias("replaced"))
+    return arrived.join(current, _LINE, "left").where("replaced IS NULL OR version > replaced")
 
 
 def _postings(winners: DataFrame) -> DataFrame:
     """One row that adds each winning version, and one that withdraws what it replaced."""
-    both_versions = F.posexplode(F.array("version", "replaced"))
-    entries = winners.select(both_versions.alias("withdraws", "entry"))
-    sign = F.when(F.col("withdraws") == 1, -1).otherwise(1)
-    amount = sign * F.col("entry.sales_amount")
-    return (
-        entries.where(F.col("entry").isNotNull())
-        .withColumn("exact_part", amount.try_cast(_EXACT))
-        .select(
-            "entry.category",
-            "entry.period_start",
-            sign.alias("n_lines"),
-            "exact_part",
-            F.when(F.col("exact_part").isNull(), amount).alias("huge_part"),
-        )
-    )
-
-
-def _post(stored: DataFrame, postings: DataFrame) -> DataFrame:
-    parts = ("n_lines", "exact_part", "huge_part")
-    return (
-        stored.drop("sales")
-        .unionByName(postings)
-        .groupBy(*BY_CATEGORY, "period_start")
-        .agg(*[sum_or_zero(F.col(part)).alias(part) for part in parts])
-        .where(F.col("n_lines") > 0)
-        .withColumn("sales", F.col("exact_part").cast("double") + F.col("huge_part"))
+    added, withdrawn = (
+        postings(winners.select(f"{name}.*"), _MONTH, F.col("sales_amount"), sign)
+        for name, sign in (("version", 1), ("replaced", -1))
     )
+    return added.union(withdrawn)

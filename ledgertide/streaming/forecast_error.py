@@ -1,20 +1,28 @@
 """Forecast error per month while forecasts and sales both keep arriving.
 
-A join of the two streams could not take back an error once late sales change it. Instead both
-feed one table of facts, partitioned by quarter, and each batch scores the quarters it touched anew.
+A join of the two streams could not take back an error once late sales change it. Instead both feed
+one table of facts. For the series and months that a batch touches, the squared errors as they stood
+are withdrawn from the monthly sums and the new ones are added.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.numbers import is_finite, root_mean_square
-from ledgertide.operators.forecasts import SERIES_MONTH, attach_actuals
+from ledgertide.functions.numbers import is_finite
+from ledgertide.operators.forecasts import SERIES_MONTH
+from ledgertide.operators.joins import salted_join
 from ledgertide.operators.panel import in_series
-from ledgertide.sources.loaded_table import by_quarter
-from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table
+from ledgertide.runtime import materialize
+from ledgertide.streaming.postings import POSTED, post, postings
+from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table, keyed_table
 
 _FORECAST = ("forecast_id", "forecaster", "y_pred")
-_ERRORS = "forecaster string, period_start date, n_scored bigint, rmse double"
+_MONTH = ("forecaster", "period_start")
+# A fact is a forecast or, without a forecast id, the sales of a series and month.
+_FACTS = (
+    "store_id bigint, category string, period_start date, forecast_id bigint, forecaster string,"
+    " y_pred double, sales double, earlier_sales double, batch_id bigint"
+)
 
 
 def keep_forecast_error(
@@ -27,31 +35,51 @@ def keep_forecast_error(
     sales = in_series(lines, SERIES_MONTH).select(*SERIES_MONTH, amount)
     arrivals = usable.select(*SERIES_MONTH, *_FORECAST).unionByName(sales, allowMissingColumns=True)
 
-    facts = batch_table(spark, f"{folder}/facts", arrivals.schema, by_quarter())
-    errors = batch_table(spark, f"{folder}/table", _ERRORS)
+    facts = keyed_table(spark, f"{folder}/facts", _FACTS, [*SERIES_MONTH, "forecast_id"])
+    errors = f"forecaster string, period_start date, rmse double, {POSTED}"
+    table = batch_table(spark, f"{folder}/table", errors)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = facts.partitions_of(batch)
-        facts.replace(batch_id, _condense(facts.read(touched).unionByName(batch)))
-        untouched = errors.read().where(~facts.partition.isin(touched))
-        errors.replace(batch_id, untouched.unionByName(_monthly_errors(facts.read(touched))))
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        mean_square = F.greatest("total", F.lit(0.0)) / F.col("n_posted")
+        return post(stored, new, _MONTH).withColumn("rmse", F.sqrt(mean_square))
 
-    return RunningStream(apply_batches(arrivals, folder, every, apply), errors.read)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        condensed = batch.groupBy(*SERIES_MONTH, *_FORECAST).agg(F.sum("sales").alias("sales"))
+        news = materialize(condensed)
+        facts.upsert(batch_id, _changed_facts(facts.matching(news, SERIES_MONTH), news, batch_id))
+        touched = materialize(facts.matching(news, SERIES_MONTH))
+        table.merge(batch_id, _error_postings(touched, batch_id), add_up)
 
+    def read() -> DataFrame:
+        return table.read().select(*_MONTH, F.col("n_posted").alias("n_scored"), "rmse")
 
-def _condense(facts: DataFrame) -> DataFrame:
-    """Sum the sales of each series and month, and fold the copies of each forecast into one."""
-    return facts.groupBy(*SERIES_MONTH, *_FORECAST).agg(F.sum("sales").alias("sales"))
+    return RunningStream(apply_batches(arrivals, folder, every, apply), read)
 
 
-def _monthly_errors(facts: DataFrame) -> DataFrame:
-    is_forecast = F.col("forecast_id").isNotNull()
+def _changed_facts(known: DataFrame, news: DataFrame, batch_id: int) -> DataFrame:
+    """The forecasts that are seen for the first time, and the sales that have changed."""
+    is_known = F.col("batch_id").isNotNull()
     return (
-        attach_actuals(facts.where(is_forecast), facts.where(~is_forecast))
-        .where(F.col("y_true").isNotNull())
-        .groupBy("forecaster", "period_start")
+        known.unionByName(news, allowMissingColumns=True)
+        .groupBy(*SERIES_MONTH, *_FORECAST)
         .agg(
-            F.count("*").alias("n_scored"),
-            root_mean_square(F.col("y_true") - F.col("y_pred")).alias("rmse"),
+            F.sum("sales").alias("sales"),
+            F.sum(F.when(is_known, F.col("sales"))).alias("earlier_sales"),
+            F.bool_or(is_known).alias("is_known"),
+            F.bool_or(~is_known).alias("has_arrived"),
         )
+        .where("has_arrived AND (forecast_id IS NULL OR NOT is_known)")
+        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     )
+
+
+def _error_postings(facts: DataFrame, batch_id: int) -> DataFrame:
+    """Every forecast's squared error after this batch, against what it was before."""
+    is_forecast, is_earlier = F.col("forecast_id").isNotNull(), F.col("batch_id") < batch_id
+    sales_before = F.when(is_earlier, F.col("sales")).otherwise(F.col("earlier_sales"))
+    actuals = facts.where(~is_forecast).select(*SERIES_MONTH, "sales", sales_before.alias("before"))
+    forecasts = facts.where(is_forecast).drop("sales")
+    scored = salted_join(forecasts, actuals, SERIES_MONTH, spread_by=["forecast_id"])
+    now, before = (F.pow(F.col(name) - F.col("y_pred"), 2) for name in ("sales", "before"))
+    added = postings(scored, _MONTH, now, sign=1)
+    return added.union(postings(scored.where(is_earlier), _MONTH, before, sign=-1))

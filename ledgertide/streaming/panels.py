@@ -20,7 +20,7 @@ from ledgertide.operators.panel import (
 )
 from ledgertide.runtime import materialize
 from ledgertide.sources.loaded_table import by_quarter
-from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table
+from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table, keyed_table
 
 DAYS_UNTIL_CLOSE = 5
 STORE_BUCKETS = 16
@@ -72,7 +72,8 @@ def keep_series_features(
     """Per store and category, the lags and trailing means with which to score its next month.
 
     Each stored row also carries its series' monthly history, so a late month can be slotted in
-    anywhere. ``store_buckets`` partitions the table and must stay the same across restarts.
+    anywhere. A batch writes only the series that it changes. ``store_buckets`` partitions the table
+    and must stay the same across restarts.
     """
     months = monthly_panel(lines, BY_STORE_CATEGORY)
     history = F.col("history")
@@ -82,25 +83,23 @@ def keep_series_features(
     } | features_after(F.reverse(history["sales"]), spec)
 
     schema = series_histories(months, BY_STORE_CATEGORY).withColumns(features).schema
-    bucket = F.pmod(F.xxhash64("store_id"), store_buckets)
-    table = batch_table(lines.sparkSession, f"{folder}/table", schema, bucket)
-
-    def revise(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        changed = changed.withColumnRenamed("history", "changed")
-        both = stored.join(changed, list(BY_STORE_CATEGORY), "full")
-        revised = _revised_history(history, F.col("changed"))
-        return both.withColumn("history", revised).withColumns(features)
+    table = keyed_table(
+        lines.sparkSession, f"{folder}/table", schema, BY_STORE_CATEGORY, n_partitions=store_buckets
+    )
 
     def merge(changed_months: DataFrame, batch_id: int) -> None:
         changed = materialize(series_histories(changed_months, BY_STORE_CATEGORY))
-        table.merge(batch_id, changed, revise)
+        stored = table.matching(changed, BY_STORE_CATEGORY).withColumnRenamed("history", "stored")
+        both = changed.join(stored, list(BY_STORE_CATEGORY), "left")
+        revised = both.withColumn("history", _revised_history(F.col("stored"), history))
+        table.upsert(batch_id, revised.withColumns(features))
 
     query = apply_batches(months, folder, every, merge)
     return RunningStream(query, lambda: table.read().drop("history"))
 
 
 def _revised_history(stored: Column, changed: Column) -> Column:
-    """The stored months with the changed ones put in their place. Either array may be null."""
+    """The stored months with the changed ones put in their place. A new series has none."""
     changed_months = changed["period_start"]
     kept = F.filter(stored, lambda month: ~F.array_contains(changed_months, month["period_start"]))
-    return F.coalesce(F.sort_array(F.concat(kept, changed)), changed, stored)
+    return F.coalesce(F.sort_array(F.concat(kept, changed)), changed)

@@ -1,12 +1,13 @@
 """Starting a stream into one of the two exactly-once sinks that the jobs use."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.loaded_table import LoadedTable
 
 # Spark repeats no batch but the last, so a stream's tables need not record every batch ever run.
@@ -46,6 +47,13 @@ def batch_table(
     return LoadedTable(spark, path, schema, partition, _REMEMBERED_LOADS)
 
 
+def keyed_table(
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], **layout: int
+) -> KeyedTable:
+    """The same for a table that grows with the business, and of which a batch changes little."""
+    return KeyedTable(spark, path, schema, keys, remembered_loads=_REMEMBERED_LOADS, **layout)
+
+
 def apply_batches(
     rows: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:

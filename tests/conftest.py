@@ -1,10 +1,13 @@
 """One local Spark session for all tests, and the folders of sample tables."""
 
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ledgertide.session import build_session
+from ledgertide.sources.keyed_table import KeyedTable
 from tests import awkward_tables
 
 
@@ -52,3 +55,17 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def files_read(monkeypatch) -> set[Path]:
+    """Gathers the files in which loads look up the stored rows of their keys."""
+    files, matching = set(), KeyedTable.matching
+
+    def watched(table, rows, on):
+        found = matching(table, rows, on)
+        files.update(Path(urlparse(name).path) for name in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(KeyedTable, "matching", watched)
+    return files

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from ledgertide.errors import SPARK_ERRORS, WorkspaceError
 from ledgertide.jobs import incremental
+from ledgertide.operators.features import lag_table
 from ledgertide.operators.panel import BY_PRODUCT, monthly_panel
 from ledgertide.plans.features import PRODUCT_LAG_FEATURES_SQL
 from ledgertide.plans.incremental import FORECAST_UPSERT_SQL, PANEL_UPSERT_SQL
 from ledgertide.plans.inputs import ledger_lines
+from ledgertide.sources.keyed_table import KeyedTable
 from ledgertide.sources.loaded_table import LoadedTable
 from ledgertide.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -107,6 +109,28 @@ def test_months_slotted_in_between_stored_ones_move_the_later_lags(spark, awkwar
     assert_matches_sql(table.read(), PRODUCT_LAG_FEATURES_SQL, awkward_dir)
 
 
+def test_one_late_month_reads_and_writes_one_file(spark, output, files_read):
+    def load(rows):
+        return spark.createDataFrame(rows, "product_id bigint, period_start date, sales double")
+
+    history = [(product, month(n), 1.0 * n) for product in range(32) for n in range(1, 24)]
+    table = incremental.product_feature_table(spark, output)
+    incremental.refresh_features(table, "history", load(history))
+    first_files = set(table.read().inputFiles())
+    assert incremental.refresh_features(table, "late", load([(5, month(0), 9.0)])).count() == 7
+    assert (len(first_files), len(files_read), len(table.read().inputFiles())) == (16, 1, 17)
+    assert_same_rows(table.read(), lag_table(load([*history, (5, month(0), 9.0)]), BY_PRODUCT))
+
+
+def test_layers_are_compacted_without_changing_the_table(spark, output, monkeypatch):
+    monkeypatch.setattr("ledgertide.sources.loaded_table.MAX_LAYERS", 2)
+    table = KeyedTable(spark, output, SCHEMA, ["key"], n_partitions=2)
+    for load_no, keys in enumerate([(1, 2, 3), (1,), (-1, 3, 4)]):
+        table.upsert(load_no, spark.createDataFrame([(key, str(load_no)) for key in keys], SCHEMA))
+    assert_same_rows(table.read(), [(-1, "2"), (1, "1"), (2, "0"), (3, "2"), (4, "2")])
+    assert sum("_part=1" in name for name in table.read().inputFiles()) == 1
+
+
 def test_forecast_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, output):
     log = read_table(spark, awkward_dir, "forecast_log")
     table = incremental.current_forecast_table(spark, output)

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from ledgertide.errors import ModelLoadError
 from ledgertide.models.catalog import ModelCatalog
 from ledgertide.plans import streams
 from ledgertide.plans.inputs import arriving_ledger_lines, ledger_lines, model_catalog
+from ledgertide.sources import loaded_table
 from ledgertide.sources.tables import read_table, stream_table
-from ledgertide.streaming import appends, corrections, panels
+from ledgertide.streaming import appends, panels
 from ledgertide.streaming.corrections import keep_corrected_panel
 from ledgertide.streaming.forecast_error import keep_forecast_error
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -72,11 +74,11 @@ def test_ledger_streams_resume_without_losing_or_doubling_rows(spark, deliveries
     deliveries.check(start, ["order_ledger"], sql)
 
 
-def test_folding_the_journal_forgets_no_version(spark, deliveries, monkeypatch):
+def test_compacting_the_journal_forgets_no_version(spark, deliveries, monkeypatch):
     def start(folder):
         return keep_corrected_panel(arriving_ledger_lines(spark, deliveries.inbox), folder)
 
-    monkeypatch.setattr(corrections, "BATCHES_PER_FOLD", 1)
+    monkeypatch.setattr(loaded_table, "MAX_LAYERS", 1)
     deliveries.check(start, ["order_ledger"], streams.STREAM_CORRECTED_PANEL_SQL)
 
 
@@ -163,3 +165,39 @@ def test_a_correction_leaves_no_trace_of_what_it_replaces(spark, tmp_path, outpu
     outdated = (3, "2020-01", "A", 99.0, 1)
     panel = after_delivery((1, "2020-01", "A", 4.15, 3), (2, "2020-01", "A", 7.0, 3), outdated)
     assert_same_rows(panel, [("A", month(0), 11.16, 3)])
+
+
+IN_SMALL_BLOCKS = partial(keep_corrected_panel, ids_per_block=100)
+
+
+@pytest.mark.parametrize(
+    ("keep", "table", "sql"),
+    [
+        (panels.keep_series_features, "table", streams.STREAM_SERIES_FEATURES_SQL),
+        (IN_SMALL_BLOCKS, "journal", streams.STREAM_CORRECTED_PANEL_SQL),
+        (keep_forecast_error, "facts", streams.STREAM_FORECAST_ERROR_SQL),
+    ],
+    ids=["features", "corrections", "errors"],
+)
+def test_one_late_row_touches_one_file(spark, tmp_path, output, files_read, keep, table, sql):
+    def after_delivery(ids, day):
+        arrival = datetime(2021, 1, day)
+        rows = [(no, f"2020-{no % 7 + 1}", no % 32, 1, "A", 1.0 * day, arrival) for no in ids]
+        ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+        ledger.write.mode("append").parquet(f"{tmp_path}/order_ledger.parquet")
+        sources = [stream_table(spark, str(tmp_path), "forecast_log")] * (table == "facts")
+        return keep(*sources, arriving_ledger_lines(spark, str(tmp_path)), output).finish()
+
+    logged = [(no, "office", no, "A", month(no % 7), 3.0) for no in range(32)]
+    columns = ["forecast_id", "forecaster", "store_id", "category", "period_start", "y_pred"]
+    log = spark.createDataFrame(logged, columns).withColumn("issued_at", F.col("period_start"))
+    log.write.parquet(f"{tmp_path}/forecast_log.parquet")
+    after_delivery(range(1600), day=1)
+    first_files = set(Path(output, table).rglob("*.parquet"))
+    files_read.clear()
+
+    result = after_delivery([5], day=2)
+    (added,) = set(Path(output, table).rglob("*.parquet")) - first_files
+    assert len(first_files) >= 16 and len(files_read & first_files) == 1
+    assert pq.read_metadata(added).num_rows == 1
+    assert_matches_sql(result, sql, str(tmp_path))
