@@ -21,12 +21,15 @@ _MONTH_WORD = "(?=[a-z])(?:" + "|".join([*_MONTHS, "sept", *_SHORT_MONTHS]) + ")
 _WEEKDAY = r"^(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?\.?,? +"
 _CLOCK = (
     r"(?:,? +|t)(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9](?::[0-5]?[0-9](?:\.[0-9]+)?)?"
-    r" *(?:[ap]m|z|[+-][0-9]{2}:?[0-9]{2})?\z"
+    r" *(?:[ap]m)? *(?:z|utc|gmt|[a-z]{1,2}[sd]t|[cew]et)?(?:[+-][0-9]{1,2}(?::?[0-9]{2})?)?\.?\z"
 )
+_BARE_CLOCK = r"(?<=^[0-9]{8})t?(?:[01][0-9]|2[0-3])(?:[0-5][0-9]){1,2}z?\z"
+_FULL_STOP = r"\.\z"
 _ORDINAL = r"(?<=[0-9])(?:st|nd|rd|th)\b(?: of\b)?"
 
-# A day and a month followed by two digits end in a year from 1969 to 2068.
+# After a day and a month, or a month's name and a hyphen, two digits are a year from 1969 to 2068.
 _ENDS_IN_SHORT_YEAR = rf"^M?{FIELD}(?:-M?|M){FIELD}-[0-9]{{2}}\z"
+_NAME_AND_SHORT_YEAR = r"^[a-z]+[-/][0-9]{2}\z"
 _FIRST_SHORT_YEAR = "69"
 
 # These forms read the tidied text.
@@ -39,13 +42,16 @@ CERTAIN_FORMS = (
     DateForm("yyyyMMdd", "((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})", "$1-$2-$3"),
     DateForm("yyyyMM", "((?:19|20)[0-9]{2})([0-9]{2})", "$1-$2-1"),
 )
-MONTH_FIRST = DateForm("month day year", f"{FIELD}-{FIELD}-{YEAR}", "$3-$1-$2")
-DAY_FIRST = DateForm("day month year", f"{FIELD}-{FIELD}-{YEAR}", "$3-$2-$1")
+# Either two fields and a year with separators, or eight bare digits that end in a recent year.
+_YEAR_LAST = rf"(?=[0-9]{{4}}(?:19|20)[0-9]{{2}}|[0-9]+-[0-9]+-){FIELD}-?{FIELD}-?{YEAR}"
+MONTH_FIRST = DateForm("month day year", _YEAR_LAST, "$3-$1-$2")
+DAY_FIRST = DateForm("day month year", _YEAR_LAST, "$3-$2-$1")
 
 
 def without_decoration(text: Column) -> Column:
-    """The text in lower case, without its padding, weekday, time of day and ordinal ending."""
-    return F.regexp_replace(F.lower(F.trim(text)), f"{_WEEKDAY}|{_CLOCK}|{_ORDINAL}", "")
+    """The text in lower case, without padding, weekday, time, zone, ordinal ending or full stop."""
+    decoration = "|".join([_WEEKDAY, _CLOCK, _BARE_CLOCK, _ORDINAL, _FULL_STOP])
+    return F.regexp_replace(F.lower(F.trim(text)), decoration, "")
 
 
 def tidied(bare: Column) -> Column:
@@ -59,7 +65,8 @@ def tidied(bare: Column) -> Column:
 
     century = F.when(F.right(bare, F.lit(2)) >= _FIRST_SHORT_YEAR, "19").otherwise("20")
     with_century = F.regexp_replace(joined, F.lit(r"(?=..\z)"), century)
-    return F.when(joined.rlike(_ENDS_IN_SHORT_YEAR), with_century).otherwise(joined)
+    has_short_year = joined.rlike(_ENDS_IN_SHORT_YEAR) | bare.rlike(_NAME_AND_SHORT_YEAR)
+    return F.when(has_short_year, with_century).otherwise(joined)
 
 
 def read_tidied(tidy: Column, day_first: bool) -> Column:

@@ -13,7 +13,7 @@ from ledgertide.functions.loose_dates import (
     without_decoration,
 )
 from ledgertide.operators.joins import lookup_join
-from ledgertide.runtime import compute_once, materialize
+from ledgertide.runtime import compute_once, store
 
 
 def with_free_form_dates(
@@ -26,7 +26,7 @@ def with_free_form_dates(
     dotted dates put the day first and others the month (``custom``). Other dates are decided by
     their ``text``.
     """
-    readings = materialize(_read_both_ways(entries, column, author))
+    readings = store(_read_both_ways(entries, column, author))
     month_first, day_first = F.col("_month_first"), F.col("_day_first")
     author_vote = F.when(F.col(author).isNotNull(), F.col("_author_vote"))
     table_vote, sale_date = F.col("_table_vote"), F.col("sale_date")

@@ -135,18 +135,21 @@ def test_free_form_dates_in_many_spellings(spark):
         "14 Sep 2021", "Sep 14, 2021", "SEPTEMBER 14th 2021", "14th of Sept. 2021", "14-sep-2021",
         "Tuesday, 14 September 2021 9:30 pm", "14Sep2021", "20210914", "14.9.2021", "9/14/2021",
         "2021.09.14", " 2021-09-14T08:15:00.5+02:00 ", "2021 Sep 14", "9/14/21", "14-Sep-21",
+        "14092021", "09142021", "20210914103000", "14 September 2021.", "2021-09-14 10:00:00 UTC",
     ]
     expected = dict.fromkeys(spellings, date(2021, 9, 14))
     expected |= dict.fromkeys(["Dec-2022", "202212", "12/2022", "2022/12"], date(2022, 12, 1))
-    unreadable = ["31 Feb 2021", "Q3", "44562", "2022-05-06x", "3 mayor 2021", "", None]
+    expected |= {"Mar-21": date(2021, 3, 1), "20122021": date(2021, 12, 20)}
+    unreadable = ["31 Feb 2021", "Q3", "44562", "1232021", "2022-05-06x", "3 mayor 2021", "", None]
     expected |= dict.fromkeys(unreadable)
     read = free_form(spark, [(1, text) for text in expected])
     assert {text: row.sale_date for (_, text), row in read.items()} == expected
 
 
 def test_ambiguous_dates_follow_their_author_then_the_table_then_custom(spark):
-    evidence = [(1, "25/3/2021"), (1, "26/3/2021"), (2, "3/25/2021")]
+    evidence = [(1, "25/3/2021"), (1, "26/3/2021"), (2, "3/25/2021"), (2, "25032021")]
     expected = {
+        (2, "03042021"): (date(2021, 4, 3), "author"),
         (1, "3/4/2021"): (date(2021, 4, 3), "author"),
         (2, "3/4/2021"): (date(2021, 3, 4), "author"),
         (3, "3/4/2021"): (date(2021, 4, 3), "table"),
