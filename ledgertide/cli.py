@@ -1,4 +1,4 @@
-"""Run the everyday jobs on CSV input: train, forecast, score, seasonality and uploads."""
+"""Run the everyday jobs on CSV input: train, forecast, score, seasonality, uploads and report."""
 
 import argparse
 import logging
@@ -8,10 +8,10 @@ from pyspark.sql import SparkSession
 
 from ledgertide import errors
 from ledgertide.jobs.category_model import forecast_categories, train_and_evaluate
-from ledgertide.jobs.ingest import upload_folder_to_panel
-from ledgertide.jobs.scoring import PREVIEW_ROWS, batch_score, with_probability_columns
+from ledgertide.jobs.ingest import report_training_runs_at, upload_folder_to_panel
+from ledgertide.jobs.scoring import PREVIEW_ROWS, MissingCells, ScoringRules, batch_score
 from ledgertide.jobs.seasonality import seasonality_report
-from ledgertide.models.boosting import BoostingSettings
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.operators.cleaning import SalesLayout
 from ledgertide.operators.features import FeatureSpec
 from ledgertide.operators.holdout import HoldoutRule
@@ -71,6 +71,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--order", nargs="+", default=(), help="the columns that the index follows")
     score.add_argument("--no-index", action="store_true", help="do not write the row index")
     score.add_argument("--trust-pickle", action="store_true", help="allow a pickled model")
+    score.add_argument(
+        "--map", type=_mapped, nargs="+", default=(), help="FEATURE=COLUMN, where names differ"
+    )
+    score.add_argument(
+        "--missing",
+        choices=[rule.value for rule in MissingCells],
+        help="pass missing cells to the model, fill them with medians, or skip their rows",
+    )
     score.set_defaults(run=_score)
 
     seasonality = jobs.add_parser("seasonality", help="profile sales by calendar month")
@@ -81,6 +89,10 @@ def _parser() -> argparse.ArgumentParser:
     uploads = jobs.add_parser("uploads", help="sum files with differing headers by month")
     _add_file_arguments(uploads)
     uploads.set_defaults(run=_uploads)
+
+    report = jobs.add_parser("report", help="tell what training would make of each file")
+    _add_file_arguments(report)
+    report.set_defaults(run=_report)
     return parser
 
 
@@ -103,6 +115,23 @@ def _add_training_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--windows", **counts, default=FeatureSpec.windows, help="months to average")
     job.add_argument("--holdout", **count, default=HoldoutRule.max_months, help="months at most")
     job.add_argument("--trees", **count, default=BoostingSettings.trees, help="how many to grow")
+    job.add_argument("--depth", **count, default=BoostingSettings.depth, help="levels per tree")
+    job.add_argument("--rate", type=_share, default=BoostingSettings.rate, help="learning rate")
+    job.add_argument("--seed", type=int, default=BoostingSettings.seed, help="for the sampling")
+    job.add_argument("--holdout-share", type=_share, default=HoldoutRule.share, help="of months")
+
+
+def _share(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not above zero and at most one")
+    return float(text)
+
+
+def _mapped(text: str) -> tuple[str, str]:
+    feature, _, column = text.partition("=")
+    if not (feature and column):
+        raise argparse.ArgumentTypeError(f"{text} does not have the form FEATURE=COLUMN")
+    return feature, column
 
 
 def _positive(text: str) -> int:
@@ -124,8 +153,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         _layout(options),
         FeatureSpec(tuple(options.lags), tuple(options.windows)),
-        HoldoutRule(max_months=options.holdout),
-        BoostingSettings(trees=options.trees),
+        HoldoutRule(options.holdout_share, options.holdout),
+        BoostingSettings(options.trees, options.rate, options.depth, seed=options.seed),
     )
 
 
@@ -143,6 +172,10 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     upload_folder_to_panel(spark, options.input, options.output, options.day_first)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    report_training_runs_at(spark, options.input, options.output, options.day_first)
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     scored = batch_score(
         spark,
@@ -151,7 +184,8 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.order,
         write_index=not options.no_index,
+        rules=ScoringRules(dict(options.map), options.missing and MissingCells(options.missing)),
         trust_pickle=options.trust_pickle,
     )
     if options.output is None:
-        with_probability_columns(scored).show(PREVIEW_ROWS, truncate=False)
+        scored.show(PREVIEW_ROWS, truncate=False)

@@ -27,6 +27,10 @@ class MalformedMonthError(LedgertideError):
     """A strict run met a month that is not written as ``yyyy-M`` or ``yyyy-MM``."""
 
 
+class MalformedRecordError(LedgertideError):
+    """A CSV record has more fields than its header, in a job that may not skip any."""
+
+
 class ModelLoadError(LedgertideError):
     """A saved model is missing or unreadable."""
 
@@ -35,10 +39,6 @@ class PredictionError(LedgertideError):
     """A model was loaded but could not be applied to the rows."""
 
 
-class TooLargeError(LedgertideError):
-    """A list that shapes a plan, such as the indicator columns, is too long to be practical."""
-
-
 class WorkspaceError(LedgertideError):
     """There is no shared folder to work in, or a path to be written is already taken."""
 

@@ -1,7 +1,8 @@
 """CSV records, missing-value tokens and names that come from data."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import chain, count
 from operator import and_
 from typing import Any
 
@@ -33,6 +34,13 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, followed by a number if Spark would confuse it with one that is taken."""
+    lowered = {other.lower() for other in taken}
+    candidates = chain([name], (f"{name}_{number}" for number in count(1)))
+    return next(candidate for candidate in candidates if candidate.lower() not in lowered)
+
+
 def matches(values: Mapping[str, Any]) -> Column:
     """Whether a row has all of these values in the columns of these names."""
     return reduce(and_, [named(name) == value for name, value in values.items()])
@@ -58,6 +66,13 @@ def has_odd_quotes(line: Column) -> Column:
     return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
 
 
+def field_count(record: Column) -> Column:
+    """How many fields a CSV record has. A quote that opens no field is an ordinary character."""
+    without_quoted = F.regexp_replace(record, f'(?<![^,])"{QUOTED_TEXT}"', "")
+    bare = F.when(record.contains('"'), without_quoted).otherwise(record)
+    return F.size(F.split(bare, ","))
+
+
 def is_well_quoted(record: Column) -> Column:
     """Whether every double quote of a CSV record stands where RFC 4180 allows one."""
     return record.rlike(_CSV_RECORD)

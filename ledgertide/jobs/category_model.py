@@ -1,8 +1,10 @@
 """Training, checking, tuning and using the one regressor that all category series share."""
 
+import datetime
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
 from itertools import product
 from typing import Any
 
@@ -13,25 +15,23 @@ from ledgertide.errors import ModelLoadError
 from ledgertide.functions.numbers import ratio_to_positive, root_mean_square
 from ledgertide.jobs.exports import ROW_KEYS, category_panel, write_feature_csv
 from ledgertide.jobs.scoring import batch_score
-from ledgertide.models.boosting import BoostingSettings
 from ledgertide.models.forecasting import recursive_forecast
-from ledgertide.models.grouped import fit_by_group, predict_by_group
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.store import load_model, model_card, save_model
-from ledgertide.models.training import as_examples, fit_regressor
+from ledgertide.models.training import TrainingSet
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.cleaning import SalesLayout
 from ledgertide.operators.encoding import with_indicators
 from ledgertide.operators.feature_table import FeatureTable, build_feature_table
 from ledgertide.operators.features import FeatureSpec, series_tails
-from ledgertide.operators.holdout import HoldoutRule, TimeSplit
+from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY
 from ledgertide.runtime import materialize, run_together
 from ledgertide.sources.csv import write_csv
 
 log = logging.getLogger(__name__)
 
-# For jobs that fit many times: a quarter of the trees at twice the rate.
-REPEATED_FIT = BoostingSettings(trees=100, rate=0.1)
+_TRIALS = "depth int, rate double, n_fit bigint, n_valid bigint, valid_rmse double"
 
 
 @dataclass(frozen=True)
@@ -59,19 +59,21 @@ def train_and_evaluate(
     Writes the ``model`` and the CSVs ``features``, ``holdout`` and ``predictions`` to ``output``.
     A held-out row's lags are actual sales, so the errors are those of forecasting one month ahead.
     """
-    table = build_feature_table(category_panel(spark, sales, layout), spec)
+    panel = category_panel(spark, sales, layout)
+    table = build_feature_table(panel, spec)
     split = rule.split(table.rows).require_both_sides()
-    log.info("Split: %s. Features: %s.", split, ", ".join(table.feature_names))
-    holdout = table.where(split.is_holdout)
-
-    model, _, _ = run_together(
-        spark,
-        [
-            lambda: _fit_and_save(table.where(~split.is_holdout), settings, f"{output}/model"),
-            lambda: write_feature_csv(table, f"{output}/features"),
-            lambda: write_feature_csv(holdout, f"{output}/holdout"),
-        ],
+    known, holdout = table.where(~split.is_holdout), table.where(split.is_holdout)
+    n_panel, n_train, n_holdout = panel.count(), known.rows.count(), holdout.rows.count()
+    log.info("Split: %s. Windows: %s.", split, ",".join(map(str, table.spec.windows)))
+    log.info(
+        "Of %d panel rows, %d are warm-up, %d train and %d are held out.",
+        *(n_panel, n_panel - n_train - n_holdout, n_train, n_holdout),
     )
+    write_feature_csv(table, f"{output}/features")
+    write_feature_csv(holdout, f"{output}/holdout")
+
+    model = TrainingSet.of_categories(known).fit(settings)
+    _save(model, table, settings, f"{output}/model")
     predictions = materialize(_predict(model, holdout))
     write_csv(predictions.orderBy(*ROW_KEYS), f"{output}/predictions")
 
@@ -101,7 +103,7 @@ def train_and_rescore(
         spark, f"{output}/model", f"{output}/holdout", f"{output}/rescored", order=ROW_KEYS
     ).withColumn("period_start", F.col("period_start").cast("date"))
     return rescored.join(trained.predictions, list(ROW_KEYS), "left").select(
-        "row_index", *ROW_KEYS, "sales", "y_pred", "prediction"
+        "row_index", *ROW_KEYS, F.col("sales").cast("double"), "y_pred", "prediction"
     )
 
 
@@ -140,8 +142,8 @@ def compare_with_baselines(
     negative, the category is better served without the model.
     """
     split = rule.split(table.rows).require_both_sides()
-    model = fit_regressor(table.encoded.where(~split.is_holdout), table.feature_names, settings)
-    scored = model.with_prediction(table.encoded.where(split.is_holdout))
+    model = TrainingSet.of_categories(table.where(~split.is_holdout)).fit(settings)
+    scored = _scored(model, table.where(split.is_holdout), "prediction")
     methods = replace(table.spec, lags=table.spec.lags[:1]).history_names
     sales = F.col("sales")
     return (
@@ -159,28 +161,32 @@ def compare_with_baselines(
 def walk_forward_backtest(
     table: FeatureTable,
     rule: HoldoutRule = HoldoutRule(),
-    settings: BoostingSettings = REPEATED_FIT,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Predict each held-out month with a model fitted on all months before it.
 
-    The fits do not depend on each other, so they run side by side as groups of one job.
+    Every fit has as many of the trees as pay off on the last months before the holdout. The fits do
+    not depend on each other, so they run side by side.
     """
-    split = rule.split(table.rows)
-    examples = as_examples(table.encoded, table.feature_names)
-    targets = F.explode(F.lit(list(split.holdout_months)).cast("array<date>"))
-    earlier = examples.withColumn("target", targets).where(F.col("period_start") < F.col("target"))
-    held_out = examples.where(split.is_holdout).withColumn("target", F.col("period_start"))
-
-    predictions = materialize(
-        predict_by_group(held_out, fit_by_group(earlier, ["target"], settings), ["target"])
-        .where(F.col("n_train") > 0)
-        .select(*ROW_KEYS, "n_train", F.col("label").alias("y_true"), "y_pred")
-    )
+    split, month = rule.split(table.rows), F.col("period_start")
+    columns = [*ROW_KEYS, F.col("n_train").cast("bigint"), "y_true", "y_pred"]
+    if not split.train_months:
+        unfitted = {"n_train": F.lit(0), "y_true": F.col("sales"), "y_pred": F.col("sales")}
+        return table.rows.limit(0).withColumns(unfitted).select(*columns)
+    settings = TrainingSet.of_categories(table.where(~split.is_holdout)).validated(settings, rule)
+
+    def predict_month(target: datetime.date) -> DataFrame:
+        earlier = table.where(month < target)
+        model = TrainingSet.of_categories(earlier).fit(settings)
+        predicted = _predict(model, table.where(month == target))
+        return predicted.withColumn("n_train", F.lit(earlier.rows.count())).select(*columns)
+
+    fits = [partial(predict_month, target) for target in split.holdout_months]
+    predictions = materialize(reduce(DataFrame.union, run_together(table.rows.sparkSession, fits)))
     overall_rmse, monthly_rmse = _errors_by(predictions, "period_start")
-    for month, rmse in sorted(monthly_rmse.items()):
-        log.info("RMSE in %s: %.3f", month, rmse)
-    if monthly_rmse:
-        log.info("Overall RMSE: %.3f", overall_rmse)
+    for target, rmse in sorted(monthly_rmse.items()):
+        log.info("RMSE in %s: %.3f", target, rmse)
+    log.info("Overall RMSE: %.3f", overall_rmse)
     return predictions
 
 
@@ -190,59 +196,58 @@ def tune_regressor(
     depths: Sequence[int] = (3, 6),
     rates: Sequence[float] = (0.05, 0.2),
     rule: HoldoutRule = HoldoutRule(),
-    settings: BoostingSettings = REPEATED_FIT,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Choose depth and rate on the months just before the holdout, which plays no part in it.
 
-    Returns one row per candidate. The winner is refitted on everything before the holdout, tested
-    on the holdout and saved to ``<output>/model``.
+    Returns one row per candidate. All have as many of the trees as pay off, on still earlier
+    months, for the candidate that learns slowest. The winner is refitted on everything before the
+    holdout, tested on the holdout and saved to ``<output>/model``.
     """
-    outer = rule.split(table.rows).require_both_sides()
+    spark, outer = table.rows.sparkSession, rule.split(table.rows).require_both_sides()
     inner = rule.split_months(outer.train_months).require_both_sides()
     known, holdout = table.where(~outer.is_holdout), table.where(outer.is_holdout)
-
-    trials = materialize(_validation_errors(known, inner, list(product(depths, rates)), settings))
-    best = trials.orderBy("valid_rmse", "depth", "rate").first()
-    chosen = replace(settings, depth=best.depth, rate=best.rate)
-    model = _fit_and_save(known, chosen, f"{output}/model")
-    (holdout_rmse,) = _predict(model, holdout).agg(root_mean_square(_error())).first()
-
-    is_chosen = (F.col("depth") == best.depth) & (F.col("rate") == best.rate)
-    verdict = {"is_chosen": is_chosen, "holdout_rmse": F.when(is_chosen, holdout_rmse)}
+    earlier, validation = known.where(~inner.is_holdout), known.where(inner.is_holdout)
+    sizes = earlier.rows.count(), validation.rows.count()
+    examples = TrainingSet.of_categories(earlier)
+    settings = examples.validated(replace(settings, depth=min(depths), rate=min(rates)), rule)
+
+    def try_out(depth: int, rate: float) -> tuple[float, int, float]:
+        candidate = examples.fit(replace(settings, depth=depth, rate=rate))
+        return _rmse(candidate, validation), depth, rate
+
+    tried = run_together(spark, [partial(try_out, *pair) for pair in product(depths, rates)])
+    _, best_depth, best_rate = min(tried)
+    chosen = replace(settings, depth=best_depth, rate=best_rate)
+    model = TrainingSet.of_categories(known).fit(chosen)
+    _save(model, table, chosen, f"{output}/model")
+
+    trials = spark.createDataFrame([(*pair, *sizes, rmse) for rmse, *pair in tried], _TRIALS)
+    is_chosen = (F.col("depth") == best_depth) & (F.col("rate") == best_rate)
+    verdict = {"is_chosen": is_chosen, "holdout_rmse": F.when(is_chosen, _rmse(model, holdout))}
     return trials.withColumns(verdict)
 
 
-def _validation_errors(
-    table: FeatureTable,
-    split: TimeSplit,
-    candidates: Sequence[tuple[int, float]],
-    settings: BoostingSettings,
-) -> DataFrame:
-    """Fit every (depth, rate) before the split, side by side, and test it after the split."""
-    keys = ["depth", "rate"]
-    grid = F.stack(F.lit(len(candidates)), *[F.lit(value) for pair in candidates for value in pair])
-    examples = as_examples(table.encoded, table.feature_names).select("*", grid.alias(*keys))
-    models = fit_by_group(examples.where(~split.is_holdout), keys, settings)
-    return (
-        predict_by_group(examples.where(split.is_holdout), models, keys)
-        .withColumnRenamed("label", "y_true")
-        .groupBy(*keys, F.col("n_train").alias("n_fit"))
-        .agg(F.count("*").alias("n_valid"), root_mean_square(_error()).alias("valid_rmse"))
-    )
+def _save(model: TreeModel, table: FeatureTable, settings: BoostingSettings, path: str) -> None:
+    details = {"settings": asdict(settings), "categories": table.categories, **asdict(table.spec)}
+    save_model(table.rows.sparkSession, model, path, **details)
 
 
-def _fit_and_save(table: FeatureTable, settings: BoostingSettings, path: str) -> TreeModel:
-    model = fit_regressor(table.encoded, table.feature_names, settings)
-    details = {"settings": asdict(settings), "categories": table.categories, **asdict(table.spec)}
-    save_model(table.encoded.sparkSession, model, path, **details)
-    return model
+def _scored(model: TreeModel, table: FeatureTable, name: str) -> DataFrame:
+    """The rows with a prediction. Only the indicators that some tree splits on are built."""
+    encoded = with_indicators(table.rows, table.categories, only=model.split_features)
+    return model.with_prediction(encoded, name)
 
 
 def _predict(model: TreeModel, table: FeatureTable) -> DataFrame:
-    scored = model.with_prediction(table.encoded, "y_pred")
+    scored = _scored(model, table, "y_pred")
     return scored.select(*ROW_KEYS, F.col("sales").alias("y_true"), "y_pred")
 
 
+def _rmse(model: TreeModel, table: FeatureTable) -> float:
+    return _predict(model, table).agg(root_mean_square(_error())).first()[0]
+
+
 def _error() -> Column:
     return F.col("y_true") - F.col("y_pred")
 

@@ -5,15 +5,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.operators.cleaning import SalesLayout, sales_lines
+from ledgertide.operators.cleaning import SalesLayout, report_cleaning, reviewed_lines
+from ledgertide.operators.demand import demand_plan
 from ledgertide.operators.design import keep_numeric_columns
+from ledgertide.operators.encoding import (
+    category_vocabulary,
+    indicator_fields,
+    indicator_names,
+    sparse_feature_names,
+    with_sparse_vectors,
+)
 from ledgertide.operators.feature_table import FeatureTable, build_feature_table
-from ledgertide.operators.features import FeatureSpec, next_month_features
+from ledgertide.operators.features import FeatureSpec, feature_rows, next_month_features
 from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.ordering import with_row_index
 from ledgertide.operators.panel import BY_PRODUCT, BY_STORE_CATEGORY, monthly_panel
 from ledgertide.operators.store_features import store_feature_tables
-from ledgertide.sources.csv import table_or_csv, write_csv
+from ledgertide.runtime import materialize, store
+from ledgertide.sources.csv import table_or_csv, write_csv, write_wide_csv
+from ledgertide.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +34,11 @@ PANEL_PREVIEW_ROWS = 5
 def category_panel(
     spark: SparkSession, sales: DataFrame | str, layout: SalesLayout = SalesLayout()
 ) -> DataFrame:
-    """Monthly sales per category of a sales table, or of the CSV at a path."""
-    return monthly_panel(sales_lines(table_or_csv(spark, sales), layout))
+    """Monthly sales per category of a sales table or CSV. The same scan counts what is dropped."""
+    lines = reviewed_lines(table_or_csv(spark, sales), layout)
+    tallies = materialize(monthly_panel(lines, also=[F.count("sales_amount").alias("n_measured")]))
+    report_cleaning(tallies)
+    return tallies.where(F.col("period_start").isNotNull()).drop("n_measured")
 
 
 def describe_panel(panel: DataFrame) -> DataFrame:
@@ -43,7 +56,10 @@ def describe_panel(panel: DataFrame) -> DataFrame:
 
 def write_feature_csv(table: FeatureTable, path: str) -> None:
     """Write keys, sales, features and indicators, in the order of category and month."""
-    write_csv(keep_numeric_columns(table.encoded, keep=ROW_KEYS).orderBy(*ROW_KEYS), path)
+    rows = keep_numeric_columns(table.numbered(table.spec), keep=ROW_KEYS).orderBy(*ROW_KEYS)
+    indicators = indicator_fields(F.col("category_no"), len(table.categories))
+    names = list(indicator_names(table.categories).values())
+    write_wide_csv(rows.withColumn("category_no", indicators), names, path)
 
 
 def export_feature_table(
@@ -88,3 +104,29 @@ def export_next_month(lines: DataFrame, output: str) -> DataFrame:
     rows = next_month_features(monthly_panel(lines, BY_PRODUCT), BY_PRODUCT)
     write_csv(rows, output)
     return rows
+
+
+def export_sparse_features(
+    lines: DataFrame, output: str, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
+    """Write the feature table in which every product is a category of its own, as sparse vectors.
+
+    The rows go to ``<output>/features`` and the positions' names to ``<output>/feature_names``.
+    """
+    rows = store(feature_rows(monthly_panel(lines, BY_PRODUCT), BY_PRODUCT, spec))
+    labelled = rows.withColumn("category", F.col("product_id").cast("string"))
+    vocabulary = category_vocabulary(labelled, warm_up=0)
+    write_table(sparse_feature_names(spec.names, vocabulary), f"{output}/feature_names")
+    vectors = with_sparse_vectors(labelled, spec.names, vocabulary)
+    return write_table(vectors.drop("category", *spec.names), f"{output}/features")
+
+
+def export_demand_plan(forecast_log: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Write each product's part of the current forecasts to ``<output>/plan``.
+
+    Forecasts whose store has lately sold nothing in their category go to ``<output>/unplaced``.
+    """
+    plan = demand_plan(forecast_log, lines)
+    if n_unplaced := write_table(plan.unplaced, f"{output}/unplaced").count():
+        log.warning("%d forecasts have no product to go to; see %s/unplaced.", n_unplaced, output)
+    return write_table(plan.rows, f"{output}/plan")

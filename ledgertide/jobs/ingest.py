@@ -1,20 +1,23 @@
 """From CSV uploads and hand-keyed entries to monthly sales, with a record of what was left out."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.operators.entries import review_entries
 from ledgertide.operators.panel import monthly_panel
+from ledgertide.operators.run_report import training_run_report
 from ledgertide.operators.uploads import (
     malformed_records,
     resolve_layouts,
     scan_cells,
     upload_sales,
 )
-from ledgertide.runtime import materialize, run_together
+from ledgertide.runtime import run_together, store
 from ledgertide.sources.csv_records import read_upload_folder
+from ledgertide.sources.files import hidden_files
 from ledgertide.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -32,13 +35,19 @@ def scan_uploads(files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     return scan_cells(files, lines)
 
 
-def uploads_to_panel(files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+def uploads_to_panel(
+    files: DataFrame, lines: DataFrame, output: str, hidden: Sequence[str] = ()
+) -> DataFrame:
     """Write monthly sales per file and category to ``<output>/panel``.
 
-    Files without a header, category, measure or date go to ``<output>/skipped_files``.
+    Files without a header, category, measure or date go to ``<output>/skipped_files``, and so do
+    the names of ``hidden`` files, which could not be read.
     """
-    layouts = materialize(resolve_layouts(files, lines))
+    layouts = store(resolve_layouts(files, lines))
     skipped = layouts.where(F.col("status") != "ok").select("file_id", "file_name", "status")
+    names = F.explode(F.lit(list(hidden)).cast("array<string>"))
+    unread = files.sparkSession.range(1).select(F.lit(None), names, F.lit("hidden_name"))
+    skipped = skipped.union(unread) if hidden else skipped
     panel = monthly_panel(upload_sales(lines, layouts), ["file_id", "category"])
     written, _ = run_together(
         files.sparkSession,
@@ -55,7 +64,21 @@ def upload_folder_to_panel(
 ) -> DataFrame:
     """``uploads_to_panel`` for a folder of CSV files; ``<output>/files`` names each ``file_id``."""
     files, lines = read_upload_folder(spark, folder, day_first)
-    return uploads_to_panel(write_table(files, f"{output}/files"), lines, output)
+    files = write_table(files, f"{output}/files")
+    return uploads_to_panel(files, lines, output, hidden_files(spark, folder))
+
+
+def report_training_runs(files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Write what a training run would make of each upload to ``<output>/report``."""
+    return write_table(training_run_report(files, lines), f"{output}/report")
+
+
+def report_training_runs_at(
+    spark: SparkSession, path: str, output: str, day_first: bool = False
+) -> DataFrame:
+    """The same for a CSV file or a folder of them; ``<output>/files`` names each ``file_id``."""
+    files, lines = read_upload_folder(spark, path, day_first)
+    return report_training_runs(write_table(files, f"{output}/files"), lines, output)
 
 
 def entries_to_panel(entries: DataFrame, output: str, day_first: bool = False) -> DataFrame:
@@ -63,7 +86,7 @@ def entries_to_panel(entries: DataFrame, output: str, day_first: bool = False) -
 
     Entries that cannot be read go to ``<output>/dropped_entries`` with their ``reason``.
     """
-    reviewed = materialize(review_entries(entries, day_first))
+    reviewed = store(review_entries(entries, day_first))
     is_sound = F.col("reason").isNull()
     dropped = reviewed.where(~is_sound).select(*entries.columns, "reason")
     written, _ = run_together(

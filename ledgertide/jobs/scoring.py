@@ -1,21 +1,66 @@
-"""Applying a saved model to a table."""
+"""Applying a saved model to a table.
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial, reduce
+A model works on a view of the table, in which its features are renamed, parsed or filled. The row
+as it came travels beside that view, so no input column is ever changed or lost. A result whose name
+the table already uses gets a number after it, as in ``prediction_1``.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from enum import Enum
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgertide.errors import SPARK_ERRORS, EmptyInputError, PredictionError
-from ledgertide.models.store import Model, load_model
-from ledgertide.operators.ordering import places_to_index, with_places
-from ledgertide.runtime import materialize, run_together, task_count
-from ledgertide.sources.csv import read_csv, with_inferred_types, write_csv
+from ledgertide.errors import SPARK_ERRORS, EmptyInputError, MissingColumnError, PredictionError
+from ledgertide.functions.text import category_label, unused_name
+from ledgertide.models.alignment import feature_vector, usable_columns
+from ledgertide.models.base import RESULTS, Model
+from ledgertide.models.filling import with_filled_features
+from ledgertide.models.store import load_model
+from ledgertide.operators.encoding import INDICATOR_PREFIX, indicator_names, with_indicators
+from ledgertide.operators.features import feature_rows
+from ledgertide.operators.ordering import PLACE, places_to_index, with_places
+from ledgertide.operators.panel import BY_STORE_CATEGORY, monthly_panel
+from ledgertide.runtime import materialize, run_folder, run_together, store, task_count
+from ledgertide.sources.csv import inferred_columns, numbered, read_csv, write_csv
 from ledgertide.sources.files import require_input
+from ledgertide.sources.tables import write_table
+
+log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
-_CLASSIFIER_RESULTS = {"prediction": "int", "probabilities": "array<double>", "model_id": "bigint"}
+_INPUT, _GROUP, _INDEX = "_input", "_fill_group", "_index"
+_CLASSIFIER_RESULTS = "prediction int, probabilities array<double>, model_id bigint"
+
+
+class MissingCells(Enum):
+    """What becomes of a row in which a feature is null or NaN."""
+
+    PASS = "pass"
+    FILL = "fill"
+    SKIP = "skip"
+
+
+@dataclass(frozen=True)
+class ScoringRules:
+    """How a table's columns become a model's features.
+
+    ``column_mapping`` names the column behind each feature that is called otherwise in the table.
+    ``missing`` passes gaps on to the model, fills them with the medians of the rows that are equal
+    in ``fill_by``, or skips such rows, which leaves their results null. By default gaps are passed
+    to a model that has a rule for them and skipped for any other. In a CSV, the ``text_columns``
+    are never read as numbers.
+    """
+
+    column_mapping: Mapping[str, str] = field(default_factory=dict)
+    missing: MissingCells | None = None
+    fill_by: str = "category"
+    text_columns: Collection[str] = ("category",)
 
 
 def batch_score(
@@ -25,37 +70,42 @@ def batch_score(
     output: str | None = None,
     order: Sequence[str] = (),
     write_index: bool = True,
-    text_columns: Collection[str] = ("category",),
+    rules: ScoringRules = ScoringRules(),
     trust_pickle: bool = False,
 ) -> DataFrame:
     """Append a model's results to every row of a table or CSV, and write them as CSV to ``output``.
 
     ``model`` is a model or a path that ``load_model`` takes. The rows are led by ``row_index``,
     which counts by ``order`` or else as they come; ``write_index=False`` leaves it out of the file.
-    Without ``output`` nothing is written and only the first rows are scored, as a preview. In a
-    CSV, the ``text_columns`` are taken verbatim and the types of all others are inferred.
+    Without ``output`` nothing is written and only the first rows are scored, as a preview. A CSV's
+    cells come back as the texts they were. Filling adds ``features`` and ``filled_features``.
 
-    Raises ``MissingInputError``, ``ModelLoadError``, ``EmptyInputError`` or ``PredictionError``.
+    Raises ``MissingInputError``, ``ModelLoadError``, ``MalformedRecordError``, ``EmptyInputError``
+    or ``PredictionError``.
     """
-    if isinstance(rows, str):
+    is_text = isinstance(rows, str)
+    if is_text:
         require_input(spark, rows)
     if isinstance(model, str):
         model = load_model(spark, model, trust_pickle)
-    if isinstance(rows, str):
-        rows = with_inferred_types(read_csv(spark, rows, verbatim=text_columns), text_columns)
+    if is_text:
+        rows = read_csv(spark, rows, verbatim=True)
     if rows.isEmpty():
         raise EmptyInputError("The table to score has no rows.")
-    if output is None:
-        return preview_scores(model, rows, order)
-
-    scored = places_to_index(_apply(model, with_places(rows, order, task_count(spark))))
-    write_csv(with_probability_columns(scored if write_index else scored.drop("row_index")), output)
-    return scored
 
+    view = _model_view(rows, model, rules, order, is_text)
+    sort_keys = [f"_order_{no}" for no in range(len(order))]
+    if output is None:
+        first_rows = (view.orderBy(*sort_keys) if order else view).limit(PREVIEW_ROWS)
+        return _unpacked(_apply(model, first_rows.drop(*sort_keys), rules, _fetched), rows.columns)
 
-def preview_scores(model: Model, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Score only the first rows, by ``order`` or else as they come."""
-    return _apply(model, (rows.orderBy(*order) if order else rows).limit(PREVIEW_ROWS))
+    placed = with_places(view, sort_keys, task_count(spark)).drop(*sort_keys)
+    # A checkpoint, unlike a table, keeps its partitions in order, and so the files need no sort.
+    scored = places_to_index(_apply(model, placed, rules, materialize), _INDEX)
+    _report_gaps(scored)
+    written = _flattened(scored if write_index else scored.drop(_INDEX))
+    write_csv(_unpacked(written, rows.columns), output)
+    return _unpacked(scored, rows.columns)
 
 
 def score_with_classifiers(
@@ -63,37 +113,149 @@ def score_with_classifiers(
 ) -> DataFrame:
     """Score the rows with every classifier, writing each result as CSV to ``<output>/model_<id>``.
 
-    Returns the rows once per classifier, with ``model_id``, ``prediction`` and ``probabilities``.
+    Returns the rows once per classifier, with ``prediction``, ``probabilities`` and ``model_id``.
+    Only a few classifiers are at work at any time, so there may be any number of them.
     """
+    spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "class-scores")
 
-    def score_and_write(model_id: int, model: Model) -> DataFrame:
-        scored = _apply(model, rows)
-        write_csv(with_probability_columns(scored), f"{output}/model_{model_id}")
-        return scored.withColumn("model_id", F.lit(model_id).cast("bigint"))
+    def score_and_write(model_id: int) -> str:
+        def keep(scored: DataFrame) -> DataFrame:
+            marked = F.col(RESULTS).withField("model_id", F.lit(model_id).cast("bigint"))
+            return write_table(scored.withColumn(RESULTS, marked), f"{folder}/{model_id}")
 
-    runs = [partial(score_and_write, *entry) for entry in classifiers.items()]
-    no_results = {name: F.lit(None).cast(kind) for name, kind in _CLASSIFIER_RESULTS.items()}
-    no_rows = rows.limit(0).withColumns(no_results)
-    return reduce(DataFrame.unionByName, run_together(rows.sparkSession, runs), no_rows)
+        model, rules = classifiers[model_id], ScoringRules()
+        scored = _apply(model, _model_view(rows, model, rules), rules, keep)
+        unmarked = scored.withColumn(RESULTS, F.col(RESULTS).dropFields("model_id"))
+        write_csv(_unpacked(_flattened(unmarked), rows.columns), f"{output}/model_{model_id}")
+        return f"{folder}/{model_id}"
 
+    paths = run_together(spark, [partial(score_and_write, model_id) for model_id in classifiers])
+    schema = StructType().add(_INPUT, numbered(rows).schema)
+    schema.add(RESULTS, StructType.fromDDL(_CLASSIFIER_RESULTS))
+    return _unpacked(spark.read.schema(schema).parquet(*paths), rows.columns)
 
-def with_probability_columns(scored: DataFrame) -> DataFrame:
-    """Spread ``probabilities``, if there, over ``prob_0``, ``prob_1`` and so on.
 
-    A model that gives a single probability per row gets the one column ``prob``.
+def score_store_history(
+    model: Model, lines: DataFrame, output: str, column_mapping: Mapping[str, str]
+) -> DataFrame:
+    """Score the months of every store and category past warm-up, and write them as CSV.
+
+    The table has the columns of a spreadsheet: ``Year``, ``Month``, the lags and means, and an
+    indicator per category after the first. ``column_mapping`` leads the model's features to them.
     """
-    if "probabilities" not in scored.columns:
-        return scored
-    example = scored.select("probabilities").dropna().first()
-    width = len(example.probabilities) if example else 0
-    names = ["prob"] if width == 1 else [f"prob_{no}" for no in range(width)]
-    columns = {name: F.get("probabilities", no) for no, name in enumerate(names)}
-    return scored.withColumns(columns).drop("probabilities")
+    rows = store(feature_rows(monthly_panel(lines, BY_STORE_CATEGORY), BY_STORE_CATEGORY))
+    categories = sorted(name for (name,) in rows.select("category").distinct().collect())
+    headings = {"cal_year": "Year", "cal_month": "Month"}
+    table = with_indicators(rows, categories).withColumnsRenamed(headings)
+    # Indicators that differ only in case have numbered columns, but a mapping uses plain names.
+    columns = {INDICATOR_PREFIX + key: name for key, name in indicator_names(categories).items()}
+    sources = {name: column_mapping.get(name, name) for name in model.feature_names}
+    rules = ScoringRules({name: columns.get(source, source) for name, source in sources.items()})
+    scored = _apply(model, _model_view(table, model, rules), rules, store)
+    write_csv(_unpacked(_flattened(scored), table.columns), output)
+    return _unpacked(scored, table.columns)
+
 
+def _model_view(
+    rows: DataFrame,
+    model: Model,
+    rules: ScoringRules,
+    order: Sequence[str] = (),
+    is_text: bool = False,
+) -> DataFrame:
+    """The columns as the model is to see them, beside the untouched row and its sort keys."""
+    if absent := [name for name in order if name not in rows.columns]:
+        raise MissingColumnError(f"The table cannot be ordered by {absent}.")
+    table = numbered(rows)
+    cells = dict(zip(rows.columns, map(F.col, table.columns)))
+    sources = {name: rules.column_mapping.get(name, name) for name in model.feature_names}
+    if is_text:
+        wanted = {*(sources.values() or rows.columns), *order}.difference(rules.text_columns)
+        cells |= inferred_columns(rows, wanted)
 
-def _apply(model: Model, rows: DataFrame) -> DataFrame:
+    # A pipeline may read further columns, but Spark takes names that differ in case as the same.
+    for name, source in [*rules.column_mapping.items(), *zip(rows.columns, rows.columns)]:
+        is_renamed = name == source and source in rules.column_mapping.values()
+        if not is_renamed and name.lower() not in map(str.lower, sources):
+            sources[name] = source
+    group = cells.get(rules.fill_by, F.lit(None)).cast("string")
+    return table.select(
+        F.struct("*").alias(_INPUT),
+        category_label(group).alias(_GROUP),
+        *[cells[name].alias(f"_order_{no}") for no, name in enumerate(order)],
+        *[cells[source].alias(name) for name, source in sources.items() if source in cells],
+    )
+
+
+def _apply(
+    model: Model, view: DataFrame, rules: ScoringRules, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Score now rather than lazily, so that a failure is told apart from one to write."""
+    default = MissingCells.PASS if model.handles_missing else MissingCells.SKIP
     try:
-        return materialize(model.score(rows))
+        scored = _with_results(model, view, rules.missing or default)
+        return compute(scored.select(_INPUT, RESULTS, *{PLACE}.intersection(view.columns)))
     except SPARK_ERRORS as error:
         raise PredictionError(f"The model could not be applied: {error}") from error
+
+
+def _with_results(model: Model, view: DataFrame, missing: MissingCells) -> DataFrame:
+    if missing is MissingCells.PASS:
+        return model.with_results(view)
+    present = usable_columns(view)
+    names = model.feature_names or present
+    if missing is MissingCells.FILL:
+        view = with_filled_features(view, names, F.col(_GROUP))
+        filling = [F.col("_features").alias("features"), F.col("_filled").alias("filled_features")]
+        results = F.struct(*filling, f"{RESULTS}.*")
+    else:
+        # The model is given zeros for the gaps, so that it cannot fail on a row that is skipped.
+        view = view.withColumn("_given", feature_vector(view, names))
+        view = view.withColumn("_features", F.transform("_given", lambda cell: F.zeroifnull(cell)))
+        results = F.when(F.forall("_given", lambda value: value.isNotNull()), F.col(RESULTS))
+    whole = {name: F.get("_features", slot) for slot, name in enumerate(names) if name in present}
+    return model.with_results(view.withColumns(whole)).withColumn(RESULTS, results)
+
+
+def _fetched(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.createDataFrame(rows.collect(), rows.schema)
+
+
+def _result_names(scored: DataFrame) -> list[str]:
+    return scored.schema[RESULTS].dataType.names
+
+
+def _report_gaps(scored: DataFrame) -> None:
+    if n_unscored := scored.where(F.isnull(F.col(RESULTS)["prediction"])).count():
+        log.warning("%d rows were left unscored; filling their gaps would score them.", n_unscored)
+    else:
+        log.info("0 rows were left unscored.")
+    if "filled_features" in _result_names(scored):
+        names = F.explode(F.array_distinct(f"{RESULTS}.filled_features")).alias("name")
+        counts = scored.select(names).groupBy("name").count().collect()
+        log.info("Cells filled per feature: %s.", dict(sorted(counts)))
+
+
+def _flattened(scored: DataFrame) -> DataFrame:
+    """The results without arrays, as a CSV needs them.
+
+    Probabilities become ``prob_0``, ``prob_1`` and so on, or ``prob`` if there is only one.
+    """
+    results: dict[str, Column] = {name: F.col(RESULTS)[name] for name in _result_names(scored)}
+    if results.pop("features", None) is not None:
+        results["filled_features"] = F.array_join(results["filled_features"], ";")
+    if (probabilities := results.pop("probabilities", None)) is not None:
+        widths = scored.select(F.array_size(probabilities).alias("width"))
+        (width,) = widths.dropna().first() or (0,)
+        names = ["prob"] if width == 1 else [f"prob_{no}" for no in range(width)]
+        results |= {name: F.get(probabilities, no) for no, name in enumerate(names)}
+    fields = [value.alias(name) for name, value in results.items()]
+    return scored.withColumn(RESULTS, F.struct(*fields))
+
+
+def _unpacked(scored: DataFrame, input_names: Sequence[str]) -> DataFrame:
+    """Any index, the input columns under their own names, and the results."""
+    index = {_INDEX: unused_name("row_index", input_names)} if _INDEX in scored.columns else {}
+    results = [unused_name(name, input_names) for name in _result_names(scored)]
+    columns = scored.select(*index, f"{_INPUT}.*", f"{RESULTS}.*")
+    return columns.toDF(*index.values(), *input_names, *results)

@@ -12,12 +12,17 @@ from ledgertide.functions.dates import is_year_month
 from ledgertide.operators.calendar_profile import (
     BOX_SECTIONS,
     TOTAL_SECTIONS,
-    YEAR_TOTAL,
+    line_tallies,
     seasonal_boxes,
     seasonal_totals,
 )
-from ledgertide.operators.cleaning import SalesLayout, sales_lines, with_common_names
-from ledgertide.runtime import materialize, run_together
+from ledgertide.operators.cleaning import (
+    SalesLayout,
+    report_cleaning,
+    reviewed_lines,
+    with_common_names,
+)
+from ledgertide.runtime import materialize, run_together, store
 from ledgertide.sources.csv import table_or_csv
 from ledgertide.sources.tables import write_table
 
@@ -35,25 +40,22 @@ def seasonality_report(
 
     A ``strict`` run stops at a month that is not written as ``yyyy-M`` or ``yyyy-MM``. Otherwise
     rows without a readable month or a finite amount are left out, and their number is reported.
+    The report takes three narrow scans and shuffles only counts and sums.
     """
     table = table_or_csv(spark, sales)
     if strict:
         _require_valid_months(table, layout)
-    lines = sales_lines(table, layout).select("category", "period_start", "sales_amount")
+    reviewed = reviewed_lines(table, layout).select("category", "period_start", "sales_amount")
     if isinstance(sales, str):
         # Reading three columns again is cheap from a table, but text is parsed only once.
-        lines = materialize(lines)
+        reviewed = store(reviewed)
+    tallies = materialize(line_tallies(reviewed))
+    report_cleaning(tallies)
 
-    totals, boxes, n_loaded = run_together(
-        spark,
-        [
-            lambda: materialize(seasonal_totals(lines)),
-            lambda: materialize(seasonal_boxes(lines)),
-            table.count,
-        ],
-    )
-    (n_used,) = totals.where(F.col("section") == YEAR_TOTAL).agg(F.sum("n_rows")).first()
-    log.info("%d of %d rows were left out.", n_loaded - (n_used or 0), n_loaded)
+    is_used = F.col("period_start").isNotNull()
+    lines, tallies = reviewed.where(is_used), tallies.where(is_used)
+    totals = materialize(seasonal_totals(lines, tallies=tallies))
+    boxes = materialize(seasonal_boxes(lines, tallies=tallies))
 
     writes = [partial(_write_section, totals, name, output) for name in TOTAL_SECTIONS]
     writes += [partial(_write_section, boxes, name, output) for name in BOX_SECTIONS]

@@ -5,16 +5,16 @@ Every job takes clean order lines, as ``operators.cleaning.sales_lines`` gives t
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertide.functions.numbers import comparable
-from ledgertide.models.boosting import BoostingSettings
 from ledgertide.models.clustering import cluster_means, with_clusters, with_distances
-from ledgertide.models.grouped import fit_by_group, predict_by_group
+from ledgertide.models.grouped import fit_bounded_groups, fit_growing_groups, predict_by_group
 from ledgertide.models.mllib_model import MLlibModel
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.store import load_model, save_model
 from ledgertide.models.training import as_examples, fit_binary_classifier, fit_pooled_regressor
 from ledgertide.operators.features import FeatureSpec, feature_rows, next_month_features
@@ -26,13 +26,13 @@ from ledgertide.operators.store_features import (
     store_feature_tables,
     with_store_vectors,
 )
-from ledgertide.runtime import materialize, run_together
+from ledgertide.runtime import run_together, store
 from ledgertide.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-# Across the cluster every tree level is a pass over the data, so few trees take large steps.
-CLUSTER_FIT = BoostingSettings(trees=10, rate=0.3, depth=4)
+# Validation on the latest training months decides how many of the 400 trees are grown.
+POOLED_FIT = BoostingSettings(rate=0.3, depth=4)
 # Single series are noisy, and shallow trees on coarse bins do not chase that noise.
 GROUP_FIT = BoostingSettings(trees=40, rate=0.1, depth=3, bins=64)
 
@@ -40,14 +40,14 @@ _SPEC = FeatureSpec()
 
 
 def _feature_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return materialize(feature_rows(monthly_panel(lines, keys), keys, _SPEC))
+    return store(feature_rows(monthly_panel(lines, keys), keys, _SPEC))
 
 
 def train_product_model(
     lines: DataFrame,
     output: str,
     rule: HoldoutRule = HoldoutRule(),
-    settings: BoostingSettings = CLUSTER_FIT,
+    settings: BoostingSettings = POOLED_FIT,
 ) -> DataFrame:
     """Fit one regressor for all products; write its ``model`` and held-out ``predictions``."""
     rows = _feature_rows(lines, BY_PRODUCT)
@@ -63,11 +63,11 @@ def train_product_model(
 
 
 def refit_and_forecast(
-    lines: DataFrame, output: str, settings: BoostingSettings = CLUSTER_FIT
+    lines: DataFrame, output: str, settings: BoostingSettings = POOLED_FIT
 ) -> DataFrame:
     """Fit on all store and category history; write the ``model`` and next month's ``forecasts``."""
-    panel = materialize(monthly_panel(lines, BY_STORE_CATEGORY))
-    rows = materialize(feature_rows(panel, BY_STORE_CATEGORY, _SPEC))
+    panel = store(monthly_panel(lines, BY_STORE_CATEGORY))
+    rows = store(feature_rows(panel, BY_STORE_CATEGORY, _SPEC))
     model = fit_pooled_regressor(rows, _SPEC, settings)
     forecasts = model.score(next_month_features(panel, BY_STORE_CATEGORY, _SPEC)).select(
         *BY_STORE_CATEGORY,
@@ -83,6 +83,8 @@ def _save_and_write(
     model: MLlibModel, settings: BoostingSettings, rows: DataFrame, output: str, name: str
 ) -> DataFrame:
     spark = rows.sparkSession
+    _, trees, _ = model.model.stages
+    settings = replace(settings, trees=trees.getNumTrees)
     _, written = run_together(
         spark,
         [
@@ -106,7 +108,7 @@ def train_per_category_models(
     rows = _feature_rows(lines, BY_STORE_CATEGORY)
     is_holdout = rule.split(rows).is_holdout
     examples = as_examples(rows, _SPEC.names)
-    fitted = fit_by_group(examples.where(~is_holdout), BY_CATEGORY, settings)
+    fitted = fit_growing_groups(examples.where(~is_holdout), BY_CATEGORY, settings)
     described = fitted.withColumn("feature_names", F.lit(_SPEC.names))
     models = write_table(described, f"{output}/models")
     predictions = predict_by_group(examples.where(is_holdout), models, BY_CATEGORY)
@@ -125,12 +127,12 @@ def train_per_store_models(
     whose history leaves no row to train on.
     """
     store = ["store_id"]
-    panel = materialize(monthly_panel(lines, BY_STORE_CATEGORY))
-    rows = materialize(with_store_vectors(store_feature_tables(panel, _SPEC, rule), _SPEC))
+    panel = store(monthly_panel(lines, BY_STORE_CATEGORY))
+    rows = store(with_store_vectors(store_feature_tables(panel, _SPEC, rule), _SPEC))
     is_train = F.col("side") == TRAIN
     example = (*BY_STORE_CATEGORY, "period_start", "features", F.col("sales").alias("label"))
 
-    fitted = fit_by_group(rows.where(is_train).select(*example), store, settings)
+    fitted = fit_bounded_groups(rows.where(is_train).select(*example), store, settings)
     models = write_table(fitted.join(store_feature_names(rows, _SPEC), store), f"{output}/models")
     untrained = panel.select(*store).distinct().join(models, store, "left_anti")
     n_skipped = write_table(untrained, f"{output}/skipped_stores").count()

@@ -5,7 +5,7 @@ column the feature is zero; a null or NaN cell in an existing column stays missi
 """
 
 import warnings
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +35,20 @@ def _feature_value(name: str) -> Column:
 
 
 def feature_vector(
-    rows: DataFrame, feature_names: Sequence[str], zeroed: Collection[str] = ()
+    rows: DataFrame,
+    feature_names: Sequence[str],
+    zeroed: Collection[str] = (),
+    given: Mapping[str, Column] | None = None,
 ) -> Column:
-    """The features as an array of doubles, null where missing and 0 where absent or ``zeroed``."""
-    present = set(usable_columns(rows)).difference(zeroed)
-    values = [_feature_value(name) if name in present else F.lit(0.0) for name in feature_names]
-    return F.array(*values).cast("array<double>")
+    """The features as an array of doubles, null where missing and 0 where absent or ``zeroed``.
+
+    ``given`` holds the values of features that are not to be taken from their columns as they are.
+    """
+    wanted = set(feature_names).difference(zeroed)
+    values = {name: _feature_value(name) for name in usable_columns(rows) if name in wanted}
+    values |= {name: value for name, value in (given or {}).items() if name in wanted}
+    zero = F.lit(0.0)
+    return F.array(*[values.get(name, zero) for name in feature_names]).cast("array<double>")
 
 
 def align_features(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Boosted trees for one small group, grown inside the task that Spark hands the group to.
+"""Boosted trees for one bounded group, grown inside the task that Spark hands the group to.
 
 MLlib fits one model at a time and runs a job per tree level, which rules out thousands of small
 models. The method here is stochastic gradient boosting (Friedman, 2002) on binned features, with
@@ -10,35 +10,13 @@ sends values below its ``node_value`` to the left; a leaf has no feature and is
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-NODE_TYPE = pa.struct(
-    [
-        ("tree_no", pa.int64()),
-        ("node_no", pa.int64()),
-        ("feature_no", pa.int32()),
-        ("node_value", pa.float64()),
-        ("missing_left", pa.bool_()),
-    ]
-)
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """The settings of a boosted-tree regressor with squared loss."""
-
-    trees: int = 400
-    rate: float = 0.05
-    depth: int = 6
-    row_sample: float = 0.8
-    column_sample: float = 0.9
-    bins: int = 256
-    leaf_penalty: float = 1.0
-    seed: int = 42
+from ledgertide.models.settings import BoostingSettings
+from ledgertide.models.tree_arrays import NODE_TYPE
 
 
 class _Bins:

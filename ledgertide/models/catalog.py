@@ -1,19 +1,19 @@
 """Tree models that were trained elsewhere and are delivered as tables."""
 
-from functools import partial
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgertide.errors import SPARK_ERRORS, ModelLoadError
 from ledgertide.models.tree_model import TreeModel
-from ledgertide.runtime import collect_bounded, run_together
 
-MAX_MODELS_PER_PLAN = 1_000
 
+class ModelCatalog(Mapping[int, TreeModel]):
+    """Two tables: one row per model, and one row per node of each model's trees.
 
-class ModelCatalog:
-    """Two tables: one row per model, and one row per node of each model's trees."""
+    It maps ids to models, and loads a model only when that is asked for.
+    """
 
     def __init__(self, models: DataFrame, nodes: DataFrame) -> None:
         self.models = models
@@ -24,20 +24,25 @@ class ModelCatalog:
         entry = newest_regressor_entry(self.models)
         return entry.model_id, self._load(entry)
 
-    def regressors(self) -> dict[int, TreeModel]:
-        """Every regressor, by id."""
-        return self._load_all(F.col("n_classes") == 0)
+    def regressors(self) -> "ModelCatalog":
+        """Every regressor."""
+        return ModelCatalog(self.models.where(F.col("n_classes") == 0), self.nodes)
 
-    def classifiers(self) -> dict[int, TreeModel]:
-        """Every model with at least two classes, by id."""
-        return self._load_all(F.col("n_classes") >= 2)
+    def classifiers(self) -> "ModelCatalog":
+        """Every model with at least two classes."""
+        return ModelCatalog(self.models.where(F.col("n_classes") >= 2), self.nodes)
 
-    def _load_all(self, condition: Column) -> dict[int, TreeModel]:
-        entries = collect_bounded(self.models.where(condition), MAX_MODELS_PER_PLAN, "models")
-        entries.sort(key=lambda entry: entry.model_id)
-        loads = [partial(self._load, entry) for entry in entries]
-        models = run_together(self.models.sparkSession, loads)
-        return {entry.model_id: model for entry, model in zip(entries, models)}
+    def __iter__(self) -> Iterator[int]:
+        return (entry.model_id for entry in self.models.select("model_id").toLocalIterator())
+
+    def __len__(self) -> int:
+        return self.models.count()
+
+    def __getitem__(self, model_id: int) -> TreeModel:
+        entry = self.models.where(F.col("model_id") == model_id).first()
+        if entry is None:
+            raise KeyError(model_id)
+        return self._load(entry)
 
     def _load(self, entry: Row) -> TreeModel:
         try:

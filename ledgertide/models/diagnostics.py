@@ -1,35 +1,39 @@
-"""What saved regressors are worth on labelled rows. Each report reads the rows once."""
+"""What saved regressors are worth on labelled rows."""
 
 from collections.abc import Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.functions.numbers import comparable, is_finite, root_mean_square
+from ledgertide.functions.numbers import COMPARED_DECIMALS, comparable, is_finite, root_mean_square
 from ledgertide.models.alignment import usable_columns, warn_zero_filled
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.runtime import materialize
 
+# So many models are held in memory, and share a scan of the rows, at a time.
+MODELS_PER_PASS = 32
+
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(is_finite(F.col(label)))
 
 
 def compare_models(rows: DataFrame, models: Mapping[int, TreeModel], label: str) -> DataFrame:
-    """Rank regressors by their RMSE on the same rows, lowest first; ties go by id."""
-    scored, results = _labelled(rows, label), []
-    for slot, (model_id, model) in enumerate(models.items()):
-        warn_zero_filled(rows, model.feature_names)
-        scored = model.with_prediction(scored, f"_prediction_{slot}")
-        rmse = root_mean_square(F.col(label) - F.col(f"_prediction_{slot}"))
-        results.append(F.struct(comparable(rmse), F.lit(model_id).cast("bigint"), rmse))
-    layout = "array<struct<compared: double, model_id: bigint, rmse: double>>"
-    ranking = F.sort_array(F.array(*results).cast(layout))
-    return (
-        scored.agg(F.count("*").alias("n_scored"), ranking.alias("ranking"))
-        .select("n_scored", F.posexplode("ranking").alias("rank", "model"))
-        .select("model.model_id", "n_scored", "model.rmse", (F.col("rank") + 1).alias("position"))
-    )
+    """Rank any number of regressors by their RMSE on the same rows; ties go by id."""
+    remaining, measured = iter(models.items()), []
+    while some := dict(islice(remaining, MODELS_PER_PASS)):
+        scored, errors = _labelled(rows, label), []
+        for slot, model in enumerate(some.values()):
+            warn_zero_filled(rows, model.feature_names)
+            scored = model.with_prediction(scored, f"_prediction_{slot}")
+            errors.append(root_mean_square(F.col(label) - F.col(f"_prediction_{slot}")))
+        n_scored, *rmses = scored.agg(F.count("*"), *errors).first()
+        measured += [(model_id, n_scored, rmse) for model_id, rmse in zip(some, rmses)]
+    measured.sort(key=lambda entry: (round(entry[2] or 0, COMPARED_DECIMALS), entry[0]))
+    ranking = [(*entry, position) for position, entry in enumerate(measured, start=1)]
+    schema = "model_id bigint, n_scored bigint, rmse double, position int"
+    return rows.sparkSession.createDataFrame(ranking, schema)
 
 
 def absent_feature_impact(rows: DataFrame, model: TreeModel, label: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgertide.errors import PredictionError
 from ledgertide.models.alignment import feature_vector, usable_columns, warn_zero_filled
+from ledgertide.models.base import RESULTS, Model
 from ledgertide.models.tree_arrays import as_list_array, as_matrix
 
 # The Spark and NumPy types of a prediction, by the kind of array that a model returns.
@@ -31,7 +32,7 @@ _PREDICTION_TYPES = {
 _TEXT_LABELS = ("string", str)
 
 
-class EstimatorModel:
+class EstimatorModel(Model):
     """The model in the bytes of a file. Unpickling runs code, so the file must be a trusted one.
 
     A model that names no features gets all numeric and boolean columns, in table order. Missing
@@ -44,8 +45,8 @@ class EstimatorModel:
         self._estimator = _restore(saved, is_booster)
         self.feature_names = list(map(str, getattr(self._estimator, "feature_names_in_", ())))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Append ``prediction`` and, if the model gives them, ``probabilities`` in class order."""
+    def with_results(self, rows: DataFrame) -> DataFrame:
+        """Predictions keep the kind of value that the model returns: number, truth or text."""
         names = self.feature_names or usable_columns(rows)
         warn_zero_filled(rows, names)
         (spark_type, numpy_type), has_probabilities = self._outputs(names)
@@ -65,10 +66,7 @@ class EstimatorModel:
                     results["probabilities"] = as_list_array(shares.reshape(len(frame), -1))
                 yield pa.StructArray.from_arrays(list(results.values()), list(results))
 
-        scored = rows.withColumn("_results", predict(feature_vector(rows, names)))
-        result_names = scored.schema["_results"].dataType.names
-        results = {name: F.col("_results")[name] for name in result_names}
-        return scored.withColumns(results).drop("_results")
+        return rows.withColumn(RESULTS, predict(feature_vector(rows, names)))
 
     def _outputs(self, names: list[str]) -> tuple[tuple[str, type], bool]:
         """The type of the predictions and whether there are probabilities, from a row of zeros."""

@@ -1,12 +1,15 @@
-"""Fitting and applying one boosted-tree regressor per group, for any number and size of groups.
+"""Fitting and applying one boosted-tree regressor per group.
 
 Examples are rows with a ``features`` array and a ``label``. Models are rows too: the group's keys,
 ``n_train``, ``base_score`` and an array of ``nodes`` that refer to features by position.
+
+The caller says what kind of group it has, so the learner never depends on the size of the data.
+Groups that grow with the business, such as categories, are fitted by MLlib. Groups that only become
+more numerous, such as stores with one row per category and month, are fitted inside tasks.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,52 +17,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgertide.functions.numbers import steady
-from ledgertide.functions.text import matches
-from ledgertide.models.boosting import BoostingSettings, grow_trees
-from ledgertide.models.mllib_training import boosted_regressor, node_table, training_frame
+from ledgertide.models.boosting import grow_trees
+from ledgertide.models.mllib_training import fit_trees, fitted_nodes, training_frame
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.tree_arrays import as_matrix, pack_trees, summed_worths
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.joins import lookup_join
-from ledgertide.runtime import collect_bounded, run_together, task_count
+from ledgertide.runtime import materialize, run_folder, run_together, task_count
 
-# A group with more feature values than this (32 MB) is never handed to a single task.
-MAX_VALUES_PER_TASK = 4_000_000
-MAX_CLUSTER_FITS = 10_000
+# Rows are scored in shards of about this many feature values (32 MB).
+VALUES_PER_SHARD = 4_000_000
 
 _NODES = (
     "array<struct<tree_no: bigint, node_no: bigint, feature_no: int,"
     " node_value: double, missing_left: boolean>>"
 )
-_MODEL = f"n_train bigint, base_score double, nodes {_NODES}"
 
 
-def fit_by_group(examples: DataFrame, keys: Sequence[str], settings: BoostingSettings) -> DataFrame:
-    """One model per group of finite examples. A key named like a setting overrides that setting.
+def fit_bounded_groups(
+    examples: DataFrame, keys: Sequence[str], settings: BoostingSettings
+) -> DataFrame:
+    """One model per group of finite examples, each grown inside a task and many side by side."""
+
+    def fit(group: pa.Table) -> pa.Table:
+        features, labels = as_matrix(group["features"]), group["label"].to_numpy()
+        base_score, nodes = grow_trees(features, labels, settings)
+        return (
+            group.select(list(keys))
+            .slice(0, 1)
+            .append_column("n_train", pa.array([group.num_rows]))
+            .append_column("base_score", pa.array([base_score]))
+            .append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
+        )
 
-    Groups are measured first. Those that fit a task are trained side by side, many per task; each
-    larger one is trained by MLlib on the whole cluster. Both kinds come out in the same form.
-    ``examples`` is read more than once, so it should come from something materialized.
+    model = f"n_train bigint, base_score double, nodes {_NODES}"
+    needed = examples.select(*keys, "features", steady(F.col("label")).alias("label"))
+    # The work lies in CPU time, whereas Spark would choose the number of tasks by bytes.
+    spread = needed.repartition(task_count(examples.sparkSession), *keys)
+    return spread.groupBy(*keys).applyInArrow(fit, _extended_schema(examples.select(*keys), model))
+
+
+def fit_growing_groups(
+    examples: DataFrame, keys: Sequence[str], settings: BoostingSettings
+) -> DataFrame:
+    """One model per group of finite examples, each fitted by MLlib across the cluster.
+
+    The examples, which are read twice, are stored by group, so that each fit reads only its own.
     """
-    examples = examples.withColumn("label", steady(F.col("label")))
-    overridable = {field.name for field in fields(settings)}
-
-    def settings_for(group: dict) -> BoostingSettings:
-        return replace(settings, **{key: group[key] for key in overridable.intersection(group)})
-
-    sizes = _group_sizes(examples, keys)
-    n_tasks, has_large_groups = _workload(sizes)
-    if not has_large_groups:
-        return _fit_in_tasks(examples, keys, n_tasks, settings_for)
-
-    large = sizes.where(F.col("_n_shards") > 1).select(*keys)
-    groups = [row.asDict() for row in collect_bounded(large, MAX_CLUSTER_FITS, "very large groups")]
-    fits = [partial(_fit_on_cluster, examples, group, settings_for(group)) for group in groups]
-    small = examples.join(F.broadcast(large), list(keys), "left_anti")
-    return reduce(
-        DataFrame.unionByName,
-        run_together(examples.sparkSession, fits),
-        _fit_in_tasks(small, keys, n_tasks, settings_for),
+    spark, folder = examples.sparkSession, run_folder(examples.sparkSession, "group-fits")
+    sizes = examples.groupBy(*keys).agg(
+        F.count("*").alias("n_train"), F.sum(F.size("features")).alias("n_values")
     )
+    groups = materialize(sizes.withColumn("group_no", F.monotonically_increasing_id()))
+    numbered = lookup_join(examples, groups.select(*keys, "group_no"), keys)
+    numbered.hint("rebalance", "group_no").write.partitionBy("group_no").parquet(f"{folder}/rows")
+
+    def fit(group_no: int, n_values: int) -> str:
+        own = spark.read.schema(examples.schema).parquet(f"{folder}/rows/group_no={group_no}")
+        frame = training_frame(own.withColumn("label", steady(F.col("label"))), n_values)
+        nodes = fitted_nodes(spark, fit_trees(frame, settings))
+        model = {"group_no": [group_no], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)}
+        spark.createDataFrame(pa.table(model)).write.parquet(f"{folder}/models/{group_no}")
+        return f"{folder}/models/{group_no}"
+
+    fits = [partial(fit, *group) for group in groups.select("group_no", "n_values").collect()]
+    paths = run_together(spark, fits)
+    models = spark.read.schema(f"group_no bigint, nodes {_NODES}").parquet(*paths)
+    base_score = F.lit(0.0).alias("base_score")
+    return groups.join(models, "group_no").select(*keys, "n_train", base_score, "nodes")
 
 
 def predict_by_group(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,16 +95,15 @@ def predict_by_group(rows: DataFrame, models: DataFrame, keys: Sequence[str]) ->
     """
     carried = [name for name in rows.columns if name != "features"]
     schema = _extended_schema(rows.select(*carried), "n_train bigint, y_pred double")
+    needed_shards = F.ceil(F.sum(F.size("features")) / VALUES_PER_SHARD).cast("int")
+    sizes = materialize(rows.groupBy(*keys).agg(needed_shards.alias("_n_shards")))
+    own_shard = F.pmod(F.hash(*rows.columns), F.col("_n_shards"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_n_shards") - 1))
     models = models.select(*keys, "n_train", "base_score", "nodes")
-    sizes = _group_sizes(rows, keys)
-    n_tasks, has_large_groups = _workload(sizes)
-    if has_large_groups:
-        n_shards = F.col("_n_shards")
-        own_shard = F.pmod(F.hash(*rows.columns), n_shards)
-        every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1))
-        rows = lookup_join(rows, sizes, keys).withColumn("_shard", own_shard)
-        models = models.join(sizes, list(keys)).withColumn("_shard", every_shard)
-        keys = [*keys, "_shard"]
+    sides = (
+        lookup_join(rows, sizes, keys).withColumn("_shard", own_shard),
+        models.join(sizes, list(keys)).withColumn("_shard", every_shard),
+    )
 
     def predict(group: pa.Table, model: pa.Table) -> pa.Table:
         n_train, y_pred = 0, pa.nulls(group.num_rows, pa.float64())
@@ -93,7 +117,8 @@ def predict_by_group(rows: DataFrame, models: DataFrame, keys: Sequence[str]) ->
             .append_column("y_pred", pa.array(y_pred))
         )
 
-    left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (rows, models))
+    n_tasks, shard = task_count(rows.sparkSession), [*keys, "_shard"]
+    left, right = (side.repartition(n_tasks, *shard).groupBy(*shard) for side in sides)
     return left.cogroup(right).applyInArrow(predict, schema)
 
 
@@ -104,56 +129,5 @@ def as_tree_model(one_model: DataFrame, feature_names: Sequence[str]) -> TreeMod
     return TreeModel(nodes, feature_names, one_model.select("base_score").first().base_score)
 
 
-def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``_n_shards``: over how many tasks its feature values would have to be spread."""
-    n_shards = F.ceil(F.sum(F.size("features")) / MAX_VALUES_PER_TASK).cast("int")
-    return rows.groupBy(*keys).agg(n_shards.alias("_n_shards"))
-
-
-def _workload(sizes: DataFrame) -> tuple[int, bool]:
-    """How many tasks the groups call for, and whether any group is too large for one.
-
-    The number is fixed because the work lies in CPU time, whereas Spark would go by bytes. Groups
-    are hashed to tasks, so a few groups need spare tasks to keep out of each other's way.
-    """
-    n_groups, n_shards = sizes.agg(F.count("*"), F.sum("_n_shards")).first()
-    n_shards = n_shards or 0
-    return max(1, min(n_shards**2, 2 * task_count(sizes.sparkSession))), n_shards > n_groups
-
-
 def _extended_schema(rows: DataFrame, further_columns: str) -> StructType:
     return StructType([*rows.schema.toNullable(), *StructType.fromDDL(further_columns)])
-
-
-def _fit_in_tasks(
-    examples: DataFrame,
-    keys: Sequence[str],
-    n_tasks: int,
-    settings_for: Callable[[dict], BoostingSettings],
-) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        head = group.select(list(keys)).slice(0, 1)
-        features, labels = as_matrix(group["features"]), group["label"].to_numpy()
-        base_score, nodes = grow_trees(features, labels, settings_for(head.to_pylist()[0]))
-        return (
-            head.append_column("n_train", pa.array([group.num_rows]))
-            .append_column("base_score", pa.array([base_score]))
-            .append_column("nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
-        )
-
-    schema = _extended_schema(examples.select(*keys), _MODEL)
-    spread = examples.select(*keys, "features", "label").repartition(n_tasks, *keys)
-    return spread.groupBy(*keys).applyInArrow(fit, schema)
-
-
-def _fit_on_cluster(examples: DataFrame, group: dict, settings: BoostingSettings) -> DataFrame:
-    own = examples.where(matches(group))
-    n_train = own.count()
-    fitted = boosted_regressor(settings).fit(training_frame(own, n_train))
-    nodes = F.sort_array(F.collect_list(F.struct("*")))
-    return node_table(examples.sparkSession, fitted).agg(
-        *[F.lit(group[key]).cast(examples.schema[key].dataType).alias(key) for key in group],
-        F.lit(n_train).cast("bigint").alias("n_train"),
-        F.lit(0.0).alias("base_score"),
-        nodes.cast(_NODES).alias("nodes"),
-    )

@@ -1,9 +1,10 @@
 """Models that MLlib fits across the cluster, behind the same interface as tree models."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import ImputerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +12,29 @@ from pyspark.sql import functions as F
 from ledgertide.errors import PredictionError
 from ledgertide.functions.text import named
 from ledgertide.models.alignment import feature_vector, usable_columns, warn_zero_filled
+from ledgertide.models.base import RESULTS, Model
 
 
-class MLlibModel:
+class MLlibModel(Model):
     """Any fitted MLlib model or pipeline.
 
     Its features are the ``feature_names`` given, else the table columns that the pipeline's
-    assemblers take. A model that names none gets all numeric and boolean columns, in table order.
+    imputers and assemblers take. Missing cells reach it as NaN, which only an imputer can mend.
     """
 
     def __init__(self, model: Transformer, feature_names: Sequence[str] | None = None) -> None:
         self.model = model
         self._stages = model.stages if isinstance(model, PipelineModel) else [model]
         self._assemblers = [stage for stage in self._stages if isinstance(stage, VectorAssembler)]
+        imputers = [stage for stage in self._stages if isinstance(stage, ImputerModel)]
+        imputed = _columns(imputers, "inputCol", "inputCols")
         made_by_stages = _columns(self._stages, "outputCol", "outputCols")
-        assembled = _columns(self._assemblers, "inputCols")
-        self._assembled = [name for name in assembled if name not in made_by_stages]
-        self.feature_names = list(feature_names or self._assembled)
+        assembled = [x for x in _columns(self._assemblers, "inputCols") if x not in made_by_stages]
+        self.feature_names = list(feature_names or dict.fromkeys([*imputed, *assembled]))
+        self.handles_missing = bool(imputed) and set(self.feature_names) <= set(imputed)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Append ``prediction`` and, if the model gives them, ``probabilities`` in class order.
-
-        MLlib has no rule for missing values, so a row that lacks one gets null results.
-        """
+    def with_results(self, rows: DataFrame) -> DataFrame:
+        """The results are those of the pipeline's last stage that predicts."""
         predictions = _columns(self._stages, "predictionCol")
         probabilities = _columns(self._stages, "probabilityCol")
         if not predictions:
@@ -43,21 +44,21 @@ class MLlibModel:
 
         # The model may overwrite any column, so the row as it came travels along in a struct.
         vector = feature_vector(rows, names).alias("_vector")
-        inputs = self._with_inputs(rows.select("*", F.struct("*").alias("_row"), vector), names)
-        scored = self.model.transform(inputs.drop(*predictions, *probabilities))
+        made = _columns(self._stages, "outputCol", "outputCols", "rawPredictionCol")
+        carried = rows.select("*", F.struct("*").alias("_row"), vector).drop(*made)
+        scored = self._with_inputs(carried, names).drop(*predictions, *probabilities)
+        for stage in self._stages:
+            tolerant = {stage.handleInvalid: "keep"} if stage in self._assemblers else {}
+            scored = stage.transform(scored, tolerant)
 
-        is_complete = F.forall("_vector", lambda value: value.isNotNull())
-        results = {"prediction": named(predictions[-1])}
+        results = [named(predictions[-1]).alias("prediction")]
         if probabilities:
-            results["probabilities"] = vector_to_array(named(probabilities[-1]))
-        return scored.select(
-            *[F.col("_row")[name].alias(name) for name in rows.columns if name not in results],
-            *[F.when(is_complete, result).alias(name) for name, result in results.items()],
-        )
+            results.append(vector_to_array(named(probabilities[-1])).alias("probabilities"))
+        return scored.select("_row.*", F.struct(*results).alias(RESULTS))
 
     def _with_inputs(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Offer ``_vector`` in the form that the first stage reads: as columns or as a vector."""
-        values = [F.coalesce(F.get("_vector", slot), F.lit(0.0)) for slot in range(len(names))]
+        values = [F.coalesce(F.get("_vector", no), F.lit(math.nan)) for no in range(len(names))]
         if self._assemblers:
             return rows.withColumns(dict(zip(names, values)))
         first = self._stages[:1]

@@ -1,39 +1,63 @@
-"""Boosting with MLlib across the cluster, for training sets too large for one task."""
+"""Boosting with MLlib across the cluster."""
 
+import logging
 import math
-from functools import reduce
+from dataclasses import replace
 
+import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.models.boosting import BoostingSettings
+from ledgertide.models.settings import BoostingSettings
+from ledgertide.models.tree_arrays import NODE_TYPE
+from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.runtime import materialize, run_folder
 
-EXAMPLES_PER_TASK = 25_000
-MAX_EXAMPLES_PER_TASK = 2_000_000
+log = logging.getLogger(__name__)
 
+# Feature values per task: fewer are not worth a task, and more would strain its memory.
+VALUES_PER_TASK = 175_000
+MAX_VALUES_PER_TASK = 16_000_000
 
-def training_frame(examples: DataFrame, n_examples: int) -> DataFrame:
+# Validation tries this many trees first. It tries more while they save this share of the error.
+FIRST_TRIAL_TREES = 16
+WORTHWHILE_GAIN = 0.01
+
+
+def training_frame(examples: DataFrame, n_values: int, n_categories: int = 0) -> DataFrame:
     """The examples with ``features`` as the vector that MLlib takes, laid out alike in every run.
 
-    MLlib samples by position, so only a fixed layout gives the same model for the same rows. They
-    are spread over all cores unless that would leave a task with next to nothing to do. Examples
-    should still carry their series and month, which spread even equal ones evenly.
+    With ``n_categories``, the vector goes on with sparse indicators of every ``category_no`` but 0.
+    MLlib samples by position, so only a fixed layout gives the same model for the same rows.
+    Examples should still carry their series and month, which spread even equal ones evenly.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
-        min(cores, math.ceil(n_examples / EXAMPLES_PER_TASK)),
-        math.ceil(n_examples / MAX_EXAMPLES_PER_TASK),
+        min(cores, math.ceil(n_values / VALUES_PER_TASK)), math.ceil(n_values / MAX_VALUES_PER_TASK)
     )
     columns = examples.columns
     spread = examples.repartition(n_tasks, *columns).sortWithinPartitions(*columns)
-    return materialize(spread.withColumn("features", array_to_vector("features")))
+    vectors = materialize(spread.withColumn("features", array_to_vector("features")))
+    return _with_sparse_indicators(vectors, n_categories) if n_categories > 1 else vectors
+
+
+def _with_sparse_indicators(vectors: DataFrame, n_categories: int) -> DataFrame:
+    # The encoder leaves out its last value, so the baseline is moved there.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": n_categories}}
+    slot = F.pmod(F.col("category_no") - 1, n_categories).alias("_slot", metadata=nominal)
+    slotted = vectors.select("*", slot).withColumnRenamed("features", "_numbers")
+    encoder = OneHotEncoder(inputCol="_slot", outputCol="_indicators").fit(slotted)
+    assembler = VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol="features")
+    assembled = assembler.transform(encoder.transform(slotted)).select(*vectors.columns)
+    # Without their description, indicators are split at a threshold like any other feature.
+    return assembled.withMetadata("features", {})
 
 
 def boosted_regressor(settings: BoostingSettings) -> GBTRegressor:
-    """MLlib's counterpart of the settings. It has no leaf penalty and samples columns per node."""
+    """MLlib's counterpart of the settings. It samples columns per node rather than per tree."""
     return GBTRegressor(
         maxIter=settings.trees,
         # MLlib fits each tree to twice the residual, so half the step gives the same rate.
@@ -42,33 +66,61 @@ def boosted_regressor(settings: BoostingSettings) -> GBTRegressor:
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.column_sample)),
         maxBins=settings.bins,
+        minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
 
 
-def node_table(spark: SparkSession, fitted: GBTRegressionModel) -> DataFrame:
-    """MLlib's trees as rows in the form of ``boosting.NODE_TYPE``, read from what it saves."""
+def fit_trees(frame: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Fit on a ``training_frame``, by its ``weight`` if it has one."""
+    learner = boosted_regressor(settings)
+    if frame.limit(2 * settings.min_leaf_rows).count() < 2 * settings.min_leaf_rows:
+        # No tree can split so few rows, and a sample of them might well be empty.
+        learner.setSubsamplingRate(1.0)
+    return (learner.setWeightCol("weight") if "weight" in frame.columns else learner).fit(frame)
+
+
+def with_validated_trees(
+    frame: DataFrame, settings: BoostingSettings, rule: HoldoutRule = HoldoutRule()
+) -> BoostingSettings:
+    """The settings with as many of their trees as pay off on the frame's own latest months.
+
+    The count is doubled for as long as the later half of the trees still lowers the validation
+    error. A frame with a single month cannot be validated and keeps all trees.
+    """
+    split = rule.split(frame)
+    if not split.train_months:
+        return settings
+    trial = min(FIRST_TRIAL_TREES, settings.trees)
+    while True:
+        fitted = fit_trees(frame.where(~split.is_holdout), replace(settings, trees=trial))
+        errors = list(fitted.evaluateEachIteration(frame.where(split.is_holdout), "squared"))
+        still_gains = min(errors) < (1 - WORTHWHILE_GAIN) ** 2 * min(errors[: (trial + 1) // 2])
+        if trial == settings.trees or not still_gains:
+            best = 1 + errors.index(min(errors))
+            log.info("Validation chose %d of the %d trees tried.", best, trial)
+            return replace(settings, trees=best)
+        trial = min(2 * trial, settings.trees)
+
+
+def fitted_nodes(spark: SparkSession, fitted: GBTRegressionModel) -> pa.StructArray:
+    """MLlib's trees as nodes of ``NODE_TYPE``. The settings alone bound how many there are."""
     folder = run_folder(spark, "cluster-fit")
     fitted.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID AS tree_no", "nodeData.*")
-
-    # MLlib links nodes by ids. Here node n has the children 2n and 2n + 1, found level by level.
-    levels = [saved.where(F.col("id") == 0).withColumn("node_no", F.lit(1).cast("bigint"))]
-    both_children = F.posexplode(F.array("leftChild", "rightChild")).alias("side", "id")
-    child_no = (2 * F.col("node_no") + F.col("side")).alias("node_no")
-    for _ in range(fitted.getMaxDepth()):
-        children = levels[-1].select("tree_no", "node_no", both_children)
-        levels.append(saved.join(children.select("tree_no", "id", child_no), ["tree_no", "id"]))
-
-    is_split = F.col("leftChild") >= 0
-    # MLlib sends a value equal to the threshold left, which a strict comparison does not.
-    threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    just_above = threshold + F.greatest(F.abs(threshold) * math.ulp(1.0), F.lit(math.ulp(0.0)))
-    worth = F.col("prediction") * F.lit(list(fitted.treeWeights))[F.col("tree_no")]
-    return reduce(DataFrame.unionByName, levels).select(
-        "tree_no",
-        "node_no",
-        F.when(is_split, F.col("split.featureIndex")).alias("feature_no"),
-        F.when(is_split, just_above).otherwise(worth).alias("node_value"),
-        F.lit(False).alias("missing_left"),
-    )
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID", "nodeData.*").toArrow()
+    by_id = {(node["treeID"], node["id"]): node for node in saved.to_pylist()}
+
+    # MLlib links nodes by ids. Here node n has the children 2n and 2n + 1.
+    weights, nodes = list(fitted.treeWeights), []
+    reached = [(tree_no, 0, 1) for tree_no in range(len(weights))]
+    for tree_no, node_id, node_no in reached:
+        node = by_id[tree_no, node_id]
+        if node["leftChild"] < 0:
+            nodes.append((tree_no, node_no, None, node["prediction"] * weights[tree_no], False))
+            continue
+        # MLlib sends a value equal to the threshold left, which a strict comparison does not.
+        threshold = math.nextafter(node["split"]["leftCategoriesOrThreshold"][0], math.inf)
+        nodes.append((tree_no, node_no, node["split"]["featureIndex"], threshold, False))
+        reached.append((tree_no, node["leftChild"], 2 * node_no))
+        reached.append((tree_no, node["rightChild"], 2 * node_no + 1))
+    return pa.array(nodes, NODE_TYPE)

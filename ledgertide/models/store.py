@@ -10,14 +10,13 @@ from pyspark.sql import SparkSession
 
 from ledgertide.errors import ModelLoadError
 from ledgertide.functions.text import matches
+from ledgertide.models.base import Model
 from ledgertide.models.estimator_model import EstimatorModel
 from ledgertide.models.grouped import as_tree_model
 from ledgertide.models.mllib_model import MLlibModel
 from ledgertide.models.tree_model import NODE_SCHEMA, TreeModel
 from ledgertide.sources.files import exists, file_size, is_file, publish_text, read_bytes, read_text
 
-Model = TreeModel | MLlibModel | EstimatorModel
-
 # The file endings under which XGBoost saves a booster.
 BOOSTER_SUFFIXES = (".xgb", ".model", ".bin", ".json", ".ubj")
 # A model file is broadcast, and every Python worker holds all of it.
@@ -37,6 +36,7 @@ def save_model(
     if isinstance(model, TreeModel):
         model.nodes.write.parquet(f"{path}/nodes")
         card |= {"kind": "trees", "base_score": model.base_score, "n_classes": model.n_classes}
+        card |= {"text_features": model.text_features}
     else:
         model.model.save(f"{path}/mllib")
         card |= {"kind": "mllib"}
@@ -49,23 +49,30 @@ def model_card(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(read_text(spark, card)) if exists(spark, card) else {}
 
 
-def load_model(spark: SparkSession, path: str, trust_pickle: bool = False) -> Model:
+def load_model(
+    spark: SparkSession,
+    path: str,
+    trust_pickle: bool = False,
+    max_file_bytes: int = MAX_MODEL_FILE_BYTES,
+) -> Model:
     """Load a folder written by ``save_model`` or by MLlib, an XGBoost file, or a pickle.
 
     Unpickling runs whatever code the file holds, so it has to be allowed with ``trust_pickle``.
+    Every Python worker holds a model file whole. Raise ``max_file_bytes`` if there is room.
     """
     if not exists(spark, path):
         raise ModelLoadError(f"There is no model at {path}.")
     try:
         if is_file(spark, path):
-            return _load_file(spark, path, trust_pickle)
+            return _load_file(spark, path, trust_pickle, max_file_bytes)
         card = model_card(spark, path)
         if not card:
             return MLlibModel(_load_mllib(spark, path))
         if card["kind"] == "mllib":
             return MLlibModel(_load_mllib(spark, f"{path}/mllib"), card["feature_names"])
         nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
-        return TreeModel(nodes, card["feature_names"], card["base_score"], card["n_classes"])
+        described = [card[key] for key in ("feature_names", "base_score", "n_classes")]
+        return TreeModel(nodes, *described, card.get("text_features", ()))
     except Exception as error:
         raise ModelLoadError(f"The model at {path} cannot be read: {error}") from error
 
@@ -81,12 +88,12 @@ def load_group_model(spark: SparkSession, path: str, group: Mapping[str, Any]) -
     return as_tree_model(one_model, found.feature_names)
 
 
-def _load_file(spark: SparkSession, path: str, trust_pickle: bool) -> EstimatorModel:
+def _load_file(spark: SparkSession, path: str, trust_pickle: bool, max_bytes: int) -> Model:
     is_booster = path.lower().endswith(BOOSTER_SUFFIXES)
     if not (is_booster or trust_pickle):
         raise ValueError("a pickle can run any code, so it is loaded only if it is trusted")
-    if file_size(spark, path) > MAX_MODEL_FILE_BYTES:
-        raise ValueError(f"it has more than {MAX_MODEL_FILE_BYTES:,} bytes")
+    if file_size(spark, path) > max_bytes:
+        raise ValueError(f"it has more than {max_bytes:,} bytes")
     return EstimatorModel(read_bytes(spark, path), is_booster)
 
 

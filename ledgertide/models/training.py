@@ -1,7 +1,9 @@
 """Fitting one model on named feature columns."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -11,13 +13,18 @@ from pyspark.sql import functions as F
 from ledgertide.errors import EmptyInputError
 from ledgertide.functions.numbers import steady
 from ledgertide.functions.text import named
-from ledgertide.models.boosting import BoostingSettings
-from ledgertide.models.grouped import as_tree_model, fit_by_group
 from ledgertide.models.mllib_model import MLlibModel
-from ledgertide.models.mllib_training import boosted_regressor, training_frame
+from ledgertide.models.mllib_training import (
+    fit_trees,
+    fitted_nodes,
+    training_frame,
+    with_validated_trees,
+)
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.tree_model import TreeModel
+from ledgertide.operators.feature_table import FeatureTable
 from ledgertide.operators.features import FeatureSpec
-from ledgertide.runtime import materialize
+from ledgertide.operators.holdout import HoldoutRule
 
 # A series' level is raised by this share of the mean sales, so that a dormant one still has one.
 LEVEL_FLOOR_SHARE = 0.05
@@ -38,16 +45,39 @@ def as_examples(rows: DataFrame, feature_names: Sequence[str], label: str = "sal
     return examples.withColumnRenamed(label, "label")
 
 
-def fit_regressor(
-    rows: DataFrame, feature_names: Sequence[str], settings: BoostingSettings = BoostingSettings()
-) -> TreeModel:
-    """A regressor of ``sales`` for tables that aggregation has usually made small.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples that are laid out for MLlib once, and on which any number of models is fitted."""
 
-    MLlib runs one Spark job per tree level, which for hundreds of trees on a few thousand rows
-    costs far more than the fit. So the rows are measured, and go to MLlib only if they are many.
-    """
-    examples = as_examples(rows, feature_names).withColumn("model_no", F.lit(0))
-    return as_tree_model(materialize(fit_by_group(examples, ["model_no"], settings)), feature_names)
+    frame: DataFrame
+    feature_names: list[str]
+
+    @classmethod
+    def of_columns(cls, rows: DataFrame, feature_names: Sequence[str], label: str) -> "TrainingSet":
+        """The rows of a table with one column per feature."""
+        examples = as_examples(rows, feature_names, label)
+        n_values = _require_rows(rows.count()) * len(feature_names)
+        return cls(training_frame(examples, n_values), list(feature_names))
+
+    @classmethod
+    def of_categories(cls, table: FeatureTable) -> "TrainingSet":
+        """The sales in a feature table, with its categories as sparse indicators."""
+        rows = table.numbered(table.spec).withColumn("sales", steady(F.col("sales")))
+        n_values = _require_rows(table.rows.count()) * len(table.feature_names)
+        frame = training_frame(as_examples(rows, table.spec.names), n_values, len(table.categories))
+        return cls(frame, table.feature_names)
+
+    def validated(self, settings: BoostingSettings, rule: HoldoutRule) -> BoostingSettings:
+        """The settings with as many of their trees as pay off on this set's latest months."""
+        return with_validated_trees(self.frame, settings, rule)
+
+    def fit(self, settings: BoostingSettings) -> TreeModel:
+        """A regressor that MLlib fits across the cluster, however few or many the examples are."""
+        spark = self.frame.sparkSession
+        nodes = pa.Table.from_struct_array(fitted_nodes(spark, fit_trees(self.frame, settings)))
+        names = pa.array(self.feature_names).take(nodes["feature_no"])
+        table = spark.createDataFrame(nodes.append_column("feature_name", names))
+        return TreeModel(table, self.feature_names, base_score=0.0)
 
 
 def fit_pooled_regressor(
@@ -57,7 +87,8 @@ def fit_pooled_regressor(
 
     A best seller lies far beyond every split, so plain trees would give it the sales of an ordinary
     large series. These trees predict sales as a multiple of the series' own level instead, with
-    rows weighted by that level. The result is an MLlib pipeline from the features to sales.
+    rows weighted by that level. The latest months of ``rows`` decide how many of the trees are
+    grown. The result is an MLlib pipeline from the features to sales.
     """
     n_rows, mean_size = rows.agg(F.count("*"), steady(F.avg(F.abs("sales")))).first()
     _require_rows(n_rows)
@@ -67,7 +98,8 @@ def fit_pooled_regressor(
     rounded = rows.withColumns({name: steady(F.col(name)) for name in spec.history_names})
     examples = as_examples(rounded.withColumn("weight", F.expr(level)), spec.names)
     examples = examples.withColumn("label", steady(F.col("label")) / F.col("weight"))
-    trees = boosted_regressor(settings).setWeightCol("weight").fit(training_frame(examples, n_rows))
+    frame = training_frame(examples, n_rows * len(spec.names))
+    trees = fit_trees(frame, with_validated_trees(frame, settings))
     to_sales = f"SELECT * EXCEPT (prediction), prediction * {level} AS prediction FROM __THIS__"
     assembler = VectorAssembler(inputCols=spec.names, outputCol="features")
     return MLlibModel(PipelineModel([assembler, trees, SQLTransformer(statement=to_sales)]))
@@ -87,7 +119,8 @@ def fit_binary_classifier(
         featureSubsetStrategy="0.6",
         seed=seed,
     )
-    return MLlibModel(forest.fit(training_frame(examples, n_rows)), feature_names)
+    frame = training_frame(examples, n_rows * len(feature_names))
+    return MLlibModel(forest.fit(frame), feature_names)
 
 
 def _require_rows(n_rows: int) -> int:

@@ -14,8 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgertide.functions.numbers import sum_or_zero
+from ledgertide.functions.numbers import parse_number, sum_or_zero
+from ledgertide.functions.text import named
 from ledgertide.models.alignment import feature_vector, warn_zero_filled
+from ledgertide.models.base import RESULTS, Model
 from ledgertide.models.tree_arrays import (
     as_list_array,
     as_matrix,
@@ -34,35 +36,43 @@ NODE_SCHEMA = (
 _NODE_COLUMNS = ("tree_no", "node_no", "feature_name", "node_value", "missing_left")
 
 
-class TreeModel:
+class TreeModel(Model):
     """A regressor if ``n_classes`` is 0; otherwise tree t serves class t modulo ``n_classes``.
 
     A score is ``base_score`` plus the worth of the leaves that a row reaches. A null or NaN
-    feature follows the node's ``missing_left``, and a node that is absent is worth nothing.
+    feature follows the node's ``missing_left``, and a node that is absent is worth nothing. A text
+    column counts as absent, unless the model learned its numbers as one of ``text_features``.
     """
 
     def __init__(
-        self, nodes: DataFrame, feature_names: Sequence[str], base_score: float, n_classes: int = 0
+        self,
+        nodes: DataFrame,
+        feature_names: Sequence[str],
+        base_score: float,
+        n_classes: int = 0,
+        text_features: Sequence[str] = (),
     ) -> None:
         self.nodes = nodes.select(*_NODE_COLUMNS)
         self.feature_names = list(feature_names)
         self.base_score = base_score
         self.n_classes = n_classes
+        self.text_features = list(text_features)
         fetched = self.nodes.limit(MAX_BROADCAST_NODES + 1).toArrow()
         self._fetched_nodes = fetched if fetched.num_rows <= MAX_BROADCAST_NODES else None
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Append ``prediction`` and, for a classifier, ``probabilities`` in class order."""
-        warn_zero_filled(rows, [*self.feature_names, *self.split_features])
-        if not self.n_classes:
-            return self.with_prediction(rows)
+    def with_results(self, rows: DataFrame) -> DataFrame:
+        """A classifier predicts the class with the highest score, and the softmax of all."""
+        expected = [*self.feature_names, *self.split_features]
+        warn_zero_filled(rows, [name for name in expected if name not in self._parsed(rows)])
         scores, highest = F.col("_scores"), F.array_max("_scores")
-        odds = [F.exp(scores[class_no] - highest) for class_no in range(self.n_classes)]
-        results = {
-            "prediction": (F.array_position(scores, highest) - 1).cast("int"),
-            "probabilities": F.array(*[odd / sum(odds) for odd in odds]),
-        }
-        return self._with_scores(rows).withColumns(results).drop("_scores")
+        results = [scores[0].alias("prediction")]
+        if self.n_classes:
+            odds = [F.exp(scores[class_no] - highest) for class_no in range(self.n_classes)]
+            results = [
+                (F.array_position(scores, highest) - 1).cast("int").alias("prediction"),
+                F.array(*[odd / sum(odds) for odd in odds]).alias("probabilities"),
+            ]
+        return self._with_scores(rows).withColumn(RESULTS, F.struct(*results)).drop("_scores")
 
     def with_prediction(
         self, rows: DataFrame, name: str = "prediction", zeroed: Collection[str] = ()
@@ -73,7 +83,7 @@ class TreeModel:
     def staged_errors(self, rows: DataFrame, label: Column) -> DataFrame:
         """Partial sums of ``n_scored`` and ``squared_error`` for the trees up to ``tree_no``."""
         gaps = rows.select(
-            feature_vector(rows, self.split_features).alias("_vector"),
+            feature_vector(rows, self.split_features, given=self._parsed(rows)).alias("_vector"),
             (label - self.base_score).alias("gap"),
         )
         if not self.is_broadcast:
@@ -122,9 +132,13 @@ class TreeModel:
         numbered = nodes.append_column("feature_no", pc.index_in(nodes["feature_name"], names))
         return self.nodes.sparkSession.sparkContext.broadcast(pack_trees(numbered))
 
+    def _parsed(self, rows: DataFrame) -> dict[str, Column]:
+        texts = [name for name in self.text_features if (name, "string") in rows.dtypes]
+        return {name: parse_number(named(name)) for name in texts}
+
     def _with_scores(self, rows: DataFrame, zeroed: Collection[str] = ()) -> DataFrame:
         """Append ``_scores``: one score per class, or a single one for a regressor."""
-        vector = feature_vector(rows, self.split_features, zeroed)
+        vector = feature_vector(rows, self.split_features, zeroed, self._parsed(rows))
         n_scores = max(1, self.n_classes)
         if not self.is_broadcast:
             vectors = materialize(rows.withColumn("_vector", vector))

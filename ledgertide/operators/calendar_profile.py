@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.boxplot import FENCES, is_outlier
 from ledgertide.functions.dates import month_name
 from ledgertide.operators.joins import lookup_join
-from ledgertide.operators.quantiles import box_fences, box_stats
+from ledgertide.operators.quantiles import band_of, box_fences, box_stats
 from ledgertide.runtime import materialize
 
 YEAR_TOTAL, CATEGORY_TOTAL = "year_total", "category_total"
@@ -23,29 +23,53 @@ BOX_SECTIONS = (MONTH_BOX, CATEGORY_BOX)
 SECTION_KEYS = ("section", "series", "cal_month")
 
 
-def seasonal_totals(lines: DataFrame, sections: Sequence[str] = TOTAL_SECTIONS) -> DataFrame:
-    """``n_rows`` and ``sales`` per calendar month, by year and by category."""
-    months = lines.groupBy("category", "period_start").agg(
-        F.count("*").alias("n_rows"), F.sum("sales_amount").alias("sales")
+def line_tallies(lines: DataFrame, by_band: bool = True) -> DataFrame:
+    """``n_rows``, ``n_measured`` and ``sales`` per category, month and band of amounts.
+
+    This one scan gives all totals, and the first step towards the quartiles of both box sections.
+    """
+    amount = F.col("sales_amount")
+    bands = [band_of(amount)] if by_band else []
+    return lines.groupBy("category", "period_start", *bands).agg(
+        F.count("*").alias("n_rows"),
+        F.count(amount).alias("n_measured"),
+        F.sum(amount).alias("sales"),
     )
+
+
+def seasonal_totals(
+    lines: DataFrame, sections: Sequence[str] = TOTAL_SECTIONS, tallies: DataFrame | None = None
+) -> DataFrame:
+    """``n_rows`` and ``sales`` per calendar month, by year and by category."""
+    if tallies is None:
+        tallies = line_tallies(lines, by_band=False)
     totals = (
-        _in_sections(months, sections, ["n_rows", "sales"])
+        _in_sections(tallies, sections, ["n_rows", "sales"])
         .groupBy(*SECTION_KEYS)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("sales").alias("sales"))
     )
     return _with_month_names(totals)
 
 
-def seasonal_boxes(lines: DataFrame, sections: Sequence[str] = BOX_SECTIONS) -> DataFrame:
+def seasonal_boxes(
+    lines: DataFrame, sections: Sequence[str] = BOX_SECTIONS, tallies: DataFrame | None = None
+) -> DataFrame:
     """Exact box statistics of single lines' amounts per calendar month, overall and by category."""
     amounts = _in_sections(lines, sections, ["sales_amount"])
-    return _with_month_names(box_stats(amounts, SECTION_KEYS, "sales_amount"))
+    bands = _section_bands(line_tallies(lines) if tallies is None else tallies, sections)
+    return _with_month_names(box_stats(amounts, SECTION_KEYS, "sales_amount", bands))
+
+
+def _section_bands(tallies: DataFrame, sections: Sequence[str]) -> DataFrame:
+    counts = _in_sections(tallies, sections, ["band", "n_rows"])
+    return counts.groupBy(*SECTION_KEYS, "band").agg(F.sum("n_rows").alias("n_band"))
 
 
 def box_outliers(lines: DataFrame) -> DataFrame:
     """The lines outside the exact fences of their calendar month, overall or in their category."""
     amounts = _in_sections(lines, BOX_SECTIONS, ["sales_amount"])
-    limits = materialize(box_fences(amounts, SECTION_KEYS, "sales_amount"))
+    bands = _section_bands(line_tallies(lines), BOX_SECTIONS)
+    limits = materialize(box_fences(amounts, SECTION_KEYS, "sales_amount", bands))
     twelve_months = limits.where(F.col("section") == MONTH_BOX).select("cal_month", *FENCES)
     per_category = limits.where(F.col("section") == CATEGORY_BOX).select(
         F.col("series").alias("category"), "cal_month", *FENCES

@@ -1,5 +1,6 @@
 """From a loosely structured sales table to clean order lines."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,12 +15,15 @@ from ledgertide.functions.dates import (
     looks_like_date,
     month_floor,
     parse_date,
+    parse_year_month,
 )
 from ledgertide.functions.loose_dates import read_tidied, tidied, without_decoration
 from ledgertide.functions.numbers import as_number, finite_or_null, is_finite, sum_or_zero
 from ledgertide.functions.text import named
 from ledgertide.runtime import compute_once
 
+log = logging.getLogger(__name__)
+
 # The headers under which sales files carry each role, best first. Case matters.
 CATEGORY_NAMES = ("Category", "Cat", "Product Category", "ItemCategory", "Segment")
 MEASURE_NAMES = ("Sales", "Qty", "Quantity", "Units", "Sales_Units", "sales")
@@ -30,7 +34,7 @@ DATE_LIKE_PERCENT = 30
 
 # The ledger's month is written by a machine, so it is held to the strict form.
 LEDGER_MONTH = "year_month"
-_LEDGER_DETAILS = ("line_id", "order_ref", "store_id", "product_id", "received_at")
+_LEDGER_DETAILS = ("line_id", "order_ref", "store_id", "product_id", "quantity", "received_at")
 
 
 @dataclass(frozen=True)
@@ -52,8 +56,8 @@ def sales_lines(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFr
     """The rows with a finite amount and a readable month, under common names.
 
     The result has ``category`` (possibly null), ``sales_amount`` and ``period_start``, plus the
-    ledger's ids and arrival time where the table has them. Works on streams too, provided that
-    the date column has a known name.
+    ledger's ids, quantity and arrival time where the table has them. Works on streams too, provided
+    that the date column has a known name.
     """
     measured = with_common_names(table, layout).where(is_finite(F.col("sales_amount")))
     if LEDGER_MONTH in measured.columns:
@@ -64,6 +68,34 @@ def sales_lines(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFr
     return dated.where(F.col("period_start").isNotNull()).drop("raw_date")
 
 
+def reviewed_lines(table: DataFrame, layout: SalesLayout = SalesLayout()) -> DataFrame:
+    """Like ``sales_lines``, but with the rows that it drops, so that they can be counted.
+
+    Those have a null ``period_start``, and also a null ``sales_amount`` if that is the reason.
+    """
+    amount = F.col("sales_amount")
+    rows = with_common_names(table, layout).withColumn("sales_amount", finite_or_null(amount))
+    if LEDGER_MONTH in rows.columns:
+        dated = rows.withColumn("period_start", parse_year_month(F.col(LEDGER_MONTH)))
+    else:
+        dated = _with_month(rows, layout)
+    month = F.when(amount.isNotNull(), F.col("period_start"))
+    dated = compute_once(dated, _month=month).drop("period_start", LEDGER_MONTH, "raw_date")
+    return dated.withColumnRenamed("_month", "period_start")
+
+
+def report_cleaning(tallies: DataFrame) -> None:
+    """Log what became of ``reviewed_lines``, from their ``n_rows`` and ``n_measured`` by month."""
+    used = F.when(F.col("period_start").isNotNull(), F.col("n_rows"))
+    counts = map(sum_or_zero, (F.col("n_rows"), F.col("n_measured"), used))
+    n_loaded, n_measured, n_used = tallies.agg(*counts).first()
+    log.info(
+        "%d of %d rows were left out: %d without a finite measure and %d without a readable date.",
+        *(n_loaded - n_used, n_loaded, n_loaded - n_measured, n_measured - n_used),
+    )
+    log.info("%d rows are used.", n_used)
+
+
 def _with_month(rows: DataFrame, layout: SalesLayout) -> DataFrame:
     """Add the month of ``raw_date``. Only text that no standard form reads is read loosely."""
     if is_date_type(rows.schema["raw_date"].dataType):
@@ -101,6 +133,8 @@ def with_common_names(table: DataFrame, layout: SalesLayout = SalesLayout()) ->
     else:
         measured = numbered.where(amount.isNotNull() & ~F.isnan(amount))
         date = numbered.schema[_date_by_content(measured)]
+    chosen = [table.columns[int(field.name[1:])] for field in (category, measure, date)]
+    log.info("The category is %r, the measure %r and the date %r.", *chosen)
     is_plain_text = isinstance(date.dataType, StringType) and not layout.date_format
     is_ledger_month = is_plain_text and date == fields.get(LEDGER_MONTH)
 
@@ -130,7 +164,8 @@ def is_mostly_dates(n_date_like: Column, n_rows: Column) -> Column:
 def date_like_columns(table: DataFrame) -> DataFrame:
     """Per text or date column, how many of its cells look like a date and whether that is enough.
 
-    ``column_no`` counts from 1 through all columns of the table, which is read once.
+    ``column_no`` counts from 1 through all columns of the table, which is read once. Of the columns
+    that qualify, the leftmost ``is_chosen``.
     """
     tallies = [
         F.struct(
@@ -143,16 +178,19 @@ def date_like_columns(table: DataFrame) -> DataFrame:
         if isinstance(field.dataType, StringType) or is_date_type(field.dataType)
     ]
     layout = "column_no: int, column_name: string, n_rows: bigint, n_date_like: bigint"
+    qualifying = F.filter("tallies", lambda each: is_mostly_dates(each.n_date_like, each.n_rows))
     return (
         table.agg(F.array(*tallies).cast(f"array<struct<{layout}>>").alias("tallies"))
-        .select(F.inline("tallies"))
+        .select(F.inline("tallies"), F.get(qualifying, 0)["column_no"].alias("leftmost"))
         .withColumn("qualifies", is_mostly_dates(F.col("n_date_like"), F.col("n_rows")))
+        .withColumn("is_chosen", F.col("column_no").eqNullSafe(F.col("leftmost")))
+        .drop("leftmost")
     )
 
 
 def _date_by_content(measured: DataFrame) -> int:
     """The position of the leftmost column that is mostly dates."""
-    leftmost = date_like_columns(measured).where("qualifies").orderBy("column_no").first()
+    leftmost = date_like_columns(measured).where("is_chosen").first()
     if leftmost is None:
         raise MissingColumnError("The table has no date column, by name or by content.")
     return leftmost.column_no - 1

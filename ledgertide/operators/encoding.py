@@ -1,6 +1,6 @@
 """Category indicators. The first category in code point order is the baseline and gets none."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,50 @@ def indicator_names(categories: Sequence[str]) -> dict[str, str]:
     return names
 
 
-def with_indicators(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Add one boolean column per category after the first. Unseen categories are all false."""
-    label = category_label(F.col("category"))
-    names = indicator_names(categories)
-    return rows.withColumns({name: label == value for value, name in names.items()})
+def with_indicators(
+    rows: DataFrame, categories: Sequence[str], only: Collection[str] | None = None
+) -> DataFrame:
+    """Add one boolean column per category after the first, or ``only`` the columns so named.
+
+    Unseen categories are all false.
+    """
+    label, names = category_label(F.col("category")), indicator_names(categories)
+    wanted = set(names.values() if only is None else only)
+    return rows.withColumns({name: label == key for key, name in names.items() if name in wanted})
+
+
+def indicator_fields(category_no: Column, n_categories: int) -> Column:
+    """The same indicators as the end of a CSV record, each after a comma."""
+    own = F.when(category_no > 0, ",true").otherwise("")
+    before, after = category_no - 1, n_categories - category_no - 1
+    return F.concat(F.repeat(F.lit(",false"), before), own, F.repeat(F.lit(",false"), after))
+
+
+def with_sparse_vectors(rows: DataFrame, names: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """Add ``category_no``, ``n_features``, and the ``positions`` and ``feature_values`` in use.
+
+    The named features come first and are always listed. The indicators follow them, and only a
+    row's own is listed, so its size does not depend on the vocabulary.
+    """
+    number, listed = F.col("category_no"), len(names) + F.sign("category_no").cast("int")
+    vector = {
+        "category_no": number.cast("int"),
+        "n_features": F.lit(len(names) + vocabulary.count() - 1),
+        "positions": F.array(*map(F.lit, range(len(names))), (len(names) + number - 1).cast("int")),
+        "feature_values": F.array(*[F.col(name).cast("double") for name in names], F.lit(1.0)),
+    }
+    vector |= {name: F.slice(vector[name], 1, listed) for name in ("positions", "feature_values")}
+    return rows.join(vocabulary, "category").withColumns(vector)
+
+
+def sparse_feature_names(names: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """The ``feature_name`` at each ``position`` of those vectors."""
+    listed = F.posexplode(F.lit(list(names))).alias("position", "feature_name")
+    indicators = vocabulary.where("category_no > 0").select(
+        (len(names) + F.col("category_no") - 1).cast("int"),
+        F.concat(F.lit(INDICATOR_PREFIX), "category"),
+    )
+    return vocabulary.sparkSession.range(1).select(listed).union(indicators)
 
 
 def indicator_array(category_no: Column, n_categories: Column) -> Column:

@@ -1,6 +1,7 @@
 """The model-ready table of category series, and the tally of what each stage towards it keeps."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,40 +9,53 @@ from pyspark.sql import functions as F
 from ledgertide.functions.dates import parse_year_month
 from ledgertide.functions.numbers import finite_or_null, sum_or_zero
 from ledgertide.functions.text import category_label
-from ledgertide.operators.encoding import indicator_names, with_indicators
+from ledgertide.operators.encoding import category_vocabulary, indicator_names
 from ledgertide.operators.features import FeatureSpec, is_warm_up, with_features
 from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY
-from ledgertide.runtime import collect_bounded, materialize
+from ledgertide.runtime import materialize
 
-# Every category becomes a column, and Spark's CSV reader takes 20,480 columns by default.
-MAX_CATEGORY_COLUMNS = 20_000
+
+class _Vocabulary:
+    """The categories of some feature rows, which are numbered and listed only if that is needed."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+
+    @cached_property
+    def numbers(self) -> DataFrame:
+        return category_vocabulary(self._rows, warm_up=0)
+
+    @cached_property
+    def names(self) -> tuple[str, ...]:
+        return tuple(sorted(name for (name,) in self._rows.select("category").distinct().collect()))
 
 
 @dataclass(frozen=True)
 class FeatureTable:
     """Category months past warm-up, with the windows and the categories that the data settled.
 
-    ``encoded`` holds keys, sales, features and one boolean column per category after the first.
+    ``rows`` holds keys, sales and features. Indicators are never columns of it, so its width does
+    not depend on the number of categories.
     """
 
-    encoded: DataFrame
+    rows: DataFrame
     spec: FeatureSpec
-    categories: tuple[str, ...]
+    _vocabulary: _Vocabulary
 
     @property
-    def feature_names(self) -> list[str]:
-        """The columns of ``encoded`` that a model takes, in order."""
-        return [*self.spec.names, *indicator_names(self.categories).values()]
+    def categories(self) -> tuple[str, ...]:
+        """All categories in code point order, for a file's header or a model's description."""
+        return self._vocabulary.names
 
     @property
-    def rows(self) -> DataFrame:
-        """The rows without their indicators."""
-        return self.encoded.select("category", "period_start", "sales", *self.spec.names)
+    def feature_names(self) -> list[str]:
+        """What a model takes, in order: the features, then each category after the first."""
+        return [*self.spec.names, *indicator_names(self.categories).values()]
 
     def where(self, condition: Column) -> "FeatureTable":
         """Some of the rows, under the same windows and categories."""
-        return replace(self, encoded=self.encoded.where(condition))
+        return replace(self, rows=self.rows.where(condition))
 
     def numbered(self, layout: FeatureSpec = FeatureSpec().with_fallback()) -> DataFrame:
         """The rows under a schema that does not depend on the data.
@@ -50,24 +64,22 @@ class FeatureTable:
         indicators.
         """
         unchosen = [name for name in layout.names if name not in self.spec.names]
-        categories = F.lit(list(self.categories)).cast("array<string>")
-        number = (F.array_position(categories, F.col("category")) - 1).cast("int")
-        return self.rows.withColumns(dict.fromkeys(unchosen, F.lit(None).cast("double"))).select(
-            "category", "period_start", "sales", *layout.names, number.alias("category_no")
+        # A category has one row per month at most, so no key of this join is hot.
+        rows = self.rows.join(self._vocabulary.numbers, "category")
+        return rows.withColumns(dict.fromkeys(unchosen, F.lit(None).cast("double"))).select(
+            "category", "period_start", "sales", *layout.names, F.col("category_no").cast("int")
         )
 
 
 def build_feature_table(panel: DataFrame, spec: FeatureSpec = FeatureSpec()) -> FeatureTable:
     """Build the features of a category panel, trimming the windows to its shortest series."""
     candidates = materialize(with_features(panel, BY_CATEGORY, spec.with_fallback()))
-    per_category = candidates.groupBy("category").count()
-    lengths = dict(collect_bounded(per_category, MAX_CATEGORY_COLUMNS, "categories to encode"))
-    chosen = spec.trimmed(min(lengths.values(), default=0))
-    lasting = tuple(sorted(name for name, length in lengths.items() if length > chosen.warm_up))
+    (shortest,) = candidates.groupBy("category").count().agg(F.min("count")).first()
+    chosen = spec.trimmed(shortest or 0)
     rows = candidates.where(~is_warm_up(chosen)).select(
         "category", "period_start", "sales", *chosen.names
     )
-    return FeatureTable(with_indicators(rows, lasting), chosen, lasting)
+    return FeatureTable(rows, chosen, _Vocabulary(rows))
 
 
 def stage_row_counts(

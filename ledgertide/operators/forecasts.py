@@ -134,7 +134,7 @@ def forecast_intervals(
     )
 
 
-def current_forecasts(log: DataFrame) -> DataFrame:
+def current_forecasts(log: DataFrame, keys: Sequence[str] = FORECAST_KEYS) -> DataFrame:
     """Per forecaster, series and month, the usable forecast issued last; ties go to the greater id.
 
     The result can be fed back in together with more log rows, in any order.
@@ -142,9 +142,9 @@ def current_forecasts(log: DataFrame) -> DataFrame:
     usable = in_series(log, SERIES_MONTH).where(is_finite(F.col("y_pred")))
     newest = F.max(F.struct("issued_at", "forecast_id", "y_pred")).alias("newest")
     return (
-        usable.groupBy(*FORECAST_KEYS)
+        usable.groupBy(*keys)
         .agg(newest)
-        .select(*FORECAST_KEYS, "newest.forecast_id", "newest.y_pred", "newest.issued_at")
+        .select(*keys, "newest.forecast_id", "newest.y_pred", "newest.issued_at")
     )
 
 

@@ -17,7 +17,7 @@ from ledgertide.runtime import materialize
 # A running total takes at most 2 ** 16 rows through one window.
 SLICE_BITS = 16
 
-_PLACE = "_place"
+PLACE = "_place"
 
 
 def with_row_index(
@@ -37,18 +37,18 @@ def with_places(
     """
     if order:
         # Ties go by the partition that a row comes from, so equal rows can fill several slices.
-        rows, order = rows.withColumn(_PLACE, F.spark_partition_id()), [*order, _PLACE]
+        rows, order = rows.withColumn(PLACE, F.spark_partition_id()), [*order, PLACE]
         layout = [n_slices, *order] if n_slices else order
         rows = rows.repartitionByRange(*layout).sortWithinPartitions(*order)
     place = F.struct(
         F.spark_partition_id().alias("slice"), F.monotonically_increasing_id().alias("serial")
     )
-    return rows.withColumn(_PLACE, place)
+    return rows.withColumn(PLACE, place)
 
 
 def places_to_index(placed: DataFrame, name: str = "row_index", start: int = 0) -> DataFrame:
     """The second half: turn the places of materialized rows into a leading index."""
-    slice_no, serial = F.col(f"{_PLACE}.slice"), F.col(f"{_PLACE}.serial")
+    slice_no, serial = F.col(f"{PLACE}.slice"), F.col(f"{PLACE}.serial")
     sizes = placed.groupBy(slice_no.alias("_slice")).agg(
         F.min(serial).alias("first_serial"), F.count("*").alias("n_rows")
     )
@@ -62,7 +62,7 @@ def places_to_index(placed: DataFrame, name: str = "row_index", start: int = 0)
     return (
         placed.join(F.broadcast(one_row_per_slice), slice_no == F.col("_slice"))
         .select((serial + F.col("_shift")).alias(name), "*")
-        .drop(_PLACE, "_slice", "_shift")
+        .drop(PLACE, "_slice", "_shift")
     )
 
 

@@ -11,7 +11,7 @@ Only counts are shuffled. The rows are read more than once, so anything that is
 should be materialized first. Neither the group keys nor the values may be null or NaN.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -26,18 +26,44 @@ from ledgertide.operators.ordering import with_running_totals
 BANDS_PER_LOG_UNIT = 64
 
 
+def band_of(value: Column) -> Column:
+    """The ``band`` in which a value is counted."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT).alias("band")
+
+
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    shares: Mapping[str, float],
+    bands: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, ``n_rows`` and the linearly interpolated quantile at each named share."""
+    places = {name: lambda n_rows, at=share: at * (n_rows - 1) for name, share in shares.items()}
+    return values_at(rows, keys, column, places, bands)
+
+
+def values_at(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    places: Mapping[str, Callable[[Column], Column]],
+    bands: DataFrame | None = None,
+) -> DataFrame:
+    """Per group, ``n_rows`` and its sorted values at 0-based places that depend on its size.
+
+    A caller who has counted the rows per group and ``band_of`` already, as ``n_band``, saves the
+    first scan by passing these ``bands``.
+    """
     value = F.col(column)
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-    banded = rows.select(*keys, band.alias("band"), value.alias("value"))
+    banded = rows.select(*keys, band_of(value), value.alias("value"))
     band_keys = [*keys, "band"]
-    positions = {name: share * (F.col("n_group") - 1) for name, share in shares.items()}
+    if bands is None:
+        bands = banded.groupBy(*band_keys).agg(F.count("*").alias("n_band"))
+    positions = {name: place(F.col("n_group")) for name, place in places.items()}
 
     candidates = (
-        lookup_join(banded, _bands_holding(banded, keys, list(positions.values())), band_keys)
+        lookup_join(banded, _bands_holding(bands, keys, list(positions.values())), band_keys)
         .groupBy(*band_keys, "n_below", "n_group", "value")
         .agg(F.count("*").alias("n_equal"))
     )
@@ -49,17 +75,13 @@ def exact_quantiles(
     )
 
 
-def _bands_holding(
-    banded: DataFrame, keys: Sequence[str], positions: Sequence[Column]
-) -> DataFrame:
+def _bands_holding(bands: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
     """The bands with a row next to one of the positions, with ``n_below`` and ``n_group``."""
     group = Window.partitionBy(*keys)
     n_band, n_below = F.col("n_band"), F.col("n_below")
     holds = [(n_below <= F.ceil(at)) & (n_below + n_band > F.floor(at)) for at in positions]
     return (
-        banded.groupBy(*keys, "band")
-        .agg(F.count("*").alias("n_band"))
-        .withColumn("n_below", F.sum(n_band).over(group.orderBy("band")) - n_band)
+        bands.withColumn("n_below", F.sum(n_band).over(group.orderBy("band")) - n_band)
         .withColumn("n_group", F.sum(n_band).over(group))
         .where(reduce(or_, holds))
         .drop("n_band")
@@ -78,15 +100,20 @@ def _value_at(position: Column, n_up_to: Column) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def box_fences(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def box_fences(
+    rows: DataFrame, keys: Sequence[str], column: str, bands: DataFrame | None = None
+) -> DataFrame:
     """Per group, the exact quartiles and the fences that follow from them."""
-    return exact_quantiles(rows, keys, column, QUARTILES).drop("n_rows").withColumns(fences())
+    quartiles = exact_quantiles(rows, keys, column, QUARTILES, bands)
+    return quartiles.drop("n_rows").withColumns(fences())
 
 
-def box_stats(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def box_stats(
+    rows: DataFrame, keys: Sequence[str], column: str, bands: DataFrame | None = None
+) -> DataFrame:
     """Per group, all that a box plot draws. Whiskers and outliers take a third scan."""
     return (
-        lookup_join(rows, box_fences(rows, keys, column), keys)
+        lookup_join(rows, box_fences(rows, keys, column, bands), keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),

@@ -181,6 +181,27 @@ def upload_sales(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def record_fates(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per line, its ``file_id`` and ``fate``, with ``category`` and ``period_start`` if it is used.
+
+    A line is ``skipped`` if it is malformed, and else dropped for ``bad_sales`` or a ``bad_date``.
+    """
+    records = _with_fields(lookup_join(lines, layouts, ["file_id"]))
+    texts = compute_once(records, **{f"{role}_text": _cell(F.col(f"{role}_at")) for role in _ROLES})
+    read = compute_once(texts, sale_date=parse_date(F.col("date_text"), F.col("day_first")))
+    is_kept = F.array_size("fields") <= F.array_size("header")
+    fate_if_measured = F.when(F.col("sale_date").isNull(), "bad_date").otherwise("used")
+    fate_if_kept = F.when(is_finite(parse_number(F.col("sales_text"))), fate_if_measured)
+    fate = F.when(is_kept, fate_if_kept.otherwise("bad_sales")).otherwise("skipped")
+    is_used = F.col("fate") == "used"
+    return read.withColumn("fate", fate).select(
+        "file_id",
+        "fate",
+        F.when(is_used, category_label(F.col("category_text"))).alias("category"),
+        F.when(is_used, month_floor(F.col("sale_date"))).alias("period_start"),
+    )
+
+
 def date_formats(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per file, the form of its first readable date, and what holding it to that form would cost.
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.jobs import exports
-from ledgertide.operators import design, encoding, feature_table, store_features
-from ledgertide.operators.features import FeatureSpec, lag_table, window_report
+from ledgertide.operators import design, drift, encoding, feature_table, store_features
+from ledgertide.operators.features import FeatureSpec, feature_rows, lag_table, window_report
 from ledgertide.operators.holdout import HoldoutRule
 from ledgertide.operators.panel import BY_CATEGORY, BY_PRODUCT, BY_STORE_CATEGORY
 from ledgertide.plans.ingest import number_sql
@@ -139,6 +139,66 @@ PRODUCT_LAG_FEATURES_SQL = f"""
 """
 
 
+def sparse_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-ready table with one indicator per product, which is written as sparse vectors."""
+    output = run_folder(spark, "sparse-features")
+    return exports.export_sparse_features(ledger_lines(spark, data_dir), output)
+
+
+SPARSE_FEATURE_EXPORT_SQL = f"""
+    WITH {LEDGER_CTES},
+    numbered AS (
+        SELECT *, (dense_rank() OVER (ORDER BY product_id::VARCHAR) - 1)::INT AS category_no
+        FROM ({lagged_sql("product_panel", "product_id")}) WHERE month_no > 6
+    )
+    SELECT product_id, period_start, sales, category_no, max(category_no) OVER () + 7 AS n_features,
+           [0, 1, 2, 3, 4, 5, 6, category_no + 6][:7 + sign(category_no)] AS positions,
+           [cal_year, cal_month, lag_1, lag_2, lag_3, roll_3, roll_6, 1][:7 + sign(category_no)]
+               AS feature_values
+    FROM numbered
+"""
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the products' sales and features have moved from training in each held-out month."""
+    rows = feature_rows(ledger_panel(spark, data_dir, BY_PRODUCT), BY_PRODUCT)
+    return drift.feature_drift(rows, ["sales", *FeatureSpec().history_names])
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH {LEDGER_CTES},
+    warm AS (SELECT * FROM ({lagged_sql("product_panel", "product_id")}) WHERE month_no > 6),
+    cells AS (
+        SELECT CASE WHEN is_holdout THEN period_start END AS held, feature_name,
+               round(exact, 6) AS cell
+        FROM ({holdout_sql("warm")})
+        UNPIVOT (exact FOR feature_name IN (sales, lag_1, lag_2, lag_3, roll_3, roll_6))
+    ),
+    trained AS (
+        SELECT feature_name, sorted[1] AS low, sorted[-1] AS high,
+               list_select(sorted, [(k * len(sorted) + 9) // 10 FOR k IN range(1, 10)]) AS edges
+        FROM (
+            SELECT feature_name, list(cell ORDER BY cell) AS sorted
+            FROM cells WHERE held IS NULL GROUP BY 1
+        )
+    ),
+    shares AS (
+        SELECT held, feature_name, bin, count(*) AS n_rows,
+               (count(*) FILTER (own_bin = bin) + 1) / (count(*) + 10) AS share,
+               count(*) FILTER (cell < low OR cell > high) AS n_out_of_range
+        FROM (
+            SELECT *, len([edge FOR edge IN edges IF edge < cell]) AS own_bin,
+                   unnest(range(10)) AS bin
+            FROM cells JOIN trained USING (feature_name)
+        ) GROUP BY 1, 2, 3
+    )
+    SELECT p.held AS period_start, feature_name, q.n_rows AS n_train, p.n_rows,
+           sum((p.share - q.share) * ln(p.share / q.share)) AS psi, p.n_out_of_range
+    FROM shares p JOIN shares q USING (feature_name, bin)
+    WHERE p.held IS NOT NULL AND q.held IS NULL GROUP BY ALL
+"""
+
+
 def next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's scoring input for the coming month, which is also written as CSV."""
     return exports.export_next_month(ledger_lines(spark, data_dir), run_folder(spark, "next-month"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgertide.jobs.exports import export_demand_plan
 from ledgertide.operators import baselines, forecasts
 from ledgertide.operators.panel import BY_CATEGORY, BY_PRODUCT, BY_STORE_CATEGORY, latest_month
 from ledgertide.plans.inputs import (
@@ -13,6 +14,7 @@ from ledgertide.plans.inputs import (
     ledger_lines,
     ledger_panel,
 )
+from ledgertide.runtime import run_folder
 from ledgertide.sources.tables import read_table
 
 
@@ -228,3 +230,34 @@ INTERMITTENT_DEMAND_FORECAST_SQL = f"""
         FROM steps GROUP BY 1 HAVING count(*) > 1
     )
 """
+
+
+def product_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current forecasts of coming months as sales and units per store and product."""
+    log, output = read_table(spark, data_dir, "forecast_log"), run_folder(spark, "demand-plan")
+    return export_demand_plan(log, ledger_lines(spark, data_dir), output)
+
+
+PRODUCT_DEMAND_PLAN_SQL = f"""
+    WITH {FORECAST_CTES},
+    sold AS (
+        SELECT *, max(period_start) OVER () AS latest FROM lines
+        WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL
+    ),
+    sellers AS (
+        SELECT store_id, label AS category, product_id, sum(sales_amount) AS sales,
+               sum(quantity) AS units
+        FROM sold WHERE period_start > latest - INTERVAL 12 MONTH
+        GROUP BY 1, 2, 3 HAVING round(sales, 6) > 0
+    ),
+    coming AS (
+        SELECT * FROM newest WHERE period_start > (SELECT max(latest) FROM sold)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY store_id, category, period_start ORDER BY issued_at DESC, forecast_id DESC
+        )
+    )
+    SELECT forecast_id, store_id, category, period_start, product_id,
+           sales / sum(sales) OVER (PARTITION BY forecast_id) AS share,
+           y_pred * share AS planned_sales, planned_sales * units / sales AS planned_units
+    FROM coming JOIN sellers USING (store_id, category)
+"""

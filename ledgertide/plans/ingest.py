@@ -7,7 +7,8 @@ from ledgertide.jobs import ingest
 from ledgertide.operators import entries, uploads
 from ledgertide.operators.cleaning import CATEGORY_NAMES, DATE_NAMES, MEASURE_NAMES
 from ledgertide.operators.free_form_dates import with_free_form_dates
-from ledgertide.runtime import materialize, run_folder
+from ledgertide.plans.inputs import holdout_sql
+from ledgertide.runtime import run_folder, store
 from ledgertide.sources.tables import read_table
 
 
@@ -223,7 +224,7 @@ RESOLVE_COLUMNS_SQL = f"""
 def upload_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's first date form, and how many records holding it to that form would drop."""
     files, lines = _uploads(spark, data_dir)
-    return uploads.date_formats(lines, materialize(uploads.resolve_layouts(files, lines)))
+    return uploads.date_formats(lines, store(uploads.resolve_layouts(files, lines)))
 
 
 UPLOAD_DATE_FORMATS_SQL = f"""
@@ -255,3 +256,55 @@ UPLOADS_TO_PANEL_SQL = f"""
            sum(sales) AS sales, count(*) AS n_rows
     FROM uploaded WHERE isfinite(sales) AND sale_date IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def training_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a training run makes of each upload: its columns, dropped records and side sizes."""
+    return ingest.report_training_runs(*_uploads(spark, data_dir), run_folder(spark, "run-report"))
+
+
+TRAINING_RUN_REPORT_SQL = f"""
+    WITH {UPLOAD_CTES},
+    used AS (SELECT * FROM uploaded WHERE isfinite(sales) AND sale_date IS NOT NULL),
+    panel AS (
+        SELECT *, min(n_months) OVER (PARTITION BY file_id) AS shortest FROM (
+            SELECT file_id, category, date_trunc('month', sale_date)::DATE AS period_start,
+                   count(*) OVER (PARTITION BY file_id, category) AS n_months,
+                   rank() OVER (PARTITION BY file_id, category ORDER BY min(sale_date)) AS month_no
+            FROM used GROUP BY 1, 2, 3
+        )
+    ),
+    warm AS (SELECT * FROM panel WHERE month_no > CASE WHEN shortest > 6 THEN 6 ELSE 3 END),
+    counts AS (
+        SELECT file_id, count(*) FILTER (kind = 'line') AS lines,
+               count(*) FILTER (kind = 'record') AS loaded,
+               count(*) FILTER (kind = 'finite') AS finite, count(*) FILTER (kind = 'used') AS kept,
+               count(shortest) AS months, min(shortest) AS least,
+               count(*) FILTER (NOT is_holdout) AS train, count(*) FILTER (is_holdout) AS held,
+               min(period_start) FILTER (is_holdout) AS holdout_start,
+               max(period_start) FILTER (is_holdout) AS holdout_end
+        FROM (
+            SELECT file_id, 'file' AS kind FROM upload_files
+            UNION ALL BY NAME SELECT file_id, 'line' AS kind FROM upload_lines
+            UNION ALL BY NAME SELECT file_id, 'record' AS kind FROM records
+            UNION ALL BY NAME SELECT file_id, 'finite' AS kind FROM measured WHERE isfinite(sales)
+            UNION ALL BY NAME SELECT file_id, 'used' AS kind FROM used
+            UNION ALL BY NAME SELECT file_id, shortest FROM panel
+            UNION ALL BY NAME SELECT file_id, period_start, is_holdout
+                              FROM ({holdout_sql("warm", "file_id")})
+        ) GROUP BY 1
+    )
+    SELECT layouts.file_id,
+           CASE WHEN status <> 'ok' THEN status WHEN ok.held = 0 THEN 'no_months'
+                WHEN ok.train = 0 THEN 'empty_train' ELSE 'ok' END AS status,
+           header[category_no] AS category_column, header[sales_no] AS sales_column,
+           header[date_no] AS date_column, counts.loaded AS n_loaded,
+           counts.lines - counts.loaded AS n_skipped, ok.loaded - ok.finite AS n_bad_sales,
+           ok.finite - ok.kept AS n_bad_date, ok.kept AS n_used, ok.months AS n_panel,
+           CASE WHEN ok.least > 6 THEN '3,6' WHEN ok.least > 3 THEN '3' WHEN ok.least > 0 THEN '2'
+               END AS roll_windows,
+           ok.months - ok.train - ok.held AS n_warm_up, ok.train AS n_train, ok.held AS n_holdout,
+           ok.holdout_start, ok.holdout_end
+    FROM layouts JOIN counts ON counts.file_id = layouts.file_id
+    LEFT JOIN counts ok ON ok.file_id = layouts.file_id AND status = 'ok'
+"""

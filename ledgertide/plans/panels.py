@@ -85,18 +85,23 @@ CATEGORY_VARIANTS_SQL = f"""
 def detect_date_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ledger columns would pass for the date if its name were unknown; the leftmost wins."""
     measured = ledger(spark, data_dir).where(is_finite(F.col("sales_amount")))
-    return cleaning.date_like_columns(measured).drop("column_no")
+    return cleaning.date_like_columns(measured)
 
 
 DETECT_DATE_BY_CONTENT_SQL = """
-    SELECT column_name, count(*) AS n_rows,
-           count(*) FILTER (regexp_matches(cell, '[0-9][0-9][-/][0-9]')) AS n_date_like,
-           10 * n_date_like > 3 * n_rows AS qualifies
-    FROM (
-        SELECT COLUMNS('order_|year_month|category|segment|remark|received_at')::VARCHAR
-        FROM order_ledger WHERE isfinite(sales_amount)
-    ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    GROUP BY 1
+    WITH tallies AS (
+        SELECT column_name, count(*) AS n_rows,
+               count(*) FILTER (regexp_matches(cell, '[0-9][0-9][-/][0-9]')) AS n_date_like,
+               10 * n_date_like > 3 * n_rows AS qualifies
+        FROM (
+            SELECT COLUMNS('order_|year_month|category|segment|remark|received_at')::VARCHAR
+            FROM order_ledger WHERE isfinite(sales_amount)
+        ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+        GROUP BY 1
+    )
+    SELECT (cid + 1)::INT AS column_no, tallies.*,
+           qualifies AND cid = min(cid) FILTER (qualifies) OVER () AS is_chosen
+    FROM tallies JOIN pragma_table_info('order_ledger') ON name = column_name
 """
 
 

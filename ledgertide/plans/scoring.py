@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgertide.jobs import scoring
-from ledgertide.models import alignment, diagnostics, forecasting
+from ledgertide.models import alignment, diagnostics, explaining, forecasting
 from ledgertide.models.catalog import newest_regressor_entry
 from ledgertide.operators.features import series_tails
 from ledgertide.operators.panel import BY_PRODUCT
-from ledgertide.plans.inputs import ledger_panel, model_catalog
+from ledgertide.plans.inputs import ledger_lines, ledger_panel, model_catalog
 from ledgertide.runtime import run_folder
 from ledgertide.sources.tables import read_table, write_table
 
 _LABEL = "sales_amount"
 _ORDER = ("request_id",)
+# The saved models' features, and the headings under which the table of store history has them.
+_HISTORY_COLUMNS = {
+    "cal_year": "Year",
+    "cal_month": "Month",
+    "category_camping": "Category_Camping",
+    "category_cookware": "Category_Cookware",
+    "category_lighting": "Category_Lighting",
+}
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +95,7 @@ BATCH_SCORE_SQL = f"""
 def batch_score_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty predictions, for a look before a full run. Nothing is written."""
     _, model = model_catalog(spark, data_dir).newest_regressor()
-    preview = scoring.preview_scores(model, _requests(spark, data_dir), _ORDER)
+    preview = scoring.batch_score(spark, model, _requests(spark, data_dir), order=_ORDER)
     return preview.select("request_id", "category", "period_start", "prediction")
 
 
@@ -97,6 +105,29 @@ BATCH_SCORE_PREVIEW_SQL = f"""
 """
 
 
+def score_with_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' history as the newest regressor predicts it, from columns named otherwise."""
+    _, model = model_catalog(spark, data_dir).newest_regressor()
+    lines, output = ledger_lines(spark, data_dir), run_folder(spark, "scored-history")
+    scored = scoring.score_store_history(model, lines, output, _HISTORY_COLUMNS)
+    return scored.select("store_id", "category", "period_start", "sales", "prediction")
+
+
+def score_with_filled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring row's prediction once its gaps are filled with the medians of its category."""
+    _, model = model_catalog(spark, data_dir).newest_regressor()
+    requests, output = _requests(spark, data_dir), run_folder(spark, "scored-filled")
+    rules = scoring.ScoringRules(missing=scoring.MissingCells.FILL)
+    scored = scoring.batch_score(spark, model, requests, output, _ORDER, rules=rules)
+    return scored.select("request_id", "features", "filled_features", "prediction")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to or takes from each of the newest regressor's predictions."""
+    _, model = model_catalog(spark, data_dir).newest_regressor()
+    return explaining.explain_predictions(_rows_to_score(spark, data_dir), _ORDER, model)
+
+
 def batch_score_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved classifier's class and probabilities per row, also written as one CSV each."""
     classifiers = model_catalog(spark, data_dir).classifiers()

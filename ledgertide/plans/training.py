@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgertide.jobs import category_model, series_models
+from ledgertide.jobs import category_model, promotion, series_models
+from ledgertide.models.registry import ModelRegistry
 from ledgertide.operators.feature_table import FeatureTable, build_feature_table
 from ledgertide.operators.panel import BY_CATEGORY
-from ledgertide.plans.inputs import ledger, ledger_lines, ledger_panel
+from ledgertide.plans.inputs import ledger, ledger_lines, ledger_panel, model_catalog
 from ledgertide.runtime import run_folder
+from ledgertide.sources.tables import read_table
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> FeatureTable:
@@ -79,3 +81,13 @@ def train_rise_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a product's sales rise, in each of its held-out months."""
     output = run_folder(spark, "rise-classifier")
     return series_models.train_rise_classifier(ledger_lines(spark, data_dir), output)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new regressor against the newest saved one, on the latest months of the scoring rows."""
+    _, incumbent = model_catalog(spark, data_dir).newest_regressor()
+    registry = ModelRegistry(spark, run_folder(spark, "model-registry"))
+    rows = read_table(spark, data_dir, "scoring_rows")
+    return promotion.retrain_and_promote(
+        rows, ["request_id"], "sales_amount", registry, incumbent, ignore=["category"]
+    )

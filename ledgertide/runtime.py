@@ -8,11 +8,11 @@ from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from ledgertide.errors import TooLargeError, WorkspaceError
+from ledgertide.errors import WorkspaceError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -53,7 +53,10 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt."""
+    """Compute ``rows`` once into the shared folder, where the loss of an executor cannot hurt.
+
+    This suits aggregates, and rows whose partitions and order must stay as they are.
+    """
     shared_folder(rows.sparkSession)
     # Renaming gives the columns identities of their own, so the result can be joined to its source.
     return rows.toDF(*rows.columns).checkpoint()
@@ -113,14 +116,6 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a list that shapes a plan, and stop rather than cut it short if it is too long."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise TooLargeError(f"There are more than {limit:,} {what}.")
-    return fetched
-
-
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters read them instead of repeating their expressions.
 

@@ -1,16 +1,32 @@
 """CSV tables with one header, written and read so that text survives the trip unchanged."""
 
 import csv
+import io
+import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgertide.errors import EmptyInputError, MissingColumnError
-from ledgertide.functions.text import has_odd_quotes, inferred_type, missing_tokens, null_if_missing
+from ledgertide.errors import EmptyInputError, MalformedRecordError, MissingColumnError
+from ledgertide.functions.text import (
+    field_count,
+    has_odd_quotes,
+    inferred_type,
+    missing_tokens,
+    named,
+    null_if_missing,
+)
+from ledgertide.runtime import run_folder
 from ledgertide.sources.csv_records import read_upload_folder
-from ledgertide.sources.files import require_input
+from ledgertide.sources.files import change_endings, hidden_files, require_input
+from ledgertide.sources.tables import write_table
+
+log = logging.getLogger(__name__)
+
+# So many of the records that are too wide are named in a message; a table lists them all.
+NAMED_RECORDS = 5
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # With the default null token, which is empty, Spark would read a quoted empty text as null too.
@@ -30,58 +46,105 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path, header=True)
 
 
+def write_wide_csv(rows: DataFrame, further_names: Sequence[str], path: str) -> None:
+    """Like ``write_csv``, for rows whose last column is the text of many further fields.
+
+    Each of those follows a comma. Spark plans thousands of columns slowly, but not one long text.
+    """
+    *names, further = rows.columns
+    if not further_names:
+        write_csv(rows.drop(further), path)
+        return
+    header = io.StringIO()
+    csv.writer(header).writerow([*names, *further_names])
+    record = F.concat(F.to_csv(F.struct(*map(named, names)), _DIALECT), further)
+    # The low 33 bits of this id count the rows of a partition, and each partition is one file.
+    opens_file = F.monotonically_increasing_id() % 2**33 == 0
+    header_line = F.when(opens_file, header.getvalue().removesuffix("\r\n"))
+    rows.select(F.concat_ws("\n", header_line, record)).write.text(path)
+    change_endings(rows.sparkSession, path, ".txt", ".csv")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
-    verbatim: Collection[str] = (),
-    multi_line: bool | None = None,
+    verbatim: Collection[str] | bool = (),
     keep_order: bool = True,
+    skip_wide: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, with every column as text.
 
-    Missing-value tokens become null except in the ``verbatim`` columns. ``multi_line`` says whether
-    fields may hold line breaks; if it is not given, a scan finds out. Either way a large file is
-    divided among tasks, but with line breaks it takes a sort to ``keep_order``. A column without a
-    name is called ``Unnamed: <position>``, and a name that repeats gets ``.1``, ``.2`` and so on.
-    """
-    lines = spark.read.text(require_input(spark, path))
-    if multi_line is None:
-        multi_line = not lines.where(has_odd_quotes(F.col("value"))).isEmpty()
-    table = _read_records(spark, path, keep_order) if multi_line else _read_lines(spark, path)
+    Missing-value tokens become null except in the ``verbatim`` columns, which True makes all. A
+    column without a name is called ``Unnamed: <position>``, and a name that repeats gets ``.1``,
+    ``.2`` and so on. A record with more fields than the header is never cut to size: it raises
+    ``MalformedRecordError``, or with ``skip_wide`` it is left out and reported.
 
-    # Columns are taken by position, since Spark cannot tell names apart that differ only in case.
-    numbered, tokens = _numbered(table), missing_tokens()
+    A first scan looks for such records and for line breaks in fields. Either way a large file is
+    divided among tasks, but if there are any it takes a sort to ``keep_order``.
+    """
+    lines, line = spark.read.text(require_input(spark, path)), F.col("value")
+    if hidden := hidden_files(spark, path):
+        log.warning("These files are not read, as Spark hides such names: %s.", ", ".join(hidden))
+    first_line = lines.where(F.trim(line) != "").first()
+    header = _parse_header(first_line and first_line.value, path)
+    if lines.where(has_odd_quotes(line) | (field_count(line) > len(header))).isEmpty():
+        table = _read_lines(spark, path, header)
+    else:
+        table = _read_records(spark, path, keep_order, skip_wide)
+    if verbatim is True:
+        return table
+
+    tokens = missing_tokens()
     cells = [
-        position if name in verbatim else null_if_missing(F.col(position), tokens)
-        for name, position in zip(table.columns, numbered.columns)
+        position if name in (verbatim or ()) else null_if_missing(F.col(position), tokens)
+        for name, position in zip(table.columns, _positions(table.columns))
     ]
-    return numbered.select(*cells).toDF(*table.columns)
+    return numbered(table).select(*cells).toDF(*table.columns)
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    first_line = spark.read.text(path).where(F.trim("value") != "").first()
-    header = _parse_header(first_line and first_line.value, path)
+def _read_options(header: Sequence[str]) -> dict[str, str]:
+    return _READ_DIALECT | {"maxColumns": str(2 * len(header))}
+
+
+def _read_lines(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
     # Spark checks that all files have this header, but only if it can use the names as they are.
     is_plain = len({name.lower() for name in header} - {""}) == len(header)
     schema = _text_schema(header if is_plain else _positions(header))
-    reader = spark.read.options(**_READ_DIALECT, header=True, enforceSchema=not is_plain)
+    reader = spark.read.options(**_read_options(header), header=True, enforceSchema=not is_plain)
     return reader.csv(path, schema).toDF(*_distinct_names(header))
 
 
-def _read_records(spark: SparkSession, path: str, keep_order: bool) -> DataFrame:
+def _read_records(spark: SparkSession, path: str, keep_order: bool, skip_wide: bool) -> DataFrame:
     files, records = read_upload_folder(spark, path)
     headers = files.select("header_line").dropna().distinct().take(2)
     if len(headers) > 1:
         raise MissingColumnError(f"The files at {path} do not all have the same header.")
     header = _parse_header(headers[0].header_line if headers else None, path)
+    is_wide = field_count(F.col("line_text")) > len(header)
+    _report_wide_records(records.where(is_wide).join(files, "file_id"), skip_wide)
+
     schema = _text_schema(_positions(header)).toDDL()
-    fields = F.from_csv("line_text", schema, _READ_DIALECT).alias("fields")
-    records = records.where(F.col("line_text") != "")
+    fields = F.from_csv("line_text", schema, _read_options(header)).alias("fields")
+    records = records.where((F.col("line_text") != "") & ~is_wide)
     if keep_order:
         records = records.orderBy("file_id", "line_no")
     return records.select(fields).select("fields.*").toDF(*_distinct_names(header))
 
 
+def _report_wide_records(wide: DataFrame, are_skipped: bool) -> None:
+    """Say where they are, by the line of the file at which each starts; the header is line 1."""
+    places = wide.select("file_name", (F.col("line_no") + 1).alias("line"), "line_text")
+    first_few = places.drop("line_text").orderBy("file_name", "line").take(NAMED_RECORDS)
+    if not first_few:
+        return
+    where = "; ".join(f"{file_name}, line {line}" for file_name, line in first_few)
+    if not are_skipped:
+        raise MalformedRecordError(f"Records have more fields than the header: {where}.")
+    report = run_folder(wide.sparkSession, "wide-records")
+    n_wide = write_table(places, report).count()
+    log.warning("%d records wider than the header were skipped: %s. See %s.", n_wide, where, report)
+
+
 def _parse_header(record: str | None, path: str) -> list[str]:
     if not record:
         raise EmptyInputError(f"The CSV at {path} has no header.")
@@ -104,7 +167,8 @@ def _positions(names: Sequence[str]) -> list[str]:
     return [f"_{position}" for position in range(len(names))]
 
 
-def _numbered(table: DataFrame) -> DataFrame:
+def numbered(table: DataFrame) -> DataFrame:
+    """The columns named by position, as Spark cannot tell names apart that differ only in case."""
     return table.toDF(*_positions(table.columns))
 
 
@@ -112,18 +176,26 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def inferred_columns(table: DataFrame, names: Collection[str]) -> dict[str, Column]:
+    """For the named columns of an all-text table, their cells in the narrowest type that fits.
+
+    One scan reads those columns alone. The expressions apply to ``numbered(table)``.
+    """
+    tokens, positions = missing_tokens(), zip(table.columns, _positions(table.columns))
+    cells = {name: null_if_missing(F.col(at), tokens) for name, at in positions if name in names}
+    kinds = numbered(table).agg(*map(inferred_type, cells.values())).first() if cells else ()
+    return {name: cells[name].try_cast(_SPARK_TYPES[kind]) for name, kind in zip(cells, kinds)}
+
+
 def with_inferred_types(table: DataFrame, keep_as_text: Collection[str] = ()) -> DataFrame:
     """Cast each column of an all-text table to the narrowest type that fits all of its cells."""
-    numbered = _numbered(table)
-    cells = numbered.select(F.posexplode(F.array("*")).alias("column_no", "cell"))
-    kinds = dict(cells.groupBy("column_no").agg(inferred_type(F.col("cell"))).collect())
-    columns = []
-    for column_no, (name, position) in enumerate(zip(table.columns, numbered.columns)):
-        kind = "string" if name in keep_as_text else kinds.get(column_no, "empty")
-        columns.append(f"try_cast({position} AS {_SPARK_TYPES[kind]})")
-    return numbered.selectExpr(*columns).toDF(*table.columns)
+    typed = inferred_columns(table, set(table.columns).difference(keep_as_text))
+    columns = [typed.get(*column) for column in zip(table.columns, _positions(table.columns))]
+    return numbered(table).select(*columns).toDF(*table.columns)
 
 
 def table_or_csv(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """The DataFrame itself, or the text of the CSV at that path with its rows in any order."""
-    return source if isinstance(source, DataFrame) else read_csv(spark, source, keep_order=False)
+    """The DataFrame itself, or the text of a sales CSV in any order, without its wide records."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_csv(spark, source, keep_order=False, skip_wide=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgertide.functions.text import CSV_FIELD, QUOTED_TEXT, has_odd_quotes
 from ledgertide.operators.joins import lookup_join
 from ledgertide.operators.ordering import with_running_totals
-from ledgertide.runtime import materialize
+from ledgertide.runtime import store
 from ledgertide.sources.files import require_input
 
 # A line that ends inside a quoted field, and a line that starts inside one and ends its record.
@@ -48,7 +48,7 @@ def _file_id(path_column: str) -> Column:
 
 def _numbered_lines(source: DataFrame) -> DataFrame:
     """Every line's ``text`` and ``line_no``: its place in its block, after the earlier blocks."""
-    lines = materialize(
+    lines = store(
         source.select(
             _file_id("_metadata.file_path"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -76,7 +76,7 @@ def _as_records(lines: DataFrame) -> DataFrame:
     is_part = F.col("first_line").isNotNull()
     parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     mended = placed.where(is_part).groupBy("file_id", "first_line").agg(F.array_join(parts, "\n"))
-    records = placed.where(~is_part).select("file_id", "line_no", "text").union(materialize(mended))
+    records = placed.where(~is_part).select("file_id", "line_no", "text").union(store(mended))
     text = F.col("text")
     line_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.select("file_id", "line_no", line_text.alias("line_text"))

@@ -1,11 +1,14 @@
 """Small metadata files on whatever file system Spark is set up for. Nothing here deletes."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 from ledgertide.errors import MissingInputError, WorkspaceError
 
+_HIDDEN_NAME = re.compile(r"(?:^|/)(?!_SUCCESS$)[_.][^/]*(?<!\.crc)$")
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper of its own."""
@@ -34,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at a path that Spark passes over for their names, but for its own marker files."""
+    paths = [path] if is_file(spark, path) else [f"{path}/{x}" for x in list_names(spark, path)]
+    return [each for each in paths if _HIDDEN_NAME.search(each) and is_file(spark, each)]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a file rather than a folder or nothing."""
     file_system, location = _locate(spark, path)
@@ -73,13 +82,28 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
+def change_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written to a folder another ending."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            file_system, location = _locate(spark, f"{folder}/{name}")
+            _, target = _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(location, target):
+                raise WorkspaceError(f"{folder}/{name} could not be renamed.")
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """``publish_bytes`` for a text in UTF-8."""
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -98,6 +98,7 @@ def _ledger(chance: random.Random) -> list[dict]:
                 "product_id": _mostly(chance, int(chance.paretovariate(0.7)), None),
                 "category": category,
                 "sales_amount": _mostly(chance, amount, *odd_amounts),
+                "quantity": [1, 2, 5, -1, 3, 1, None][len(rows) % 7],
                 "received_at": close + timedelta(days=chance.choice([-30, -20, -1e-9, 0, 0, 400])),
             }
         )

@@ -7,12 +7,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgertide.models import grouped
-from ledgertide.models.boosting import BoostingSettings, grow_trees
-from ledgertide.models.mllib_training import boosted_regressor, node_table, training_frame
+from ledgertide.models import grouped, mllib_training
+from ledgertide.models.boosting import grow_trees
+from ledgertide.models.mllib_training import fit_trees, fitted_nodes, training_frame
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.tree_arrays import pack_trees, summed_worths
+from ledgertide.models.training import TrainingSet
+from ledgertide.operators.feature_table import build_feature_table
+from ledgertide.operators.holdout import HoldoutRule
 from tests.comparing import assert_same_rows
-from tests.samples import rmse
+from tests.samples import month, panel_of, rmse
 
 UNSAMPLED = BoostingSettings(trees=4, rate=0.5, depth=3, row_sample=1, column_sample=1)
 
@@ -75,11 +79,16 @@ def examples(spark):
     return spark.createDataFrame(rows, "name string, n int, features array<double>, label double")
 
 
-def test_a_group_too_large_for_a_task_is_fitted_by_mllib(examples, monkeypatch):
-    monkeypatch.setattr(grouped, "MAX_VALUES_PER_TASK", 200)
-    models = grouped.fit_by_group(examples, ["name"], UNSAMPLED).checkpoint()
-    # Only MLlib starts from zero rather than from the mean.
-    assert_same_rows(models.drop("nodes"), [("hot", 600, 0.0), ("small", 40, -25.0)])
+# Only MLlib starts from zero rather than from the mean.
+@pytest.mark.parametrize(
+    ("fit", "base_scores"),
+    [(grouped.fit_growing_groups, (0.0, 0.0)), (grouped.fit_bounded_groups, (950.0, -25.0))],
+)
+def test_large_and_small_groups_get_the_same_learner(examples, monkeypatch, fit, base_scores):
+    monkeypatch.setattr(grouped, "VALUES_PER_SHARD", 200)
+    models = fit(examples, ["name"], UNSAMPLED).checkpoint()
+    assert_same_rows(models.drop("nodes"), zip(("hot", "small"), (600, 40), base_scores))
+    assert fit(examples.limit(0), ["name"], UNSAMPLED).isEmpty()
 
     predictions = grouped.predict_by_group(examples, models, ["name"])
     rows = predictions.withColumn("task", F.spark_partition_id()).collect()
@@ -90,21 +99,37 @@ def test_a_group_too_large_for_a_task_is_fitted_by_mllib(examples, monkeypatch):
 
 
 def test_mllib_trees_predict_the_same_as_a_table_even_at_their_thresholds(spark, examples):
-    fitted = boosted_regressor(UNSAMPLED).fit(training_frame(examples, 640))
+    fitted = fit_trees(training_frame(examples, 1280), UNSAMPLED)
     halves = [[n / 2, 1.0] for n in range(-2, 42)]
     probes = spark.createDataFrame([(vector,) for vector in halves], "features array<double>")
     expected = [row.prediction for row in fitted.transform(training_frame(probes, 44)).collect()]
-    trees = pack_trees(node_table(spark, fitted).toArrow())
+    trees = pack_trees(pa.Table.from_struct_array(fitted_nodes(spark, fitted)))
     assert summed_worths(trees, np.array(halves), 1)[:, 0] == pytest.approx(expected)
 
 
 def test_a_group_without_a_model_keeps_its_rows(examples):
-    models = grouped.fit_by_group(examples.where("name = 'hot'"), ["name"], UNSAMPLED)
+    models = grouped.fit_bounded_groups(examples.where("name = 'hot'"), ["name"], UNSAMPLED)
     predictions = grouped.predict_by_group(examples.where("name = 'small'"), models, ["name"])
     assert_same_rows(predictions.select("n_train", "y_pred"), [(0, None)] * 40)
 
 
-def test_a_key_named_like_a_setting_overrides_it(examples):
-    both = examples.withColumn("depth", F.explode(F.lit([1, 2])))
-    models = grouped.fit_by_group(both, ["depth"], UNSAMPLED)
-    assert_same_rows(models.select("depth", F.array_max("nodes.node_no")), [(1, 3), (2, 7)])
+def test_categories_reach_the_learner_as_sparse_indicators(spark):
+    table = build_feature_table(panel_of(spark, {f"c{no:02}": [1] * 7 for no in range(40)}))
+    for row in TrainingSet.of_categories(table).frame.collect():
+        names = [table.feature_names[position] for position in row.features.indices]
+        assert names == table.spec.names + [f"Category_{row.category}"] * (row.category != "c00")
+
+
+@pytest.mark.parametrize(("later_factor", "expected"), [(1, 7), (0, 1)])
+def test_validation_keeps_trees_only_while_they_help(spark, monkeypatch, later_factor, expected):
+    # A stump learns a first, and then b, which in the later months may have ceased to matter.
+    rows = [
+        (month(n), float(a), float(b), 100.0 * a + 10 * (b - 0.5) * (later_factor if n > 7 else 1))
+        for n in range(10)
+        for a in (0, 1)
+        for b in (0, 1)
+    ]
+    table = spark.createDataFrame(rows, ["period_start", "a", "b", "sales"])
+    monkeypatch.setattr(mllib_training, "FIRST_TRIAL_TREES", 2)
+    training = TrainingSet.of_columns(table, ["a", "b"], "sales")
+    assert training.validated(replace(UNSAMPLED, trees=7, depth=1), HoldoutRule()).trees == expected

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgertide.cli import main
+from ledgertide.models.store import model_card
 from tests.samples import month, read_parts
 
 
@@ -16,7 +17,8 @@ def folder(spark, tmp_path_factory):
         for n in range(24)
     ]
     (folder / "sales.csv").write_text("\n".join(["YearMonth,Category,Turnover", *lines]))
-    assert main(["train", f"{folder}/sales.csv", f"{folder}/trained", "--measure", "Turnover"]) == 0
+    options = ["--measure", "Turnover", "--trees", "5"]
+    assert main(["train", f"{folder}/sales.csv", f"{folder}/trained", *options]) == 0
     return folder
 
 
@@ -28,6 +30,22 @@ def test_training_takes_its_features_and_holdout_from_the_options(folder, output
     assert list(holdout[0])[5:] == ["lag_1", "lag_12", "roll_4", "Category_Tea"]
 
 
+def test_training_takes_its_learner_and_holdout_share_from_the_options(spark, folder, output):
+    options = "--measure Turnover --trees 2 --depth 1 --rate 0.5 --seed 7 --holdout-share 0.1"
+    assert main(["train", f"{folder}/sales.csv", output, *options.split()]) == 0
+    settings = model_card(spark, f"{output}/model")["settings"]
+    assert [settings[name] for name in ("trees", "depth", "rate", "seed")] == [2, 1, 0.5, 7]
+    assert len(read_parts(f"{output}/holdout")) == 2 * 2
+
+
+def test_scoring_takes_a_column_mapping_and_a_rule_for_gaps(folder, output):
+    (folder / "renamed.csv").write_text("Last,note\n500,a\nNA,b\n")
+    paths = [f"{folder}/trained/model", f"{folder}/renamed.csv", output]
+    assert main(["score", *paths, "--map", "lag_1=Last", "--missing", "fill"]) == 0
+    written = [(row["Last"], row["filled_features"]) for row in read_parts(output)]
+    assert written == [("500", ""), ("NA", "lag_1")]
+
+
 def test_a_trained_model_scores_its_own_holdout(folder, output):
     assert main(["score", f"{folder}/trained/model", f"{folder}/trained/holdout", output]) == 0
     at_training = [row["y_pred"] for row in read_parts(f"{folder}/trained/predictions")]

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import logging
 import math
 from datetime import date
 
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgertide.errors import SPARK_ERRORS, MissingColumnError, MissingInputError
 from ledgertide.functions.text import split_record
-from ledgertide.jobs.ingest import entries_to_panel, scan_uploads, upload_folder_to_panel
+from ledgertide.jobs.category_model import train_and_evaluate
+from ledgertide.jobs.exports import category_panel
+from ledgertide.jobs.ingest import (
+    entries_to_panel,
+    report_training_runs_at,
+    scan_uploads,
+    upload_folder_to_panel,
+)
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.sources.csv import read_csv, with_inferred_types, write_csv
 from ledgertide.sources.csv_records import read_upload_folder
 from tests.awkward_tables import CATEGORIES
@@ -88,6 +97,40 @@ def test_files_with_differing_headers_are_not_mixed_up(spark, tmp_path, field):
         read_csv(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(("category", "line"), [("B, C", 4), ("B\nC", 5)])
+def test_a_record_that_is_too_wide_is_reported_and_never_summed(
+    spark, tmp_path, caplog, category, line
+):
+    records = ["2021-03-05,A,10", f'2021-03-06,"{category}",2', "2021-03-04,A,1,204.50"]
+    (tmp_path / "sales.csv").write_text("\n".join(["Date,Category,Sales", *records]))
+    panel = category_panel(spark, str(tmp_path / "sales.csv"))
+    assert_same_rows(panel.select("category", "sales"), [("A", 10.0), (category, 2.0)])
+    assert f"sales.csv, line {line}." in caplog.text
+    listed = spark.read.parquet(caplog.text.partition("See ")[2].partition(".\n")[0])
+    assert_same_rows(listed.drop("file_name"), [(line, records[2])])
+
+
+def test_a_training_run_reports_the_same_as_the_report_on_its_file(spark, tmp_path, output, caplog):
+    records = [f"x,2021-{month_no:02},A,{month_no}" for month_no in (*range(1, 13), 12)]
+    records += ["x,2021-01,A,many", "x,never,A,1", "x,never,A,2", "x,2021-01,A,1,204.50"]
+    (tmp_path / "sales.csv").write_text("\n".join(["Note,Booked,Segment,Qty", *records]))
+    with caplog.at_level(logging.INFO, "ledgertide"):
+        one_tree = BoostingSettings(trees=1)
+        train_and_evaluate(spark, f"{tmp_path}/sales.csv", output, settings=one_tree)
+    for message in (
+        "The category is 'Segment', the measure 'Qty' and the date 'Booked'.",
+        "1 records wider than the header were skipped",
+        "3 of 16 rows were left out: 1 without a finite measure and 2 without a readable date.",
+        "13 rows are used.",
+        "(2021-12-01 to 2021-12-01). Windows: 3,6.",
+        "Of 12 panel rows, 6 are warm-up, 5 train and 1 are held out.",
+    ):
+        assert message in caplog.text
+    report = report_training_runs_at(spark, f"{tmp_path}/sales.csv", f"{tmp_path}/report")
+    counts, december = (16, 1, 1, 2, 13, 12, "3,6", 6, 5, 1), date(2021, 12, 1)
+    assert report.first()[1:] == ("ok", "Segment", "Qty", "Booked", *counts, december, december)
+
+
 def test_malformed_records_are_reported_with_their_place(spark, output):
     files = spark.createDataFrame([(1, "a,b"), (2, None)], "file_id bigint, header_line string")
     texts = ["1,NA", "short", "", '1,"cut off', "1,2,3"]
@@ -117,6 +160,8 @@ def test_a_folder_of_differing_files_becomes_one_panel(spark, tmp_path, output):
         ),
         "lacking.csv": "Date,Sales\n2021-03-04,1\n",
         "empty.csv": "",
+        "_b.csv": "Date,Category,Sales\n2021-03-04,A,1\n",
+        "_SUCCESS": "",
     }
     (tmp_path / "in").mkdir()
     for name, text in contents.items():
@@ -131,6 +176,7 @@ def test_a_folder_of_differing_files_becomes_one_panel(spark, tmp_path, output):
     assert {row.file_name.rpartition("/")[2]: row.status for row in skipped} == {
         "lacking.csv": "no_category",
         "empty.csv": "no_header",
+        "_b.csv": "hidden_name",
     }
 
 

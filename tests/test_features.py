@@ -5,11 +5,20 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from ledgertide.errors import EmptyInputError, TooLargeError
-from ledgertide.jobs.exports import describe_panel, export_feature_table, export_holdout_set
-from ledgertide.operators import feature_table
+from ledgertide.errors import EmptyInputError
+from ledgertide.jobs.exports import (
+    describe_panel,
+    export_feature_table,
+    export_holdout_set,
+    write_feature_csv,
+)
 from ledgertide.operators.design import design_matrix, keep_numeric_columns
-from ledgertide.operators.encoding import category_vocabulary, indicator_names, one_hot
+from ledgertide.operators.encoding import (
+    category_vocabulary,
+    indicator_names,
+    one_hot,
+    with_indicators,
+)
 from ledgertide.operators.feature_table import build_feature_table
 from ledgertide.operators.features import FeatureSpec, lag_table
 from ledgertide.operators.holdout import HoldoutRule
@@ -27,8 +36,9 @@ def as_sales_table(panel):
 def test_two_ramps(spark):
     table = build_feature_table(panel_of(spark, RAMPS))
     assert table.feature_names == [*FeatureSpec().names, "Category_B"]
+    encoded = with_indicators(table.rows, table.categories)
     assert_same_rows(
-        table.encoded.withColumn("side", HoldoutRule().split(table.rows).side),
+        encoded.withColumn("side", HoldoutRule().split(table.rows).side),
         [
             ("A", month(6), 70, 2020, 7, 60, 50, 40, 50, 35, False, "train"),
             ("A", month(7), 80, 2020, 8, 70, 60, 50, 60, 45, False, "holdout"),
@@ -103,10 +113,18 @@ def test_a_vocabulary_of_at_most_one_category_has_no_indicators(spark, n_months,
     assert_same_rows(encoded, [("A", is_known, None, [])])
 
 
-def test_too_many_categories_stop_the_export_rather_than_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(feature_table, "MAX_CATEGORY_COLUMNS", 1)
-    with pytest.raises(TooLargeError):
-        build_feature_table(panel_of(spark, RAMPS))
+def test_any_number_of_categories_is_exported(spark, output):
+    months = F.explode(F.lit([month(serial) for serial in range(4)])).alias("period_start")
+    category = F.format_string("c%05d", "id").alias("category")
+    panel = spark.range(25_000).select(category, months, F.lit(1.0).alias("sales"))
+    table = build_feature_table(panel)
+    assert table.numbered().agg(F.count("*"), F.max("category_no")).first() == (25_000, 24_999)
+
+    write_feature_csv(table.where(F.col("category").isin("c00000", "c24999")), output)
+    rows = read_parts(output)
+    assert [list(row)[3:] for row in rows] == [table.feature_names] * 2
+    raised = [[name for name in row if row[name] == "true"] for row in rows]
+    assert raised == [[], ["Category_c24999"]]
 
 
 def test_the_export_is_ordered_and_has_an_indicator_per_category(spark, output, many_partitions):

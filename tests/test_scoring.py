@@ -44,8 +44,8 @@ def test_a_csv_keeps_its_columns_and_order_and_gains_a_prediction(spark, stump,
     assert list(written[0]) == ["row_index", "c", "note", "a", "prediction"]
     assert [list(row.values()) for row in written] == [
         ["0", "3", "z, last", "1.5", "9.0"],
-        ["1", "0", "y", "2.0", "11.0"],
-        ["2", "1", "x", "", "9.0"],
+        ["1", "0", "y", "2", "11.0"],
+        ["2", "1", "x", "NA", "9.0"],
     ]
 
 
@@ -154,14 +154,13 @@ def pickled(tmp_path):
     return save
 
 
-def test_a_pickle_is_loaded_only_if_it_is_trusted_and_small(spark, pickled, monkeypatch):
+def test_a_pickle_is_loaded_only_if_it_is_trusted_and_small(spark, pickled):
     path = pickled(feature_names_in_=np.array(["a"]))
     with pytest.raises(errors.ModelLoadError, match="trusted"):
         store.load_model(spark, path)
     assert store.load_model(spark, path, trust_pickle=True).feature_names == ["a"]
-    monkeypatch.setattr(store, "MAX_MODEL_FILE_BYTES", 10)
     with pytest.raises(errors.ModelLoadError, match="bytes"):
-        store.load_model(spark, path, trust_pickle=True)
+        store.load_model(spark, path, trust_pickle=True, max_file_bytes=10)
 
 
 def test_a_pickled_regressor_gets_its_columns_in_its_order(spark, pickled, requests):

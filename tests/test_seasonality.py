@@ -174,3 +174,16 @@ def test_equal_profiles_share_a_cluster(spark, output, n_products):
     clustered = cluster_seasonal_shapes(lines, output)
     assert_same_rows(clustered.select("cluster_no", "distance"), [(0, 0)] * n_products)
     assert sum(row.n_series for row in spark.read.parquet(output).collect()) == n_products
+
+
+def test_the_report_scans_its_input_three_times(spark, output):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sales = spark.range(60).selectExpr("'A' Category", "'2021-03' year_month", "1.0D * id Sales")
+    seasonality_report(spark, sales.mapInArrow(count_rows, sales.schema), output).collect()
+    assert rows_read.value == 3 * 60

@@ -4,6 +4,7 @@ import logging
 import math
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from ledgertide.errors import EmptyInputError, ModelLoadError
 from ledgertide.jobs import category_model, series_models
-from ledgertide.models import tree_model
-from ledgertide.models.boosting import BoostingSettings
+from ledgertide.models import mllib_training, tree_model
+from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.store import load_group_model, model_card, save_model
 from ledgertide.operators.feature_table import build_feature_table
 from ledgertide.operators.features import FeatureSpec, feature_rows
 from ledgertide.operators.panel import BY_PRODUCT, monthly_panel
 from ledgertide.plans import training
-from ledgertide.plans.features import FEATURE_CTES, store_feature_tables
+from ledgertide.plans.features import DESIGN_MATRIX_SQL, FEATURE_CTES, store_feature_tables
 from ledgertide.plans.inputs import holdout_sql, lagged_sql, latest_sales_sql, ledger, ledger_lines
+from ledgertide.plans.scoring import batch_score
 from tests.comparing import assert_same_rows, fetch
 from tests.samples import month, panel_of, read_parts, rmse
 
@@ -30,6 +32,22 @@ LEVELS = {
 }
 
 
+@pytest.fixture
+def requested_fits(monkeypatch):
+    """Note the settings that a query asks MLlib for, but grow only the first trees of each fit.
+
+    A full fit takes minutes however few the rows are, so only the first test below waits for one.
+    """
+    requested, learner = [], mllib_training.boosted_regressor
+
+    def short_learner(settings):
+        requested.append(settings)
+        return learner(replace(settings, trees=min(settings.trees, 4)))
+
+    monkeypatch.setattr(mllib_training, "boosted_regressor", short_learner)
+    return requested
+
+
 def warm_rows(panel, keys):
     past_warm_up = f"(SELECT * FROM ({lagged_sql(panel, keys)}) WHERE month_no > 6)"
     return f"({holdout_sql(past_warm_up)})"
@@ -96,8 +114,9 @@ def test_the_category_model_from_ledger_to_files(spark, sample_dir, output, capl
     assert (n_trees, last_node.bit_length() - 1) == (400, 6)
 
 
-def test_a_reloaded_model_repeats_its_predictions_on_the_exported_file(spark, awkward_dir):
+def test_a_reloaded_model_repeats_its_predictions_on_the_file(spark, awkward_dir, requested_fits):
     rows = sorted(training.train_export_and_rescore(spark, awkward_dir).collect())
+    assert requested_fits == [BoostingSettings()]
     sql = f"""
         WITH {FEATURE_CTES}
         SELECT row_number() OVER (ORDER BY category, period_start) - 1,
@@ -161,13 +180,14 @@ def test_the_model_is_compared_with_simple_forecasts_on_the_same_rows(spark):
     assert all(row.skill > 0.9 if row.category == "A" else row.skill is None for row in rows)
 
 
-def test_the_backtest_trains_each_month_on_all_before_it(spark, sample_dir, caplog):
+def test_the_backtest_trains_each_month_on_all_before_it(spark, sample_dir, caplog, requested_fits):
     with caplog.at_level(logging.INFO, "ledgertide"):
         rows = training.walk_forward_backtest(spark, sample_dir).collect()
     earlier = assert_beats_the_mean(rows, sample_dir, "category_features", ["category"])
     for row in rows:
         held_out_before = sum(other.period_start < row.period_start for other in rows)
         assert row.n_train == len(earlier) + held_out_before
+    assert len(set(requested_fits[-6:])) == 1
     for period, error in errors_by(rows, "period_start").items():
         assert f"RMSE in {period}: {error:.3f}" in caplog.text
 
@@ -197,11 +217,48 @@ def test_tuning_picks_the_least_validation_error_without_the_holdout(spark, tmp_
     assert (saved["depth"], saved["rate"]) == plain[0][:2]
 
 
+def test_the_tuning_query_reports_rates_in_percent(spark, sample_dir, requested_fits):
+    trials = training.tune_regressor(spark, sample_dir)
+    assert trials.schema.simpleString() == (
+        "struct<depth:int,rate_percent:int,n_fit:bigint,n_valid:bigint,"
+        "valid_rmse:double,is_chosen:boolean,holdout_rmse:double>"
+    )
+    assert_same_rows(trials.select("depth", "rate_percent"), [(3, 5), (3, 20), (6, 5), (6, 20)])
+    assert len({replace(settings, depth=0, rate=0) for settings in requested_fits[-5:]}) == 1
+
+
+def test_the_forecast_query_covers_six_months(spark, sample_dir, requested_fits):
+    forecasts = training.category_forecast(spark, sample_dir)
+    assert forecasts.columns == ["category", "horizon", "period_start", "y_pred"]
+    months = forecasts.where("NOT isnan(y_pred)").select("horizon", "period_start").distinct()
+    assert_same_rows(months, [(ahead, month(59 + ahead)) for ahead in range(1, 7)])
+    assert requested_fits == [BoostingSettings()]
+
+
+def test_the_comparison_query_rates_every_simple_forecast(spark, sample_dir, requested_fits):
+    compared = training.model_vs_baselines(spark, sample_dir)
+    figures = ["n_holdout", "model_rmse", "baseline_rmse", "skill"]
+    assert compared.columns == ["category", "method", *figures]
+    for row in compared.where("baseline_rmse > 0").collect():
+        assert row.skill == pytest.approx(1 - row.model_rmse / row.baseline_rmse)
+    assert requested_fits == [BoostingSettings()]
+
+
 def test_tuning_needs_three_periods(spark, output):
     with pytest.raises(EmptyInputError):
         category_model.tune_regressor(build_feature_table(panel_of(spark, {"A": range(8)})), output)
 
 
+def test_the_challenger_beats_the_mean_and_meets_the_saved_regressor(spark, larger_sample_dir):
+    rows = training.retrain_and_promote(spark, larger_sample_dir).collect()
+    matrix = fetch(larger_sample_dir, f"SELECT request_id, label, side FROM ({DESIGN_MATRIX_SQL})")
+    saved = dict(batch_score(spark, larger_sample_dir).select("request_id", "prediction").collect())
+    held_out = [(no, label, saved[no]) for no, label, side in matrix if side == "holdout"]
+    assert_same_rows([row[:3] for row in rows], held_out)
+    mean = statistics.fmean(label for _, label, side in matrix if side == "train")
+    assert rows[0].challenger_rmse < rmse(row.label - mean for row in rows)
+
+
 def test_the_product_model_beats_the_mean(spark, sample_dir):
     rows = training.train_product_model(spark, sample_dir).collect()
     assert_beats_the_mean(rows, sample_dir, warm_rows("product_panel", "product_id"), BY_PRODUCT)
@@ -244,7 +301,7 @@ def test_the_refitted_model_ranks_series_by_their_level(spark, sample_dir, outpu
     assert model_card(spark, f"{output}/model")["feature_names"] == FeatureSpec().names
 
 
-def test_each_category_gets_a_model_of_its_own(spark, sample_dir, output):
+def test_each_category_gets_a_model_of_its_own(spark, sample_dir, output, requested_fits):
     lines = ledger_lines(spark, sample_dir)
     rows = series_models.train_per_category_models(lines, output).collect()
     source = warm_rows("store_panel", "store_id, category")
@@ -253,6 +310,7 @@ def test_each_category_gets_a_model_of_its_own(spark, sample_dir, output):
     assert all(row.n_train == n_train[row.category] for row in rows)
     saved = spark.read.parquet(f"{output}/models").select("category", "n_train")
     assert dict(saved.collect()) == n_train
+    assert requested_fits == [series_models.GROUP_FIT] * len(n_train)
 
 
 def test_each_store_gets_a_model_that_can_be_reloaded(spark, sample_dir, output):
