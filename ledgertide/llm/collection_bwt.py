@@ -60,7 +60,7 @@ def _insert_symbols(
 
 
 def long_matches(source: pa.NativeFile, length: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Per column, from the right, the strings that share their next ``length`` bytes with another."""
+    """Per column, from the right, the strings whose next ``length`` bytes another shares."""
     with pa.ipc.open_stream(source) as segments:
         for segment, metadata in segments.iter_batches_with_custom_metadata():
             below = np.flatnonzero(segment["lcp"].to_numpy() >= length)

@@ -1,8 +1,8 @@
 """Connected components by alternating large and small stars.
 
 See Kiveris et al., 2014, "Connected Components in MapReduce and Beyond". The number of passes grows
-with the logarithm of a component's size. A node's neighbours are only ever reduced to their minimum,
-so no component is gathered in one place.
+with the logarithm of a component's size. A node's neighbours are only ever reduced to their
+minimum, so no component is gathered in one place.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least node of a component is not listed itself. ``links`` is read several times.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("to"))
+    edges = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("node", "to")
     while True:
         both_ways = edges.union(edges.select("to", "node"))
         least = F.least(F.min("to"), F.col("node")).alias("least")

@@ -6,8 +6,8 @@ explains the training text, so a prediction mixes all depths. The tree is frozen
 which lets documents be scored in any order and on any executor.
 
 A gram is a byte with the bytes before it, packed into one integer with the latest byte lowest.
-Tasks count the grams of the corpus. The tree is then weighted by one aggregation per depth and mixed
-by one join per depth. A node has at most 256 children, so none of these steps has a hot key.
+Tasks count the grams of the corpus. The tree is then weighted by one aggregation per depth and
+mixed by one join per depth. A node has at most 256 children, so none of these steps has a hot key.
 """
 
 import math

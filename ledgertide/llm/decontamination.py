@@ -12,7 +12,7 @@ WINDOW_WORDS = 10
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct window of the items: ``phrase_id``, ``terms`` and the ``item_ids`` that hold it.
+    """Each distinct window: ``phrase_id``, ``terms`` and the ``item_ids`` that hold it.
 
     An item with fewer words is one window, and one without words has none.
     """

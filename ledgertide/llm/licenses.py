@@ -1,9 +1,9 @@
 """Which licence covers each file: the one that it states, or that of the nearest folder above.
 
-Headers, notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors
-over words and word pairs. The vectors are rows, and their products are a join on the term, so a
-passage meets only the templates that it shares a term with. A header that a million files repeat is
-compared once. Everything is built from Spark's own functions.
+Headers, notices and licence files are compared with templates by the cosine of sparse TF-IDF
+vectors over words and word pairs. The vectors are rows, and their products are a join on the term,
+so a passage meets only the templates that it shares a term with. A header that a million files
+repeat is compared once. Everything is built from Spark's own functions.
 """
 
 import json
@@ -42,7 +42,8 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """Per key and ``term``, the dampened frequency ``tf`` of a word or a pair of words."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, no: F.concat(word, F.lit(" "), F.get(words, no + 1)))
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other))
         return F.concat(words, F.array_compact(pairs))
 
     plain = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
@@ -63,7 +64,8 @@ def _template_index(templates: Measured) -> Measured:
     frequencies = _term_frequencies(templates.rows, "template", "license")
     vectors = frequencies.withColumn("idf", idf).withColumn("norm", norm)
     entry = F.struct("template", "license", "norm", (weight / F.col("norm")).alias("unit_weight"))
-    return store_measured(vectors.groupBy("term", "idf").agg(F.collect_list(entry).alias("entries")))
+    entries = F.collect_list(entry).alias("entries")
+    return store_measured(vectors.groupBy("term", "idf").agg(entries))
 
 
 def match_passages(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def match_passages(passages: DataFrame, templates: DataFrame) -> DataFrame:
     evidence = F.round(similarity * F.col("norm"), 6)
     match = F.struct("license", similarity.alias("similarity"), evidence.alias("evidence"))
     closest = F.min_by(match, F.struct(-similarity, "license", -evidence)).alias("match")
-    return products.join(lengths, "digest").groupBy("digest").agg(closest).select("digest", "match.*")
+    matched = products.join(lengths, "digest").groupBy("digest").agg(closest)
+    return matched.select("digest", "match.*")
 
 
 def _stated_licenses(files: DataFrame, templates: DataFrame, threshold: float) -> Measured:
@@ -124,8 +127,8 @@ def _inherited_licenses(files: DataFrame) -> Measured:
         .groupBy(F.col("folder").alias("ancestor"))
         .agg(F.min_by(terms.withField("path", F.col("path")), precedence).alias("inherited"))
     )
-    depths = F.sequence(F.lit(1), F.size(F.split("folder", "/")))
-    ancestors = F.transform(depths, lambda n: F.array_join(F.slice(F.split("folder", "/"), 1, n), "/"))
+    names = F.split("folder", "/")
+    ancestors = F.transform(names, lambda _, depth: F.array_join(F.slice(names, 1, depth + 1), "/"))
     folders = files.select("folder").dropna().distinct()
     lineages = store(folders.select("folder", F.posexplode(ancestors).alias("depth", "ancestor")))
     reached = measured_join(lineages, store_measured(governing), ["ancestor"], hot_keys=True)
@@ -162,8 +165,8 @@ def scan_licenses(
     found = measured_join(
         files.drop("text"), _stated_licenses(files, templates, threshold), _FILE, "left"
     )
-    no_match = F.lit(None).cast("double").alias("similarity")
-    unknown = F.when(F.col("is_license_file"), F.struct(F.lit(UNRECOGNIZED).alias("license"), no_match))
+    no_match = F.struct(F.lit(UNRECOGNIZED), F.lit(None)).cast(found.schema["stated"].dataType)
+    unknown = F.when(F.col("is_license_file"), no_match)
     judged = store(found.withColumn("stated", F.coalesce("stated", unknown)).drop(*KEY))
     covered = measured_join(judged, _inherited_licenses(judged), ["folder"], "left", hot_keys=True)
     decisive = F.coalesce(F.col("stated").withField("path", F.col("path")), F.col("inherited"))

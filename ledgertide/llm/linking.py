@@ -39,7 +39,7 @@ class Linker:
     n_pivots: int = PIVOTS
 
     def components(self, buckets: DataFrame) -> DataFrame:
-        """``node`` and ``component``, from ``bucket``, its ``size``, ``node`` and ``n_shingles``."""
+        """``node`` and ``component``, from ``bucket``, ``size``, ``node`` and ``n_shingles``."""
         compared = store(self._pairs_with_leaders(buckets))
         groups = connected_components(self._confirmed(compared).rows)
         members = self._unsettled(buckets.withColumn("reach", F.col("n_shingles")), groups)
@@ -138,10 +138,10 @@ class Linker:
         self, members: DataFrame, pivots: Measured, compared: DataFrame
     ) -> DataFrame:
         """The pairs of a member and a pivot from another group that have not been compared yet."""
-        renamed = pivots.rows.toDF("bucket", "pivot", "pivot_shingles", "pivot_reach", "pivot_group")
+        renamed = pivots.rows.toDF("bucket", "pivot", "pivot_size", "pivot_reach", "pivot_group")
         met = measured_join(members, pivots._replace(rows=renamed), ["bucket"], hot_keys=True)
         at_most = F.least("reach", "pivot_reach")
-        can_link = self._suffices(at_most, F.col("n_shingles"), F.col("pivot_shingles"))
+        can_link = self._suffices(at_most, F.col("n_shingles"), F.col("pivot_size"))
         ends = [F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")]
         return (
             met.where((F.col("component") != F.col("pivot_group")) & can_link)

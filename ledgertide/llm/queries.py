@@ -34,7 +34,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of BPE tokens and digests of their ids and of what they decode to."""
+    """Per document, its number of BPE tokens, with digests of the ids and the decoded bytes."""
     tokenized = bpe.tokenize_documents(read_documents(spark, data_dir), bpe.Tokenizer(spark))
     return tokenized.select(
         "doc_id",

@@ -5,9 +5,9 @@ A suffix array of the whole corpus would be many times its size, so the sorting
 
 1. Texts are cut into overlapping pieces around content-defined anchors (``anchors``). A piece whose
    anchor occurs only once holds no repeated window and goes no further.
-2. Distinct pieces are shuffled by anchor. Each task builds the collection BWT and common prefixes of
-   its pieces column by column, a bounded block at a time (``collection_bwt``). A common prefix as
-   long as the window marks a repeat.
+2. Distinct pieces are shuffled by anchor. Each task builds the collection BWT and common prefixes
+   of its pieces column by column, a bounded block at a time (``collection_bwt``). A common prefix
+   as long as the window marks a repeat.
 3. An anchor with too many distinct pieces for one block, as at the edge of boilerplate, has its
    pieces cut again around longer anchors. In the limit the anchor is the window itself.
 4. The repeats are joined back to every place where their piece occurs, and merged into spans.

@@ -71,7 +71,7 @@ _CUES_BEFORE = {
 }
 _EXAMPLE_NEARBY = re.compile(r"\b(?:dummy|example|fake|placeholder|sample)\b(?!\.)")
 _CUES_IN_PATH = {
-    "in_tests_or_docs": re.compile(r"(?<![a-z])(?:docs?|examples?|fixtures?|readme|tests?)(?![a-z])"),
+    "in_tests_or_docs": re.compile(r"(?<![a-z])(?:doc|example|fixture|readme|test)s?(?![a-z])"),
     "in_settings": re.compile(r"\.env|config|credential|deploy|secret|settings"),
     "in_generated_file": re.compile(r"lock|\.min\.|\.sum$|\.svg$|vendor"),
 }

@@ -59,7 +59,8 @@ class SecretClassifier:
         """
         featurizer = Featurizer(dictionary)
         texts = [whole_text(name).alias(name) for name in ("path", "before", "candidate", "after")]
-        labelled = findings.select(*texts, F.col("is_secret").cast("double").alias("label")).dropna()
+        label = F.col("is_secret").cast("double").alias("label")
+        labelled = findings.select(*texts, label).dropna()
         sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
 
         def describe(batches: Batches) -> Batches:
@@ -101,7 +102,8 @@ class SecretClassifier:
         key = "key_id bigint, key_hash bigint, path string"
         schema = f"{key}, begin bigint, end bigint, features array<double>"
         described = map_batches(files.where(F.col("text").rlike(HINT)), describe, schema)
-        judged = self.forest.transform(described.withColumn("features", array_to_vector("features")))
+        vectors = described.withColumn("features", array_to_vector("features"))
+        judged = self.forest.transform(vectors)
         probability = vector_to_array("probability")[1].alias("probability")
         return judged.select(*_FILE, "begin", "end", probability)
 

@@ -1,8 +1,8 @@
 """Web archives: writing and reading WARC files, and storing each payload only once.
 
-Of the records with one payload, the first stays a response and the others become revisits that point
-to it. That is decided on headers alone: they are shuffled by payload digest, reduced to the first
-record, and joined back. Tasks stream their files through PyArrow, a few records at a time.
+Of the records with one payload, the first stays a response and the others become revisits that
+point to it. That is decided on headers alone: they are shuffled by payload digest, reduced to the
+first record, and joined back. Tasks stream their files through PyArrow, a few records at a time.
 """
 
 import gzip
@@ -34,7 +34,9 @@ RECORD_SCHEMA = (
     "payload_digest string, refers_to_record string, refers_to_url string, refers_to_date string, "
     "http_head binary, payload binary, payload_bytes bigint"
 )
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # About what a parsed record takes in memory besides its payload.
 _HEADER_BYTES = 1024
 

@@ -64,7 +64,8 @@ def test_the_query_digests_ids_and_bytes_and_encodes_once(spark, sample_dir):
     expected = []
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
         ids = plain_encoding().encode_ordinary(text)
-        expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text)))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(text)))
     result = queries.token_round_trip(spark, sample_dir)
     assert plan_of(result).count("bpe_encode(") == 1
     assert_same_rows(result, expected)

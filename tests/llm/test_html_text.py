@@ -33,7 +33,8 @@ def test_the_stretch_runs_from_the_first_surge_to_the_last_dive(lengths, stretch
 def test_the_distribution_alone_finds_the_article_among_nameless_divs():
     page = f"""<body><div><div>Example Times</div><ul>{LINKS}</ul></div>
         <div><div>We use cookies.</div></div>
-        <div><div><h1>Title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div><p>End.</div></div>
+        <div><div><h1>Title</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div>
+        <p>End.</div></div>
         <div><div>Buy now!</div></div><div><div>&copy; 2024 Example</div></div>"""
     assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
 

@@ -29,7 +29,8 @@ NOTICES = {
 
 def files(spark, rows):
     table = spark.createDataFrame(rows, "doc_id bigint, path string, text string")
-    return table.withColumns(dict.fromkeys(["license", "folder", "stated", "digest"], F.lit("clash")))
+    clashing = ["license", "folder", "stated", "digest"]
+    return table.withColumns(dict.fromkeys(clashing, F.lit("clash")))
 
 
 def as_header(wording):

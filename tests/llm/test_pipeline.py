@@ -50,9 +50,8 @@ def test_each_stage_makes_its_own_decisions(spark, output):
     masked = WITH_SECRET.format(MASK)
     changed = tables[4].exceptAll(tables[3]).select("doc_id", "text", "n_chars")
     assert_same_rows(changed, [(25, masked, len(masked))])
-    assert_same_rows(
-        tables[5].select("doc_id", "decoded_sha256"), tables[4].select("doc_id", F.sha2("text", 256))
-    )
+    digests = tables[4].select("doc_id", F.sha2("text", 256))
+    assert_same_rows(tables[5].select("doc_id", "decoded_sha256"), digests)
 
 
 def test_an_empty_corpus_passes_through(spark, output):

@@ -120,5 +120,5 @@ def test_the_query_equals_counting(spark, sample_dir):
     counted = by_counting(stored_rows(sample_dir, "documents", "doc_id", "text"), 400)
     assert_same_rows(
         queries.repeated_passages(spark, sample_dir),
-        [(no, size, size - len(kept), len(spans), sha256(kept)) for no, size, spans, kept in counted],
+        [(no, n, n - len(kept), len(spans), sha256(kept)) for no, n, spans, kept in counted],
     )

@@ -127,8 +127,8 @@ def test_no_pages_give_an_empty_archive_that_is_never_replaced(spark, output):
 
 
 def test_the_query_reports_what_was_read_back(spark, sample_dir, tmp_path):
-    rows = [(no + 100, *rest) for no, *rest in stored_rows(sample_dir, "pages", "page_id", "url", "html")]
-    rows += PAGES[:-1]
+    samples = stored_rows(sample_dir, "pages", "page_id", "url", "html")
+    rows = [(no + 100, *rest) for no, *rest in samples] + PAGES[:-1]
     pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
     expected = []
     for no, _, html in rows:
