@@ -11,6 +11,7 @@ one number per bucket at any size of corpus, so judging a document needs no join
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,8 @@ class QualityModel:
     def score(self, text: Column) -> Column:
         """The mean log ratio over a text's unigrams and bigrams; zero if it has none."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return let(table, lambda ratios: let(matches(text, _TOKEN), lambda t: self._mean(ratios, t)))
+        tokens = matches(text, _TOKEN)
+        return let(table, lambda ratios: let(tokens, lambda bound: self._mean(ratios, bound)))
 
     def _mean(self, ratios: Column, tokens: Column) -> Column:
         def ratio_at(token: Column, position: Column) -> Column:
@@ -106,34 +108,45 @@ def _repeated_lines(text: Column) -> Column:
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _with_twin(ordered: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
+    """The items of a sorted array that have a twin beside them."""
+
+    def twins(items: Column) -> Column:
+        following = F.slice(items, 2, F.size(items))
+        pairs = F.zip_with(items, following, lambda a, b: F.when(are_twins(a, b), F.array(a, b)))
+        return F.array_distinct(F.flatten(F.array_compact(pairs)))
+
+    return let(ordered, twins)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that the text holds twice or more.
 
-    Sorting the windows, each followed by its position, brings equal ones side by side.
+    Sorting the windows, each followed by its start, brings equal ones side by side. That is done on
+    their hashes first, so that only the few windows with a twin hash have to be spelled out.
     """
 
-    def placed_window(_: Column, start: Column) -> Column:
-        members = [F.get(words, start + offset) for offset in range(REPEAT_WINDOW)]
-        return F.concat_ws(" ", *members, start.cast("string"))
+    def hashed(first: Column, start: Column) -> Column:
+        others = [F.get(words, start + offset) for offset in range(1, REPEAT_WINDOW)]
+        return F.shiftleft(F.xxhash64(first, *others), 32).bitwiseOR(start)
 
-    def with_twin(placed: Column, windows: Column) -> Column:
-        def has_twin(_: Column, no: Column) -> Column:
-            own = F.get(windows, no)
-            return (own == F.get(windows, no - 1)) | (own == F.get(windows, no + 1))
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW), start.cast("string"))
 
-        return F.filter(placed, has_twin)
+    def window(entry: Column) -> Column:
+        return F.substring_index(entry, " ", REPEAT_WINDOW)
 
-    def covered_positions(entry: Column) -> Column:
+    def covered(entry: Column) -> Column:
         start = F.substring_index(entry, " ", -1).cast("int")
-        return F.sequence(start, start + REPEAT_WINDOW - 1)
-
-    def count_covered(placed: Column) -> Column:
-        windows = F.transform(placed, lambda entry: F.substring_index(entry, " ", REPEAT_WINDOW))
-        repeated = let(windows, lambda bound: with_twin(placed, bound))
-        return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered_positions))))
+        return F.array(*[start + offset for offset in range(REPEAT_WINDOW)])
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, placed_window)), count_covered)
+    by_hash = F.sort_array(F.transform(first_words, hashed))
+    suspects = _with_twin(by_hash, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    by_words = F.sort_array(F.transform(suspects, spelled))
+    repeated = _with_twin(by_words, lambda a, b: window(a) == window(b))
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
 
 
 def text_statistics(text: Column) -> Column:

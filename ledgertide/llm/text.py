@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
+# To Java, white space is just the space and the controls from tab to carriage return.
+BLANK_SEPARATED = r"\S+"
 
 # The columns that tell one document from another, even if ids are missing or used twice.
 KEY = ("key_id", "key_hash")
@@ -57,5 +58,5 @@ def document_key() -> list[Column]:
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document's ``KEY`` beside a struct ``row``, where its own columns can clash with none."""
+    """Each document's ``KEY`` beside a struct ``row``, in which its columns cannot clash."""
     return docs.select(*document_key(), F.struct("*").alias("row"))
