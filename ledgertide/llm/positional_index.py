@@ -1,12 +1,13 @@
 """A positional inverted index of a corpus, and phrase and proximity search over it.
 
-The index is partitioned by document, as a search engine's is. Each task sorts the postings of its
+The index is partitioned by document, as a search engine's is. Each task groups the postings of its
 own documents by term and writes them as one Parquet segment. Building it takes no shuffle, and the
 list of even the commonest word is spread over all segments.
 
 A phrase is found by intersecting its words' lists, each moved back by the word's offset in the
-phrase. The rarest word proposes the places, the next rarest refutes nearly all of them, and the long
-lists of the other words are consulted only for what is left. All of it is Spark's own functions.
+phrase. The rarest word proposes the places, the next rarest refutes nearly all of them, and the
+long lists of the other words are consulted only for what is left. All of it is Spark's own
+functions.
 """
 
 from dataclasses import dataclass
@@ -18,8 +19,10 @@ from ledgertide.llm.text import KEY, ascii_lower, document_key, matches, whole_t
 from ledgertide.operators.joins import can_broadcast, measured_join
 from ledgertide.runtime import Measured, store, store_measured
 
-# Words are runs of anything but ASCII controls, spaces and punctuation, once A to Z are lower case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of anything but ASCII controls, spaces and punctuation. These are listed one by
+# one, which Java looks up in a table, whereas it would try ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # Posted after a document's last word, so that its position is the document's length.
 _END = ""
@@ -43,7 +46,9 @@ class PositionalIndex:
         terms = F.posexplode(F.array_append(index_terms(whole_text()), _END))
         keyed = docs.select("doc_id", *document_key(), "text")
         postings = keyed.select("doc_id", "key_hash", terms.alias("position", "term"))
-        return cls(store(postings.sortWithinPartitions("term")))
+        # Spark sorts by one number far faster than by text. The ends go first, to be read alone.
+        by_term = F.when(F.col("term") != _END, F.hash("term")).otherwise(-(2**31))
+        return cls(store(postings.sortWithinPartitions(by_term)))
 
     def save(self, path: str) -> None:
         """Keep the index at a new path, to search it again for other phrases."""
@@ -109,8 +114,10 @@ class PositionalIndex:
         terms = store_measured(words.select("term").distinct())
         return measured_join(postings, terms, ["term"], "left_semi", hot_keys=True)
 
-    def _intersect(self, places: DataFrame, words: DataFrame, first: int, last: Column) -> DataFrame:
-        """Keep the places at which the words from the ``first`` to the ``last`` rarest stand too."""
+    def _intersect(
+        self, places: DataFrame, words: DataFrame, first: int, last: Column
+    ) -> DataFrame:
+        """Keep the places where the words from the ``first`` to the ``last`` rarest stand too."""
         chosen = words.where(F.col("rarity").between(first, last)).drop("n_terms", "rarity")
         expected = measured_join(places, store_measured(chosen), ["phrase_id"], hot_keys=True)
         expected = expected.withColumn("position", F.expr("start + offset + shift"))
