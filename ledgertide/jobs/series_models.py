@@ -37,6 +37,7 @@ POOLED_FIT = BoostingSettings(rate=0.3, depth=4)
 GROUP_FIT = BoostingSettings(trees=40, rate=0.1, depth=3, bins=64)
 
 _SPEC = FeatureSpec()
+_STORE = ["store_id"]
 
 
 def _feature_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,21 +127,20 @@ def train_per_store_models(
     Writes the tables ``models``, ``predictions`` and ``skipped_stores``; the last lists the stores
     whose history leaves no row to train on.
     """
-    store = ["store_id"]
     panel = store(monthly_panel(lines, BY_STORE_CATEGORY))
     rows = store(with_store_vectors(store_feature_tables(panel, _SPEC, rule), _SPEC))
     is_train = F.col("side") == TRAIN
     example = (*BY_STORE_CATEGORY, "period_start", "features", F.col("sales").alias("label"))
 
-    fitted = fit_bounded_groups(rows.where(is_train).select(*example), store, settings)
-    models = write_table(fitted.join(store_feature_names(rows, _SPEC), store), f"{output}/models")
-    untrained = panel.select(*store).distinct().join(models, store, "left_anti")
+    fitted = fit_bounded_groups(rows.where(is_train).select(*example), _STORE, settings)
+    models = write_table(fitted.join(store_feature_names(rows, _SPEC), _STORE), f"{output}/models")
+    untrained = panel.select(*_STORE).distinct().join(models, _STORE, "left_anti")
     n_skipped = write_table(untrained, f"{output}/skipped_stores").count()
     if n_skipped:
         log.warning("%d stores have no training rows; see %s/skipped_stores.", n_skipped, output)
 
-    predictions = predict_by_group(rows.where(~is_train).select(*example), models, store)
-    squares = F.avg(F.pow(F.col("y_true") - F.col("y_pred"), 2)).over(Window.partitionBy(*store))
+    predictions = predict_by_group(rows.where(~is_train).select(*example), models, _STORE)
+    squares = F.avg(F.pow(F.col("y_true") - F.col("y_pred"), 2)).over(Window.partitionBy(*_STORE))
     trained = _as_holdout_predictions(predictions).where(F.col("n_train") > 0)
     return write_table(trained.withColumn("store_rmse", F.sqrt(squares)), f"{output}/predictions")
 
