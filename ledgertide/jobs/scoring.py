@@ -97,11 +97,12 @@ def batch_score(
     sort_keys = [f"_order_{no}" for no in range(len(order))]
     if output is None:
         first_rows = (view.orderBy(*sort_keys) if order else view).limit(PREVIEW_ROWS)
-        return _unpacked(_apply(model, first_rows.drop(*sort_keys), rules, _fetched), rows.columns)
+        preview = _apply(model, first_rows.drop(*sort_keys), rules, _fetched, whole=view)
+        return _unpacked(preview, rows.columns)
 
     placed = with_places(view, sort_keys, task_count(spark)).drop(*sort_keys)
     # A checkpoint, unlike a table, keeps its partitions in order, and so the files need no sort.
-    scored = places_to_index(_apply(model, placed, rules, materialize), _INDEX)
+    scored = places_to_index(_apply(model, placed, rules, materialize, whole=view), _INDEX)
     _report_gaps(scored)
     written = _flattened(scored if write_index else scored.drop(_INDEX))
     write_csv(_unpacked(written, rows.columns), output)
@@ -188,24 +189,31 @@ def _model_view(
 
 
 def _apply(
-    model: Model, view: DataFrame, rules: ScoringRules, compute: Callable[[DataFrame], DataFrame]
+    model: Model,
+    view: DataFrame,
+    rules: ScoringRules,
+    compute: Callable[[DataFrame], DataFrame],
+    whole: DataFrame | None = None,
 ) -> DataFrame:
     """Score now rather than lazily, so that a failure is told apart from one to write."""
     default = MissingCells.PASS if model.handles_missing else MissingCells.SKIP
     try:
-        scored = _with_results(model, view, rules.missing or default)
+        scored = _with_results(model, view, rules.missing or default, whole or view)
         return compute(scored.select(_INPUT, RESULTS, *{PLACE}.intersection(view.columns)))
     except SPARK_ERRORS as error:
         raise PredictionError(f"The model could not be applied: {error}") from error
 
 
-def _with_results(model: Model, view: DataFrame, missing: MissingCells) -> DataFrame:
+def _with_results(
+    model: Model, view: DataFrame, missing: MissingCells, whole: DataFrame
+) -> DataFrame:
+    """Score some or all rows of the ``whole`` view, from which any medians are taken."""
     if missing is MissingCells.PASS:
         return model.with_results(view)
     present = usable_columns(view)
     names = model.feature_names or present
     if missing is MissingCells.FILL:
-        view = with_filled_features(view, names, F.col(_GROUP))
+        view = with_filled_features(view, whole, names, F.col(_GROUP))
         filling = [F.col("_features").alias("features"), F.col("_filled").alias("filled_features")]
         results = F.struct(*filling, f"{RESULTS}.*")
     else:
@@ -213,8 +221,8 @@ def _with_results(model: Model, view: DataFrame, missing: MissingCells) -> DataF
         view = view.withColumn("_given", feature_vector(view, names))
         view = view.withColumn("_features", F.transform("_given", lambda cell: F.zeroifnull(cell)))
         results = F.when(F.forall("_given", lambda value: value.isNotNull()), F.col(RESULTS))
-    whole = {name: F.get("_features", slot) for slot, name in enumerate(names) if name in present}
-    return model.with_results(view.withColumns(whole)).withColumn(RESULTS, results)
+    gapless = {name: F.get("_features", slot) for slot, name in enumerate(names) if name in present}
+    return model.with_results(view.withColumns(gapless)).withColumn(RESULTS, results)
 
 
 def _fetched(rows: DataFrame) -> DataFrame:

@@ -12,14 +12,17 @@ from ledgertide.operators.quantiles import values_at
 from ledgertide.runtime import materialize
 
 
-def with_filled_features(rows: DataFrame, names: Sequence[str], group: Column) -> DataFrame:
+def with_filled_features(
+    rows: DataFrame, table: DataFrame, names: Sequence[str], group: Column
+) -> DataFrame:
     """Add ``_features``, the named features without gaps, and ``_filled``, the names of the gaps.
 
     A null or NaN cell gets the median of its column's finite values in the row's ``group``, else
-    that of the whole table, else zero. Medians are exact, and the lower of two middle values.
+    that of the whole ``table`` that the rows come from, else zero. Medians are exact, and the lower
+    of two middle values.
     """
-    vectors = rows.withColumns({"_given": feature_vector(rows, names), "_group": group})
-    cells = vectors.select("_group", F.posexplode("_given").alias("slot", "cell"))
+    vector = {"_given": feature_vector(rows, names), "_group": group}
+    cells = table.withColumns(vector).select("_group", F.posexplode("_given").alias("slot", "cell"))
     gappy = [slot for (slot,) in cells.where("cell IS NULL").select("slot").distinct().collect()]
     scopes = F.stack(F.lit(2), F.lit(False), F.col("_group"), F.lit(True), F.lit(""))
     needed = cells.where(F.col("slot").isin(gappy) & is_finite(F.col("cell")))
@@ -40,5 +43,5 @@ def with_filled_features(rows: DataFrame, names: Sequence[str], group: Column) -
         "_features": F.transform("_given", filled),
         "_filled": F.filter(all_names, lambda _, slot: F.isnull(F.get("_given", slot))),
     }
-    joined = lookup_join(vectors, per_group, ["_group"], "left")
+    joined = lookup_join(rows.withColumns(vector), per_group, ["_group"], "left")
     return joined.withColumns(results).drop("_given", "_group", "_medians")

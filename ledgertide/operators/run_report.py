@@ -9,6 +9,7 @@ from ledgertide.operators.uploads import record_fates, resolve_layouts
 from ledgertide.runtime import store
 
 _CLEANING = ("n_bad_sales", "n_bad_date", "n_used", "n_panel")
+_SPLIT = ("roll_windows", "holdout_start", "holdout_end")
 
 
 def training_run_report(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def training_run_report(files: DataFrame, lines: DataFrame) -> DataFrame:
         layouts.join(counts, "file_id", "left")
         .join(splits, "file_id", "left")
         .fillna(0, ["n_loaded", "n_skipped", *sizes])
-        .withColumns({name: F.when(is_readable, F.col(name)) for name in sizes})
+        .withColumns({name: F.when(is_readable, F.col(name)) for name in [*sizes, *_SPLIT]})
         .select(
             "file_id",
             status.otherwise(F.col("status")).alias("status"),

@@ -13,6 +13,7 @@ _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
     "timestamp_ntz": "TIMESTAMP",
+    "array<int>": "INTEGER[]",
     "array<double>": "DOUBLE[]",
     "array<string>": "VARCHAR[]",
     "array<boolean>": "BOOLEAN[]",

@@ -105,6 +105,13 @@ def test_gaps_are_passed_on_skipped_or_filled(
     assert reported in caplog.text
 
 
+def test_a_preview_fills_gaps_from_the_whole_table(spark):
+    constant = TreeModel(spark.createDataFrame([], NODE_SCHEMA), ["a"], 0.0)
+    rows = spark.range(100).selectExpr("id", "nullif(id, 0) AS a")
+    rules = ScoringRules(missing=MissingCells.FILL)
+    assert batch_score(spark, constant, rows, order=["id"], rules=rules).first().features == [50]
+
+
 def test_a_pipeline_that_imputes_gets_its_gaps_by_default(spark, output):
     stages = [
         Imputer(inputCol="a", outputCol="whole", strategy="mode"),
