@@ -200,9 +200,9 @@ def tune_regressor(
 ) -> DataFrame:
     """Choose depth and rate on the months just before the holdout, which plays no part in it.
 
-    Returns one row per candidate. All have as many of the trees as pay off, on still earlier
-    months, for the candidate that learns slowest. The winner is refitted on everything before the
-    holdout, tested on the holdout and saved to ``<output>/model``.
+    Returns one row per candidate. All have as many of the trees as pay off for any of them on
+    still earlier months. The winner is refitted on everything before the holdout, tested on the
+    holdout and saved to ``<output>/model``.
     """
     spark, outer = table.rows.sparkSession, rule.split(table.rows).require_both_sides()
     inner = rule.split_months(outer.train_months).require_both_sides()
@@ -210,13 +210,15 @@ def tune_regressor(
     earlier, validation = known.where(~inner.is_holdout), known.where(inner.is_holdout)
     sizes = earlier.rows.count(), validation.rows.count()
     examples = TrainingSet.of_categories(earlier)
-    settings = examples.validated(replace(settings, depth=min(depths), rate=min(rates)), rule)
+    candidates = [replace(settings, depth=d, rate=r) for d, r in product(depths, rates)]
+    validated = run_together(spark, [partial(examples.validated, c, rule) for c in candidates])
+    settings = replace(settings, trees=max(candidate.trees for candidate in validated))
 
-    def try_out(depth: int, rate: float) -> tuple[float, int, float]:
-        candidate = examples.fit(replace(settings, depth=depth, rate=rate))
-        return _rmse(candidate, validation), depth, rate
+    def try_out(candidate: BoostingSettings) -> tuple[float, int, float]:
+        fitted = examples.fit(replace(candidate, trees=settings.trees))
+        return _rmse(fitted, validation), candidate.depth, candidate.rate
 
-    tried = run_together(spark, [partial(try_out, *pair) for pair in product(depths, rates)])
+    tried = run_together(spark, [partial(try_out, candidate) for candidate in candidates])
     _, best_depth, best_rate = min(tried)
     chosen = replace(settings, depth=best_depth, rate=best_rate)
     model = TrainingSet.of_categories(known).fit(chosen)
