@@ -21,13 +21,13 @@ FURNITURE = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe toolbar".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe toolbar".split()
 )
 # These mark the top of the page, unless they are the top of the article itself.
-HEADER_WORDS = frozenset("banner header masthead topbar".split())
+HEADER_WORDS = frozenset("header masthead topbar".split())
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
 # Every branch may also end with the page, so that unclosed markup never causes backtracking.
@@ -43,6 +43,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Names such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read a number of thousands of digits, and eight are already out of range.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -67,7 +68,7 @@ def _is_furniture(tag: str, attribute_text: str, in_article: bool) -> bool:
         return True
     if not attribute_text or tag in ("html", "body", "main"):
         return tag == "header" and not in_article
-    found = _ATTRIBUTE.findall(attribute_text.lower())
+    found = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attribute_text).lower())
     attributes = {name: value.strip("\"'") for name, value in found}
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True

@@ -47,6 +47,7 @@ def test_labelled_furniture_goes_however_long_it_is(wrapper):
         <h1 id="comments-on-ads">Title</h1></header><p>{FIRST}</p><div class=ad>{CHATTER}</div>
         <script>document.write("</div><p>{CHATTER}")</script><!-- <p>{CHATTER} -->
         <p hidden>{CHATTER}<p>Short.</p><form><label>{CHATTER}</label><input></form>
+        <div class="adSlot">{CHATTER}</div><div class="banner">{CHATTER}</div>
         <section class="comments"><article><p>{CHATTER}</p></article></section></{wrapper}>
         <aside>{CHATTER}</aside></div><footer>{CHATTER}</footer>"""
     assert main_text(page) == f"Title\n{FIRST}\nShort."
