@@ -74,6 +74,16 @@ class Vocabulary:
         chunks = safe_chunks(text, self.chunk_chars)
         return np.concatenate([np.array(self._encode_chunk(chunk), np.int32) for chunk in chunks])
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """One list of ids per text. Null has none."""
+        ids = [self.encode(text or "") for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The raw bytes of each list of ids."""
+        decoded = [self.of_texts.decode_bytes(ids.tolist()) for ids in _id_arrays(lists)]
+        return pa.array(decoded, pa.binary())
+
     def _encode_chunk(self, chunk: str) -> list[int]:
         if len(chunk) <= 2 * self.chunk_chars:
             return self.of_texts.encode_ordinary(chunk)
@@ -98,8 +108,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            ids = [vocabulary.value.encode(text or "") for text in texts.to_pylist()]
-            return pa.array(ids, pa.list_(pa.int32()))
+            return vocabulary.value.encode_all(texts)
 
         # This keeps Catalyst from encoding a text again for every column derived from its ids.
         return bpe_encode.asNondeterministic()(text)
@@ -110,11 +119,25 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def bpe_decode(lists: pa.Array) -> pa.Array:
-            decode_bytes = vocabulary.value.of_texts.decode_bytes
-            return pa.array([decode_bytes(ids.tolist()) for ids in _id_arrays(lists)], pa.binary())
+            return vocabulary.value.decode_all(lists)
 
         return bpe_decode(token_ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them.
+
+        A task needs one Python worker for this, but two for ``encode`` followed by ``decode``.
+        """
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("token_ids array<int>, decoded binary")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.value.encode_all(texts)
+            both = [ids, vocabulary.value.decode_all(ids)]
+            return pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+        return bpe_round_trip.asNondeterministic()(text)
+
 
 def ids_sha256(token_ids: Column) -> Column:
     """The SHA-256, in hex, of token ids written as little-endian unsigned 32-bit integers."""
@@ -139,9 +162,6 @@ def tokenize_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     id is null or repeated. A null or empty text has no tokens, a long one is encoded whole, and
     other columns are ignored.
     """
-    encoded = docs.select("doc_id", tokenizer.encode(whole_text()).alias("token_ids"))
-    return encoded.select(
-        "*",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        tokenizer.decode(F.col("token_ids")).alias("decoded"),
-    )
+    both = docs.select("doc_id", tokenizer.round_trip(whole_text()).alias("both"))
+    n_tokens = F.size("both.token_ids").cast("bigint").alias("n_tokens")
+    return both.select("doc_id", "both.token_ids", n_tokens, "both.decoded")

@@ -53,6 +53,12 @@ def test_odd_documents_are_encoded_whole(spark):
     assert bpe.tokenize_documents(documents(spark, []), tokenizer).collect() == []
 
 
+def test_encoding_and_decoding_also_work_apart(spark):
+    tokenizer = bpe.Tokenizer(spark)
+    restored = documents(spark, ODD_DOCUMENTS).select(tokenizer.decode(tokenizer.encode("text")))
+    assert_same_rows(restored, [((text or "").encode(),) for _, text in ODD_DOCUMENTS])
+
+
 def test_decoding_may_end_inside_a_character(spark):
     first_half = plain_encoding().encode_ordinary("😀")[:1]
     rows = spark.createDataFrame([(first_half,), (None,), ([],)], "ids array<int>")
@@ -67,5 +73,5 @@ def test_the_query_digests_ids_and_bytes_and_encodes_once(spark, sample_dir):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         expected.append((doc_id, len(ids), sha256(packed), sha256(text)))
     result = queries.token_round_trip(spark, sample_dir)
-    assert plan_of(result).count("bpe_encode(") == 1
+    assert plan_of(result).count("bpe_round_trip(") == 1
     assert_same_rows(result, expected)
