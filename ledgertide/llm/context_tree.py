@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertide.llm.tasks import Batches, map_batches
+from ledgertide.llm.tasks import Batches, map_batches, slices
 from ledgertide.llm.text import KEY, document_key, whole_text
 from ledgertide.operators.joins import salted_join
 from ledgertide.runtime import store, store_measured
@@ -28,6 +28,10 @@ DEPTH = 4
 MAX_DEPTH = 6
 # Code lengths of up to so many grams, at 16 bytes each, are broadcast. More are joined.
 BROADCAST_GRAMS = 2**22
+# A byte of text takes some forty bytes of working memory. Counting takes more text at a time than
+# scoring, since every slice passes on its distinct grams.
+COUNTED_BYTES = 2**21
+SCORED_BYTES = 2**17
 
 # Ends a text and fills the context before its first byte. Words hold no white space.
 _END = b"\n"
@@ -50,7 +54,7 @@ def gram_counts(docs: DataFrame, is_training: Column, depth: int = DEPTH) -> Dat
     """Every ``gram`` of the documents with its ``count`` in those that train, which may be zero."""
 
     def count_grams(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches, "content", COUNTED_BYTES):
             trains = batch["trains"].to_numpy(zero_copy_only=False)
             for weight in (0, 1):
                 grams, _ = _grams(batch["content"].filter(trains == weight), depth)
@@ -142,7 +146,7 @@ def _bits_by_lookup(texts: DataFrame, lengths: DataFrame, depth: int) -> DataFra
     table = texts.sparkSession.sparkContext.broadcast(by_gram)
 
     def add_up(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches, "content", SCORED_BYTES):
             grams, n_bytes = _grams(batch["content"], depth)
             costs = table.value.to_numpy()[table.value.index.get_indexer(grams)]
             bits = np.add.reduceat(costs, np.cumsum(n_bytes) - n_bytes)
@@ -155,7 +159,7 @@ def _bits_by_lookup(texts: DataFrame, lengths: DataFrame, depth: int) -> DataFra
 
 def _bits_by_join(texts: DataFrame, lengths: DataFrame, depth: int) -> DataFrame:
     def count_per_text(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in slices(batches, "content", SCORED_BYTES):
             grams, n_bytes = _grams(batch["content"], depth)
             uses = pa.table({"row": np.repeat(np.arange(len(batch)), n_bytes), "gram": grams})
             for part in uses.group_by(["row", "gram"]).aggregate([([], "count_all")]).to_batches():
