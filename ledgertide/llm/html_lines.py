@@ -18,7 +18,8 @@ CONTAINERS = frozenset(
 )
 # Elements, and words in a class, id or role, that mark something other than the article.
 FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form label menu nav object select svg template "
+    "video".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
@@ -41,8 +42,16 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Names such as "has-sidebar" describe the layout around an element, not the element.
-_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+# Names such as "has-sidebar" or "comments-open" describe the page's layout, not the element.
+_LAYOUT_NAME = re.compile(
+    r"""(?<![a-z])(?:(?:has|no|with|without|tag|category)[-_]\S*
+      | (?:content-sidebar|sidebar-content)-wrap
+      | layout[-_]+sidebar[-_]+(?:first|left|right|second)
+      | (?:comments|menu|modal|nav|sidebar)[-_](?:closed|open))(?![a-z])""",
+    re.VERBOSE,
+)
+_FORM = re.compile(r"<form(?=[\s/>]).*?(?:</form\s*>|\Z)", re.IGNORECASE | re.DOTALL | re.ASCII)
+_ARTICLE_START = re.compile(r"<(?:article|h1|main)[\s>]", re.IGNORECASE | re.ASCII)
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read a number of thousands of digits, and eight are already out of range.
@@ -96,15 +105,16 @@ class _Stripper:
             self._parts.append(text)
             self._link_chars += len(" ".join(text.split())) if self._n_open["a"] else 0
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, wraps_page: bool) -> None:
         if tag != "br" and (tag in BLOCKS or tag in CONTAINERS):
             self.end("p")
         if tag == "a" or (tag in ("li", "td", "th", "dd", "dt") and self._open[-1].tag == tag):
             self.end(tag)
         parent = self._open[-1]
-        is_furniture = parent.is_furniture or _is_furniture(tag, attributes, parent.in_article)
+        kind = "div" if wraps_page else tag
+        is_furniture = parent.is_furniture or _is_furniture(kind, attributes, parent.in_article)
         in_article = parent.in_article or tag in ("article", "main")
-        # Some sites wrap the whole page in a form, which does not make its main part furniture.
+        # The main part of a page is never furniture, whatever its wrappers are called.
         element = _Element(tag, is_furniture and tag != "main", in_article)
         self._mark_boundary(element)
         if tag not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
@@ -129,20 +139,26 @@ class _Stripper:
             self.lines.append(Line())
 
 
+def _page_forms(page: str) -> set[int]:
+    """Where the forms start that hold the article, as some sites wrap a whole page in one."""
+    return {form.start() for form in _FORM.finditer(page) if _ARTICLE_START.search(form[0])}
+
+
 def page_lines(page: str) -> list[Line]:
     """The page without markup, scripts, styles or anything that it marks as furniture.
 
     Character references are decoded and white space within a line becomes one space. Lines follow
     the elements rather than the source's own line breaks, so minified pages give the same result.
     """
-    stripper, position = _Stripper(), 0
+    stripper, position, page_forms = _Stripper(), 0, _page_forms(page)
     for markup in _MARKUP.finditer(page):
         stripper.add_text(page[position : markup.start()])
         position = markup.end()
         if markup["closing"]:
             stripper.end(markup["tag"].lower())
         elif markup["tag"]:
-            stripper.start(markup["tag"].lower(), markup["attributes"])
+            wraps_page = markup.start() in page_forms
+            stripper.start(markup["tag"].lower(), markup["attributes"], wraps_page)
     stripper.add_text(page[position:])
     stripper.end_line()
     return stripper.lines

@@ -24,13 +24,13 @@ MAX_LINK_SHARE = 0.6
 def line_lengths(lines: list[Line]) -> np.ndarray:
     """How much running text each line adds to a window.
 
-    If the page says where its article is, text elsewhere adds nothing. If it does not, lines that
-    consist mostly of links add nothing.
+    If the page says where its article is, text elsewhere adds nothing. If it does not, or marks
+    only links to other articles, lines that consist mostly of links add nothing.
     """
-    if any(line.in_article for line in lines):
-        return np.array([len(line.text) * line.in_article for line in lines])
     lengths = np.array([len(line.text) for line in lines], np.int64)
-    return lengths * ([line.link_chars for line in lines] <= MAX_LINK_SHARE * lengths)
+    in_article = np.array([line.in_article for line in lines], bool)
+    is_prose = [line.link_chars for line in lines] <= MAX_LINK_SHARE * lengths
+    return lengths * (in_article if (in_article & is_prose).any() else is_prose)
 
 
 def main_stretch(lengths: np.ndarray, window_lines: int, surge_share: float) -> range:

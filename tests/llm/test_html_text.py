@@ -53,6 +53,34 @@ def test_labelled_furniture_goes_however_long_it_is(wrapper):
     assert main_text(page) == f"Title\n{FIRST}\nShort."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><div>{}</div></form>",
+        "<FORM><nav>Home</nav><article>{}</article></FORM>",
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<div class="layout-sidebar-left"><div>{}</div></div>',
+        '<div class="page menu-closed"><div>{}</div></div>',
+        '<article class="post comments-open">{}</article>',
+    ],
+)
+def test_a_wrapper_that_sounds_like_furniture_keeps_its_article(layout):
+    article = f"<h1>Title</h1><p>{FIRST}</p><label>Search</label><p>{SECOND}</p>"
+    others = f'<div class="sidebar sidebar-open">{CHATTER}</div><form><p>{CHATTER}</form>'
+    assert main_text(others + layout.format(article) + others) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_teasers_marked_as_articles_do_not_displace_the_text():
+    teasers = '<article><h3><a href="/next">Read this next</a></h3></article>' * 3
+    page = f"<div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>{teasers}</div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_many_forms_are_each_looked_into_once():
+    assert main_text("<form>x</form>" * 30_000 + "<p>kept</p>" + "<form>x" * 30_000) == "kept"
+    assert main_text("<form/>" * 60_000 + "<p>kept") == "kept"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
