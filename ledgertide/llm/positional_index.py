@@ -96,10 +96,10 @@ class PositionalIndex:
         """The words of the phrases whose every word occurs, numbered from the rarest."""
         terms = F.posexplode("terms").alias("offset", "term")
         words = phrases.select("phrase_id", F.size("terms").alias("n_terms"), terms)
-        frequencies = self._lists_of(words).groupBy("term").count()
+        frequencies = store_measured(self._lists_of(words).groupBy("term").count())
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return (
-            words.join(frequencies, "term", "left")
+            measured_join(words, frequencies, ["term"], "left", hot_keys=True)
             .withColumn("rarity", F.row_number().over(by_rarity))
             .withColumn("count", F.first("count").over(by_rarity))
             .where("count IS NOT NULL")
