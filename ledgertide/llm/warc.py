@@ -78,16 +78,20 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
 
     The first is the response with the least page id; null ids come last, and ties go to the earlier
     date and then the lesser record id. Repeats of that very record stay responses. Revisits in the
-    input are pointed to the first too, and stay as they are if their payload is not there.
+    input are pointed to the first too, and stay as they are if their payload is not there. A
+    response that states the digest of the first but holds other bytes keeps its payload.
     """
     columns = ["record_type", "record_id", "page_id", "url", "date", "payload_bytes"]
-    headers = store(records.select("payload_digest", *columns))
+    checksum = F.xxhash64("payload").alias("checksum")
+    headers = store(records.select("payload_digest", checksum, *columns))
     can_be_first = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
-    first = F.min_by(F.struct("record_id", "url", "date"), F.when(can_be_first, _precedence()))
+    original = F.struct("record_id", "url", "date", "checksum")
+    first = F.min_by(original, F.when(can_be_first, _precedence()))
     payloads = headers.groupBy("payload_digest").agg(first.alias("first"), F.count("*").alias("n"))
     originals = store_measured(payloads.where("n > 1 AND first IS NOT NULL").drop("n"))
     later = measured_join(headers, originals, ["payload_digest"], hot_keys=True)
-    revisits = later.where("record_id != first.record_id").select("record_id", "first").distinct()
+    copies = later.where("record_type = 'revisit' OR checksum = first.checksum")
+    revisits = copies.where("record_id != first.record_id").select("record_id", "first").distinct()
 
     def for_revisits(value: Column, column: str) -> Column:
         return F.when(F.isnotnull("first"), value).otherwise(F.col(column))

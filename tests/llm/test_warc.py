@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgertide.errors import WorkspaceError
 from ledgertide.llm import queries, warc
@@ -135,3 +136,14 @@ def test_the_query_reports_what_was_read_back(spark, sample_dir, tmp_path):
         payload, kind = (html or "").encode(), "revisit" if no in REFERS_TO else "response"
         expected.append((no, len(payload), sha256(payload), kind, REFERS_TO.get(no)))
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
+def test_a_wrongly_stated_digest_loses_no_payload(spark):
+    rows = [(1, "u", "a" * 100), (2, "u", "b" * 100), (3, "u", "a" * 100)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    # The digest is made up for the test, as a faulty crawler might have stated it.
+    records = warc.page_records(pages).withColumn("payload_digest", F.lit("sha1:" + "A" * 32))
+    assert_same_rows(
+        warc.deduplicate(records).select("page_id", "record_type", F.col("payload").cast("string")),
+        [(1, "response", "a" * 100), (2, "response", "b" * 100), (3, "revisit", None)],
+    )
