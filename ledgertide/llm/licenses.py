@@ -20,7 +20,11 @@ THRESHOLD = 0.5
 # What a licence file says if it resembles no template. It still overrides the folders above it.
 UNRECOGNIZED = "NOASSERTION"
 
-LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
+# Names such as LICENSE, MIT-LICENSE.md, LICENSE-2.0.txt, LICENSE.BSD and COPYING3.LIB.
+LICENSE_FILE = (
+    r"(?i)(^|/)((apache|bsd|gpl|mit)[-_])?((un)?licen[sc]e|copying)\d?([-_][^/.]*(\.\d+)*)?"
+    r"(\.(apache|bsd|gpl|lesser|lgpl|lib|mit))?(\.(md|rst|txt))?$"
+)
 # Only passages with one of these are about a licence.
 CUE = r"(?i)licen[sc]|copyright|rights reserved|public domain|creative commons|redistribution"
 

@@ -80,3 +80,10 @@ def test_a_licence_at_the_root_covers_everything_by_a_worked_cosine(spark):
 
 def test_an_empty_table_has_no_licences(spark):
     assert licenses.scan_licenses(files(spark, [])).collect() == []
+
+
+def test_licence_files_are_known_by_their_usual_names(spark):
+    usual = ["LICENSE", "a/MIT-LICENSE.md", "LICENSE-2.0.txt", "a/LICENSE.BSD", "COPYING3.LIB"]
+    others = ["license.py", "license_check.py", "LICENSE/notes.txt", "driving-license.md"]
+    paths = spark.createDataFrame(zip(usual + others), "path string")
+    assert_same_rows(paths.where(paths.path.rlike(licenses.LICENSE_FILE)), zip(usual))
