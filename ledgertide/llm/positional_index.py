@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, and phrase and proximity search over it.
 
-The index is partitioned by document, as a search engine's is. Each task groups the postings of its
-own documents by term and writes them as one Parquet segment. Building it takes no shuffle, and the
-list of even the commonest word is spread over all segments.
+The index is partitioned by document, as a search engine's is. Documents are dealt into segments
+whose postings can be grouped by term in memory, and each is written as one Parquet file. Building
+it shuffles the texts once, but never the far larger postings, and the list of even the commonest
+word is spread over all segments.
 
 A phrase is found by intersecting its words' lists, each moved back by the word's offset in the
 phrase. The rarest word proposes the places, the next rarest refutes nearly all of them, and the
@@ -10,6 +11,7 @@ long lists of the other words are consulted only for what is left. All of it is
 functions.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,6 +29,9 @@ WORD = f"[^{_SEPARATORS}]+"
 # Posted after a document's last word, so that its position is the document's length.
 _END = ""
 _PLACE = (*KEY, "phrase_id", "start")
+# While they are sorted, postings take some fifteen times the memory of their text, so those of a
+# whole scan split would spill.
+SEGMENTS_PER_SPLIT = 4
 
 
 def index_terms(text: Column) -> Column:
@@ -34,6 +39,19 @@ def index_terms(text: Column) -> Column:
     return matches(ascii_lower(text), WORD)
 
 
+def _in_segments(texts: DataFrame, segment_bytes: int | None) -> DataFrame:
+    """The rows dealt evenly, copies too, over partitions of about ``segment_bytes`` of text."""
+    spark = texts.sparkSession
+    if segment_bytes is None:
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        segment_bytes = math.ceil(split_bytes / SEGMENTS_PER_SPLIT)
+    if segment_bytes < 1:
+        raise ValueError("A segment must hold at least one byte.")
+    n_bytes = texts.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    n_segments = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / segment_bytes))
+    return texts.repartition(n_segments)
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
     """Stored postings: ``term``, ``doc_id``, the document's ``key_hash`` and ``position``."""
@@ -41,10 +59,15 @@ class PositionalIndex:
     segments: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame) -> "PositionalIndex":
-        """Index every word of every row, in the shared folder. A null text has no words."""
+    def build(cls, docs: DataFrame, segment_bytes: int | None = None) -> "PositionalIndex":
+        """Index every word of every row, in the shared folder. A null text has no words.
+
+        ``segment_bytes`` bounds a task's memory and never changes a result. By default it follows
+        ``spark.sql.files.maxPartitionBytes``. A longer text is still indexed whole.
+        """
         terms = F.posexplode(F.array_append(index_terms(whole_text()), _END))
-        keyed = docs.select("doc_id", *document_key(), "text")
+        texts = _in_segments(docs.select("doc_id", "text"), segment_bytes)
+        keyed = texts.select("doc_id", *document_key(), "text")
         postings = keyed.select("doc_id", "key_hash", terms.alias("position", "term"))
         # Spark sorts by one number far faster than by text. The ends go first, to be read alone.
         by_term = F.when(F.col("term") != _END, F.hash("term")).otherwise(-(2**31))
