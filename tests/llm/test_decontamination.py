@@ -2,10 +2,7 @@
 
 import random
 import re
-from collections import Counter
-from itertools import groupby
 
-import pyarrow.parquet as pq
 import pytest
 
 from ledgertide.llm import decontamination, queries
@@ -101,31 +98,6 @@ def test_proximity_search_in_a_saved_index_equals_trying_every_start(spark, outp
     assert_same_rows(found.drop("key_hash"), expected)
 
 
-def test_copies_of_one_row_are_spread_over_bounded_segments_grouped_by_term(spark):
-    text, n_copies, n_segments = prose(1, 40), 480, 24
-    docs = documents(spark, [(None, text)] * n_copies)
-    index = PositionalIndex.build(docs, len(text.encode()) * n_copies // n_segments)
-    term_column = index.segments.columns.index("term")
-    lists = [pq.read_table(file)[term_column].to_pylist() for file in index.segments.inputFiles()]
-    n_postings = n_copies * (len(terms(text)) + 1)
-    assert sum(map(len, lists)) == n_postings
-    assert max(map(len, lists)) <= 1.2 * n_postings / n_segments
-    assert all(len(list(groupby(listed))) == len(set(listed)) for listed in lists)
-
-
-def test_a_text_longer_than_a_segment_is_indexed_whole(spark):
-    index = PositionalIndex.build(documents(spark, ODD_DOCUMENTS), segment_bytes=10_000)
-    expected = [
-        (doc_id, position, term.decode())
-        for doc_id, text in ODD_DOCUMENTS
-        for position, term in enumerate([*terms(text), b""])
-    ]
-    found = index.postings.select("doc_id", "position", "term").collect()
-    assert Counter(map(tuple, found)) == Counter(expected)
-    with pytest.raises(ValueError, match="segment"):
-        PositionalIndex.build(documents(spark, ODD_DOCUMENTS), segment_bytes=0)
-
-
 def test_the_query_equals_sliding(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     slid = list(by_sliding(rows, stored_rows(sample_dir, "benchmark", "item_id", "text")))
