@@ -2,7 +2,10 @@
 
 import random
 import re
+from collections import Counter
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgertide.llm import decontamination, queries
@@ -98,6 +101,22 @@ def test_proximity_search_in_a_saved_index_equals_trying_every_start(spark, outp
     assert_same_rows(found.drop("key_hash"), expected)
 
 
+def test_every_word_is_posted_at_its_position_in_segments_grouped_by_term(spark):
+    index = PositionalIndex.build(documents(spark, ODD_DOCUMENTS))
+    expected = [
+        (doc_id, position, term.decode())
+        for doc_id, text in ODD_DOCUMENTS
+        for position, term in enumerate([*terms(text), b""])
+    ]
+    found = index.postings.select("doc_id", "position", "term").collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+    term_column = index.segments.columns.index("term")
+    lists = [pq.read_table(file)[term_column].to_pylist() for file in index.segments.inputFiles()]
+    assert sum(map(len, lists)) == len(expected)
+    assert all(len(list(groupby(listed))) == len(set(listed)) for listed in lists)
+
+
 def test_the_query_equals_sliding(spark, sample_dir):
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     slid = list(by_sliding(rows, stored_rows(sample_dir, "benchmark", "item_id", "text")))
