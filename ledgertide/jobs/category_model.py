@@ -18,7 +18,7 @@ from ledgertide.jobs.scoring import batch_score
 from ledgertide.models.forecasting import recursive_forecast
 from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.store import load_model, model_card, save_model
-from ledgertide.models.training import TrainingSet
+from ledgertide.models.training import TrainingSet, fit_validated
 from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.cleaning import SalesLayout
 from ledgertide.operators.encoding import with_indicators
@@ -211,16 +211,12 @@ def tune_regressor(
     sizes = earlier.rows.count(), validation.rows.count()
     examples = TrainingSet.of_categories(earlier)
     candidates = [replace(settings, depth=d, rate=r) for d, r in product(depths, rates)]
-    validated = run_together(spark, [partial(examples.validated, c, rule) for c in candidates])
-    settings = replace(settings, trees=max(candidate.trees for candidate in validated))
+    n_trees, models = fit_validated([(examples, c) for c in candidates], examples, rule)
 
-    def try_out(candidate: BoostingSettings) -> tuple[float, int, float]:
-        fitted = examples.fit(replace(candidate, trees=settings.trees))
-        return _rmse(fitted, validation), candidate.depth, candidate.rate
-
-    tried = run_together(spark, [partial(try_out, candidate) for candidate in candidates])
+    errors = run_together(spark, [partial(_rmse, fitted, validation) for fitted in models])
+    tried = [(rmse, c.depth, c.rate) for rmse, c in zip(errors, candidates)]
     _, best_depth, best_rate = min(tried)
-    chosen = replace(settings, depth=best_depth, rate=best_rate)
+    chosen = replace(settings, trees=n_trees, depth=best_depth, rate=best_rate)
     model = TrainingSet.of_categories(known).fit(chosen)
     _save(model, table, chosen, f"{output}/model")
 

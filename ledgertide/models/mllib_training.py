@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import replace
 
 import pyarrow as pa
@@ -81,26 +82,55 @@ def fit_trees(frame: DataFrame, settings: BoostingSettings) -> GBTRegressionMode
 
 
 def with_validated_trees(
-    frame: DataFrame, settings: BoostingSettings, rule: HoldoutRule = HoldoutRule()
+    frame: DataFrame,
+    settings: BoostingSettings,
+    rule: HoldoutRule = HoldoutRule(),
+    on_full_trial: Callable[[int], None] | None = None,
 ) -> BoostingSettings:
     """The settings with as many of their trees as pay off on the frame's own latest months.
 
     The count is doubled for as long as the later half of the trees still lowers the validation
-    error. A frame with a single month cannot be validated and keeps all trees.
+    error. A frame with a single month cannot be validated and keeps all trees. ``on_full_trial``
+    is told the number of trees before all of them are tried, which takes longest.
     """
     split = rule.split(frame)
     if not split.train_months:
         return settings
-    trial = min(FIRST_TRIAL_TREES, settings.trees)
-    while True:
-        fitted = fit_trees(frame.where(~split.is_holdout), replace(settings, trees=trial))
-        errors = list(fitted.evaluateEachIteration(frame.where(split.is_holdout), "squared"))
-        still_gains = min(errors) < (1 - WORTHWHILE_GAIN) ** 2 * min(errors[: (trial + 1) // 2])
-        if trial == settings.trees or not still_gains:
-            best = 1 + errors.index(min(errors))
-            log.info("Validation chose %d of the %d trees tried.", best, trial)
-            return replace(settings, trees=best)
+    earlier, latest = frame.where(~split.is_holdout), frame.where(split.is_holdout)
+
+    def errors_of(trees: int) -> list[float]:
+        if on_full_trial and trees == settings.trees:
+            on_full_trial(trees)
+        fitted = fit_trees(earlier, replace(settings, trees=trees))
+        return list(fitted.evaluateEachIteration(latest, "squared"))
+
+    trial = grown = min(FIRST_TRIAL_TREES, settings.trees)
+    errors = errors_of(grown)
+    while trial < settings.trees and _later_half_saves(errors[:trial], WORTHWHILE_GAIN):
+        if trial == grown:
+            grown = _next_fit_size(errors, settings.trees)
+            errors = errors_of(grown)
         trial = min(2 * trial, settings.trees)
+    best = 1 + errors.index(min(errors[:trial]))
+    log.info("Validation chose %d of the %d trees tried.", best, trial)
+    return replace(settings, trees=best)
+
+
+def _later_half_saves(errors: list[float], share: float) -> bool:
+    """Whether the later half of the trees lowers the root of these squared errors by ``share``."""
+    return min(errors) < (1 - share) ** 2 * min(errors[: (len(errors) + 1) // 2])
+
+
+def _next_fit_size(errors: list[float], most: int) -> int:
+    """How many trees to grow after a fit that was too short. It never changes the count chosen.
+
+    MLlib cannot resume a fit, but a longer one begins with the trees of every shorter one. While
+    the error falls steeply, one fit therefore serves for several doublings.
+    """
+    if not _later_half_saves(errors, 2 * WORTHWHILE_GAIN):
+        return min(2 * len(errors), most)
+    ahead = 4 * len(errors)
+    return ahead if 2 * ahead <= most else most
 
 
 def fitted_nodes(spark: SparkSession, fitted: GBTRegressionModel) -> pa.StructArray:

@@ -1,7 +1,9 @@
 """Fitting one model on named feature columns."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from queue import SimpleQueue
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -25,6 +27,10 @@ from ledgertide.models.tree_model import TreeModel
 from ledgertide.operators.feature_table import FeatureTable
 from ledgertide.operators.features import FeatureSpec
 from ledgertide.operators.holdout import HoldoutRule
+from ledgertide.runtime import run_together
+
+# A fit is a long chain of small jobs, so many of them fit on a cluster side by side.
+CONCURRENT_FITS = 8
 
 # A series' level is raised by this share of the mean sales, so that a dormant one still has one.
 LEVEL_FLOOR_SHARE = 0.05
@@ -67,9 +73,14 @@ class TrainingSet:
         frame = training_frame(as_examples(rows, table.spec.names), n_values, len(table.categories))
         return cls(frame, table.feature_names)
 
-    def validated(self, settings: BoostingSettings, rule: HoldoutRule) -> BoostingSettings:
+    def validated(
+        self,
+        settings: BoostingSettings,
+        rule: HoldoutRule,
+        on_full_trial: Callable[[int], None] | None = None,
+    ) -> BoostingSettings:
         """The settings with as many of their trees as pay off on this set's latest months."""
-        return with_validated_trees(self.frame, settings, rule)
+        return with_validated_trees(self.frame, settings, rule, on_full_trial)
 
     def fit(self, settings: BoostingSettings) -> TreeModel:
         """A regressor that MLlib fits across the cluster, however few or many the examples are."""
@@ -80,6 +91,36 @@ class TrainingSet:
         return TreeModel(table, self.feature_names, base_score=0.0)
 
 
+def fit_validated(
+    fits: Sequence[tuple[TrainingSet, BoostingSettings]], trial_set: TrainingSet, rule: HoldoutRule
+) -> tuple[int, list[TreeModel]]:
+    """The most trees that pay off on ``trial_set`` under any fit's settings, and each fit's model.
+
+    The settings must all allow the same number of trees. If validation comes to try all of them,
+    the fits do not wait for it: they grow all trees beside it and then drop those not chosen, which
+    leaves the very models that shorter fits would give.
+    """
+    spark, enough = trial_set.frame.sparkSession, SimpleQueue()
+    candidates = dict.fromkeys(settings for _, settings in fits)
+
+    def validate() -> int:
+        trees, trials = 0, [partial(trial_set.validated, c, rule, enough.put) for c in candidates]
+        try:
+            trees = max(settings.trees for settings in run_together(spark, trials))
+        finally:
+            # After a failure the count is 0, which releases the waiting fits with nothing to do.
+            enough.put(trees)
+        return trees
+
+    def grow() -> list[TreeModel]:
+        trees = enough.get()
+        actions = [partial(own.fit, replace(settings, trees=trees)) for own, settings in fits]
+        return run_together(spark, actions, CONCURRENT_FITS) if trees else []
+
+    n_trees, models = run_together(spark, [validate, grow])
+    return n_trees, [model.first_trees(n_trees) for model in models]
+
+
 def fit_pooled_regressor(
     rows: DataFrame, spec: FeatureSpec, settings: BoostingSettings
 ) -> MLlibModel:

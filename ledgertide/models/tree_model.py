@@ -80,6 +80,13 @@ class TreeModel(Model):
         """Append a regressor's prediction, with the features in ``zeroed`` treated as absent."""
         return self._with_scores(rows, zeroed).withColumn(name, F.col("_scores")[0]).drop("_scores")
 
+    def first_trees(self, n_trees: int) -> "TreeModel":
+        """The model as it stood after its first ``n_trees`` trees."""
+        nodes = self.nodes.where(F.col("tree_no") < n_trees)
+        return TreeModel(
+            nodes, self.feature_names, self.base_score, self.n_classes, self.text_features
+        )
+
     def staged_errors(self, rows: DataFrame, label: Column) -> DataFrame:
         """Partial sums of ``n_scored`` and ``squared_error`` for the trees up to ``tree_no``."""
         gaps = rows.select(

@@ -1,6 +1,7 @@
 """The in-task learner against exhaustive search, and the fitting of many groups at once."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from ledgertide.models.boosting import grow_trees
 from ledgertide.models.mllib_training import fit_trees, fitted_nodes, training_frame
 from ledgertide.models.settings import BoostingSettings
 from ledgertide.models.tree_arrays import pack_trees, summed_worths
-from ledgertide.models.training import TrainingSet
+from ledgertide.models.training import TrainingSet, fit_validated
 from ledgertide.operators.feature_table import build_feature_table
 from ledgertide.operators.holdout import HoldoutRule
 from tests.comparing import assert_same_rows
@@ -133,3 +134,56 @@ def test_validation_keeps_trees_only_while_they_help(spark, monkeypatch, later_f
     monkeypatch.setattr(mllib_training, "FIRST_TRIAL_TREES", 2)
     training = TrainingSet.of_columns(table, ["a", "b"], "sales")
     assert training.validated(replace(UNSAMPLED, trees=7, depth=1), HoldoutRule()).trees == expected
+
+
+def scripted_validation(monkeypatch, rmses):
+    """Give every fit this made-up error curve, and note how many trees each was asked for."""
+    grown = []
+
+    def fit(frame, settings):
+        grown.append(settings.trees)
+        squares = [error**2 for error in rmses[: settings.trees]]
+        return SimpleNamespace(evaluateEachIteration=lambda rows, loss: squares)
+
+    monkeypatch.setattr(mllib_training, "fit_trees", fit)
+    return grown
+
+
+@pytest.fixture(scope="module")
+def noisy_set(spark):
+    values = np.random.default_rng(0).normal(size=(200, 3)).tolist()
+    rows = [(month(n % 10), a, b, 5.0 * (a > 0) + noise) for n, (a, b, noise) in enumerate(values)]
+    table = spark.createDataFrame(rows, ["period_start", "a", "b", "sales"])
+    return TrainingSet.of_columns(table, ["a", "b"], "sales")
+
+
+@pytest.mark.parametrize(
+    ("rmses", "chosen", "fit_sizes"),
+    [
+        ([0.99**n for n in range(400)], 400, [16, 64, 400]),
+        ([0.998**n for n in range(400)], 400, [16, 32, 128, 400]),
+        ([0.9 ** min(n, 15) for n in range(32)] + [0.01] * 368, 16, [16, 64]),
+        ([1.0] * 400, 1, [16]),
+    ],
+)
+def test_one_fit_serves_several_doublings(noisy_set, monkeypatch, rmses, chosen, fit_sizes):
+    grown = scripted_validation(monkeypatch, rmses)
+    assert noisy_set.validated(BoostingSettings(), HoldoutRule()).trees == chosen
+    assert grown == fit_sizes
+
+
+def test_a_fit_grown_beside_validation_equals_one_that_waited(noisy_set):
+    settings, rule = BoostingSettings(trees=8, rate=1.0, depth=2), HoldoutRule()
+    n_trees, (model,) = fit_validated([(noisy_set, settings)], noisy_set, rule)
+    validated = noisy_set.validated(settings, rule)
+    assert n_trees == validated.trees < settings.trees
+    assert_same_rows(model.nodes, noisy_set.fit(validated).nodes)
+
+
+def test_a_failed_validation_leaves_no_fit_waiting(noisy_set, monkeypatch):
+    def fail(frame, settings):
+        raise RuntimeError(f"{settings.trees} trees failed")
+
+    monkeypatch.setattr(mllib_training, "fit_trees", fail)
+    with pytest.raises(RuntimeError, match="16 trees failed"):
+        fit_validated([(noisy_set, BoostingSettings())], noisy_set, HoldoutRule())
