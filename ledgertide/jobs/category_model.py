@@ -173,16 +173,17 @@ def walk_forward_backtest(
     if not split.train_months:
         unfitted = {"n_train": F.lit(0), "y_true": F.col("sales"), "y_pred": F.col("sales")}
         return table.rows.limit(0).withColumns(unfitted).select(*columns)
-    settings = TrainingSet.of_categories(table.where(~split.is_holdout)).validated(settings, rule)
+    spark, targets = table.rows.sparkSession, split.holdout_months
+    pasts = [table.where(month < target) for target in targets]
+    sets = run_together(spark, [partial(TrainingSet.of_categories, past) for past in pasts])
+    _, models = fit_validated([(examples, settings) for examples in sets], sets[0], rule)
 
-    def predict_month(target: datetime.date) -> DataFrame:
-        earlier = table.where(month < target)
-        model = TrainingSet.of_categories(earlier).fit(settings)
+    def predict_month(target: datetime.date, past: FeatureTable, model: TreeModel) -> DataFrame:
         predicted = _predict(model, table.where(month == target))
-        return predicted.withColumn("n_train", F.lit(earlier.rows.count())).select(*columns)
+        return predicted.withColumn("n_train", F.lit(past.rows.count())).select(*columns)
 
-    fits = [partial(predict_month, target) for target in split.holdout_months]
-    predictions = materialize(reduce(DataFrame.union, run_together(table.rows.sparkSession, fits)))
+    months = run_together(spark, [partial(predict_month, *m) for m in zip(targets, pasts, models)])
+    predictions = materialize(reduce(DataFrame.union, months))
     overall_rmse, monthly_rmse = _errors_by(predictions, "period_start")
     for target, rmse in sorted(monthly_rmse.items()):
         log.info("RMSE in %s: %.3f", target, rmse)

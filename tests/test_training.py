@@ -3,6 +3,7 @@
 import logging
 import math
 import statistics
+import threading
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -368,3 +369,18 @@ def test_a_classifier_that_has_never_seen_a_rise_still_gives_two_probabilities(s
     flat = product_lines(spark).withColumn("sales_amount", F.lit(1.0))
     scored = series_models.train_rise_classifier(flat, output)
     assert_same_rows(scored.select("label", "prob_0", "prob_1").distinct(), [(0, 1.0, 0.0)])
+
+
+def test_the_backtest_fits_all_months_beside_its_longest_validation(spark, monkeypatch):
+    all_started, learner = threading.Barrier(7, timeout=120), mllib_training.boosted_regressor
+
+    def waiting_learner(settings):
+        all_started.wait()
+        return learner(settings)
+
+    monkeypatch.setattr(mllib_training, "boosted_regressor", waiting_learner)
+    table = build_feature_table(panel_of(spark, {"A": range(40)}))
+    predictions = category_model.walk_forward_backtest(table, settings=QUICK)
+    assert_same_rows(
+        predictions.select("period_start", "n_train"), [(month(n), n - 6) for n in range(34, 40)]
+    )
