@@ -72,16 +72,17 @@ def fit_growing_groups(
     numbered = lookup_join(examples, groups.select(*keys, "group_no"), keys)
     numbered.hint("rebalance", "group_no").write.partitionBy("group_no").parquet(f"{folder}/rows")
 
-    def fit(group_no: int, n_values: int) -> str:
+    def fit(group_no: int, n_values: int, n_rows: int) -> str:
         own = spark.read.schema(examples.schema).parquet(f"{folder}/rows/group_no={group_no}")
-        frame = training_frame(own.withColumn("label", steady(F.col("label"))), n_values)
+        rounded = own.withColumn("label", steady(F.col("label")))
+        frame = training_frame(rounded, n_values, n_rows=n_rows)
         nodes = fitted_nodes(spark, fit_trees(frame, settings))
         model = {"group_no": [group_no], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)}
         spark.createDataFrame(pa.table(model)).write.parquet(f"{folder}/models/{group_no}")
         return f"{folder}/models/{group_no}"
 
-    fits = [partial(fit, *group) for group in groups.select("group_no", "n_values").collect()]
-    paths = run_together(spark, fits)
+    listed = groups.select("group_no", "n_values", "n_train").collect()
+    paths = run_together(spark, [partial(fit, *group) for group in listed])
     models = spark.read.schema(f"group_no bigint, nodes {_NODES}").parquet(*paths)
     base_score = F.lit(0.0).alias("base_score")
     return groups.join(models, "group_no").select(*keys, "n_train", base_score, "nodes")

@@ -22,23 +22,33 @@ log = logging.getLogger(__name__)
 # Feature values per task: fewer are not worth a task, and more would strain its memory.
 VALUES_PER_TASK = 175_000
 MAX_VALUES_PER_TASK = 16_000_000
+# MLlib holds a few hundred bytes for every row, however few features it has.
+MAX_ROWS_PER_TASK = 250_000
 
 # Validation tries this many trees first. It tries more while they save this share of the error.
 FIRST_TRIAL_TREES = 16
 WORTHWHILE_GAIN = 0.01
 
 
-def training_frame(examples: DataFrame, n_values: int, n_categories: int = 0) -> DataFrame:
+def training_frame(
+    examples: DataFrame, n_values: int, n_categories: int = 0, n_rows: int = 0
+) -> DataFrame:
     """The examples with ``features`` as the vector that MLlib takes, laid out alike in every run.
 
     With ``n_categories``, the vector goes on with sparse indicators of every ``category_no`` but 0.
     MLlib samples by position, so only a fixed layout gives the same model for the same rows.
     Examples should still carry their series and month, which spread even equal ones evenly.
+    ``n_values`` and ``n_rows`` bound each task's share, so that more examples make more tasks.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
-        min(cores, math.ceil(n_values / VALUES_PER_TASK)), math.ceil(n_values / MAX_VALUES_PER_TASK)
+        min(cores, math.ceil(n_values / VALUES_PER_TASK)),
+        math.ceil(n_values / MAX_VALUES_PER_TASK),
+        math.ceil(n_rows / MAX_ROWS_PER_TASK),
     )
+    if n_tasks > cores:
+        # Every tree level waits for its last task, so the last wave should not leave cores idle.
+        n_tasks = cores * math.ceil(n_tasks / cores)
     columns = examples.columns
     spread = examples.repartition(n_tasks, *columns).sortWithinPartitions(*columns)
     vectors = materialize(spread.withColumn("features", array_to_vector("features")))

@@ -62,15 +62,17 @@ class TrainingSet:
     def of_columns(cls, rows: DataFrame, feature_names: Sequence[str], label: str) -> "TrainingSet":
         """The rows of a table with one column per feature."""
         examples = as_examples(rows, feature_names, label)
-        n_values = _require_rows(rows.count()) * len(feature_names)
-        return cls(training_frame(examples, n_values), list(feature_names))
+        n_rows = _require_rows(rows.count())
+        frame = training_frame(examples, n_rows * len(feature_names), n_rows=n_rows)
+        return cls(frame, list(feature_names))
 
     @classmethod
     def of_categories(cls, table: FeatureTable) -> "TrainingSet":
         """The sales in a feature table, with its categories as sparse indicators."""
         rows = table.numbered(table.spec).withColumn("sales", steady(F.col("sales")))
-        n_values = _require_rows(table.rows.count()) * len(table.feature_names)
-        frame = training_frame(as_examples(rows, table.spec.names), n_values, len(table.categories))
+        examples, n_rows = as_examples(rows, table.spec.names), _require_rows(table.rows.count())
+        n_values = n_rows * len(table.feature_names)
+        frame = training_frame(examples, n_values, len(table.categories), n_rows)
         return cls(frame, table.feature_names)
 
     def validated(
@@ -139,7 +141,7 @@ def fit_pooled_regressor(
     rounded = rows.withColumns({name: steady(F.col(name)) for name in spec.history_names})
     examples = as_examples(rounded.withColumn("weight", F.expr(level)), spec.names)
     examples = examples.withColumn("label", steady(F.col("label")) / F.col("weight"))
-    frame = training_frame(examples, n_rows * len(spec.names))
+    frame = training_frame(examples, n_rows * len(spec.names), n_rows=n_rows)
     trees = fit_trees(frame, with_validated_trees(frame, settings))
     to_sales = f"SELECT * EXCEPT (prediction), prediction * {level} AS prediction FROM __THIS__"
     assembler = VectorAssembler(inputCols=spec.names, outputCol="features")
@@ -160,7 +162,7 @@ def fit_binary_classifier(
         featureSubsetStrategy="0.6",
         seed=seed,
     )
-    frame = training_frame(examples, n_rows * len(feature_names))
+    frame = training_frame(examples, n_rows * len(feature_names), n_rows=n_rows)
     return MLlibModel(forest.fit(frame), feature_names)
 
 

@@ -384,3 +384,20 @@ def test_the_backtest_fits_all_months_beside_its_longest_validation(spark, monke
     assert_same_rows(
         predictions.select("period_start", "n_train"), [(month(n), n - 6) for n in range(34, 40)]
     )
+
+
+def test_more_series_make_more_training_tasks_instead_of_larger_ones(spark, output, monkeypatch):
+    shares, fit = [], mllib_training.fit_trees
+
+    def watched_fit(frame, settings):
+        shares.extend(n for _, n in frame.groupBy(F.spark_partition_id()).count().collect())
+        return fit(frame, settings)
+
+    monkeypatch.setattr(mllib_training, "MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr("ledgertide.models.training.fit_trees", watched_fit)
+    lines = product_lines(spark).withColumnRenamed("product_id", "store_id")
+    forecasts = series_models.refit_and_forecast(
+        lines.withColumn("category", F.lit("A")), output, QUICK
+    )
+    assert sum(shares) == forecasts.first().n_train == 964
+    assert len(shares) == 12 and max(shares) < 120
