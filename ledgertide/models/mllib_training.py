@@ -135,12 +135,21 @@ def _next_fit_size(errors: list[float], most: int) -> int:
     """How many trees to grow after a fit that was too short. It never changes the count chosen.
 
     MLlib cannot resume a fit, but a longer one begins with the trees of every shorter one. While
-    the error falls steeply, one fit therefore serves for several doublings.
+    the error falls steeply or steadily, one fit therefore serves for several doublings.
     """
-    if not _later_half_saves(errors, 2 * WORTHWHILE_GAIN):
-        return min(2 * len(errors), most)
     ahead = 4 * len(errors)
-    return ahead if 2 * ahead <= most else most
+    if _later_half_saves(errors, 2 * WORTHWHILE_GAIN):
+        return ahead if 2 * ahead <= most else most
+    # The first trial is too short to show a trend.
+    is_steady = len(errors) > FIRST_TRIAL_TREES and _gain_will_last(errors)
+    return min(ahead if is_steady else 2 * len(errors), most)
+
+
+def _gain_will_last(errors: list[float]) -> bool:
+    """Whether the next doubling pays off, if its gain shrinks as the last doubling's did."""
+    quarter, half, whole = (min(errors[: math.ceil(len(errors) / parts)]) for parts in (4, 2, 1))
+    earlier_gain, last_gain = 1 - math.sqrt(half / quarter), 1 - math.sqrt(whole / half)
+    return last_gain**2 > WORTHWHILE_GAIN * earlier_gain
 
 
 def fitted_nodes(spark: SparkSession, fitted: GBTRegressionModel) -> pa.StructArray:

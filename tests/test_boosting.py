@@ -172,6 +172,24 @@ def test_one_fit_serves_several_doublings(noisy_set, monkeypatch, rmses, chosen,
     assert grown == fit_sizes
 
 
+@pytest.mark.parametrize(
+    ("gain_at_tree", "chosen", "fit_sizes"),
+    [
+        ({10: 0.04, 20: 0.025, 40: 0.018, 80: 0.013, 160: 0.005}, 160, [16, 64, 256]),
+        (dict.fromkeys([10, 20, 40, 80, 160, 320], 0.015), 320, [16, 32, 128, 400]),
+        ({10: 0.04, 20: 0.03, 40: 0.012, 80: 0.005}, 80, [16, 64, 128]),
+        ({10: 0.04, 20: 0.025, 40: 0.018, 80: 0.005, 160: 0.5}, 80, [16, 64, 256]),
+    ],
+)
+def test_a_gain_that_fades_slowly_is_not_refitted_at_every_doubling(
+    noisy_set, monkeypatch, gain_at_tree, chosen, fit_sizes
+):
+    rmses = np.cumprod([1 - gain_at_tree.get(tree, 0) for tree in range(1, 401)]).tolist()
+    grown = scripted_validation(monkeypatch, rmses)
+    assert noisy_set.validated(BoostingSettings(), HoldoutRule()).trees == chosen
+    assert grown == fit_sizes
+
+
 def test_a_fit_grown_beside_validation_equals_one_that_waited(noisy_set):
     settings, rule = BoostingSettings(trees=8, rate=1.0, depth=2), HoldoutRule()
     n_trees, (model,) = fit_validated([(noisy_set, settings)], noisy_set, rule)
