@@ -11,6 +11,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 from pyspark import cloudpickle
@@ -33,27 +34,39 @@ class TreePaths:
     nodes: Mapping[int, Node]
 
     def __post_init__(self) -> None:
-        reached, self.slots = [1], {}
-        for node_no in reached:
-            if self.nodes.get(node_no, _ABSENT)[0] is None:
-                self.slots[node_no] = sorted({self.nodes[split][0] for split, _ in _steps(node_no)})
+        # Where a path first meets a feature, it gives that slot the next power of two as its flag.
+        reached, self.slots, self.split_flags, flags = [(1, {})], {}, {}, []
+        for node_no, flag_of in reached:
+            if (no := self.nodes.get(node_no, _ABSENT)[0]) is None:
+                self.slots[node_no] = sorted(flag_of)
+                flags.append([flag_of[slot] for slot in self.slots[node_no]])
             else:
-                reached += [2 * node_no, 2 * node_no + 1]
+                flag_of = {no: 2 ** len(flag_of)} | flag_of
+                self.split_flags[node_no] = flag_of[no]
+                reached += [(2 * node_no, flag_of), (2 * node_no + 1, flag_of)]
         self.width = max(1, *map(len, self.slots.values()))
         self.worths = np.array([self.nodes.get(leaf_no, _ABSENT)[1] for leaf_no in self.slots])
+        padded = [own + [0] * (self.width - len(own)) for own in flags]
+        self.slot_flags = np.array(padded, np.min_scalar_type(2**self.width - 1))
 
     def follows(self, features: np.ndarray) -> np.ndarray:
-        """Per leaf, slot and row: whether the row takes all the path's splits on that feature."""
-        goes_left = {
-            node_no: ~(features[:, no] >= cut) if missing_left else features[:, no] < cut
-            for node_no, (no, cut, missing_left) in self.nodes.items()
-            if no is not None
-        }
-        follows = np.ones((len(self.slots), self.width, len(features)), bool)
-        for own, (leaf_no, slots) in zip(follows, self.slots.items()):
-            for split, child in _steps(leaf_no):
-                own[slots.index(self.nodes[split][0])] &= goes_left[split] == (child % 2 == 0)
-        return follows
+        """Per leaf and row, the number of the way in which the row follows the leaf's path.
+
+        It sums the flags of the slots on which the row turns off, so it is 0 at the row's own leaf.
+        """
+        ways = {1: np.zeros(len(features), self.slot_flags.dtype)}
+        for split, flag in self.split_flags.items():
+            no, cut, missing_left = self.nodes[split]
+            goes_left = ~(features[:, no] >= cut) if missing_left else features[:, no] < cut
+            above = ways.pop(split)
+            flag_if_left = flag * goes_left.astype(above.dtype)
+            ways[2 * split] = above | (flag - flag_if_left)
+            ways[2 * split + 1] = above | flag_if_left
+        return np.array([ways[leaf_no] for leaf_no in self.slots])
+
+    def leaf_counts(self, features: np.ndarray) -> list[int]:
+        """Per leaf, how many of the rows end there."""
+        return [len(ways) - np.count_nonzero(ways) for ways in self.follows(features)]
 
     def shares(self, leaf_counts: list[int]) -> np.ndarray:
         """Per leaf and slot, the share of rows that go the path's way; half where none arrive."""
@@ -69,17 +82,28 @@ class TreePaths:
 
     def contributions(self, features: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """Per row and feature, its Shapley value in this tree."""
-        follows, bits = self.follows(features), 1 << np.arange(self.width)
         feature_of = np.zeros((*shares.shape, features.shape[1]))
         for own, slots in zip(feature_of, self.slots.values()):
             own[range(len(slots)), slots] = 1
-        weights = feature_of * self.worths[:, None, None]
+        weights = (feature_of * self.worths[:, None, None]).swapaxes(1, 2)
         if 2**self.width >= len(features):
-            return (_slot_values(follows, shares).swapaxes(1, 2) @ weights).sum(axis=0)
+            follows = self._by_slot(self.follows(features))
+            return (weights @ _slot_values(follows, shares)).sum(axis=0).T
         # There are fewer ways to follow a path than there are rows, so each is worked out once.
-        ways = (np.arange(2**self.width) & bits[:, None])[None] > 0
-        by_way = _slot_values(ways, shares).swapaxes(1, 2) @ weights
-        return sum(own.take(way, axis=0) for own, way in zip(by_way, bits @ follows))
+        every_way = np.arange(2**self.width, dtype=self.slot_flags.dtype)[None]
+        by_way = weights @ _slot_values(self._by_slot(every_way), shares)
+        totals = np.zeros(features.shape[::-1])
+        # A leaf gives nothing to the features off its path, so those are not looked up.
+        for values, gives, way in zip(by_way, by_way.any(axis=2), self.follows(features)):
+            way = way.astype(np.intp)
+            for total, value in compress(zip(totals, values), gives):
+                # No index is ever out of range; "wrap" merely skips NumPy's slow check for that.
+                total += value.take(way, mode="wrap")
+        return totals.T
+
+    def _by_slot(self, ways: np.ndarray) -> np.ndarray:
+        """Per leaf, slot and way: whether it takes all the path's splits on that feature."""
+        return (ways[:, None] & self.slot_flags[:, :, None]) == 0
 
 
 def _slot_values(follows: np.ndarray, shares: np.ndarray) -> np.ndarray:

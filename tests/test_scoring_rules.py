@@ -3,11 +3,13 @@
 import logging
 import math
 import statistics
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline
@@ -21,6 +23,7 @@ from ledgertide.jobs.scoring import MissingCells, ScoringRules, batch_score
 from ledgertide.models import diagnostics, explaining
 from ledgertide.models.registry import ModelRegistry
 from ledgertide.models.settings import BoostingSettings
+from ledgertide.models.shapley import TreePaths
 from ledgertide.models.store import load_model, model_card, save_model
 from ledgertide.models.tree_model import NODE_SCHEMA, TreeModel
 from ledgertide.plans import scoring
@@ -227,6 +230,48 @@ def test_contributions_are_shapley_values(spark, awkward_dir, monkeypatch, n_row
         assert mean + sum(part.contribution for part in own) == pytest.approx(trees.predict(row))
 
 
+@pytest.mark.parametrize(("n_features", "n_rows"), [(3, 5), (3, 40), (9, 20), (9, 520)])
+def test_a_deep_tree_with_an_absent_leaf_is_explained_exactly(n_features, n_rows):
+    # Ten splits in a row, each with a leaf to its right; the last one lacks its left leaf.
+    nodes = {2**level: (level % n_features, 2 - level / 8, level % 2 == 0) for level in range(10)}
+    nodes |= {2**level + 1: (None, 1.5 * level - 6, False) for level in range(1, 11)}
+    features = np.random.default_rng(0).normal(size=(n_rows, n_features))
+    features[::4, :2] = np.nan
+    tree = TreePaths(nodes)
+    parts = tree.contributions(features, tree.shares(tree.leaf_counts(features)))
+
+    plain = SimpleNamespace(nodes={(0, no): node for no, node in nodes.items()}, tree_nos=[0])
+    rows = [dict(enumerate(row)) for row in features.tolist()]
+    for row, own in zip(rows[:2], parts.tolist()):
+        assert_same_rows(enumerate(own), shapley_values(plain, rows, row, range(n_features)))
+
+
+def test_explaining_a_batch_holds_no_number_per_leaf_slot_and_row():
+    nodes = {no: (no.bit_length() - 1, 0.0, False) for no in range(1, 64)}
+    tree = TreePaths(nodes | {no: (None, 1.0 * no, False) for no in range(64, 128)})
+    features, shares = np.random.default_rng(0).normal(size=(10_000, 6)), tree.shares([1] * 64)
+    tracemalloc.start()
+    try:
+        tree.contributions(features, shares)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < shares.size * len(features)
+
+
+def test_null_keys_repeated_rows_and_empty_tables_are_explained(spark):
+    stump = [(0, 1, "a", 1.5, False), (0, 2, None, -1.0, False), (0, 3, None, 1.0, False)]
+    lone_leaf, rootless = (1, 1, None, 5.0, False), (2, 2, "a", 0.0, True)
+    nodes = spark.createDataFrame([*stump, lone_leaf, rootless], NODE_SCHEMA)
+    trees = TreeModel(nodes, ["a"], 10.0)
+    rows = spark.createDataFrame([(None, 1.0), (1, None), (1, None), (2, math.nan)], ["id", "a"])
+    assert_same_rows(
+        explaining.explain_predictions(rows, ["id"], trees),
+        [(None, "a", -1.5, 15.5, 14.0), *[(no, "a", 0.5, 15.5, 16.0) for no in (1, 1, 2)]],
+    )
+    assert explaining.explain_predictions(rows.limit(0), ["id"], trees).collect() == []
+
+
 def test_a_challenger_takes_over_only_if_it_is_strictly_better(spark, output):
     def retrain(table):
         settings = BoostingSettings(trees=2, depth=2, row_sample=1)
