Reuse each batch's winning lines in stream_corrected_panel

Symptom: stream_corrected_panel shuffled several times as many bytes as it read.
Evidence: On 4 million lines (0.08 GB) it wrote 353 MB of shuffle and read 486 MB. Of those, 133 and 265 MB went into joining the journal back to the batch, only to find the rows it had just written.
Fix: Checkpoint the winning versions instead of the arrivals, release the shuffle behind them, and feed both the journal and the totals from that checkpoint. Only a batch that is repeated after a stop reads its winners back. The ids to look up now come from the batch itself, which is scanned up to three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 956 -> 652 s, shuffle 3.53 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.92 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 571 -> 403 MB; at 6 GB of input CPU 4151 -> 2409 s, shuffle 21.15 -> 13.16 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.54 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 941 -> 631 s, shuffle 3.53 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.92 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 571 -> 403 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertide.operators.panel import BY_CATEGORY, in_series
-from ledgertide.runtime import materialize
+from ledgertide.runtime import SHUFFLE_CLEANUP_SETTING, materialize, session_setting
 from ledgertide.streaming.postings import POSTED, post, postings
 from ledgertide.streaming.runner import RunningStream, apply_batches, batch_table, keyed_table
 
@@ -43,12 +43,17 @@ def keep_corrected_panel(
         return post(stored, new, _MONTH).withColumnRenamed("total", "sales")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.groupBy("line_id").agg(F.max("version").alias("version")))
-        winners = _winning_versions(arrived, journal.matching(arrived, _LINE))
-        journal.upsert(batch_id, winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        # The winners are read back, since a repeated batch would no longer find any.
-        recorded = journal.matching(arrived, _LINE).where(F.col("batch_id") == batch_id)
-        totals.merge(batch_id, _postings(recorded), add_up)
+        known = journal.matching(batch, _LINE)
+        if journal.has_load(batch_id):
+            # A repeated batch would no longer find any winners, so they are read back.
+            winners = known.where(F.col("batch_id") == batch_id)
+        else:
+            arrived = batch.groupBy("line_id").agg(F.max("version").alias("version"))
+            # Once the winners are stored, nothing needs the files of the shuffles behind them.
+            with session_setting(batch.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+                winners = materialize(_winning_versions(arrived, known))
+            journal.upsert(batch_id, winners.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        totals.merge(batch_id, _postings(winners), add_up)
 
     def read() -> DataFrame:
         return totals.read().select(*_MONTH, "sales", F.col("n_posted").alias("n_lines"))

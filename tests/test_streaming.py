@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgertide.errors import ModelLoadError
@@ -19,7 +20,7 @@ from ledgertide.streaming import appends, panels
 from ledgertide.streaming.corrections import keep_corrected_panel
 from ledgertide.streaming.forecast_error import keep_forecast_error
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import LEDGER_SCHEMA, month
+from tests.samples import LEDGER_SCHEMA, month, plan_of
 
 
 class Deliveries:
@@ -167,6 +168,62 @@ def test_a_correction_leaves_no_trace_of_what_it_replaces(spark, tmp_path, outpu
     assert_same_rows(panel, [("A", month(0), 11.16, 3)])
 
 
+@pytest.fixture
+def corrected_after(spark, tmp_path, output):
+    """Delivers (line, month, category, amount, day of arrival) and returns the corrected panel."""
+
+    def deliver(*versions):
+        rows = [
+            (line_id, period, 1, 1, category, amount, day and datetime(2021, 1, day))
+            for line_id, period, category, amount, day in versions
+        ]
+        ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+        ledger.write.mode("append").parquet(str(tmp_path / "order_ledger.parquet"))
+        return keep_corrected_panel(arriving_ledger_lines(spark, str(tmp_path)), output).finish()
+
+    return deliver
+
+
+def test_winning_lines_reach_the_totals_without_another_shuffle(corrected_after, monkeypatch):
+    plans, merge = [], loaded_table.LoadedTable.merge
+
+    def watched(table, load_id, changes, combine):
+        plans.append(plan_of(changes))
+        return merge(table, load_id, changes, combine)
+
+    monkeypatch.setattr(loaded_table.LoadedTable, "merge", watched)
+    corrected_after((1, "2020-01", "A", 1.0, 1), (2, "2020-01", "A", 2.0, 1))
+    assert_same_rows(corrected_after((1, "2020-01", "A", 4.0, 2)), [("A", month(0), 6.0, 2)])
+    assert ["Exchange" in plan for plan in plans] == [False, False]
+
+
+def test_a_stop_between_journal_and_totals_loses_no_correction(corrected_after, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    corrected_after((1, "2020-01", "A", 1.0, 2), (2, "2020-01", "A", 2.0, 2))
+    moved, outdated = (1, "2020-02", "B", 4.0, 3), (2, "2020-01", "A", 99.0, 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(loaded_table.LoadedTable, "merge", fail)
+        corrected_after(moved, moved, outdated, (3, "2020-01", "A", 8.0, 3))
+    assert_same_rows(corrected_after(), [("A", month(0), 10.0, 2), ("B", month(1), 4.0, 1)])
+
+
+def test_one_version_counts_among_copies_ties_and_nulls(corrected_after):
+    assert corrected_after((1, "2020-13", "A", 1.0, 9), (1, "2020-01", "A", None, 9)).count() == 0
+    losers_and_winners = [
+        [(1, "2020-01", None, 1.0, 1), (1, "2020-01", None, 1.0, 1)],
+        [(2, "2020-01", "A", 99.0, None), (2, "2020-01", "nan", 2.0, 1)],
+        [(3, "2020-02", "B", -4.0, 1), (3, "2020-01", "", 4.0, 1)],
+        [(4, "2020-01", "z", 8.0, 1), (4, "2020-2", "a", 8.0, 1)],
+        [(5, "2020-02", "Z", 16.0, 1), (5, "2020-02", "a", 16.0, 1)],
+    ]
+    expected = [("nan", month(0), 3.0, 2), ("", month(0), 4.0, 1), ("a", month(1), 24.0, 2)]
+    losers, winners = zip(*losers_and_winners)
+    assert_same_rows(corrected_after(*losers, *winners), expected)
+    assert_same_rows(corrected_after(*losers), expected)
+
+
 IN_SMALL_BLOCKS = partial(keep_corrected_panel, ids_per_block=100)
 
 
