@@ -48,9 +48,12 @@ class KeyedTable:
         """Whether this load is already part of the table."""
         return self._layers.has_load(load_id)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(self._layers.read()).drop(_LAYER)
+    def read(self, without: Sequence[str] = ()) -> DataFrame:
+        """The current row of every key, ``without`` some of the columns that are not keys.
+
+        Those are neither scanned nor shuffled, unlike columns that are dropped from the result.
+        """
+        return self._newest(self._layers.read().drop(*without)).drop(_LAYER)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that share some leading keys with ``rows``, which is read twice."""
@@ -72,7 +75,8 @@ class KeyedTable:
         return self._layers.add_layer(load_id, layer, self._newest)
 
     def _newest(self, layers: DataFrame) -> DataFrame:
-        others = [name for name in self.schema.names if name not in self.keys]
+        names = [name for name in layers.columns if name != _LAYER]
+        others = [name for name in names if name not in self.keys]
         newest = F.max_by(F.struct(*others, _LAYER), _LAYER).alias("_newest")
         current = layers.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
-        return current.select(*self.schema.names, _LAYER)
+        return current.select(*names, _LAYER)

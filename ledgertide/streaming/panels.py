@@ -95,7 +95,7 @@ def keep_series_features(
         table.upsert(batch_id, revised.withColumns(features))
 
     query = apply_batches(months, folder, every, merge)
-    return RunningStream(query, lambda: table.read().drop("history"))
+    return RunningStream(query, lambda: table.read(without=["history"]))
 
 
 def _revised_history(stored: Column, changed: Column) -> Column:

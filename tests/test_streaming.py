@@ -224,6 +224,26 @@ def test_one_version_counts_among_copies_ties_and_nulls(corrected_after):
     assert_same_rows(corrected_after(*losers), expected)
 
 
+def test_series_features_are_read_without_their_histories(spark, tmp_path, output):
+    def after_delivery(*sales):
+        rows = [
+            (1, period, store_id, 1, category, amount, datetime(2021, 1, 1))
+            for store_id, category, period, amount in sales
+        ]
+        ledger = spark.createDataFrame(rows, LEDGER_SCHEMA)
+        ledger.write.mode("append").parquet(str(tmp_path / "order_ledger.parquet"))
+        lines = arriving_ledger_lines(spark, str(tmp_path))
+        return panels.keep_series_features(lines, output).finish()
+
+    assert after_delivery((None, "A", "2020-01", 1.0), (1, "A", "2020-01", None)).count() == 0
+    repeated = (1, None, "2020-03", 2.0)
+    after_delivery(repeated, repeated, (1, "nan", "2020-01", 8.0), (2, "", "2020-1", 1.0))
+    features = after_delivery((1, None, "2020-02", 3.0))
+    revised = (1, "nan", 3, month(2), 4.0, 3.0, 8.0, 5.0, None)
+    assert_same_rows(features, [revised, (2, "", 1, month(0), 1.0, None, None, None, None)])
+    assert "history" not in plan_of(features)
+
+
 IN_SMALL_BLOCKS = partial(keep_corrected_panel, ids_per_block=100)
 
 
